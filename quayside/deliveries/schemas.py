@@ -1,0 +1,61 @@
+"""Schema files: the names, order, types and required columns agreed for each folder."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.functions.csv_text import field_at
+from quayside.functions.typed_text import PLAIN_FORMATS, TextFormats
+from quayside.operators.frames import literal_rows
+
+# A schema file is configuration: it becomes expressions and is broadcast, so its size is checked.
+MAX_DECLARED_COLUMNS = 100_000
+_COLUMN_FIELDS = "column_no: int, source_name: string, declared_type: string, is_required: boolean"
+
+
+@dataclass(frozen=True)
+class DeclaredColumn:
+    column_no: int
+    source_name: str
+    declared_type: str = "string"
+    is_required: bool = False
+
+    @property
+    def text(self) -> Column:
+        """The column's field in a row of ``data_lines``."""
+        return field_at(F.col("fields"), self.column_no)
+
+    def value(self, formats: TextFormats = PLAIN_FORMATS) -> Column:
+        return formats.parse(self.text, self.declared_type)
+
+
+DeclaredSchema = Sequence[DeclaredColumn]
+
+
+def read_schema_file(spark: SparkSession, path: str) -> DataFrame:
+    """A schema file that is kept as CSV with a header."""
+    ddl = f"folder string, {_COLUMN_FIELDS.replace(':', '')}"
+    return spark.read.csv(path, schema=ddl, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def declared_schemas(schema_file: DataFrame) -> dict[str, DeclaredSchema]:
+    """Each folder's columns in order."""
+    fields = schema_file.select("folder", "column_no", "source_name", "declared_type", "is_required")
+    rows = fields.take(MAX_DECLARED_COLUMNS + 1)
+    if len(rows) > MAX_DECLARED_COLUMNS:
+        raise ValueError(f"More than {MAX_DECLARED_COLUMNS} declared columns; check fewer folders at a time")
+    schemas = defaultdict(list)
+    for folder, *declaration in sorted(rows):
+        schemas[folder].append(DeclaredColumn(*declaration))
+    return dict(schemas)
+
+
+def schemas_as_rows(spark: SparkSession, schemas: Mapping[str, DeclaredSchema]) -> DataFrame:
+    """One row per ``folder``, with its columns in the array ``declared``."""
+    rows = ({"folder": folder, "declared": list(map(asdict, schema))} for folder, schema in schemas.items())
+    return literal_rows(spark, rows, f"folder string, declared array<struct<{_COLUMN_FIELDS}>>")

@@ -1,0 +1,98 @@
+"""A table that several jobs write at once, while readers only ever see whole loads."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.functions.names import column, string_literal
+from quayside.sinks.folders import write_parquet
+from quayside.sinks.tables import create_table, default_format, read_table
+
+_PARTITIONS = ("generation", "load_id")
+_FIRST_LOAD = "first"
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """An Iceberg table, in which every write is an atomic snapshot."""
+
+    spark: SparkSession
+    name: str
+
+    def append(self, rows: DataFrame) -> None:
+        rows.writeTo(self.name).append()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        rows.writeTo(self.name).overwrite(F.lit(True))
+
+    def read(self) -> DataFrame:
+        return read_table(self.spark, self.name)
+
+
+@dataclass(frozen=True)
+class PartitionPerLoadTable:
+    """A Parquet table with the same guarantee, for catalogs without Iceberg.
+
+    A load is written to a folder of its own and becomes visible in one catalog call, as a
+    partition. An overwrite opens the next ``generation``, and ``read`` shows only the newest.
+    Older generations stay, for readers that are still at work, until their partitions are dropped.
+    """
+
+    spark: SparkSession
+    name: str
+    location: str
+
+    def append(self, rows: DataFrame) -> None:
+        folder = self._write(rows)
+        self._register(self._newest_generation()[0], uuid.uuid4().hex, folder)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Of two jobs that open the same generation the catalog lets one win; the other takes the next."""
+        folder = self._write(rows)
+        while True:
+            try:
+                self._register(self._newest_generation()[0] + 1, _FIRST_LOAD, folder)
+                return
+            except AnalysisException as error:
+                if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
+                    raise
+
+    def read(self) -> DataFrame:
+        """The loads that are committed now; later commits do not change the returned frame."""
+        generation, load_ids = self._newest_generation()
+        is_committed = (F.col("generation") == generation) & F.col("load_id").isin(load_ids)
+        return read_table(self.spark, self.name).where(is_committed).drop(*_PARTITIONS)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"{self.location}/{uuid.uuid4().hex}"
+        fields = self.spark.table(self.name).drop(*_PARTITIONS).schema
+        write_parquet(rows.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in fields)), folder, "error")
+        return folder
+
+    def _register(self, generation: int, load_id: str, folder: str) -> None:
+        partition = f"generation = {generation}, load_id = '{load_id}'"
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({partition}) LOCATION {string_literal(folder)}")
+
+    def _newest_generation(self) -> tuple[int, list[str]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        loads = [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
+        newest = max((int(load["generation"]) for load in loads), default=0)
+        return newest, [load["load_id"] for load in loads if int(load["generation"]) == newest]
+
+
+def open_shared_table(
+    spark: SparkSession, name: str, schema: StructType, location: str
+) -> SnapshotTable | PartitionPerLoadTable:
+    """Create the table if it is missing: in Iceberg if its catalog has it, else with loads under ``location``."""
+    if default_format(spark, name) == "iceberg":
+        create_table(spark, name, schema)
+        return SnapshotTable(spark, name)
+    partitioned = StructType([*schema, *StructType.fromDDL("generation int, load_id string")])
+    create_table(spark, name, partitioned, partition_cols=_PARTITIONS)
+    return PartitionPerLoadTable(spark, name, location)

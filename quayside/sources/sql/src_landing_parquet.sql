@@ -1,0 +1 @@
+SELECT * FROM invoice_changes
