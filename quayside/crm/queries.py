@@ -28,12 +28,12 @@ def crm_account_upsert(spark: SparkSession, zone_dir: str, next_batch_at: str =
 
 def crm_pull_completeness(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Check every pull for lost and broken pages."""
-    return pull_completeness(LandingZone(spark, zone_dir).raw("crm_pages"))
+    return pull_completeness(LandingZone(spark, zone_dir).crm_pages())
 
 
 def json_schema_discovery(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Infer the fields of each CRM object from all its records."""
-    return discover_fields(LandingZone(spark, zone_dir).raw("crm_pages"))
+    return discover_fields(LandingZone(spark, zone_dir).crm_pages())
 
 
 def crm_account_hierarchy(spark: SparkSession, zone_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.deliveries.schemas import DeclaredSchema, schemas_as_rows
+from quayside.sources.declared import DeclaredSchema, schemas_as_rows
 from quayside.functions.csv_text import field_at
 from quayside.functions.typed_text import CHECKED_TYPES, PLAIN_FORMATS
 from quayside.sources.delimited import data_lines, lower_case_header

@@ -1,4 +1,4 @@
-"""Land CSV files with declared types, under three policies for lines that do not fit."""
+"""Land CSV files with their declared types, keeping out the lines or the files that do not fit."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.deliveries.schemas import DeclaredColumn, DeclaredSchema
+from quayside.sources.declared import DeclaredColumn, DeclaredSchema, field_count
 from quayside.functions.binding import with_computed_once
 from quayside.functions.typed_text import PLAIN_FORMATS, TextFormats
 from quayside.operators.frames import union_by_name
@@ -27,10 +27,6 @@ class TypedLoader:
     multiline: bool = False
     mode: str = "overwrite"
 
-    def load_all(self, files: DataFrame, target: str) -> Load:
-        """Land every line. A value that does not fit its type becomes null."""
-        return self._land(self._typed(self._lines(files)), target)
-
     def load_good_lines(self, files: DataFrame, target: str, quarantine: str) -> tuple[Load, Load]:
         """Land the lines that fit, and quarantine the others with their place, reason and raw text."""
         fault = F.col("fault")
@@ -72,9 +68,8 @@ class TypedLoader:
         def each(reason: str, applies: Callable[[DeclaredColumn], Column]) -> list[Column]:
             return [F.when(applies(column), fault(reason, column.source_name)) for column in self.schema]
 
-        width = max(column.column_no for column in self.schema)
         return F.coalesce(
-            F.when(F.size("fields") != width, fault("field_count", None)),
+            F.when(F.size("fields") != field_count(self.schema), fault("field_count", None)),
             *each("missing", lambda c: c.text.isNull() & F.lit(check_required and c.is_required)),
             *each("bad_value", lambda c: self.formats.misfits(c.text, c.declared_type)),
         )

@@ -9,11 +9,12 @@ from quayside import layouts
 from quayside.deliveries import audits
 from quayside.deliveries.loads import TypedLoader
 from quayside.deliveries.manifest import Manifest
-from quayside.deliveries.schemas import DeclaredColumn, declared_schemas
+from quayside.sources.declared import DeclaredColumn, DeclaredSchema, declared_schemas
 from quayside.deliveries.versions import version_differences
 from quayside.functions.times import moment
 from quayside.functions.typed_text import TextFormats
 from quayside.operators.standardize import AUDIT_COLUMNS, with_stamp_flag
+from quayside.plans.jobs import csv_job
 from quayside.plans.landing import land
 from quayside.sinks.folders import Folder
 from quayside.sources.delimited import lines_by_header
@@ -26,21 +27,22 @@ SHIPMENT_FORMATS = TextFormats(date="dd.MM.yyyy", decimal_mark=",")
 
 def csv_declared_schema_load(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Land the payment files with their declared types."""
-    loader, files = _payments(spark, zone_dir)
-    return with_stamp_flag(loader.load_all(files, Workspace(spark).path("payments")).read_back())
+    schema, files = _payments(spark, zone_dir)
+    job = csv_job(files, Workspace(spark).path("payments"), declared=schema)
+    return with_stamp_flag(job.run(spark).read_back())
 
 
 def csv_rejected_lines(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Land the payment lines that fit their schema, and return the quarantine of the others."""
-    (loader, files), out = _payments(spark, zone_dir), Workspace(spark)
-    _, quarantine = loader.load_good_lines(files, out.path("payments"), out.path("quarantine"))
+    (schema, files), out = _payments(spark, zone_dir), Workspace(spark)
+    _, quarantine = TypedLoader(schema).load_good_lines(files, out.path("payments"), out.path("quarantine"))
     return quarantine.read_back().drop(*AUDIT_COLUMNS)
 
 
 def csv_strict_file_gate(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Land payment files all or nothing, and return each file's verdict and landed rows."""
-    (loader, files), out = _payments(spark, zone_dir), Workspace(spark)
-    payments, verdicts = loader.load_good_files(files, out.path("payments"), out.path("verdicts"))
+    (schema, files), out = _payments(spark, zone_dir), Workspace(spark)
+    payments, verdicts = TypedLoader(schema).load_good_files(files, out.path("payments"), out.path("verdicts"))
     loaded = payments.read_back().groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
     return verdicts.read_back().drop(*AUDIT_COLUMNS).join(loaded, "file_path", "left").fillna(0)
 
@@ -48,7 +50,7 @@ def csv_strict_file_gate(spark: SparkSession, zone_dir: str) -> DataFrame:
 def csv_schema_conformance(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Score every declared column of every folder."""
     zone = LandingZone(spark, zone_dir)
-    return audits.score_columns(zone.raw("csv_files"), declared_schemas(zone.raw("schema_files")))
+    return audits.score_columns(zone.csv_folder(), declared_schemas(zone.raw("schema_files")))
 
 
 def csv_header_audit(spark: SparkSession, zone_dir: str) -> DataFrame:
@@ -71,9 +73,9 @@ def csv_semicolon_multiline(spark: SparkSession, zone_dir: str) -> DataFrame:
         DeclaredColumn(number, name, SHIPMENT_TYPES.get(name, "string"))
         for number, name in enumerate(layouts.SHIPMENT_COLUMNS, start=1)
     ]
-    loader = TypedLoader(schema, delimiter=";", formats=SHIPMENT_FORMATS, multiline=True)
-    files = LandingZone(spark, zone_dir).csv_folder("shipments")
-    return loader.load_all(files, Workspace(spark).path("shipments")).read_back().drop(*AUDIT_COLUMNS)
+    files, target = LandingZone(spark, zone_dir).csv_folder("shipments"), Workspace(spark).path("shipments")
+    job = csv_job(files, target, ";", declared=schema, formats=SHIPMENT_FORMATS, multiline=True)
+    return job.run(spark).read_back().drop(*AUDIT_COLUMNS)
 
 
 def csv_skip_redelivered_files(spark: SparkSession, zone_dir: str, next_run_at: str = "2025-03-01") -> DataFrame:
@@ -91,6 +93,6 @@ def library_version_diff(spark: SparkSession, zone_dir: str) -> DataFrame:
     return version_differences(LandingZone(spark, zone_dir).raw("library_files"), layouts.ACCOUNT_PLAN_COLUMNS)
 
 
-def _payments(spark: SparkSession, zone_dir: str) -> tuple[TypedLoader, DataFrame]:
+def _payments(spark: SparkSession, zone_dir: str) -> tuple[DeclaredSchema, DataFrame]:
     zone = LandingZone(spark, zone_dir)
-    return TypedLoader(declared_schemas(zone.raw("schema_files"))["payments"]), zone.csv_folder("payments")
+    return declared_schemas(zone.raw("schema_files"))["payments"], zone.csv_folder("payments")

@@ -25,7 +25,7 @@ def json_nested_payload_landing(spark: SparkSession, zone_dir: str) -> DataFrame
 
 def json_payload_triage(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Report the shape of every response, and quarantine the unusable ones."""
-    payloads = LandingZone(spark, zone_dir).raw("finance_payloads")
+    payloads = LandingZone(spark, zone_dir).finance_payloads()
     return triage_payloads(payloads, Workspace(spark).path("quarantine")).drop("fetched_at")
 
 

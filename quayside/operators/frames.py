@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.session import estimated_bytes
+
+_MEGABYTE = 2**20
+
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -21,3 +25,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: st
     """A few bookkeeping rows as a DataFrame. Going through Arrow spares starting Python workers."""
     schema = StructType.fromDDL(ddl)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan of a few megabytes out to all cores by ``key``.
+
+    Text packs tenfold in Parquet and is costly to parse, so a file that Spark gives to one task can
+    be long work. Larger inputs have enough tasks as they are, and tiny ones are not worth a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_worth_it = _MEGABYTE / 2 < estimated_bytes(scan) < 16 * _MEGABYTE * cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, key) if is_worth_it else scan

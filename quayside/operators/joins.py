@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column, quoted
-from quayside.session import shuffle_partitions
+from quayside.session import is_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 500
 MIN_ROWS_PER_PIECE = 1_000
@@ -45,10 +45,13 @@ def salted_join(
     """``left.join(right, on, how)`` for a skewed left side and few rows per key on the right.
 
     The left rows of a hot key, null included, are dealt into pieces, and its right rows are copied
-    to every piece. ``left`` is read once more to find those keys, unless ``hot`` names them.
+    to every piece. ``left`` is read once more to find those keys, unless ``hot`` names them. None of
+    this is needed if the right side is small enough for Spark to broadcast it.
     """
     if how not in _LEFT_PRESERVING_JOINS:
         raise ValueError(f"A salted join is one of {_LEFT_PRESERVING_JOINS}, not {how!r}")
+    if is_broadcast(right):
+        return left.join(right, list(on), how)
     hot = find_hot_keys(left, on) if hot is None else hot
     if not hot:
         return left.join(right, list(on), how)

@@ -36,6 +36,8 @@ class Scan:
     """What the other chunks of the group contribute, given their summaries in order."""
     combine: Callable[[Column, Column], Column] = F.coalesce
     """A row's final result from ``inside`` and ``outside``, which is null in an uncut group."""
+    counts_rows: bool = False
+    """Whether copies of a row would change the summary, or it needs the ``inside`` results."""
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ def running_count(condition: Column) -> Scan:
         summary=lambda *_: F.count_if(condition),
         outside=lambda summary, window: F.sum(summary).over(_up_to(window, -1)),
         combine=lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
+        counts_rows=True,
     )
 
 
@@ -97,6 +100,7 @@ def preceding_values(value: Column, count: int) -> Scan:
         summary=lambda inside, position: F.max_by(newest(F.array_append(inside, value)), position),
         outside=lambda tail, window: F.flatten(F.collect_list(tail).over(window.rowsBetween(-count, -1))),
         combine=lambda inside, outside: F.coalesce(newest(F.concat(outside, inside)), inside),
+        counts_rows=True,
     )
 
 
@@ -111,7 +115,7 @@ def scan_groups(
     cuts = _sample_cuts(rows, keys, order)
     group = [column(key) for key in keys]
     chunk = group if cuts is None else [*group, F.col("_chunk")]
-    scanned = rows if cuts is None else _with_chunk(rows, keys, order, cuts)
+    scanned = chunked = rows if cuts is None else _with_chunk(rows, keys, order, cuts)
     if distinct:
         # Sharing the window's shuffle is cheaper, unless copies have to be merged before they move.
         merge_first = cuts is not None and cuts.copies_fill_a_chunk
@@ -122,8 +126,9 @@ def scan_groups(
         return scanned
 
     across_chunks = Window.partitionBy("_group").orderBy("_chunk")
+    summarized = scanned if any(scan.counts_rows for scan in scans.values()) else chunked
     outside = (
-        scanned.where(F.col("_chunk").isNotNull())
+        summarized.where(F.col("_chunk").isNotNull())
         .groupBy(*chunk)
         .agg(*(scan.summary(F.col(name), _struct(order)).alias(name) for name, scan in scans.items()))
         .withColumn("_group", _struct(keys))

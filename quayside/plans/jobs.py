@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.typed_text import PLAIN_FORMATS, TextFormats
 from quayside.plans.landing import LandingJob, Load
 from quayside.sinks.folders import Folder, partition_list
 from quayside.sinks.tables import Table, qualified_name
 from quayside.sources.database import Database, check_selection, read_database
+from quayside.sources.declared import DeclaredSchema, read_declared
 from quayside.sources.delimited import Files, read_delimited
 from quayside.sources.files import check_file_type, current_versions, read_landing_files
 from quayside.sources.json_documents import Documents, RecordSchema, read_json_payload, read_json_records
@@ -26,11 +28,18 @@ def csv_job(
     mode: str = "overwrite",
     *,
     columns: Sequence[str] | None = None,
+    declared: DeclaredSchema | None = None,
+    formats: TextFormats = PLAIN_FORMATS,
     multiline: bool = False,
 ) -> LandingJob:
-    """Land a directory of CSV files, each with a header, as a Parquet folder of text columns."""
+    """Land a directory of CSV files, each with a header, as a Parquet folder.
+
+    All columns stay text, unless ``declared`` gives their names and types.
+    """
 
     def read(spark: SparkSession) -> DataFrame:
+        if declared:
+            return read_declared(spark, directory, declared, delimiter, formats, multiline)
         return read_delimited(spark, directory, delimiter, columns=columns, multiline=multiline)
 
     return LandingJob("etl_csv", "csv", _describe(directory), read, Folder(target), mode)

@@ -34,7 +34,7 @@ def invoice_job(zone: LandingZone, out: Workspace) -> LandingJob:
 
 def trial_balance_job(zone: LandingZone, out: Workspace) -> LandingJob:
     return jobs.onestream_job(
-        zone.raw("finance_payloads"),
+        zone.finance_payloads(),
         layouts.TRIAL_BALANCE_ENDPOINT,
         out.table("trial_balance"),
         schema=layouts.TRIAL_BALANCE_CELL,

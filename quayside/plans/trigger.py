@@ -9,6 +9,7 @@ from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +135,8 @@ def run_all(
         return _run_job(spark, job, trigger_ts, attempt, stamps[job.name], resume=job.name in before.stamps)
 
     runs: list[Run] = []
-    for finished in _as_they_finish(run, pending) if parallel else ([run(job)] for job in pending):
+    batches = _as_they_finish(spark, run, pending) if parallel else ([run(job)] for job in pending)
+    for finished in batches:
         log.record_runs(finished)
         runs.extend(finished)
     return runs
@@ -167,10 +169,12 @@ def _run_job(
     )
 
 
-def _as_they_finish(run: Callable[[LandingJob], Run], jobs: Sequence[LandingJob]) -> Iterator[list[Run]]:
+def _as_they_finish(
+    spark: SparkSession, run: Callable[[LandingJob], Run], jobs: Sequence[LandingJob]
+) -> Iterator[list[Run]]:
     """Start all jobs at once. Only the caller writes the log, since appends to Parquet must not overlap."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = {pool.submit(run, job) for job in jobs}
+        running = {pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs}
         while running:
             done, running = wait(running, return_when=FIRST_COMPLETED)
             yield [future.result() for future in done]

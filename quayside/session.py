@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +29,14 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share a shuffle, which is the most pieces a hot key can usefully be cut into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of ``rows`` is within the session's limit for broadcasting a join side."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. For a scan it is that of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

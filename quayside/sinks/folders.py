@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.names import column
 from quayside.sinks.modes import WriteRefusedError, checked_mode, checked_scope
+from quayside.workspace import path_exists
 
 
 def write_parquet(
@@ -58,10 +59,4 @@ class Folder:
         return spark.read.schema(schema).parquet(self.name).select(*map(column, schema.names))
 
     def exists(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.schema(StructType()).parquet(self.name)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return False
-            raise
-        return True
+        return path_exists(spark, self.name)

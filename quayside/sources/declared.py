@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.csv_text import field_at
 from quayside.functions.typed_text import PLAIN_FORMATS, TextFormats
 from quayside.operators.frames import literal_rows
+from quayside.sources.delimited import Files, read_delimited
 
 # A schema file is configuration: it becomes expressions and is broadcast, so its size is checked.
 MAX_DECLARED_COLUMNS = 100_000
@@ -37,6 +38,26 @@ class DeclaredColumn:
 DeclaredSchema = Sequence[DeclaredColumn]
 
 
+def read_declared(
+    spark: SparkSession,
+    files: Files,
+    schema: DeclaredSchema,
+    delimiter: str = ",",
+    formats: TextFormats = PLAIN_FORMATS,
+    multiline: bool = False,
+) -> DataFrame:
+    """CSV files with the declared names and types, by position. A value that does not fit is null."""
+    places = [f"field{number}" for number in range(1, field_count(schema) + 1)]
+    texts = read_delimited(spark, files, delimiter, columns=places, multiline=multiline)
+    return texts.select(
+        *(formats.parse(texts[c.column_no - 1], c.declared_type).alias(c.source_name) for c in schema)
+    )
+
+
+def field_count(schema: DeclaredSchema) -> int:
+    return max(column.column_no for column in schema)
+
+
 def read_schema_file(spark: SparkSession, path: str) -> DataFrame:
     """A schema file that is kept as CSV with a header."""
     ddl = f"folder string, {_COLUMN_FIELDS.replace(':', '')}"

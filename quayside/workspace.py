@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,8 @@ class Stage:
 
     def discard(self) -> None:
         """Remove the folder that was made for these rows, once nothing reads them any more."""
-        spark = self._home.spark
-        folder = spark._jvm.org.apache.hadoop.fs.Path(self._home.root)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        file_system, folder = _locate(self._home.spark, self._home.root)
+        file_system.delete(folder, True)
 
 
 def stage(rows: DataFrame, matching: Column | None = None) -> Stage:
@@ -85,3 +85,14 @@ def stage(rows: DataFrame, matching: Column | None = None) -> Stage:
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` read back from shared storage, for a costly result that several steps use."""
     return stage(rows).rows
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects, which reach every store that Spark can write to."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layouts import ACCOUNT_PLAN_COLUMNS
+from quayside.operators.frames import spread
 from quayside.operators.standardize import normalize_column_names
 from quayside.sources.database import ExportedDatabase
 from quayside.sources.delimited import read_delimited
@@ -37,16 +38,23 @@ class LandingZone:
     def database(self) -> ExportedDatabase:
         return ExportedDatabase({name: self.path(name) for name in DATABASE_TABLES})
 
-    def csv_folder(self, folder: str) -> DataFrame:
-        return self.raw("csv_files").where(F.col("folder") == folder)
+    def csv_folder(self, folder: str | None = None) -> DataFrame:
+        """The packed files of one folder, or of all."""
+        return self._texts("csv_files", "file_path", folder=folder)
 
-    def crm_pages(self, object_name: str) -> DataFrame:
-        return self.raw("crm_pages").where(F.col("object_name") == object_name)
+    def crm_pages(self, object_name: str | None = None) -> DataFrame:
+        return self._texts("crm_pages", "page_id", object_name=object_name)
 
-    def finance_payloads(self, endpoint: str) -> DataFrame:
-        return self.raw("finance_payloads").where(F.col("endpoint") == endpoint)
+    def finance_payloads(self, endpoint: str | None = None) -> DataFrame:
+        return self._texts("finance_payloads", "payload_id", endpoint=endpoint)
 
     def plan_lines(self) -> DataFrame:
         """The lines of the library's current account plans, under snake_case names."""
         files = current_versions(self.raw("library_files"))
         return normalize_column_names(read_delimited(self.spark, files, columns=ACCOUNT_PLAN_COLUMNS))
+
+    def _texts(self, name: str, key: str, **wanted: str | None) -> DataFrame:
+        rows = self.raw(name)
+        for selector, value in wanted.items():
+            rows = rows if value is None else rows.where(F.col(selector) == value)
+        return spread(rows, key)
