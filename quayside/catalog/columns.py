@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quayside.operators.frames import literal_rows
 from quayside.operators.standardize import AUDIT_COLUMNS, landed_names, standardize
 from quayside.sinks.rewrite import replace_rows
 from quayside.sinks.tables import create_table, read_table
 
-_FIELDS = {"dataset": "string", "ordinal": "int", "source_name": "string", "column_name": "string", "data_type": "string"}
+_COLUMNS = "dataset string, ordinal int, source_name string, column_name string, data_type string"
 
 
 def register_datasets(spark: SparkSession, catalogue: str, sources: Mapping[str, DataFrame]) -> None:
@@ -20,13 +21,13 @@ def register_datasets(spark: SparkSession, catalogue: str, sources: Mapping[str,
     The catalogue is partitioned by dataset, so registering one again replaces only its entries.
     """
     described = (entry for dataset, rows in sources.items() for entry in _entries(dataset, rows))
-    entries = literal_rows(spark, described, ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()))
+    entries = literal_rows(spark, described, _COLUMNS)
     create_table(spark, catalogue, entries.schema, partition_cols=["dataset"])
     replace_rows(entries.hint("rebalance", "dataset"), catalogue, "dynamic")
 
 
 def read_catalogue(spark: SparkSession, catalogue: str) -> DataFrame:
-    return read_table(spark, catalogue).select(*_FIELDS)
+    return read_table(spark, catalogue).select(StructType.fromDDL(_COLUMNS).names)
 
 
 def _entries(dataset: str, rows: DataFrame) -> Iterator[dict]:

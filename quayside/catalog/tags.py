@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.binding import let
 from quayside.functions.names import snake_case_column
-from quayside.workspace import stage
+from quayside.workspace import Workspace, stage
 
 FEATURE_COUNT = 2**13
 # Runs of these characters collapse into one symbol.
@@ -38,7 +38,7 @@ class TagModel:
         tags, regression = list(indexer.labels), None
         if len(tags) > 1:
             learner = LogisticRegression(regParam=1 / tagged.count, standardization=False, maxIter=30, tol=1e-3)
-            regression = learner.fit(indexer.transform(_hashed(tagged.rows)))
+            regression = _without_summary(learner.fit(indexer.transform(_hashed(tagged.rows))), columns.sparkSession)
         tagged.discard()
         return cls(tags, regression)
 
@@ -51,6 +51,13 @@ class TagModel:
         return scored.select(*columns.columns, tag.alias("predicted_tag"))
 
 
+def _without_summary(fitted: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """A fresh model's training summary holds the session, which cannot be sent to tasks. A saved one has none."""
+    path = Workspace(spark).path("model")
+    fitted.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _hashed(columns: DataFrame) -> DataFrame:
     return HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURE_COUNT, binary=True).transform(columns)
 
@@ -60,7 +67,7 @@ def _clues() -> Column:
     words = F.regexp_extract_all(name, F.lit(r"\p{L}{2,}"), 0)
     samples = F.array_compact(F.coalesce("sample_values", F.array()))
     return F.concat(
-        F.array(_clue("type", F.lower("source_type"))),
+        F.array_compact(F.array(F.concat(F.lit("type:"), F.lower("source_type")))),
         let(words, _name_clues),
         F.flatten(F.transform(samples, _value_clues)),
     )

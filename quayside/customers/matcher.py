@@ -99,7 +99,9 @@ def find_candidates(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return materialize(compared.select("id", "customer_no", _evidence(F.col("traits"), F.col("theirs"))))
 
 
-def _traits(name: str, email: str, phone: str, street: Column | str, city: Column | str, country: Column | str) -> Column:
+def _traits(
+    name: str, email: str, phone: str, street: Column | str, city: Column | str, country: Column | str
+) -> Column:
     def squeezed(text: Column | str) -> Column:
         return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""), F.lit(""))
 

@@ -38,7 +38,10 @@ def settle_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         F.count("*").alias("payment_count"), money_total("amount_paid").alias("paid_total")
     )
     settlement = (
-        F.when(paid.isNull(), "unpaid").when(paid < gross, "underpaid").when(paid > gross, "overpaid").otherwise("settled")
+        F.when(paid.isNull(), "unpaid")
+        .when(paid < gross, "underpaid")
+        .when(paid > gross, "overpaid")
+        .otherwise("settled")
     )
     return salted_join(owed, received, ["number"], "left").select(
         "invoice_id",

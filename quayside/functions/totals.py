@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.names import column
+
 _HEX_DIGITS_PER_WORD = 15
+_WITH_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def money_total(amount: Column | str) -> Column:
@@ -14,6 +22,11 @@ def money_total(amount: Column | str) -> Column:
     return F.sum(value.cast("decimal(38,2)"))
 
 
+def row_text(names: Sequence[str]) -> Column:
+    """The named columns as one text that only equal rows share. Null differs from the empty string."""
+    return F.to_json(F.struct(*(column(name).alias(str(n)) for n, name in enumerate(names))), _WITH_MICROSECONDS)
+
+
 def content_digest(text: Column) -> Column:
     """A 120-bit digest of a group's texts that ignores their order but not their repeats.
 

@@ -8,9 +8,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.functions.names import column
 from quayside.session import estimated_bytes
 
 _MEGABYTE = 2**20
@@ -21,6 +23,14 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows.exceptAll(others)`` by column name, also for maps, which Spark cannot compare."""
+    row, text = F.struct(*map(column, rows.columns)).alias("row"), row_text(rows.columns).alias("text")
+    both = rows.select(text, row, F.lit(1).alias("copies")).union(others.select(text, F.lit(None), F.lit(-1)))
+    netted = both.groupBy("text").agg(F.array_repeat(F.first("row", ignorenulls=True), F.sum("copies").cast("int")))
+    return netted.select(F.inline(netted[1]))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few bookkeeping rows as a DataFrame. Going through Arrow spares starting Python workers."""
     schema = StructType.fromDDL(ddl)

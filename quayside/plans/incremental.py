@@ -6,27 +6,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from quayside.functions.names import column, snake_case
 from quayside.plans.landing import Load, land
-from quayside.sinks.folders import Folder
-from quayside.sinks.tables import read_table, write_table
+from quayside.sinks.folders import Folder, write_parquet
 from quayside.sources.database import Database
+from quayside.workspace import path_exists
 
 
 @dataclass(frozen=True)
 class IncrementalExtract:
     """Adds one ``run_no`` partition per run to the folder ``target``.
 
-    ``marks_table`` gets one row per finished run, with the greatest modification time landed so
-    far. A run that stops before that row is written is repeated under the same number and replaces
-    its own partition, so it adds no row twice.
+    The folder ``marks`` gets one row per finished run, with the greatest modification time landed
+    so far. A run that stops before that row is written is repeated under the same number and
+    replaces its own partition, so it adds no row twice.
     """
 
     table: str
     modified_column: str
     target: str
-    marks_table: str
+    marks: str
     source_system: str = "sqlserver"
 
     def run(self, spark: SparkSession, database: Database) -> Load:
@@ -37,8 +38,8 @@ class IncrementalExtract:
 
     def next_run(self, spark: SparkSession) -> tuple[int, str | None]:
         """The number of the coming run, and the stored mark as text."""
-        if spark.catalog.tableExists(self.marks_table):
-            marks = read_table(spark, self.marks_table).select("run_no", F.col("mark").cast("string"))
+        if path_exists(spark, self.marks):
+            marks = spark.read.schema("run_no int, mark string").parquet(self.marks)
             if last := marks.orderBy(F.desc("run_no")).first():
                 return last.run_no + 1, last.mark
         return 1, None
@@ -55,8 +56,10 @@ class IncrementalExtract:
 
     def advance(self, load: Load, run_no: int, mark: str | None) -> None:
         """Take the mark from what was stored, because the source may have moved on meanwhile."""
-        name = snake_case(self.modified_column)
-        new_mark = F.greatest(F.max(column(name)), F.lit(mark).cast(load.schema[name].dataType))
+        modified = load.schema[snake_case(self.modified_column)]
+        greatest = F.greatest(F.max(column(modified.name)), F.lit(mark).cast(modified.dataType))
+        # With its offset, an instant means the same to a later session in another time zone.
+        is_instant = isinstance(modified.dataType, TimestampType)
+        new_mark = F.date_format(greatest, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX") if is_instant else greatest.cast("string")
         landed = load.read_back().where(F.col("run_no") == run_no)
-        finished = landed.agg(F.lit(run_no).alias("run_no"), new_mark.alias("mark"))
-        write_table(finished, self.marks_table, "append")
+        write_parquet(landed.agg(F.lit(run_no).alias("run_no"), new_mark.alias("mark")), self.marks, "append")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from quayside.plans.landing import LandingJob, Load
 from quayside.sinks.folders import Folder, partition_list
 from quayside.sinks.tables import Table, qualified_name
 from quayside.sources.database import Database, check_selection, read_database
-from quayside.sources.declared import DeclaredSchema, read_declared
+from quayside.sources.declared import DeclaredSchema, read_declared, read_schema_file
 from quayside.sources.delimited import Files, read_delimited
 from quayside.sources.files import check_file_type, current_versions, read_landing_files
 from quayside.sources.json_documents import Documents, RecordSchema, read_json_payload, read_json_records
@@ -29,17 +30,19 @@ def csv_job(
     *,
     columns: Sequence[str] | None = None,
     declared: DeclaredSchema | None = None,
+    schema_file: str | None = None,
     formats: TextFormats = PLAIN_FORMATS,
     multiline: bool = False,
 ) -> LandingJob:
     """Land a directory of CSV files, each with a header, as a Parquet folder.
 
-    All columns stay text, unless ``declared`` gives their names and types.
+    All columns stay text, unless ``declared`` or a ``schema_file`` gives their names and types.
     """
 
     def read(spark: SparkSession) -> DataFrame:
-        if declared:
-            return read_declared(spark, directory, declared, delimiter, formats, multiline)
+        schema = read_schema_file(spark, schema_file) if schema_file else declared
+        if schema:
+            return read_declared(spark, directory, schema, delimiter, formats, multiline)
         return read_delimited(spark, directory, delimiter, columns=columns, multiline=multiline)
 
     return LandingJob("etl_csv", "csv", _describe(directory), read, Folder(target), mode)
@@ -176,7 +179,9 @@ def _resolve(spark: SparkSession, source: Documents | Deferred) -> Documents:
 
 
 def _below(folder: str, relative: str) -> str:
-    return f"{folder.rstrip('/')}/{relative.lstrip('/')}"
+    """The path of ``relative``, whose brackets and stars are part of its name and not a pattern."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", relative.lstrip("/"))
+    return f"{folder.rstrip('/')}/{literal}"
 
 
 def _describe(source: Files | Deferred) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.names import column
+from quayside.operators.frames import surplus_rows
 from quayside.operators.standardize import INGESTION_TIMESTAMP, SOURCE_SYSTEM, standardize
 from quayside.sinks.folders import Folder
 from quayside.sinks.modes import checked_mode
@@ -21,9 +21,9 @@ Target = Folder | Table
 
 @dataclass(frozen=True)
 class Load:
-    """What a landing wrote."""
+    """What a landing read and wrote."""
 
-    spark: SparkSession
+    source: DataFrame
     target: Target
     schema: StructType
     ingested_at: datetime
@@ -31,7 +31,7 @@ class Load:
 
     def read_back(self) -> DataFrame:
         """Everything that the target now holds, earlier loads included."""
-        return self.target.read(self.spark, self.schema)
+        return self.target.read(self.source.sparkSession, self.schema)
 
     def read_own(self) -> DataFrame:
         """The rows in the target that have this load's ingestion time."""
@@ -50,22 +50,24 @@ def land(
     landed = standardize(rows, source_system, ingested_at)
     is_skipped = checked_mode(mode) == "ignore" and target.exists(spark)
     row_count = 0 if is_skipped else _write_counting(landed, target, mode)
-    return Load(spark, target, landed.schema, ingested_at, row_count)
+    return Load(rows, target, landed.schema, ingested_at, row_count)
 
 
 def complete_append(rows: DataFrame, source_system: str, target: Target, ingested_at: datetime) -> Load:
     """Finish an append that may have written none, some or all of its rows before it was stopped.
 
-    Its rows are recognised by their stamp, and only those that are missing are added.
+    Its rows are recognised by their stamp. Usually all are there, which two counts show; otherwise
+    they are compared with ``rows``, and only those that are missing are added.
     """
     spark = rows.sparkSession
     landed = standardize(rows, source_system, ingested_at)
     if target.exists(spark):
         is_own = (F.col(INGESTION_TIMESTAMP) == F.lit(ingested_at)) & (F.col(SOURCE_SYSTEM) == source_system)
-        written = target.read(spark, landed.schema).where(is_own).select(*map(column, landed.columns))
+        written = target.read(spark, landed.schema).where(is_own)
         if written_count := written.count():
-            added_count = _write_counting(landed.exceptAll(written), target, "append")
-            return Load(spark, target, landed.schema, ingested_at, written_count + added_count)
+            if written_count != landed.count():
+                written_count += _write_counting(surplus_rows(landed, written), target, "append")
+            return Load(rows, target, landed.schema, ingested_at, written_count)
     return land(rows, source_system, target, "append", ingested_at)
 
 

@@ -11,6 +11,7 @@ from quayside.plans import jobs
 from quayside.plans.landing import LandingJob, land
 from quayside.plans.trigger import LineageLog, run_all
 from quayside.sinks.folders import Folder
+from quayside.sinks.tables import Table
 from quayside.workspace import Workspace
 from quayside.zone import LandingZone
 
@@ -121,8 +122,9 @@ def job_onestream(spark: SparkSession, zone_dir: str) -> DataFrame:
 def run_all_sources(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Run all six jobs side by side from one trigger, and return the lineage log."""
     out = Workspace(spark)
-    run_all(spark, all_source_jobs(LandingZone(spark, zone_dir), out), out.table("lineage"))
-    runs = LineageLog(spark, out.table("lineage")).runs()
+    lineage = Table(out.table("lineage"))
+    run_all(spark, all_source_jobs(LandingZone(spark, zone_dir), out), lineage)
+    runs = LineageLog(spark, lineage).runs()
     return runs.select("job_name", "source_system", "write_mode", "target_kind", "run_state", "row_count")
 
 

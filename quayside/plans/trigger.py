@@ -6,16 +6,18 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime, timedelta
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayside.catalog.columns import register_datasets
 from quayside.operators.frames import literal_rows
-from quayside.plans.landing import LandingJob
-from quayside.sinks.tables import read_table, write_table
+from quayside.plans.landing import LandingJob, Load, Target
 
 _log = logging.getLogger(__name__)
 
@@ -60,27 +62,32 @@ class Progress:
 
 @dataclass(frozen=True)
 class LineageLog:
-    """A table with one row per run, and beside it ``<table>_starts`` with the runs that were begun."""
+    """A table or folder with one row per run, and beside it ``<name>_starts`` with the runs begun."""
 
     spark: SparkSession
-    table: str
+    target: Target
 
     def runs(self) -> DataFrame:
-        return self._read(self.table, _RUN_COLUMNS)
+        return self._read(self.target, _RUN_COLUMNS)
+
+    def history(self) -> DataFrame:
+        """The runs under the names that the jobs in ``quayside.lineage`` expect."""
+        renamed = self.runs().withColumnsRenamed({"target": "target_dataset", "row_count": "rows_written"})
+        return renamed.withColumn("input_datasets", F.array("source"))
 
     def record_runs(self, runs: Sequence[Run]) -> None:
-        self._append(self.table, [asdict(run) for run in runs], _RUN_COLUMNS)
+        self._append(self.target, [asdict(run) for run in runs], _RUN_COLUMNS)
 
     def record_starts(self, trigger_ts: datetime, attempt: int, stamps: dict[str, datetime]) -> None:
         starts = [
             {"trigger_ts": trigger_ts, "attempt": attempt, "job_name": name, "ingested_at": stamp}
             for name, stamp in stamps.items()
         ]
-        self._append(self._starts_table, starts, _START_COLUMNS)
+        self._append(self._starts, starts, _START_COLUMNS)
 
     def progress(self, trigger_ts: datetime) -> Progress:
         of_trigger = F.col("trigger_ts") == F.lit(trigger_ts)
-        begun = self._read(self._starts_table, _START_COLUMNS).where(of_trigger)
+        begun = self._read(self._starts, _START_COLUMNS).where(of_trigger)
         starts = begun.select("job_name", "attempt", F.unix_micros("ingested_at").alias("micros")).collect()
         succeeded = self.runs().where(of_trigger & (F.col("run_state") == SUCCEEDED))
         return Progress(
@@ -90,35 +97,43 @@ class LineageLog:
         )
 
     @property
-    def _starts_table(self) -> str:
-        return f"{self.table}_starts"
+    def _starts(self) -> Target:
+        return replace(self.target, name=f"{self.target.name.rstrip('/')}_starts")
 
-    def _read(self, table: str, ddl: str) -> DataFrame:
-        if self.spark.catalog.tableExists(table):
-            return read_table(self.spark, table)
+    def _read(self, target: Target, ddl: str) -> DataFrame:
+        if target.exists(self.spark):
+            return target.read(self.spark, StructType.fromDDL(ddl))
         return literal_rows(self.spark, [], ddl)
 
-    def _append(self, table: str, rows: list[dict], ddl: str) -> None:
-        write_table(literal_rows(self.spark, rows, ddl), table, "append")
+    def _append(self, target: Target, rows: list[dict], ddl: str) -> None:
+        """These are a row per job at most, which belong in one file."""
+        target.write(literal_rows(self.spark, rows, ddl).coalesce(1), "append")
+
+
+# A run, and what it wrote if it succeeded.
+_Outcome = tuple[Run, Load | None]
 
 
 def run_all(
     spark: SparkSession,
     jobs: Sequence[LandingJob],
-    lineage_table: str,
+    lineage: Target,
     trigger_ts: datetime | None = None,
+    *,
+    catalogue: str | None = None,
     parallel: bool = True,
 ) -> list[Run]:
     """Run the jobs that have not yet succeeded under ``trigger_ts``, and return their runs.
 
     A job that fails is logged and does not stop the others. Calling again with the same trigger
     time resumes it. Each job's ingestion time is recorded before it starts, so an append that was
-    stopped before it was logged is recognised in its target and not doubled.
+    stopped before it was logged is recognised in its target and not doubled. The table
+    ``catalogue`` gets the columns that each job landed, under the job's name.
     """
     if len({job.name for job in jobs}) != len(jobs):
         raise ValueError("The jobs of a trigger need different names")
     trigger_ts = _in_utc(trigger_ts or datetime.now(UTC))
-    log = LineageLog(spark, lineage_table)
+    log = LineageLog(spark, lineage)
     before = log.progress(trigger_ts)
     pending = [job for job in jobs if job.name not in before.succeeded]
     if not pending:
@@ -126,17 +141,21 @@ def run_all(
 
     attempt, now = before.attempts + 1, datetime.now(UTC)
     # A microsecond apart, so that two jobs with one target can tell their rows from each other's.
-    stamps = {
-        job.name: before.stamps.get(job.name, now + timedelta(microseconds=n)) for n, job in enumerate(pending)
-    }
+    stamps = {job.name: before.stamps.get(job.name, now + timedelta(microseconds=n)) for n, job in enumerate(pending)}
     log.record_starts(trigger_ts, attempt, stamps)
+    # Writes to one Parquet location share a temporary folder, so jobs with one target take turns.
+    turns = {job.target.name: Lock() for job in pending}
 
-    def run(job: LandingJob) -> Run:
-        return _run_job(spark, job, trigger_ts, attempt, stamps[job.name], resume=job.name in before.stamps)
+    def run_job(job: LandingJob) -> _Outcome:
+        with turns[job.target.name]:
+            return _run_job(spark, job, trigger_ts, attempt, stamps[job.name], resume=job.name in before.stamps)
 
     runs: list[Run] = []
-    batches = _as_they_finish(spark, run, pending) if parallel else ([run(job)] for job in pending)
-    for finished in batches:
+    batches = _as_they_finish(spark, run_job, pending) if parallel else ([run_job(job)] for job in pending)
+    for outcomes in batches:
+        if catalogue:
+            register_datasets(spark, catalogue, {run.job_name: load.source for run, load in outcomes if load})
+        finished = [run for run, _ in outcomes]
         log.record_runs(finished)
         runs.extend(finished)
     return runs
@@ -144,14 +163,15 @@ def run_all(
 
 def _run_job(
     spark: SparkSession, job: LandingJob, trigger_ts: datetime, attempt: int, stamp: datetime, resume: bool
-) -> Run:
-    started_at, row_count, error_message = datetime.now(UTC), None, None
+) -> _Outcome:
+    started_at, load, error_message = datetime.now(UTC), None, None
+    _log.info("Job %s %s", job.name, "resumes" if resume else "starts")
     try:
-        row_count = (job.resume(spark, stamp) if resume else job.run(spark, stamp)).row_count
+        load = job.resume(spark, stamp) if resume else job.run(spark, stamp)
     except Exception as error:
         _log.exception("Job %s failed", job.name)
         error_message = f"{type(error).__name__}: {error}"
-    return Run(
+    run = Run(
         run_id=str(uuid.uuid4()),
         trigger_ts=trigger_ts,
         attempt=attempt,
@@ -161,17 +181,18 @@ def _run_job(
         target=job.target.name,
         target_kind=job.target.kind,
         write_mode=job.mode,
-        run_state=FAILED if error_message else SUCCEEDED,
-        row_count=row_count,
+        run_state=SUCCEEDED if load else FAILED,
+        row_count=load.row_count if load else None,
         started_at=started_at,
         finished_at=datetime.now(UTC),
         error_message=error_message,
     )
+    return run, load
 
 
 def _as_they_finish(
-    spark: SparkSession, run: Callable[[LandingJob], Run], jobs: Sequence[LandingJob]
-) -> Iterator[list[Run]]:
+    spark: SparkSession, run: Callable[[LandingJob], _Outcome], jobs: Sequence[LandingJob]
+) -> Iterator[list[_Outcome]]:
     """Start all jobs at once. Only the caller writes the log, since appends to Parquet must not overlap."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         running = {pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs}

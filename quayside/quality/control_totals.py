@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column
-from quayside.functions.totals import content_digest, money_total
-
-# JSON tells null from the empty string and marks where a value ends; these keep microseconds in it.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from quayside.functions.totals import content_digest, money_total, row_text
 
 
 def control_totals(source: DataFrame, copy: DataFrame, group: str, amount: str) -> DataFrame:
@@ -21,10 +15,8 @@ def control_totals(source: DataFrame, copy: DataFrame, group: str, amount: str)
     Content is compared over the source's columns, through a digest that counts repeats and ignores
     order. Each side is read once, and only one row per task and group is shuffled.
     """
-    row_text = F.to_json(F.struct(*(column(name).alias(f"c{n}") for n, name in enumerate(source.columns))), _EXACT_JSON)
-    figures = F.struct(
-        F.count("*").alias("rows"), money_total(column(amount)).alias("net"), content_digest(row_text).alias("digest")
-    )
+    digest = content_digest(row_text(source.columns))
+    figures = F.struct(F.count("*").alias("rows"), money_total(column(amount)).alias("net"), digest.alias("digest"))
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(column(group)).agg(figures.alias("figures"), F.lit(side).alias("side"))

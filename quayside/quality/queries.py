@@ -15,7 +15,7 @@ from quayside.zone import LandingZone
 def orphan_references(spark: SparkSession, zone_dir: str) -> DataFrame:
     """List the customers and accounts that invoices, opportunities, accounts and plans name in vain."""
     zone = LandingZone(spark, zone_dir)
-    customers = zone.raw("erp_customers")
+    customers, invoices = zone.raw("erp_customers"), zone.raw("erp_invoices")
     numbers = customers.select(number_key("CustomerNo"))
     accounts = materialize(
         read_json_records(spark, zone.crm_pages("Account"), schema=fields_of(ACCOUNT, "Id", "Customer_No__c"))
@@ -23,7 +23,7 @@ def orphan_references(spark: SparkSession, zone_dir: str) -> DataFrame:
     account_ids = read_json_records(spark, zone.crm_pages("Opportunity"), schema=fields_of(OPPORTUNITY, "AccountId"))
     return find_orphans(
         [
-            ForeignKey("invoice_customer", zone.raw("erp_invoices").select("CustomerID"), customers.select("CustomerID")),
+            ForeignKey("invoice_customer", invoices.select("CustomerID"), customers.select("CustomerID")),
             ForeignKey("opportunity_account", account_ids, accounts.select("Id")),
             ForeignKey("account_customer", accounts.select(number_key("Customer_No__c")), numbers),
             ForeignKey("plan_customer", zone.plan_lines().select(number_key("customer_no")), numbers),

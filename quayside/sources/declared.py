@@ -58,10 +58,13 @@ def field_count(schema: DeclaredSchema) -> int:
     return max(column.column_no for column in schema)
 
 
-def read_schema_file(spark: SparkSession, path: str) -> DataFrame:
-    """A schema file that is kept as CSV with a header."""
-    ddl = f"folder string, {_COLUMN_FIELDS.replace(':', '')}"
-    return spark.read.csv(path, schema=ddl, header=True, enforceSchema=False, mode="FAILFAST")
+def read_schema_file(spark: SparkSession, path: str) -> DeclaredSchema:
+    """One folder's schema, from a CSV file with the header column_no,source_name,declared_type,is_required."""
+    rows = spark.read.csv(path, _COLUMN_FIELDS.replace(":", ""), header=True, enforceSchema=False, mode="FAILFAST")
+    schemas = declared_schemas(rows.withColumn("folder", F.lit(path)))
+    if not schemas:
+        raise ValueError(f"{path} declares no column")
+    return schemas[path]
 
 
 def declared_schemas(schema_file: DataFrame) -> dict[str, DeclaredSchema]:

@@ -72,6 +72,9 @@ class CrmQueries:
     service: Service = field(repr=False)
     soql: Sequence[str]
 
+    def __post_init__(self) -> None:
+        _check_listed(self.soql, "soql")
+
     def __call__(self, spark: SparkSession) -> DataFrame:
         queries = literal_rows(spark, ({"soql": text} for text in self.soql), "soql string")
         return _stored_if_complete(pull_crm_pages(queries, self.service))
@@ -98,12 +101,21 @@ class LibraryDownload:
     service: Service = field(repr=False)
     relative_urls: Sequence[str]
 
+    def __post_init__(self) -> None:
+        _check_listed(self.relative_urls, "relative_urls")
+
     def __call__(self, spark: SparkSession) -> DataFrame:
         files = literal_rows(spark, ({"relative_url": url} for url in self.relative_urls), "relative_url string")
         downloads = _stored_if_complete(pull_library_files(files, self.service))
         return downloads.select("relative_url", F.lit(1).alias("version_no"), F.col("body").alias("file_text"))
 
 
+def _check_listed(requests: Sequence[str], name: str) -> None:
+    """A pull of nothing would succeed, and an overwriting job would then empty its target."""
+    if not requests or isinstance(requests, str):
+        raise ValueError(f"{name} must be a list with at least one entry")
+
+
 def _stored_if_complete(responses: DataFrame) -> DataFrame:
     stored = stage(responses, matching=F.isnotnull("error"))
     if stored.matches:

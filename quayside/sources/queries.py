@@ -8,6 +8,6 @@ from quayside.sources.files import read_landing_files
 from quayside.zone import LandingZone
 
 
-def src_landing_parquet(spark: SparkSession, zone_dir: str) -> DataFrame:
+def delivered_change_rows(spark: SparkSession, zone_dir: str) -> DataFrame:
     """The Parquet change files under their own names and types."""
     return read_landing_files(spark, LandingZone(spark, zone_dir).path("invoice_changes"))
