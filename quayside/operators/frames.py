@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.functions.names import column
+from quayside.functions.totals import row_text
 from quayside.session import estimated_bytes
 
 _MEGABYTE = 2**20

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
+from itertools import pairwise
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.names import column, quoted
+from quayside.functions.names import quoted
 
 SQL_SERVER_CLASS = "com.microsoft.sqlserver.jdbc.SQLServerDriver"
 
+Bound = int | float | Decimal | date | datetime
+
 
 class Database(Protocol):
     """Anything that can hand out a table, or the result of a SQL text."""
@@ -50,36 +54,28 @@ class JdbcDatabase:
     jdbc_class: str | None = None
     split_column: str | None = None
     splits: int = 16
-    bounds: tuple[Any, Any] | None = None
+    bounds: tuple[Bound, Bound] | None = None
     fetch_size: int = 10_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.bounds and self.bounds[0] > self.bounds[1]:
+            raise ValueError(f"The lower bound comes first, not {self.bounds}")
+
     @classmethod
     def sql_server(cls, host: str, database: str, port: int | str = 1433, **settings: Any) -> JdbcDatabase:
         url = f"jdbc:sqlserver://{host}:{port};databaseName={database}"
         return cls(url, jdbc_class=SQL_SERVER_CLASS, **settings)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = self._reader(spark, name)
-        if self.split_column:
-            lower, upper = self.bounds or self._find_bounds(spark, name)
-            if lower is not None:
-                reader = reader.options(
-                    partitionColumn=self.split_column,
-                    lowerBound=str(lower),
-                    upperBound=str(upper),
-                    numPartitions=self.splits,
-                )
-        return reader.load()
+        return self._read(spark, name, self._ranges(spark, name) if self.split_column else None)
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         # As a derived table, because Spark does not split a read that is given as a query.
         return self.table(spark, f"({_as_subquery(sql)}) selection")
 
-    def _reader(self, spark: SparkSession, relation: str) -> DataFrameReader:
+    def _read(self, spark: SparkSession, relation: str, ranges: list[str] | None = None) -> DataFrame:
         settings = {
-            "url": self.url,
-            "dbtable": relation,
             "user": self.user,
             "password": self.password,
             "driver": self.jdbc_class,
@@ -87,15 +83,20 @@ class JdbcDatabase:
             "preferTimestampNTZ": True,
             **self.options,
         }
-        return spark.read.format("jdbc").options(**{k: v for k, v in settings.items() if v is not None})
+        properties = {key: str(value) for key, value in settings.items() if value is not None}
+        return spark.read.jdbc(self.url, relation, predicates=ranges, properties=properties)
 
-    def _find_bounds(self, spark: SparkSession, relation: str) -> tuple[str | None, str | None]:
+    def _ranges(self, spark: SparkSession, relation: str) -> list[str] | None:
+        """One condition per task. Spark's own ``partitionColumn`` refuses timestamps without a zone."""
         name = '"' + self.split_column.replace('"', '""') + '"'
-        sql = f"(SELECT MIN({name}) AS least_value, MAX({name}) AS greatest_value FROM {relation}) bounds"
-        bounds = self._reader(spark, sql).load()
-        is_time = bounds.dtypes[0][1].startswith(("date", "timestamp"))
-        values = (column(name) if is_time else F.floor(column(name)) for name in bounds.columns)
-        return tuple(bounds.select(*(value.cast("string") for value in values)).first())
+        extremes = f"(SELECT MIN({name}) AS least_value, MAX({name}) AS greatest_value FROM {relation}) bounds"
+        lower, upper = self.bounds or self._read(spark, extremes).first()
+        if lower == upper or self.splits < 2:
+            return None
+        evenly_spaced = (lower + (upper - lower) * n // self.splits for n in range(1, self.splits))
+        cuts = list(dict.fromkeys(map(_as_literal, evenly_spaced)))
+        inner = (f"{name} >= {start} AND {name} < {end}" for start, end in pairwise(cuts))
+        return [f"{name} < {cuts[0]} OR {name} IS NULL", *inner, f"{name} >= {cuts[-1]}"]
 
 
 @dataclass(frozen=True)
@@ -125,3 +126,10 @@ def read_jdbc(
 def _as_subquery(sql: str) -> str:
     """Without a closing semicolon, and with a line end in case the text ends in a comment."""
     return sql.strip().removesuffix(";") + "\n"
+
+
+def _as_literal(bound: Bound) -> str:
+    """Times are cut to whole seconds, which every database reads."""
+    if isinstance(bound, datetime):
+        bound = bound.replace(microsecond=0)
+    return f"'{bound}'" if isinstance(bound, date) else str(bound)
