@@ -5,49 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.names import column
+from quayside.functions.names import quoted
+from quayside.operators.frames import literal_rows, union_by_name
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its rows, nulls, distinct values, range and longest text.
 
-    All but the distinct counts come from one aggregation that shuffles a single row per task. For
-    the distinct counts, each task sends every value once, to a partition chosen by the value.
+    The table is read once, as cells with one value field per data type, so that every value keeps
+    its own order. Each task counts its cells first and sends every value once, to a partition
+    chosen by the value. All figures then follow from those counts.
     """
-    figures = rows.agg(F.array(*(_figures(name, kind) for name, kind in rows.dtypes)).alias("columns"))
-    distinct_counts = (
-        rows.select(F.posexplode(F.array(*(column(name).cast("string") for name in rows.columns))))
-        .dropna()
-        .groupBy("pos")
-        .agg(F.count_distinct("col").alias("distinct_count"))
+    fields = {kind: f"value{n}" for n, kind in enumerate(dict.fromkeys(kind for _, kind in rows.dtypes))}
+    cells = (
+        ", ".join([str(place), *(quoted(name) if kind == own_kind else "NULL" for kind in fields)])
+        for place, (name, own_kind) in enumerate(rows.dtypes)
     )
-    return (
-        figures.select(F.posexplode("columns"))
-        .join(distinct_counts, "pos", "left")
-        .select(
-            "col.source_name",
-            "col.row_count",
-            "col.null_count",
-            F.zeroifnull("distinct_count").alias("distinct_count"),
-            "col.min_value",
-            "col.max_value",
-            "col.max_length",
-        )
+    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(cells)})").toDF("place", *fields.values())
+    # A null that occurs zero times gives every column its row, also in an empty table.
+    blanks = ({"place": place, "count": 0} for place in range(len(rows.columns)))
+    counts = union_by_name(
+        [stacked.groupBy(*stacked.columns).count(), literal_rows(rows.sparkSession, blanks, "place int, count bigint")]
     )
 
+    is_null = F.expr(" AND ".join(f"{field} IS NULL" for field in fields.values()))
+    longest = F.max(F.length(fields["string"])) if "string" in fields else F.lit(None).cast("int")
+    figures = counts.groupBy("place").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.coalesce(*(_as_text(F.min(field), kind) for kind, field in fields.items())).alias("min_value"),
+        F.coalesce(*(_as_text(F.max(field), kind) for kind, field in fields.items())).alias("max_value"),
+        longest.alias("max_length"),
+    )
+    return figures.select(F.get(F.lit(rows.columns), "place").alias("source_name"), *figures.columns[1:])
 
-def _figures(name: str, kind: str) -> Column:
-    value = column(name)
-
-    def as_text(extreme: Column) -> Column:
-        text = extreme.cast("string")
-        return F.substring_index(text, ".", 1) if kind.startswith("timestamp") else text
 
-    return F.struct(
-        F.lit(name).alias("source_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        as_text(F.min(value)).alias("min_value"),
-        as_text(F.max(value)).alias("max_value"),
-        (F.max(F.length(value)) if kind == "string" else F.lit(None).cast("int")).alias("max_length"),
-    )
+def _as_text(value: Column, kind: str) -> Column:
+    text = value.cast("string")
+    return F.substring_index(text, ".", 1) if kind.startswith("timestamp") else text

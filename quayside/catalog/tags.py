@@ -9,57 +9,51 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.binding import let
 from quayside.functions.names import snake_case_column
-from quayside.workspace import Workspace, stage
+from quayside.operators.frames import spread
 
 FEATURE_COUNT = 2**13
+# Most features never occur, so the usual smoothing of 1 would drown the examples of a rare tag.
+_SMOOTHING = 0.1
 # Runs of these characters collapse into one symbol.
 _SHAPE_SYMBOLS = {r"\p{Lu}+": "A", r"[\p{L}&&[^\p{Lu}]]+": "a", "[0-9]+": "9"}
 
 
 @dataclass(frozen=True)
 class TagModel:
-    """A multinomial logistic regression. With fewer than two tags there is nothing to fit."""
+    """Naive Bayes, which learns in one aggregation. With fewer than two tags there is nothing to fit."""
 
     tags: list[str]
-    regression: LogisticRegressionModel | None
+    classifier: NaiveBayesModel | None
 
     @classmethod
     def fit(cls, columns: DataFrame) -> TagModel:
         """Learn from the crawled columns that have a ``steward_tag``."""
-        tagged = stage(columns.dropna(subset="steward_tag").select("steward_tag", _clues().alias("clues")))
-        indexer = StringIndexer(inputCol="steward_tag", outputCol="label").fit(tagged.rows)
-        tags, regression = list(indexer.labels), None
-        if len(tags) > 1:
-            learner = LogisticRegression(regParam=1 / tagged.count, standardization=False, maxIter=30, tol=1e-3)
-            regression = _without_summary(learner.fit(indexer.transform(_hashed(tagged.rows))), columns.sparkSession)
-        tagged.discard()
-        return cls(tags, regression)
+        tagged = columns.dropna(subset="steward_tag")
+        indexer = StringIndexer(inputCol="steward_tag", outputCol="label").fit(tagged)
+        tags = list(indexer.labels)
+        if len(tags) < 2:
+            return cls(tags, None)
+        return cls(tags, NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(_with_features(tagged))))
 
     def predict(self, columns: DataFrame) -> DataFrame:
         """Add ``predicted_tag``, which is null only if the model has seen no tag."""
-        if self.regression is None:
+        if self.classifier is None:
             return columns.withColumn("predicted_tag", F.lit(next(iter(self.tags), None)).cast("string"))
-        scored = self.regression.transform(_hashed(columns.withColumn("clues", _clues())))
         tag = F.get(F.lit(self.tags), F.col("prediction").cast("int"))
-        return scored.select(*columns.columns, tag.alias("predicted_tag"))
+        return self.classifier.transform(_with_features(columns)).select(*columns.columns, tag.alias("predicted_tag"))
 
 
-def _without_summary(fitted: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
-    """A fresh model's training summary holds the session, which cannot be sent to tasks. A saved one has none."""
-    path = Workspace(spark).path("model")
-    fitted.save(path)
-    return LogisticRegressionModel.load(path)
-
-
-def _hashed(columns: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURE_COUNT, binary=True).transform(columns)
+def _with_features(columns: DataFrame) -> DataFrame:
+    described = spread(columns, "source_name", "sample_values").withColumn("clues", _clues())
+    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
+    return hasher.transform(described)
 
 
 def _clues() -> Column:

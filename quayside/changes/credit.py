@@ -9,7 +9,7 @@ from quayside.changes.feed import ChangeFeed
 from quayside.functions.binding import with_computed_once
 from quayside.functions.typed_text import PLAIN_FORMATS
 from quayside.operators.as_of import as_of_join
-from quayside.operators.joins import find_hot_keys, salted_join
+from quayside.operators.joins import salted_join
 
 
 def ratings_at_invoice_changes(invoices: ChangeFeed, customers: DataFrame, credit: ChangeFeed) -> DataFrame:
@@ -19,13 +19,8 @@ def ratings_at_invoice_changes(invoices: ChangeFeed, customers: DataFrame, credi
     a real time are passed over.
     """
     delivered = invoices.rows.select("change_seq", "invoice_id", "customer_id", "changed_at")
-    numbered = salted_join(
-        delivered.distinct(),
-        customers.select("customer_id", "customer_no"),
-        ["customer_id"],
-        "left",
-        hot=find_hot_keys(delivered, ["customer_id"]),
-    )
+    numbers = customers.select("customer_id", "customer_no")
+    numbered = salted_join(delivered.distinct(), numbers, ["customer_id"], "left", sample_from=delivered)
     ratings = with_computed_once(
         credit.rows.dropna(subset="change_seq"), rated_at=PLAIN_FORMATS.parse(F.col("changed_at"), "timestamp")
     ).select("customer_no", "rated_at", "change_seq", "change_oper", "credit_rating")

@@ -42,10 +42,12 @@ def states_as_of(feed: ChangeFeed, days: Sequence[date]) -> DataFrame:
 
 def daily_net_changes(feed: ChangeFeed) -> DataFrame:
     """One net insert, update or delete per key and day. A key made and deleted in a day gives none."""
-    days = feed.rows.groupBy(*feed.keys, F.col("changed_at").cast("date").alias("change_date")).agg(
+    day = F.col("changed_at").cast("date").alias("change_date")
+    changes = feed.rows.select(*feed.keys, day, "change_seq", "change_oper", *feed.values).distinct()
+    days = changes.groupBy(*feed.keys, "change_date").agg(
         F.min_by("change_oper", "change_seq").alias("first_oper"),
         F.max_by(F.struct("change_seq", "change_oper", *feed.values), "change_seq").alias("last"),
-        F.count_distinct("change_seq").alias("change_count"),
+        F.count("*").alias("change_count"),
     )
     was_made, is_gone = is_insert("first_oper"), is_delete("last.change_oper")
     return days.where(~(was_made & is_gone)).select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json_text
 from quayside.functions.binding import with_computed_once
-from quayside.sources.json_documents import record_texts
 
 
 def pull_completeness(pages: DataFrame) -> DataFrame:
@@ -49,10 +48,10 @@ def pull_completeness(pages: DataFrame) -> DataFrame:
 
 def discover_fields(pages: DataFrame) -> DataFrame:
     """Per object and top-level key: the type of all its values, how often it occurs, and since when."""
-    members = F.from_json(json_text.mark_strings(F.col("record")), "map<string, string>")
-    values = record_texts(pages.select("object_name", "fetched_at", "body")).select(
-        "object_name", "fetched_at", F.explode(members)
-    )
+    marked = with_computed_once(pages, marked=json_text.mark_strings(F.col("body")))
+    records = json_text.member_records(F.col("marked"), f"{json_text.STRING_MARK}records", "map<string, string>")
+    page = "object_name", "fetched_at"
+    values = marked.select(*page, F.explode(records).alias("record")).select(*page, F.explode("record"))
     kind = F.col("kind")
 
     def all_are(*kinds: str) -> Column:

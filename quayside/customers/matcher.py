@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.match_keys import email_key, number_key, phone_key
-from quayside.operators.frames import literal_rows
+from quayside.operators.frames import literal_rows, spread
 from quayside.operators.joins import salted_join
 from quayside.operators.latest import earliest_per_key
 from quayside.operators.linear import LinearModel
+from quayside.session import side_by_side
 from quayside.workspace import materialize, stage
 
 # Company forms, which people add, drop and mix up.
@@ -71,18 +72,12 @@ def hand_links(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 def find_candidates(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """The customers worth comparing with each account. No id or number counts as evidence."""
     address = F.col("billing_address")
-    asking = materialize(
-        accounts.select(
-            "id",
-            _traits("name", "billing__email__c", "phone", address["street"], address["city"], address["country"]),
-        )
-    )
-    known = materialize(
-        customers.select(
-            "customer_id",
-            "customer_no",
-            _traits("customer_name", "e_mail_address", "phone_no", "address1_line", "city_name", "country_iso"),
-        )
+    of_account = _traits("name", "billing__email__c", "phone", address["street"], address["city"], address["country"])
+    of_customer = _traits("customer_name", "e_mail_address", "phone_no", "address1_line", "city_name", "country_iso")
+    asking, known = side_by_side(
+        accounts.sparkSession,
+        lambda: materialize(spread(accounts, "id").select("id", of_account)),
+        lambda: materialize(spread(customers, "customer_id").select("customer_id", "customer_no", of_customer)),
     )
     index = (
         _index_keys(known, "customer_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from quayside.customers.matcher import Matcher, find_candidates, hand_links
 from quayside.customers.unified import create_unified_view, customer_overview
 from quayside.plans.landing import land
 from quayside.plans.queries import account_job
+from quayside.session import side_by_side
 from quayside.sinks.tables import Table
 from quayside.workspace import Workspace, materialize
 from quayside.zone import LandingZone
@@ -33,9 +36,12 @@ LIBRARY_COLUMNS = {name: name for name in ("source_system", "customer_no", "acco
 def unified_landing_view(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Land customers, CRM accounts and account plans in a table each, and offer one view over them."""
     zone, out = LandingZone(spark, zone_dir), Workspace(spark)
-    customers = land(zone.raw("erp_customers"), "sqlserver", Table(out.table("customers")))
-    accounts = account_job(zone, out).run(spark)
-    plans = land(zone.plan_lines(), "sharepoint", Table(out.table("account_plans")))
+    customers, accounts, plans = side_by_side(
+        spark,
+        partial(land, zone.raw("erp_customers"), "sqlserver", Table(out.table("customers"))),
+        partial(account_job(zone, out).run, spark),
+        partial(land, zone.plan_lines(), "sharepoint", Table(out.table("account_plans"))),
+    )
     tables = {
         customers.target.name: DATABASE_COLUMNS,
         accounts.target.name: CRM_COLUMNS,

@@ -12,6 +12,7 @@ from quayside.functions.binding import with_computed_once
 from quayside.functions.typed_text import PLAIN_FORMATS, TextFormats
 from quayside.operators.frames import union_by_name
 from quayside.plans.landing import Load, land
+from quayside.session import side_by_side
 from quayside.sinks.folders import Folder
 from quayside.sources.declared import DeclaredColumn, DeclaredSchema, field_count
 from quayside.sources.delimited import data_lines
@@ -32,7 +33,11 @@ class TypedLoader:
         fault = F.col("fault")
         lines = with_computed_once(self._lines(files), fault=self._fault(check_required=True))
         rejected = lines.where(fault.isNotNull()).select("file_path", "line_no", "fault.*", "raw_line")
-        return self._land(self._typed(lines.where(fault.isNull())), target), self._land(rejected, quarantine)
+        good = self._typed(lines.where(fault.isNull()))
+        landed, quarantined = side_by_side(
+            files.sparkSession, lambda: self._land(good, target), lambda: self._land(rejected, quarantine)
+        )
+        return landed, quarantined
 
     def load_good_files(self, files: DataFrame, target: str, verdicts: str) -> tuple[Load, Load]:
         """Land only files without a malformed line, and list each file as ``accepted`` or not.

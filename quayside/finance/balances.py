@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.layouts import TRIAL_BALANCE_CELL
 from quayside.operators.latest import latest_per_key
 from quayside.operators.standardize import normalize_column_names
+from quayside.session import side_by_side
 from quayside.sinks.upsert import KeyedTable, hash_shard
 from quayside.sources.json_documents import read_json_payload
 from quayside.workspace import stage
@@ -29,8 +30,11 @@ class BalanceTable:
         """Merge responses in any order. A newer pull replaces its slices, withdrawn cells included."""
         parsed = read_json_payload(payloads.sparkSession, payloads, TRIAL_BALANCE_CELL, keep=_PULL)
         cells = stage(normalize_column_names(parsed))
-        self._pulls.upsert(cells.rows.select(*SLICE, *_PULL), version=["fetched_at"])
-        self._cells.merge(cells.rows, _cells_of_latest_pull)
+        side_by_side(
+            payloads.sparkSession,
+            lambda: self._pulls.upsert(cells.rows.select(*SLICE, *_PULL), version=["fetched_at"]),
+            lambda: self._cells.merge(cells.rows, _cells_of_latest_pull),
+        )
         cells.discard()
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.binding import let
 from quayside.functions.names import quoted
 
+STRING_MARK = "s"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,7 +22,6 @@ _STRICT = {
 }
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_STARTING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
-_STRING_MARK = "s"
 
 
 def parse_whole(body: Column, data_type: str) -> Column:
@@ -66,22 +66,35 @@ def payload_objects(body: Column) -> Column:
     return F.when(start == "[", array_objects(body)).when(start == "{", F.array(parse_whole(body, "string")))
 
 
+def member_records(body: Column, member: str, record_type: str) -> Column:
+    """``member_objects``, each parsed as ``record_type``."""
+    at_once = parse_whole(body, f"struct<{quoted(member)}:array<{record_type}>>")[member]
+    return _records(at_once, member_objects(body, member), record_type)
+
+
+def payload_records(body: Column, record_type: str) -> Column:
+    """``payload_objects``, each parsed as ``record_type``."""
+    single = let(parse_whole(body, record_type), lambda record: F.when(record.isNotNull(), F.array(record)))
+    at_once = F.when(first_character(body) == "{", single).otherwise(parse_whole(body, f"array<{record_type}>"))
+    return _records(at_once, payload_objects(body), record_type)
+
+
 def mark_strings(text: Column) -> Column:
     """The same JSON with a mark at the start of every string, keys included.
 
     Parsed as text, the string ``"12"`` and the number ``12`` look alike; marked, they do not.
     """
-    return F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
+    return F.regexp_replace(text, _STRING, f'"{STRING_MARK}$1"')
 
 
 def unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
+    return F.substr(text, F.lit(len(STRING_MARK) + 1))
 
 
 def kind_of_marked(value: Column) -> Column:
     """The type of a value that was read as text from marked JSON; null for a JSON null."""
     return (
-        F.when(value.startswith(_STRING_MARK), "string")
+        F.when(value.startswith(STRING_MARK), "string")
         .when(value.startswith("{"), "struct")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
@@ -90,6 +103,11 @@ def kind_of_marked(value: Column) -> Column:
     )
 
 
+def _records(at_once: Column, objects: Column, record_type: str) -> Column:
+    """Nearly all bodies parse in one go. One with a misfit is parsed by record, so that only the misfit is lost."""
+    return F.coalesce(at_once, F.transform(objects, lambda text: F.from_json(text, record_type)))
+
+
 def _objects(body: Column, elements_of: Callable[[Column], Column]) -> Column:
     """Elements come back as text, where a string that holds JSON looks like an object.
 

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from quayside.operators.latest import earliest_per_key
 from quayside.operators.standardize import INGESTION_TIMESTAMP
-from quayside.sinks.rewrite import finish_rewrite, rewrite_table, table_layout
+from quayside.sinks.rewrite import finish_rewrite, rewrite_table, table_layout, whole_partitions
 from quayside.sinks.tables import read_table
 
 
-def compact_table(spark: SparkSession, table: str, identity: Sequence[str]) -> None:
+def compact_table(spark: SparkSession, table: str, identity: Sequence[str], touched_by: Column | None = None) -> None:
     """Of rows with the same ``identity`` keep the one landed first, and merge the small files.
 
-    The table keeps its name and partitions, and a stop at any point loses no row. Rebalancing
-    merges small partitions into one file each and splits large ones over many tasks.
+    With ``touched_by``, such as a recent ingestion time, only the partitions that hold such a row
+    are compacted. The table keeps its name and partitions, and a stop at any point loses no row.
+    Rebalancing merges small partitions into one file each and splits large ones over many tasks.
     """
     finish_rewrite(spark, table)
-    kept = earliest_per_key(read_table(spark, table), identity, [INGESTION_TIMESTAMP])
-    rewrite_table(kept.hint("rebalance", *table_layout(spark, table).partition_cols), table)
+    rows, scope = read_table(spark, table), "static"
+    if touched_by is not None:
+        rows, scope = whole_partitions(rows.where(touched_by), table), "dynamic"
+    kept = earliest_per_key(rows, identity, [INGESTION_TIMESTAMP])
+    rewrite_table(kept.hint("rebalance", *table_layout(spark, table).partition_cols), table, scope)

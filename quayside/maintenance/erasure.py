@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join
-from quayside.sinks.rewrite import finish_rewrite, rewrite_table
+from quayside.session import side_by_side
+from quayside.sinks.rewrite import finish_rewrite, rewrite_table, table_layout, whole_partitions
 from quayside.sinks.tables import read_table, write_table
 from quayside.workspace import stage
 
@@ -29,7 +31,7 @@ def erase(
 ) -> None:
     """Delete the requested rows of ``table``, scrub their traces, and append one audit row for each.
 
-    Every table is overwritten, so no Parquet file with erased values remains; snapshot formats also
+    Files are overwritten, so no Parquet file with erased values remains; snapshot formats also
     need their old snapshots expired. The requests go last, so a stopped run can simply be repeated.
     The audit holds only the key, the rows scrubbed per dependent, and the ``rows_left`` afterwards.
     """
@@ -47,12 +49,21 @@ def erase(
     requests = stage(counted)
 
     if requests.count:
-        erased_keys = requests.rows.select(key, F.lit(True).alias("_is_erased"))
-        for dependent in dependents:
-            marked = salted_join(read_table(spark, dependent.table), erased_keys, [key], "left")
-            cleared = {name: F.when(F.isnull("_is_erased"), F.col(name)) for name in (key, *dependent.scrubbed)}
-            rewrite_table(marked.withColumns(cleared).drop("_is_erased"), dependent.table)
-        rewrite_table(read_table(spark, table).join(erased_keys, key, "anti"), table)
+        keys = requests.rows.select(key)
+        side_by_side(spark, *(partial(_scrub, dependent, keys) for dependent in dependents))
+        rewrite_table(read_table(spark, table).join(keys, key, "anti"), table)
 
     write_table(with_count(requests.rows, "rows_left", tables), audit_table, "append")
     requests.discard()
+
+
+def _scrub(dependent: Dependent, keys: DataFrame) -> None:
+    """Rewrite only the partitions that hold one of the keys, unless scrubbing moves rows between them."""
+    spark, names = keys.sparkSession, [*keys.columns, *dependent.scrubbed]
+    rows, scope = read_table(spark, dependent.table), "static"
+    partition_cols = {name.lower() for name in table_layout(spark, dependent.table).partition_cols}
+    if partition_cols and partition_cols.isdisjoint(map(str.lower, names)):
+        rows, scope = whole_partitions(salted_join(rows, keys, keys.columns, "semi"), dependent.table), "dynamic"
+    marked = salted_join(rows, keys.withColumn("_is_erased", F.lit(True)), keys.columns, "left")
+    cleared = {name: F.when(F.isnull("_is_erased"), F.col(name)) for name in names}
+    rewrite_table(marked.withColumns(cleared).drop("_is_erased"), dependent.table, scope)

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.maintenance.erasure import Dependent, erase
 from quayside.plans.landing import land
+from quayside.session import side_by_side
 from quayside.sinks.tables import Table, read_table
 from quayside.workspace import Workspace
 from quayside.zone import LandingZone
 
-SOURCE_SYSTEMS = {"erp_customers": "sqlserver", "erp_invoices": "sqlserver", "invoice_changes": "qlik_replicate"}
+SOURCES = {"erp_customers": "sqlserver", "erp_invoices": "sqlserver", "invoice_changes": "qlik_replicate"}
 
 
 def erase_requested_customers(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Land customers, invoices and changes, erase the customers who asked for it, and return the audit."""
     zone, out = LandingZone(spark, zone_dir), Workspace(spark)
-    for name, source_system in SOURCE_SYSTEMS.items():
-        land(zone.raw(name), source_system, Table(out.table(name)))
+    side_by_side(
+        spark, *(partial(land, zone.raw(name), source, Table(out.table(name))) for name, source in SOURCES.items())
+    )
     dependents = [
         Dependent(out.table("erp_invoices"), "invoice_rows", scrubbed=["memo_text"]),
         Dependent(out.table("invoice_changes"), "change_rows", scrubbed=["memo_text"]),

@@ -32,7 +32,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
             .join(known, ["src", "dst"], "anti")
         )
         reach *= 2
-        layer = stage(found, matching=F.col("hops") == reach)
+        layer = stage(found, farthest=f"hops = {reach}")
         layers.append(layer.rows)
-        if not layer.matches:
+        if not layer.matches["farthest"]:
             return union_by_name(layers)

@@ -1,53 +1,108 @@
-"""Connected components of an undirected graph."""
+"""The components of a graph, given as edges from ``src`` to ``dst``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import find_hot_keys, salted_join
-from quayside.workspace import materialize, stage
+from quayside.operators.frames import union_by_name
+from quayside.operators.joins import salted_join
+from quayside.workspace import Stage, materialize, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that an edge (``src``, ``dst``) joins to another: a ``component`` label.
+    """For each ``node`` that an edge joins to another, in either direction: a ``component`` label.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the
     neighbour with the least hash, which merges nodes and shrinks the graph by a constant share
     per pass, however long its chains are. The renamings are then composed from the last one back.
     """
-    src, dst = F.col("src"), F.col("dst")
     renamings: list[DataFrame] = []
-    graph = stage(_simple(edges, src, dst))
+    graph = stage(_undirected(edges, "src", "dst"))
     while graph.count:
-        both_ways = graph.rows.unionByName(graph.rows.select(dst.alias("src"), src.alias("dst")))
+        both_ways = graph.rows.union(graph.rows.select("dst", "src"))
         # Two passes share an order, because that collapses a star of any size.
-        seed = F.lit(len(renamings) // 2)
-        lowest = F.least(*(F.struct(F.xxhash64(end, seed), end.alias("name")) for end in (src, dst)))
-        renaming = materialize(both_ways.groupBy(src.alias("node")).agg(F.min(lowest)["name"].alias("component")))
-        renamings.append(renaming)
-
-        hubs = find_hot_keys(both_ways, ["src"])
-        renamed = graph.rows
-        for end in ("src", "dst"):
-            renamed = salted_join(renamed, renaming.toDF(end, f"new_{end}"), [end], hot=hubs)
-        previous, graph = graph, stage(_simple(renamed, F.col("new_src"), F.col("new_dst")))
+        seed = len(renamings) // 2
+        lowest = F.min(F.least(_shuffled("src", seed), _shuffled("dst", seed)))["name"]
+        renamings.append(materialize(both_ways.groupBy("src").agg(lowest).toDF("node", "component")))
+        previous, graph = graph, stage(_undirected(at_both_ends(graph.rows, renamings[-1]), "of_src", "of_dst"))
         previous.discard()
 
     labels = renamings.pop() if renamings else graph.rows.toDF("node", "component")
     for renaming in reversed(renamings):
         composed = salted_join(renaming, labels.toDF("component", "later"), ["component"], "left")
-        labels = materialize(composed.select("node", F.coalesce("later", "component").alias("component")))
+        labels = materialize(composed.selectExpr("node", "coalesce(later, component) AS component"))
     return labels
 
 
+def strong_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label for every ``node`` on a ring; other nodes are absent or alone in theirs.
+
+    In a random order, each node learns the top node upstream and the top node downstream of it.
+    Nodes for which the two are the same form that node's component. Ring mates always agree on
+    both, so edges between nodes that disagree are dropped, and the rest is searched again.
+    """
+    graph = stage(edges.select("src", "dst"))
+    found = [graph.rows.toDF("node", "component").where("false")]
+    while graph.count:
+        tops = (
+            _top_nodes(graph.rows, seed=len(found))
+            .groupBy("node")
+            .agg(F.expr("named_struct('up', max_by(top, is_forward), 'down', min_by(top, is_forward)) AS top"))
+        )
+        found.append(tops.where("top.up = top.down").selectExpr("node", "top.up AS component"))
+        undecided = at_both_ends(graph.rows, tops).where("of_src = of_dst AND of_src.up <> of_src.down")
+        graph = stage(undecided.select("src", "dst"))
+    return union_by_name(found)
+
+
 def describe_components(labels: DataFrame) -> DataFrame:
     """Replace each node's ``component`` label by the component's ``least_node`` and ``size``."""
     summaries = labels.groupBy("component").agg(F.min("node").alias("least_node"), F.count("*").alias("size"))
     return salted_join(labels, summaries, ["component"]).drop("component")
 
 
-def _simple(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """The edges whose ends both have a row (node, value), with the values as ``of_src`` and ``of_dst``."""
+    joined = edges
+    for end in ("src", "dst"):
+        joined = salted_join(joined, values.toDF(end, f"of_{end}"), [end], sample_from=edges)
+    return joined
+
+
+def _top_nodes(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``top`` of those that reach it along the edges (``is_forward``) and against them.
+
+    In every pass a node hears from its neighbours and from its present top, which is a shortcut
+    along long chains.
+    """
+    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (is_forward, source, node)")
+    best = F.max(F.struct(_shuffled("top", seed).alias("top"), "is_held")).alias("best")
+
+    def best_of(held: DataFrame, offered: DataFrame) -> Stage:
+        both = held.selectExpr("*", "true AS is_held").union(offered.selectExpr("*", "false"))
+        chosen = both.groupBy("is_forward", "node").agg(best)
+        tops = chosen.selectExpr("is_forward", "node", "best.top.name AS top", "best.is_held")
+        return stage(tops, changed="NOT is_held")
+
+    state = best_of(
+        held=arcs.selectExpr("is_forward", "stack(2, source, source, node, node) AS (node, top)"),
+        offered=arcs.select("is_forward", "node", "source"),
+    )
+    while state.matches["changed"]:
+        listening = arcs.union(state.rows.select("is_forward", "top", "node"))
+        heard = salted_join(listening, state.rows.withColumnRenamed("node", "source"), ["is_forward", "source"])
+        previous, state = state, best_of(state.rows.drop("is_held"), heard.select("is_forward", "node", "top"))
+        previous.discard()
+    return state.rows
+
+
+def _shuffled(node: str, seed: int) -> Column:
+    """A struct that sorts nodes in a random order and holds the node as ``name``."""
+    return F.expr(f"named_struct('hash', xxhash64({node}, {seed}), 'name', {node})")
+
+
+def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each edge once, lesser end first, and no loops."""
     ends = F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")
-    return edges.where(one != other).select(*ends).distinct()
+    return edges.where(F.col(one) != F.col(other)).select(*ends).distinct()

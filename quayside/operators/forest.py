@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join
 from quayside.workspace import stage
 
+_IS_FINISHED = "isnotnull(is_dangling)"
+
 
 def resolve_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` with its ``parent``: the ``root``, the ``depth`` and ``is_dangling``.
@@ -18,31 +19,22 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     ancestor's ancestor, so depth d takes log2(d) passes. Once a pass finishes no further node,
     the rest are on a ring or lead to one.
     """
-    node, finished = F.col("node"), F.col("is_dangling").isNotNull()
-    nodes_as_parents = links.select(node.alias("parent"), F.lit(True).alias("is_known"))
-    is_root = F.col("is_known").isNull()
-    step = stage(
-        salted_join(links, nodes_as_parents, ["parent"], "left").select(
-            node,
-            F.when(is_root, node).otherwise(F.col("parent")).alias("root"),
-            F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
-            F.when(is_root, F.col("parent").isNotNull()).alias("is_dangling"),
-        ),
-        matching=finished,
+    nodes_as_parents = links.selectExpr("node AS parent", "true AS has_parent")
+    first_steps = salted_join(links, nodes_as_parents, ["parent"], "left").selectExpr(
+        "node",
+        "IF(has_parent, parent, node) AS root",
+        "IF(has_parent, 1L, 0L) AS depth",
+        "IF(has_parent, NULL, parent IS NOT NULL) AS is_dangling",
     )
+    step = stage(first_steps, finished=_IS_FINISHED)
     settled: list[DataFrame] = []
-    while 0 < step.matches < step.count:
-        ancestors = union_by_name([*settled, step.rows]).select(
-            node.alias("root"), F.struct("root", "depth", "is_dangling").alias("above")
-        )
-        settled.append(step.rows.where(finished))
-        jumped = salted_join(step.rows.where(~finished), ancestors, ["root"]).select(
-            node, "above.root", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.is_dangling"
+    while 0 < step.matches["finished"] < step.count:
+        ancestors = union_by_name([*settled, step.rows]).selectExpr("node AS root", "struct(*) AS above")
+        settled.append(step.rows.where(_IS_FINISHED))
+        jumped = salted_join(step.rows.where(f"NOT {_IS_FINISHED}"), ancestors, ["root"]).selectExpr(
+            "node", "above.root", "depth + above.depth AS depth", "above.is_dangling"
         )
-        step = stage(jumped, matching=finished)
-    return union_by_name([*settled, step.rows]).select(
-        node,
-        F.when(finished, F.col("root")).alias("root"),
-        F.when(finished, F.col("depth")).alias("depth"),
-        "is_dangling",
+        step = stage(jumped, finished=_IS_FINISHED)
+    return union_by_name([*settled, step.rows]).selectExpr(
+        "node", f"IF({_IS_FINISHED}, root, NULL) AS root", f"IF({_IS_FINISHED}, depth, NULL) AS depth", "is_dangling"
     )

@@ -38,12 +38,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: st
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of a few megabytes out to all cores by ``key``.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan of a few megabytes out to all cores by ``keys``.
 
     Text packs tenfold in Parquet and is costly to parse, so a file that Spark gives to one task can
     be long work. Larger inputs have enough tasks as they are, and tiny ones are not worth a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_worth_it = _MEGABYTE / 2 < estimated_bytes(scan) < 16 * _MEGABYTE * cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores, key) if is_worth_it else scan
+    is_worth_it = _MEGABYTE / 4 < estimated_bytes(scan) < 16 * _MEGABYTE * cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, *keys) if is_worth_it else scan

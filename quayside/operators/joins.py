@@ -1,4 +1,4 @@
-"""An equi-join that spreads hot keys over many tasks.
+"""Equi-joins that spread hot keys over many tasks.
 
 Adaptive execution only splits a skewed join whose two sides come straight from a shuffle, and it
 cannot see that two moderate groups multiply into a huge one. Salting covers both cases.
@@ -12,62 +12,49 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.names import column, quoted
+from quayside.functions.names import column
+from quayside.operators.frames import union_by_name
 from quayside.session import is_broadcast, shuffle_partitions
 
-MAX_HOT_KEYS = 500
+MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_PIECE = 1_000
 _SAMPLE_FRACTION = 0.01
 _LEFT_PRESERVING_JOINS = ("inner", "left", "semi", "anti")
 
 # The hash of each hot key, and how many pieces its rows are cut into.
-HotKeys = Mapping[int, int]
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate the largest keys from a sample. The estimate decides balance, never a result."""
-    most_pieces = shuffle_partitions(rows.sparkSession)
-    sampled_per_piece = MIN_ROWS_PER_PIECE * _SAMPLE_FRACTION
-    largest = (
-        rows.sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(F.expr(_key_hash(keys)))
-        .count()
-        .where(F.col("count") > sampled_per_piece)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {key: min(most_pieces, math.ceil(sampled / sampled_per_piece)) for key, sampled in largest}
+_HotKeys = Mapping[int, int]
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a skewed left side and few rows per key on the right.
 
     The left rows of a hot key, null included, are dealt into pieces, and its right rows are copied
-    to every piece. ``left`` is read once more to find those keys, unless ``hot`` names them. None of
-    this is needed if the right side is small enough for Spark to broadcast it.
+    to every piece. Those keys are found in a sample of ``left``, or of ``sample_from`` if that has
+    the same keys and is cheaper to read. None of this is needed if Spark broadcasts the right side.
     """
     if how not in _LEFT_PRESERVING_JOINS:
         raise ValueError(f"A salted join is one of {_LEFT_PRESERVING_JOINS}, not {how!r}")
-    if is_broadcast(right):
-        return left.join(right, list(on), how)
-    hot = find_hot_keys(left, on) if hot is None else hot
-    if not hot:
-        return left.join(right, list(on), how)
-    left, right = _salt(left, right, on, hot, "_piece")
-    return left.join(right, [*on, "_piece"], how).drop("_piece")
+    if not is_broadcast(right):
+        key_hash = _key_hash(left, right, on)
+        [hot] = _find_hot_keys(key_hash, left if sample_from is None else sample_from)
+        if hot:
+            left, right = _salt(left, right, key_hash, hot, "_piece")
+            return left.join(right, [*on, "_piece"], how).drop("_piece")
+    return left.join(right, list(on), how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join where a key may be hot on both sides: its matches are cut into a grid of tiles."""
-    hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
+    key_hash = _key_hash(left, right, on)
+    hot_left, hot_right = _find_hot_keys(key_hash, left, right)
     salts = []
     if hot_left:
-        left, right = _salt(left, right, on, hot_left, "_left_piece")
+        left, right = _salt(left, right, key_hash, hot_left, "_left_piece")
         salts.append("_left_piece")
     if hot_right:
-        right, left = _salt(right, left, on, hot_right, "_right_piece")
+        right, left = _salt(right, left, key_hash, hot_right, "_right_piece")
         salts.append("_right_piece")
     if not salts:
         return left.join(right, list(on))
@@ -77,26 +64,41 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop(*salts)
 
 
-def _salt(
-    dealt: DataFrame, copied: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """The piece follows from a row's content, so a repeated task deals its rows the same way."""
-    pieces = _piece_count(on, hot)
-    hashable = [
-        column(name) for name, kind in dealt.dtypes if "map<" not in kind and not name.endswith("_piece")
-    ]
-    return (
-        dealt.withColumn(salt, F.pmod(F.xxhash64(*hashable), pieces).cast("int")),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """In the type that the sides have in common, since an int and an equal bigint hash differently."""
+    keys = [column(key) for key in on]
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*(key.cast(field.dataType) for key, field in zip(keys, common, strict=True)))
+
+
+def _find_hot_keys(key_hash: Column, *sides: DataFrame) -> list[_HotKeys]:
+    """Estimate each side's largest keys from a sample. The estimate decides balance, never a result."""
+    most_pieces = shuffle_partitions(sides[0].sparkSession)
+    sampled_per_piece = MIN_ROWS_PER_PIECE * _SAMPLE_FRACTION
+    samples = union_by_name(
+        rows.sample(_SAMPLE_FRACTION, seed=0).select(F.lit(side).alias("side"), key_hash.alias("key"))
+        for side, rows in enumerate(sides)
     )
+    largest = samples.groupBy("side", "key").count().where(f"count > {sampled_per_piece}").orderBy(F.desc("count"))
+    hot: list[dict[int, int]] = [{} for _ in sides]
+    for side, key, sampled in largest.take(MAX_HOT_KEYS):
+        hot[side][key] = min(most_pieces, math.ceil(sampled / sampled_per_piece))
+    return hot
 
 
-def _piece_count(keys: Sequence[str], hot: HotKeys) -> Column:
-    key = _key_hash(keys)
-    hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
-    counts = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in hot.items())
-    return F.expr(f"IF({key} IN ({hashes}), map({counts})[{key}], 1)")
+def _salt(
+    dealt: DataFrame, copied: DataFrame, key_hash: Column, hot: _HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """The piece follows from a row's content, so a repeated task deals its rows the same way."""
+    hashes = ", ".join(f"{key}L" for key in hot)
+    counts = ", ".join(f"{key}L, {pieces}" for key, pieces in hot.items())
+    pieces = F.expr(f"IF(_key_hash IN ({hashes}), map({counts})[_key_hash], 1)")
+    content = [column(name) for name, kind in dealt.dtypes if "map<" not in kind and not name.endswith("_piece")]
 
+    def salted(rows: DataFrame, piece: Column) -> DataFrame:
+        return rows.withColumn("_key_hash", key_hash).withColumn(salt, piece).drop("_key_hash")
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
+    return (
+        salted(dealt, F.pmod(F.xxhash64(*content), pieces).cast("int")),
+        salted(copied, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )

@@ -1,40 +1,30 @@
 """Pick one row per key.
 
-These are aggregations, not windows: every task first reduces its own rows, so a key that holds a
-third of the data sends one row per task through the shuffle.
+Spark turns "rank, then keep the first" into a limit that every task applies to its own rows before
+the shuffle, so a key that holds a third of the data sends only one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quayside.functions.names import column
+from quayside.functions.names import quoted
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
-    """Each key's last row by the ``order`` columns, nulls lowest, plus ``extra`` aggregates."""
-    return _one_per_key(rows, keys, order, F.max_by, extra)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by the ``order`` columns, nulls lowest."""
+    return _first_per_key(rows, keys, order, "DESC NULLS LAST")
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by the ``order`` columns, nulls lowest."""
-    return _one_per_key(rows, keys, order, F.min_by, {})
-
-
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-    extra: dict[str, Column],
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys and name not in extra]
-    picked = rows.groupBy(*map(column, keys)).agg(
-        pick(F.struct(*map(column, values)), F.struct(*map(column, order))).alias("_picked"),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
-    )
-    names = dict.fromkeys([*rows.columns, *extra])
-    return picked.select(*(F.col("_picked")[n].alias(n) if n in values else column(n) for n in names))
+    return _first_per_key(rows, keys, order, "ASC NULLS FIRST")
+
+
+def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str) -> DataFrame:
+    group = ", ".join(map(quoted, keys))
+    ranking = ", ".join(f"{quoted(name)} {direction}" for name in order)
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {ranking}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")

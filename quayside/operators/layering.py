@@ -1,143 +1,90 @@
-"""Order a directed graph that may have rings.
+"""Order a directed graph that may have rings, without the transitive closure, which can be quadratic.
 
-Unlike a transitive closure, which can be quadratic in the nodes, every pass here is linear in the
-edges. All functions take distinct edges (``src``, ``dst``) without loops that are cheap to read.
+A *bound* says that a ``node`` lies at least ``gap`` layers below the node ``after``, or below the top
+if that is null. Every edge is a bound, and bounds are substituted into each other until they are numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.components import describe_components
-from quayside.operators.frames import union_by_name
-from quayside.operators.joins import HotKeys, find_hot_keys, salted_join
+from quayside.operators.components import at_both_ends, describe_components, strong_components
+from quayside.operators.joins import salted_join
 from quayside.workspace import Stage, materialize, stage
 
-# Peeling goes on while a pass leaves at most this share of the edges.
-_WORTH_PEELING = 0.75
+# Along a ring the gaps double in every pass and mean nothing; this keeps them from overflowing.
+_LARGEST_GAP = 2**30 - 1
 
 
 def dependency_layers(edges: DataFrame) -> DataFrame:
     """For each ``node``: its ``group``, whether it is ``in_ring``, and its ``layer``.
 
     Nodes that reach each other form a group, named after the least of them. A group's layer is the
-    length of the longest path of groups that leads to it.
+    length of the longest path of groups that leads to it. ``edges`` from ``src`` to ``dst`` have no
+    loops and are cheap to read. Rings are only searched for among the nodes that one holds up.
     """
-    hubs = find_hot_keys(_ends(edges), ["node"])
-    rings = describe_components(strong_components(edges, hubs)).where(F.col("size") > 1)
+    layers = _solve(_as_bounds(edges))
+    held_up = stage(at_both_ends(edges, layers).where("of_dst IS NULL").selectExpr("src", "dst", "of_src AS above"))
+    if not held_up.count:
+        return layers.selectExpr("node", "node AS group", "false AS in_ring", "layer")
+
     groups = materialize(
-        _ends(edges)
-        .distinct()
-        .join(rings, "node", "left")
-        .select("node", F.coalesce("least_node", "node").alias("group"), F.isnotnull("size").alias("in_ring"))
+        layers.join(_rings(held_up.rows.where("above IS NULL")), "node", "left").selectExpr(
+            "node", "coalesce(least_node, node) AS group", "least_node IS NOT NULL AS in_ring", "layer"
+        )
     )
-    between_groups = materialize(
-        _at_both_ends(edges, groups.select("node", "group"), hubs)
-        .where(F.col("of_src") != F.col("of_dst"))
-        .select(F.col("of_src").alias("src"), F.col("of_dst").alias("dst"))
-        .distinct()
+    between_groups = at_both_ends(held_up.rows, groups.select("node", "group")).where("of_src <> of_dst")
+    bounds = between_groups.selectExpr("of_dst", "IF(above IS NULL, of_src, NULL)", "zeroifnull(above) + 1").union(
+        groups.where("layer IS NULL").selectExpr("group", "NULL", "0")
+    )
+    later_layers = _solve(materialize(bounds.toDF("node", "after", "gap"))).toDF("group", "later_layer")
+    return salted_join(groups, later_layers, ["group"], "left").selectExpr(
+        "node", "group", "in_ring", "coalesce(layer, later_layer) AS layer"
     )
-    longest = _best_ancestors(between_groups, rank=F.col("length"), edge_length=1)
-    layers = longest.select(F.col("node").alias("group"), F.col("length").alias("layer"))
-    return salted_join(groups, layers, ["group"], "left").fillna({"layer": 0})
-
-
-def strong_components(edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    """A ``component`` label for every ``node`` on a ring; other nodes are absent or alone in theirs.
-
-    In a random order, each node learns the top node upstream and the top node downstream of it.
-    Nodes for which the two are the same form that node's component. Ring mates always agree on
-    both, so edges between nodes that disagree are dropped, and the rest is searched again.
-    """
-    src, dst, anchor = F.col("src"), F.col("dst"), F.col("anchor")
-    found = [edges.select(src.alias("node"), src.alias("component")).where(F.lit(False))]
-    core = _peel(edges, hubs)
-    while core.count:
-        forward_and_backward = union_by_name(
-            core.rows.select(_tagged(start, is_forward).alias("src"), _tagged(end, is_forward).alias("dst"))
-            for start, end, is_forward in ((src, dst, True), (dst, src, False))
-        )
-        random_order = F.struct(F.xxhash64(anchor["name"], F.lit(len(found))), anchor["name"])
-        tops = (
-            _best_ancestors(forward_and_backward, rank=random_order, edge_length=0)
-            .groupBy(F.col("node.name").alias("node"))
-            .agg(F.struct(F.max(anchor)["name"].alias("up"), F.min(anchor)["name"].alias("down")).alias("top"))
-        )
-        found.append(tops.where("top.up = top.down").select("node", F.col("top.up").alias("component")))
-        undecided = _at_both_ends(core.rows, tops, hubs).where("of_src = of_dst AND of_src.up <> of_src.down")
-        previous, core = core, stage(undecided.select("src", "dst"))
-        previous.discard()
-        if core.count:
-            previous, core = core, _peel(core.rows, hubs)
-            previous.discard()
-    return union_by_name(found)
 
 
-def _peel(edges: DataFrame, hubs: HotKeys) -> Stage:
-    """Drop nodes without a way in or a way out, which are on no ring, for as long as that pays."""
+def _rings(edges: DataFrame) -> DataFrame:
+    """Each ``node`` on a ring with the ring's ``least_node``. Nodes that lead to no ring are shed first."""
+    leading_to_rings = _solve(_as_bounds(edges.selectExpr("dst AS src", "src AS dst"))).where("layer IS NULL")
+    core = salted_join(edges, leading_to_rings.selectExpr("node AS dst"), ["dst"], "semi")
+    return describe_components(strong_components(core)).where("size > 1")
 
-    def peeled(rows: DataFrame) -> Stage:
-        sides = rows.select(F.posexplode(F.array("src", "dst")).alias("side", "node"))
-        inner = sides.groupBy("node").agg((F.min("side") < F.max("side")).alias("is_inner")).where("is_inner")
-        return stage(_at_both_ends(rows, inner, hubs).select("src", "dst"))
 
-    core = peeled(edges)
-    while core.count:
-        previous, core = core, peeled(core.rows)
-        previous.discard()
-        if core.count > _WORTH_PEELING * previous.count:
-            break
-    return core
+def _as_bounds(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, dst, src, 1, src, NULL, 0) AS (node, after, gap)")
 
 
-def _best_ancestors(edges: DataFrame, rank: Column, edge_length: int) -> DataFrame:
-    """For each ``node``, the start (``anchor``) and ``length`` of the best path that ends at it.
+def _solve(bounds: DataFrame) -> DataFrame:
+    """The least ``layer`` of each ``node`` that meets its bounds; null on and behind a ring.
 
-    ``rank`` rates a path from those two columns. In every pass a node considers its predecessors'
-    paths, and its own path extended by its anchor's. That shortcut doubles the distance covered,
-    so long chains need few passes.
+    Each pass replaces a bound by the bounds of the node that it refers to, if that node waits for
+    at most two others. This halves every chain, while a hub with many inputs multiplies nothing.
+    The passes end when no bound refers to a known layer, or no further layer has become known.
     """
-    node, anchor, length = F.col("node"), F.col("anchor"), F.col("length")
-    hubs = find_hot_keys(edges, ["src"])
+    bound, is_open = F.struct("after", "gap"), F.isnotnull("after")
+    own_bounds = F.array(F.max(F.when(~is_open, bound)), F.min(F.when(is_open, bound)), F.max(F.when(is_open, bound)))
+    summary = F.array_compact(own_bounds).alias("its_bounds"), F.count("after").alias("waits_for")
+    tightest = (
+        F.expr(f"least(max(base + gap), {_LARGEST_GAP}) AS gap"),
+        F.expr("any(waits_for = 0 AND was_open) AS is_resolved"),
+        F.expr("any(waits_for = 0 AND NOT was_open) AS was_known"),
+    )
 
-    def best_of(held: DataFrame, *offers: DataFrame) -> Stage:
-        paths = union_by_name(
-            frame.select(node, anchor, length, F.lit(frame is held).alias("is_held")) for frame in (held, *offers)
+    def substitute(rows: DataFrame) -> Stage:
+        simple = rows.groupBy("node").agg(*summary).where("waits_for <= 2").withColumnRenamed("node", "about")
+        asking = rows.selectExpr("node", "after", "gap", "coalesce(after, node) AS about")
+        replaced = salted_join(asking, simple, ["about"], "left").selectExpr(
+            "node",
+            "gap AS base",
+            "waits_for",
+            "after IS NOT NULL AS was_open",
+            "inline(IF(after IS NULL OR its_bounds IS NULL, array(struct(after, 0 AS gap)), its_bounds))",
         )
-        best = F.max(F.struct(rank.alias("rank"), "is_held", anchor, length)).alias("best")
-        chosen = paths.groupBy(node).agg(best).select(node, "best.anchor", "best.length", "best.is_held")
-        return stage(chosen, matching=~F.col("is_held"))
+        return stage(replaced.groupBy("node", "after").agg(*tightest), resolved="is_resolved", known="was_known")
 
-    state = best_of(
-        _ends(edges).withColumns({"anchor": node, "length": F.lit(0)}),
-        edges.select(F.col("dst").alias("node"), F.col("src").alias("anchor"), F.lit(edge_length).alias("length")),
-    )
-    while state.matches:
-        news = state.rows.where(~F.col("is_held")).select(node.alias("src"), anchor, length)
-        along_edges = salted_join(edges, news, ["src"], hot=hubs).select(
-            F.col("dst").alias("node"), anchor, (length + edge_length).alias("length")
-        )
-        led_to = state.rows.where(node != anchor)
-        anchors = led_to.select(node.alias("anchor"), F.struct(anchor, length).alias("before"))
-        shortcuts = salted_join(led_to, anchors, ["anchor"]).select(
-            node, "before.anchor", (length + F.col("before.length")).alias("length")
-        )
-        previous, state = state, best_of(state.rows, along_edges, shortcuts)
+    state, known = substitute(bounds), 0
+    while state.matches["resolved"] and state.matches["known"] > known:
+        previous, known, state = state, state.matches["known"], substitute(state.rows)
         previous.discard()
-    return state.rows
-
-
-def _at_both_ends(edges: DataFrame, values: DataFrame, hubs: HotKeys) -> DataFrame:
-    """The edges whose ends both have a row (node, value), with the values as of_src and of_dst."""
-    for end in ("src", "dst"):
-        edges = salted_join(edges, values.toDF(end, f"of_{end}"), [end], hot=hubs)
-    return edges
-
-
-def _ends(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("node"))
-
-
-def _tagged(name: Column, is_forward: bool) -> Column:
-    return F.struct(F.lit(is_forward).alias("is_forward"), name.alias("name"))
+    return state.rows.groupBy("node").agg(F.expr("IF(count(after) = 0, max(gap), NULL) AS layer"))

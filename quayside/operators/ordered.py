@@ -14,13 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions.names import column
+from quayside.functions.binding import with_computed_once
+from quayside.functions.names import column, quoted
 from quayside.session import shuffle_partitions
 
 MIN_CHUNK_ROWS = 1_000
 # Bounds the two tables that are broadcast: the cuts, and one summary per chunk.
 MAX_CUTS = 20_000
-_CHUNKS_PER_TASK = 4
+_CHUNKS_PER_TASK = 12
 _SAMPLES_PER_CHUNK = 20
 
 
@@ -113,25 +114,29 @@ def scan_groups(
     materialize it first if it is costly to compute.
     """
     cuts = _sample_cuts(rows, keys, order)
-    group = [column(key) for key in keys]
-    chunk = group if cuts is None else [*group, F.col("_chunk")]
-    scanned = chunked = rows if cuts is None else _with_chunk(rows, keys, order, cuts)
-    if distinct:
-        # Sharing the window's shuffle is cheaper, unless copies have to be merged before they move.
-        merge_first = cuts is not None and cuts.copies_fill_a_chunk
-        scanned = (scanned if merge_first else scanned.repartition(*chunk)).distinct()
+    chunk = [column(key) for key in (keys if cuts is None else [*keys, "_chunk"])]
     window = Window.partitionBy(*chunk).orderBy(*map(column, order))
-    scanned = scanned.withColumns({name: scan.inside(window) for name, scan in scans.items()})
+    inside = {name: scan.inside(window) for name, scan in scans.items()}
+
+    def scan_chunks(chunked: DataFrame) -> DataFrame:
+        if distinct:
+            # Sharing the window's shuffle is cheaper, unless copies have to be merged before they move.
+            merge_first = cuts is not None and cuts.copies_fill_a_chunk
+            chunked = (chunked if merge_first else chunked.repartition(*chunk)).distinct()
+        return chunked.withColumns(inside)
+
     if cuts is None:
-        return scanned
+        return scan_chunks(rows)
 
+    group, position = _struct(keys), _struct(order)
+    oversized = _with_chunk(rows, group, position, cuts, "inner")
+    if any(scan.counts_rows for scan in scans.values()):
+        oversized = scan_chunks(oversized)
     across_chunks = Window.partitionBy("_group").orderBy("_chunk")
-    summarized = scanned if any(scan.counts_rows for scan in scans.values()) else chunked
     outside = (
-        summarized.where(F.col("_chunk").isNotNull())
-        .groupBy(*chunk)
-        .agg(*(scan.summary(F.col(name), _struct(order)).alias(name) for name, scan in scans.items()))
-        .withColumn("_group", _struct(keys))
+        oversized.groupBy(*chunk)
+        .agg(*(scan.summary(F.col(name), position).alias(name) for name, scan in scans.items()))
+        .withColumn("_group", group)
         .select(
             "_group",
             "_chunk",
@@ -139,10 +144,11 @@ def scan_groups(
         )
     )
     return (
-        scanned.withColumn("_group", _struct(keys))
+        scan_chunks(_with_chunk(rows, group, position, cuts, "left"))
+        .withColumn("_group", group)
         .join(F.broadcast(outside), ["_group", "_chunk"], "left")
         .select(
-            *map(column, rows.columns),
+            *map(quoted, rows.columns),
             *(scan.combine(F.col(name), F.col(f"_outside_{name}")).alias(name) for name, scan in scans.items()),
         )
     )
@@ -178,24 +184,22 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _Cuts(positions, most_in_a_group=max(distinct), copies_fill_a_chunk=drawn != distinct)
 
 
-def _with_chunk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Add ``_chunk``: how many of its group's cuts a row has reached, or null if it has none.
+def _with_chunk(rows: DataFrame, group: Column, position: Column, cuts: _Cuts, how: str) -> DataFrame:
+    """Add ``_chunk``: how many of its group's cuts a row has reached. An inner join drops the uncut groups.
 
-    This is a binary search, unrolled into one projection per step so that it is compiled.
+    This is a binary search, unrolled into one projection per step so that it is compiled. Its result
+    is fenced off, since an expression that the optimizer traces through the steps triples at each.
     """
-    chunk = F.col("_chunk")
-    located = rows.join(F.broadcast(cuts.positions), _struct(keys) == F.col("_group"), "left").withColumns(
-        {"_position": _struct(order), "_chunk": F.when(F.col("_cuts").isNotNull(), 0)}
-    )
+    located = rows.join(F.broadcast(cuts.positions), group == F.col("_group"), how)
+    located = located.withColumns({"_position": position, "_passed": F.lit(0)})
     for power in reversed(range(cuts.most_in_a_group.bit_length())):
-        further = chunk + 2**power
-        reached = F.get("_cuts", further - 1) <= F.col("_position")
-        located = located.withColumn("_chunk", F.when(reached, further).otherwise(chunk))
-    return located.drop("_group", "_cuts", "_position")
+        step = f"IF(get(_cuts, _passed + {2**power - 1}) <= _position, {2**power}, 0)"
+        located = located.withColumn("_passed", F.expr(f"_passed + {step}"))
+    return with_computed_once(located, _chunk=F.col("_passed")).drop("_group", "_cuts", "_position", "_passed")
 
 
 def _struct(names: Sequence[str]) -> Column:
-    return F.struct(*map(column, names))
+    return F.struct(*map(quoted, names))
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

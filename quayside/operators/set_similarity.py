@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.totals import content_digest
+from quayside.operators.frames import spread
 from quayside.operators.joins import salted_join, tiled_join
 from quayside.workspace import materialize
 
@@ -33,9 +34,7 @@ def similar_sets(items: DataFrame, min_percent: int, miss_chance: float = 0.001)
         )
     )
     families = members.groupBy("family", "size").agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets"))
-    family_items = materialize(
-        salted_join(items, families, ["set_id"]).select("family", "size", "item")
-    )
+    family_items = materialize(salted_join(items, families, ["set_id"]).select("family", "size", "item"))
 
     proposals = materialize(_propose(family_items, min_percent, bands_for(min_percent, miss_chance)))
     union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
@@ -62,15 +61,17 @@ def _propose(family_items: DataFrame, min_percent: int, bands: int) -> DataFrame
     band = F.col("band")
     least_hashes = (F.min(F.xxhash64("code", band, F.lit(n))) for n in range(_HASHES_PER_BAND))
     buckets = materialize(
-        family_items.select("family", "size", F.xxhash64("item").alias("code"))
+        spread(family_items, "family")
+        .select("family", "size", F.xxhash64("item").alias("code"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("family", "size", band)
         .agg(F.xxhash64(*least_hashes).alias("bucket"))
         .drop("band")
     )
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    sides = (buckets.toDF(f"family_{side}", f"size_{side}", "bucket") for side in "ab")
     return (
-        tiled_join(buckets.toDF("family_a", "size_a", "bucket"), buckets.toDF("family_b", "size_b", "bucket"), ["bucket"])
+        tiled_join(*sides, ["bucket"])
         .where(F.col("family_a") < F.col("family_b"))
         .where(F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * min_percent)
         .drop("bucket")

@@ -46,6 +46,16 @@ def table_layout(spark: SparkSession, table: str) -> TableLayout:
     )
 
 
+def whole_partitions(some_rows: DataFrame, table: str) -> DataFrame:
+    """All rows of the partitions that ``some_rows`` of the table lie in; the others are not read."""
+    spark = some_rows.sparkSession
+    stored, partition_cols = spark.table(table), table_layout(spark, table).partition_cols
+    if not partition_cols:
+        return stored
+    partition = F.xxhash64(*map(column, partition_cols))
+    return stored.where(partition.isin([value for [value] in some_rows.select(partition).distinct().collect()]))
+
+
 def rewrite_table(rows: DataFrame, table: str, scope: str = "static") -> None:
     """Make ``rows`` the content of the table (static), or of the partitions they fall in (dynamic).
 

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from quayside.functions.names import column
 from quayside.operators.latest import latest_per_key
+from quayside.session import estimated_bytes
 from quayside.sinks.rewrite import finish_rewrite, replace_rows, rewrite_table
 from quayside.sinks.tables import create_table, read_table, write_table
 
 SHARD = "key_shard"
 # A batch of at most this many rows has its key hashes, 8 bytes each, sent to all executors.
 MAX_BROADCAST_KEYS = 2_000_000
+# Shards smaller than this are shuffled whole, which is faster than sorting out a batch's keys first.
+SMALL_SHARD_BYTES = 64 * 2**20
+# Each task writes a file per shard that it holds. Beyond this many shards, rows are gathered first.
+_SHARDS_PER_TASK = 8
 
 # Reduces stored and new rows to what the table is to hold. It must leave stored rows alone when
 # no new row has their key, and give the same result when it meets a batch for the second time.
@@ -38,7 +43,7 @@ def range_shard(key: str, keys_per_range: int = 10_000_000, shards: int = 1024)
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A catalog table that batches are merged into. ``shard`` must not change once it has rows."""
+    """A catalog table that batches are merged into. ``shard`` is never null, and fixed once there are rows."""
 
     name: str
     keys: Sequence[str]
@@ -49,7 +54,8 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Start over from a full load."""
-        write_table(self._sharded(rows), self.name, "overwrite", partition_cols=[SHARD])
+        sharded = self._sharded(rows, len(self._rows_per_shard(rows)))
+        write_table(sharded, self.name, "overwrite", partition_cols=[SHARD])
 
     def upsert(self, batch: DataFrame, version: Sequence[str]) -> None:
         """Keep each key's greatest row by the ``version`` columns, whichever batch it came in.
@@ -68,10 +74,10 @@ class KeyedTable:
         ``batch`` is read up to three times, so materialize it first if it is costly to compute.
         """
         spark = batch.sparkSession
-        arriving = batch.withColumn("is_stored", F.lit(False))
+        arriving, rows_per_shard = batch.withColumn("is_stored", F.lit(False)), self._rows_per_shard(batch)
 
         def folded(rows: DataFrame) -> DataFrame:
-            return self._sharded(fold(rows).drop("is_stored"))
+            return self._sharded(fold(rows).drop("is_stored"), len(rows_per_shard))
 
         if not spark.catalog.tableExists(self.name):
             first = folded(arriving)
@@ -80,7 +86,6 @@ class KeyedTable:
             return
 
         finish_rewrite(spark, self.name)
-        rows_per_shard = dict(batch.groupBy(self.shard).count().collect())
         if not rows_per_shard:
             return
         stored = read_table(spark, self.name).where(F.col(SHARD).isin(*rows_per_shard))
@@ -89,15 +94,19 @@ class KeyedTable:
         merged = folded(affected.unionByName(arriving))
         rewrite_table(merged.unionByName(untouched), self.name, "dynamic")
 
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SHARD, self.shard).hint("rebalance", SHARD)
+    def _rows_per_shard(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self.shard).count().collect())
+
+    def _sharded(self, rows: DataFrame, shard_count: int) -> DataFrame:
+        sharded = rows.withColumn(SHARD, self.shard)
+        return sharded.hint("rebalance", SHARD) if shard_count > _SHARDS_PER_TASK else sharded
 
     def _split(self, stored: DataFrame, batch: DataFrame, batch_rows: int) -> tuple[DataFrame, DataFrame]:
         """The stored rows to fold, and those that are copied without a shuffle.
 
         A batch too large to broadcast has all rows of its shards folded.
         """
-        if batch_rows > MAX_BROADCAST_KEYS:
+        if batch_rows > MAX_BROADCAST_KEYS or estimated_bytes(stored) < SMALL_SHARD_BYTES:
             return stored, stored.where(F.lit(False))
         key_hash = F.xxhash64(*map(column, self.keys))
         batch_keys = F.broadcast(batch.select(key_hash.alias("_key_hash")).distinct())

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions import json_text
-from quayside.functions.binding import with_computed_once
 from quayside.functions.csv_text import without_byte_order_mark
 
 Documents = str | Sequence[str] | DataFrame
@@ -46,15 +45,20 @@ def read_json_records(
     Without ``schema`` it is inferred from all records. ``keep`` names columns of the pages to put
     in front; it may include ``position``, the record's place in its page from 0.
     """
-    return _typed(record_texts(read_documents(spark, pages), records_field), schema, keep)
+    pages = read_documents(spark, pages)
+    if schema is None:
+        schema = infer_schema(pages, json_text.member_objects(F.col("body"), records_field))
+    return _record_rows(pages, json_text.member_records(F.col("body"), records_field, _record_type(schema)), keep)
 
 
 def read_json_payload(
     spark: SparkSession, payloads: Documents, schema: RecordSchema | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per payload that is an object, and per object in a payload that is an array."""
-    texts = _object_rows(read_documents(spark, payloads), json_text.payload_objects(F.col("body")))
-    return _typed(texts, schema, keep)
+    payloads = read_documents(spark, payloads)
+    if schema is None:
+        schema = infer_schema(payloads, json_text.payload_objects(F.col("body")))
+    return _record_rows(payloads, json_text.payload_records(F.col("body"), _record_type(schema)), keep)
 
 
 def read_json_objects(
@@ -65,27 +69,23 @@ def read_json_objects(
     return read_json_payload(spark, objects, schema, keep)
 
 
-def record_texts(pages: DataFrame, records_field: str = "records") -> DataFrame:
-    """The pages' other columns, with each record's ``position`` and its JSON text as ``record``."""
-    return _object_rows(pages, json_text.member_objects(F.col("body"), records_field))
-
-
-def infer_schema(texts: DataFrame) -> StructType:
-    """The schema that fits every ``record``, found in one distributed aggregation.
+def infer_schema(documents: DataFrame, objects: Column) -> StructType:
+    """The schema that fits every JSON text in the arrays ``objects``, found in one distributed aggregation.
 
     Whole numbers beside fractions are doubles; other mixes and fields that are always null are text.
     """
-    found = texts.select(F.schema_of_variant_agg(F.try_parse_json("record"))).first()[0]
+    texts = documents.select(F.explode(objects).alias("text"))
+    found = texts.select(F.schema_of_variant_agg(F.try_parse_json("text"))).first()[0]
     if found in ("VOID", "OBJECT<>"):
         raise ValueError("There is no record to infer a schema from; pass a schema")
     return StructType.fromDDL(_VARIANT_TYPE.sub(lambda part: _JSON_TYPES.get(part[1], part[0]), found))
 
 
-def _object_rows(documents: DataFrame, objects: Column) -> DataFrame:
-    exploded = documents.select("*", F.posexplode(objects).alias("position", "record"))
-    return exploded.drop("body").where(F.col("record").isNotNull())
+def _record_type(schema: RecordSchema) -> str:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return f"struct<{fields.toDDL()}>"
 
 
-def _typed(texts: DataFrame, schema: RecordSchema | None, keep: Sequence[str]) -> DataFrame:
-    fields = F.from_json("record", infer_schema(texts) if schema is None else schema)
-    return with_computed_once(texts, _fields=fields).select(*keep, "_fields.*")
+def _record_rows(documents: DataFrame, records: Column, keep: Sequence[str]) -> DataFrame:
+    exploded = documents.select("*", F.posexplode(records).alias("position", "record"))
+    return exploded.where("record IS NOT NULL").select(*keep, "record.*")

@@ -117,10 +117,10 @@ def _check_listed(requests: Sequence[str], name: str) -> None:
 
 
 def _stored_if_complete(responses: DataFrame) -> DataFrame:
-    stored = stage(responses, matching=F.isnotnull("error"))
-    if stored.matches:
+    stored = stage(responses, failed="error IS NOT NULL")
+    if failed := stored.matches["failed"]:
         example = stored.rows.select("error").dropna().first().error
-        raise IncompletePullError(f"{stored.matches} of {stored.count} calls failed, for example with {example}")
+        raise IncompletePullError(f"{failed} of {stored.count} calls failed, for example with {example}")
     return stored.rows
 
 

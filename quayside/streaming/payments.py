@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.finance.payments import DELIVERY_ORDER
 from quayside.functions.names import snake_case
 from quayside.functions.typed_text import PLAIN_FORMATS
-from quayside.operators.latest import latest_per_key
+from quayside.session import side_by_side
 from quayside.sinks.folders import write_parquet
 from quayside.sinks.upsert import KeyedTable, range_shard
 from quayside.sources.delimited import lines_by_header
@@ -47,9 +47,12 @@ class PaymentInbox:
         )
         lines = stage(typed.withColumn("raw_line", F.when(~is_good, F.col("raw_line"))))
         rejected = lines.rows.where(~is_good).select(*DELIVERY_ORDER, "raw_line", BATCH_ID)
-        write_parquet(rejected, self.quarantine, "overwrite", [BATCH_ID], "dynamic")
         good = lines.rows.where(is_good).drop("raw_line").withColumn("times_seen", F.lit(1).cast("bigint"))
-        self._payments.merge(good, _last_lines)
+        side_by_side(
+            files.sparkSession,
+            lambda: write_parquet(rejected, self.quarantine, "overwrite", [BATCH_ID], "dynamic"),
+            lambda: self._payments.merge(good, _last_lines),
+        )
         lines.discard()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -61,6 +64,10 @@ class PaymentInbox:
 
 
 def _last_lines(rows: DataFrame) -> DataFrame:
-    return latest_per_key(
-        rows, ["payment_id"], DELIVERY_ORDER, times_seen=sum_once("times_seen"), batch_id=F.max(BATCH_ID)
+    line = F.struct("invoice_no", "paid_on", "amount_paid", *DELIVERY_ORDER)
+    payments = rows.groupBy("payment_id").agg(
+        F.max_by(line, F.struct(*DELIVERY_ORDER)).alias("line"),
+        sum_once("times_seen").alias("times_seen"),
+        F.max(BATCH_ID).alias(BATCH_ID),
     )
+    return payments.select("payment_id", "line.*", "times_seen", BATCH_ID)

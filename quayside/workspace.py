@@ -9,11 +9,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.names import string_literal
@@ -55,11 +56,11 @@ class Workspace:
 
 @dataclass(frozen=True)
 class Stage:
-    """Rows that ``stage`` wrote to a folder of their own, how many they are, and how many matched."""
+    """Rows that ``stage`` wrote to a folder of their own, how many they are, and how many met each condition."""
 
     rows: DataFrame
     count: int
-    matches: int
+    matches: Mapping[str, int]
     _home: Workspace
 
     @property
@@ -72,14 +73,14 @@ class Stage:
         file_system.delete(folder, True)
 
 
-def stage(rows: DataFrame, matching: Column | None = None) -> Stage:
-    """Compute ``rows`` once into shared storage, counting them and those ``matching`` on the way."""
+def stage(rows: DataFrame, **conditions: str) -> Stage:
+    """Compute ``rows`` once into shared storage, counting them and those that meet each SQL condition."""
     home = Workspace(rows.sparkSession)
     tally = Observation()
-    matches = F.count_if(F.lit(True) if matching is None else matching)
-    rows.observe(tally, F.count("*").alias("count"), matches.alias("matches")).write.parquet(home.root)
-    stored = home.spark.read.schema(rows.schema).parquet(home.root)
-    return Stage(stored, _home=home, **tally.get)
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    rows.observe(tally, F.expr("count(*) AS _rows"), *counts).write.parquet(home.root)
+    stored, matches = home.spark.read.schema(rows.schema).parquet(home.root), tally.get
+    return Stage(stored, matches.pop("_rows"), matches, home)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import random
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
+from quayside.operators import layering
 from quayside.operators.closure import shortest_hops
 from quayside.operators.components import connected_components, describe_components
 from quayside.operators.forest import resolve_roots
-from quayside.operators.layering import dependency_layers
 from quayside.operators.set_similarity import similar_sets
 from tests.support import bag, frame
 
@@ -59,10 +60,18 @@ def test_dependency_layers(spark, edges):
         for src, dst in links:
             layers[dst] = max(layers[dst], layers[src] + 1)
     expected = [(node, min(group), len(group) > 1, layers[min(group)]) for node, group in mates.items()]
-    found = dependency_layers(frame(spark, "src string, dst string", edges))
+    found = layering.dependency_layers(frame(spark, "src string, dst string", edges))
     assert bag(found.select("node", "group", "in_ring", "layer")) == bag(expected)
 
 
+def test_a_long_chain_with_side_inputs_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(layering, "stage", Mock(wraps=layering.stage))
+    edges = [*pairwise(range(500)), *((-n, n) for n in range(1, 500))]
+    found = layering.dependency_layers(frame(spark, "src int, dst int", edges))
+    assert dict(found.select("node", "layer").collect()) == {n: max(n, 0) for n in range(-499, 500)}
+    assert layering.stage.call_count < 15
+
+
 def test_roots_of_deep_dangling_and_circular_trees(spark, without_broadcasts):
     chance = random.Random(4)
     parents = {n: chance.choice([None, 999, *range(60)]) for n in range(60)}

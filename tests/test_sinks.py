@@ -94,6 +94,7 @@ def test_a_rewrite_that_stops_with_the_old_files_gone_is_finished_later(spark, o
 @pytest.mark.parametrize("broadcast_limit", [0, upsert.MAX_BROADCAST_KEYS])
 def test_an_upsert_keeps_each_keys_newest_version(spark, out, monkeypatch, broadcast_limit):
     monkeypatch.setattr(upsert, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(upsert, "SMALL_SHARD_BYTES", 0)
     table = KeyedTable(out.table("t"), ["key"], hash_shard("key", shards=2))
     batches = [
         [(1, 2, "new"), (2, 1, "kept"), (3, 1, "untouched"), (None, None, "first")],

@@ -10,7 +10,7 @@ from quayside.operators import ordered
 from quayside.operators.as_of import as_of_join
 from quayside.operators.joins import salted_join, tiled_join
 from quayside.operators.latest import earliest_per_key, latest_per_key
-from tests.support import bag, frame, largest_task_share
+from tests.support import bag, frame, largest_task_share, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -58,6 +58,15 @@ def test_scans_of_a_hot_group_equal_a_window_and_use_many_tasks(events):
     assert largest_task_share(result) < 0.35 < largest_task_share(windowed(events))
 
 
+def test_a_thousand_cuts_keep_the_plan_small(events, configure, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_CHUNK_ROWS", 10)
+    configure("spark.sql.shuffle.partitions", "200")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    result = scanned(events)
+    assert plan_of(result).count("_cuts#") < 200
+    assert bag(result) == bag(windowed(events))
+
+
 @pytest.mark.parametrize("limit", [0, 50])
 def test_scans_of_few_rows_equal_a_window(events, limit):
     few = events.where(F.col("id") < limit)
@@ -77,6 +86,11 @@ def test_a_salted_join_equals_a_join(spark, events, how):
     assert largest_task_share(joined) < 0.55
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark):
+    left = spark.range(20_000).selectExpr("int(id % 2) AS key", "id")
+    assert salted_join(left, spark.range(2).toDF("key"), ["key"]).count() == 20_000
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_right_rows(events):
     with pytest.raises(ValueError, match="salted join"):
         salted_join(events, events, ["key"], "full")
@@ -94,6 +108,10 @@ def test_one_row_per_key_treats_null_as_lowest(spark):
     assert bag(earliest_per_key(rows, ["key"], ["at"])) == bag([(1, None, "a"), (None, None, "d")])
 
 
+def test_one_row_per_key_is_picked_before_the_shuffle(events):
+    assert "row_number(), 1, Partial" in plan_of(latest_per_key(events, ["key"], ["time", "id"]).where("rare > 0"))
+
+
 def test_an_as_of_join_equals_a_search_through_all_versions(spark, events):
     chance = random.Random(2)
     versions = [(chance.choice(["hot", "3", None]), chance.choice([None, 500, 501, 2900]), n) for n in range(40)]

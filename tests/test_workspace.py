@@ -3,7 +3,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.workspace import path_exists, shared_root, stage
 
@@ -22,8 +21,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_a_stage_counts_its_rows_and_removes_only_its_own_folder(spark):
-    kept, dropped = stage(spark.range(0)), stage(spark.range(10), matching=F.col("id") < 3)
-    assert (kept.count, dropped.count, dropped.matches) == (0, 10, 3)
+    kept, dropped = stage(spark.range(0)), stage(spark.range(10), small="id < 3")
+    assert (kept.count, dropped.count, dropped.matches) == (0, 10, {"small": 3})
     assert dropped.path.startswith(shared_root(spark))
     dropped.discard()
     assert path_exists(spark, kept.path)
