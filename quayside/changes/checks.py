@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.changes.feed import ChangeFeed, delay_seconds, is_delete, is_insert
 from quayside.changes.state import current_state
-from quayside.operators.ordered import previous_row
+from quayside.functions.times import epoch_seconds
+from quayside.operators.ordered import previous_row, scan_groups
+from quayside.workspace import materialize
 
 LAG_PERCENTILES = (50, 95, 99)
 
@@ -60,3 +62,27 @@ def replication_lag(feed: ChangeFeed, rank_error: float = 0.001) -> DataFrame:
         *(estimates[n].alias(f"p{percentile}_seconds") for n, percentile in enumerate(LAG_PERCENTILES)),
         F.max("delay").alias("max_seconds"),
     )
+
+
+def delivery_gaps(feed: ChangeFeed, longer_than_seconds: int = 3600) -> DataFrame:
+    """The periods in which nothing landed, with the changes that the delivery after each one brought.
+
+    An ``oldest_commit_at`` early in the period means that replication was down, and a late one that
+    the source was idle.
+    """
+    per_delivery = feed.rows.groupBy("landed_at").agg(
+        F.count_distinct("change_seq").alias("backlog_changes"), F.min("changed_at").alias("oldest_commit_at")
+    )
+    deliveries = materialize(per_delivery.withColumn("timeline", F.lit(0)))
+    before, landed_at = F.col("before.landed_at"), F.col("landed_at")
+    return (
+        scan_groups(deliveries, ["timeline"], ["landed_at"], before=previous_row("landed_at"))
+        .select(
+            before.alias("silent_from"),
+            landed_at.alias("silent_until"),
+            (epoch_seconds(landed_at) - epoch_seconds(before)).alias("silent_seconds"),
+            "backlog_changes",
+            "oldest_commit_at",
+        )
+        .where(F.col("silent_seconds") > longer_than_seconds)
+    )

@@ -46,10 +46,13 @@ class ChangeFeed:
         """The same changes with fewer values, so that fewer columns are read and shuffled."""
         return replace(self, values=values)
 
+    def narrow_rows(self) -> DataFrame:
+        """The rows with only their keys, header and values."""
+        return self.rows.select(*self.keys, *HEADER_COLUMNS.values(), *self.values)
+
     def in_sequence(self, **scans: Scan) -> DataFrame:
         """Each change once, with ``scans`` computed over its key's changes in commit order."""
-        narrow = self.rows.select(*self.keys, *HEADER_COLUMNS.values(), *self.values)
-        return scan_groups(narrow, self.keys, ["change_seq"], distinct=True, **scans)
+        return scan_groups(self.narrow_rows(), self.keys, ["change_seq"], distinct=True, **scans)
 
 
 def is_insert(operation: str = "change_oper") -> Column:

@@ -85,6 +85,11 @@ def cdc_sequence_faults(spark: SparkSession, zone_dir: str) -> DataFrame:
     return checks.sequence_faults(invoice_feed(spark, zone_dir))
 
 
+def cdc_delivery_gaps(spark: SparkSession, zone_dir: str) -> DataFrame:
+    """Find the times when no invoice change landed for over an hour."""
+    return checks.delivery_gaps(invoice_feed(spark, zone_dir))
+
+
 def cdc_credit_as_of_invoice(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Give each invoice change its customer's credit rating at that moment."""
     zone = LandingZone(spark, zone_dir)

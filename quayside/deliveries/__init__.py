@@ -1 +1 @@
-"""Check, type and track delivered CSV files. All functions take packed folders."""
+"""Check, type and track delivered CSV files. The files come as packed folders; see ``sources.delimited``."""

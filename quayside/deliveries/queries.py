@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from quayside import layouts
 from quayside.deliveries import audits
+from quayside.deliveries.drafts import draft_schema
 from quayside.deliveries.loads import TypedLoader
 from quayside.deliveries.manifest import Manifest
 from quayside.deliveries.versions import version_differences
 from quayside.functions.times import moment
 from quayside.functions.typed_text import TextFormats
+from quayside.operators.frames import union_by_name
 from quayside.operators.standardize import AUDIT_COLUMNS, with_stamp_flag
 from quayside.plans.jobs import csv_job
 from quayside.plans.landing import land
 from quayside.sinks.folders import Folder
 from quayside.sources.declared import DeclaredColumn, DeclaredSchema, declared_schemas
-from quayside.sources.delimited import lines_by_header
+from quayside.sources.delimited import lines_by_header, read_delimited
+from quayside.sources.files import current_versions
 from quayside.workspace import Workspace
 from quayside.zone import LandingZone
 
@@ -59,6 +62,16 @@ def csv_header_audit(spark: SparkSession, zone_dir: str) -> DataFrame:
     return audits.audit_headers(zone.raw("csv_files"), declared_schemas(zone.raw("schema_files")))
 
 
+def csv_draft_schemas(spark: SparkSession, zone_dir: str) -> DataFrame:
+    """Propose schema files for the shipments and the account plans, which have none."""
+    zone = LandingZone(spark, zone_dir)
+    shipment_files, plan_files = zone.csv_folder("shipments"), current_versions(zone.raw("library_files"))
+    shipments = read_delimited(spark, shipment_files, ";", columns=layouts.SHIPMENT_COLUMNS, multiline=True)
+    plans = read_delimited(spark, plan_files, columns=layouts.ACCOUNT_PLAN_COLUMNS)
+    drafts = {"shipments": draft_schema(shipments, SHIPMENT_FORMATS), "account_plans": draft_schema(plans)}
+    return union_by_name(draft.select(F.lit(folder).alias("folder"), "*") for folder, draft in drafts.items())
+
+
 def csv_align_by_header(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Land payment files of all layouts in one folder, matching their fields by name."""
     names = (*layouts.PAYMENT_COLUMNS, "BankRef")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.lineage.runs import succeeded
 from quayside.operators.closure import shortest_hops
 from quayside.operators.joins import salted_join
+from quayside.operators.latest import latest_per_key
 from quayside.operators.layering import dependency_layers
 from quayside.workspace import materialize
 
@@ -34,3 +35,21 @@ def reload_waves(edges: DataFrame) -> DataFrame:
     return dependency_layers(edges).select(
         F.col("node").alias("dataset"), F.col("group").alias("group_name"), "in_ring", F.col("layer").alias("wave")
     )
+
+
+def outdated_targets(runs: DataFrame) -> DataFrame:
+    """One row per target and input that finished loading after the target's last load had begun."""
+    loads = runs.where(succeeded()).dropna(subset=["target_dataset", "finished_at"])
+    last_loads = materialize(
+        latest_per_key(loads, ["target_dataset"], ["finished_at", "run_id"]).select(
+            "target_dataset", "input_datasets", "started_at", "finished_at"
+        )
+    )
+    reads = last_loads.select(
+        "target_dataset",
+        F.explode(F.array_distinct("input_datasets")).alias("input_dataset"),
+        F.col("started_at").alias("read_at"),
+    )
+    inputs = last_loads.selectExpr("target_dataset AS input_dataset", "finished_at AS input_loaded_at")
+    compared = salted_join(reads, inputs, ["input_dataset"]).select(*reads.columns, "input_loaded_at")
+    return compared.where("input_dataset <> target_dataset AND input_loaded_at > read_at")

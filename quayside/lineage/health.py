@@ -1,4 +1,4 @@
-"""Stale datasets, suspicious load sizes and runs that got in each other's way."""
+"""Stale datasets, outages, suspicious load sizes and runs that got in each other's way."""
 
 from __future__ import annotations
 
@@ -38,6 +38,28 @@ def freshness(runs: DataFrame, stale_before: Column) -> DataFrame:
     )
 
 
+def outages(runs: DataFrame) -> DataFrame:
+    """One row per unbroken series of a target's failed runs, with the success that ended it, if any."""
+    attempts = runs.where(F.col(_TARGET).isNotNull() & (succeeded() | failed())).select(
+        _TARGET, "run_id", "started_at", "finished_at", succeeded().alias("is_success")
+    )
+    is_success = F.col("is_success")
+    counted = scan_groups(attempts, [_TARGET], ["started_at", "run_id"], successes=running_count(is_success))
+    series = counted.groupBy(_TARGET, F.col("successes") - is_success.cast("int")).agg(
+        F.min(F.when(~is_success, F.struct("started_at", "run_id"))).alias("first"),
+        F.count_if(~is_success).alias("failed_runs"),
+        F.max(F.when(is_success, F.struct("run_id", "finished_at"))).alias("recovery"),
+    )
+    return series.where(F.col("failed_runs") > 0).select(
+        _TARGET,
+        F.col("first.run_id").alias("first_run_id"),
+        F.col("first.started_at").alias("failing_since"),
+        "failed_runs",
+        F.col("recovery.run_id").alias("recovery_run_id"),
+        F.col("recovery.finished_at").alias("recovered_at"),
+    )
+
+
 def volume_anomalies(runs: DataFrame, history: int = 5, factor: int = 2) -> DataFrame:
     """Loads that are over ``factor`` times smaller or larger than the median of the ``history`` before."""
     if history % 2 == 0:

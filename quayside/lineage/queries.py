@@ -18,6 +18,11 @@ def dataset_freshness(spark: SparkSession, zone_dir: str, stale_before: str = "2
     return health.freshness(_runs(spark, zone_dir), moment(stale_before))
 
 
+def load_outages(spark: SparkSession, zone_dir: str) -> DataFrame:
+    """List every period in which a dataset's loads kept failing, and when it recovered."""
+    return health.outages(_runs(spark, zone_dir))
+
+
 def load_volume_anomalies(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Flag loads that wrote less than half or more than twice the usual number of rows."""
     return health.volume_anomalies(_runs(spark, zone_dir))
@@ -38,6 +43,11 @@ def lineage_reload_waves(spark: SparkSession, zone_dir: str) -> DataFrame:
     return graph.reload_waves(graph.lineage_edges(_runs(spark, zone_dir)))
 
 
+def lineage_outdated_targets(spark: SparkSession, zone_dir: str) -> DataFrame:
+    """Find the datasets that need another run because an input was loaded after them."""
+    return graph.outdated_targets(_runs(spark, zone_dir))
+
+
 def run_duration_model(spark: SparkSession, zone_dir: str, train_before: str = "2025-03-01") -> DataFrame:
     """Learn from the runs that finished earlier, and predict the duration of every run started since."""
     runs = _runs(spark, zone_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,8 +10,9 @@ from itertools import pairwise
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.functions.names import quoted
+from quayside.functions.names import column, quoted
 
 SQL_SERVER_CLASS = "com.microsoft.sqlserver.jdbc.SQLServerDriver"
 
@@ -43,9 +44,10 @@ def read_database(
 class JdbcDatabase:
     """A database that executors connect to.
 
-    With a numeric, date or timestamp ``split_column``, ``splits`` tasks each read one range of it.
-    The outer ranges are open and the first takes the nulls, so ``bounds`` affect only the balance;
-    without them the database is asked for the column's least and greatest value.
+    With a numeric, date or timestamp ``split_column``, each task reads one range of it. The ranges
+    meet at ``cuts``, such as ``balanced_cuts`` gives, or are ``splits`` equal parts between
+    ``bounds``, which default to the column's least and greatest value. The outer ranges are open
+    and the first takes the nulls, so all of these affect only the balance.
     """
 
     url: str = field(repr=False)
@@ -55,13 +57,10 @@ class JdbcDatabase:
     split_column: str | None = None
     splits: int = 16
     bounds: tuple[Bound, Bound] | None = None
+    cuts: Sequence[Bound] = ()
     fetch_size: int = 10_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def __post_init__(self) -> None:
-        if self.bounds and self.bounds[0] > self.bounds[1]:
-            raise ValueError(f"The lower bound comes first, not {self.bounds}")
-
     @classmethod
     def sql_server(cls, host: str, database: str, port: int | str = 1433, **settings: Any) -> JdbcDatabase:
         url = f"jdbc:sqlserver://{host}:{port};databaseName={database}"
@@ -89,15 +88,17 @@ class JdbcDatabase:
     def _ranges(self, spark: SparkSession, relation: str) -> list[str] | None:
         """One condition per task. Spark's own ``partitionColumn`` refuses timestamps without a zone."""
         name = '"' + self.split_column.replace('"', '""') + '"'
-        extremes = f"(SELECT MIN({name}) AS least_value, MAX({name}) AS greatest_value FROM {relation}) bounds"
-        lower, upper = self.bounds or self._read(spark, extremes).first()
-        if lower == upper or self.splits < 2:
+        cuts = list(dict.fromkeys(map(_as_literal, sorted(self.cuts or self._even_cuts(spark, relation, name)))))
+        if not cuts:
             return None
-        evenly_spaced = (lower + (upper - lower) * n // self.splits for n in range(1, self.splits))
-        cuts = list(dict.fromkeys(map(_as_literal, evenly_spaced)))
         inner = (f"{name} >= {start} AND {name} < {end}" for start, end in pairwise(cuts))
         return [f"{name} < {cuts[0]} OR {name} IS NULL", *inner, f"{name} >= {cuts[-1]}"]
 
+    def _even_cuts(self, spark: SparkSession, relation: str, name: str) -> list[Bound]:
+        extremes = f"(SELECT MIN({name}) AS least_value, MAX({name}) AS greatest_value FROM {relation}) bounds"
+        lower, upper = self.bounds or self._read(spark, extremes).first()
+        return [] if lower == upper else [lower + (upper - lower) * n // self.splits for n in range(1, self.splits)]
+
 
 @dataclass(frozen=True)
 class ExportedDatabase:
@@ -123,6 +124,14 @@ def read_jdbc(
     return read_database(spark, JdbcDatabase(url, **settings), table, query)
 
 
+def balanced_cuts(last_extract: DataFrame, name: str, splits: int) -> list[Bound]:
+    """Values of a column that cut the rows into ``splits`` equal shares, however unevenly its values lie."""
+    if splits < 2:
+        return []
+    shares = [n / splits for n in range(1, splits)]
+    return last_extract.select(F.percentile_approx(column(name), shares)).first()[0] or []
+
+
 def _as_subquery(sql: str) -> str:
     """Without a closing semicolon, and with a line end in case the text ends in a comment."""
     return sql.strip().removesuffix(";") + "\n"

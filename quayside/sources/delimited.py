@@ -32,10 +32,13 @@ def read_delimited(
 ) -> DataFrame:
     """One row per data line, every column as text. Fields count by position; surplus ones go.
 
-    ``columns`` names the fields; without it one file's header does. ``multiline`` lets quoted
-    fields span lines, at the price of one task per file. ``reader_options`` go to Spark's reader,
-    such as ``enforceSchema=False`` to fail on a header that differs, and need real files.
+    ``columns`` names the fields; without it one file's header does. ``reader_options`` go to
+    Spark's reader, such as ``enforceSchema=False`` to fail on a header that differs, and need real
+    files. ``multiline`` lets quoted fields span lines. Each file is then read whole, because Spark's
+    reader garbles one that mixes LF and CRLF; state ``lineSep`` to stream files too large for that.
     """
+    if multiline and not reader_options and not isinstance(files, DataFrame):
+        files = spark.read.text(path_list(files), wholetext=True).select(F.col("value").alias("file_text"))
     if isinstance(files, DataFrame):
         if reader_options:
             raise ValueError(f"Packed files take no reader options: {sorted(reader_options)}")
@@ -47,7 +50,11 @@ def read_delimited(
     reader = spark.read.options(**{**options, **reader_options})
     if columns:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in columns]))
-    return reader.csv(files if isinstance(files, str) else list(files))
+    return reader.csv(path_list(files))
+
+
+def path_list(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
 def data_lines(files: DataFrame, delimiter: str = ",", multiline: bool = False) -> DataFrame:

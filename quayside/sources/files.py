@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.latest import latest_per_key
-from quayside.sources.delimited import Files, read_delimited
+from quayside.sources.delimited import Files, path_list, read_delimited
 
 FILE_TYPES = ("parquet", "csv")
 
@@ -35,13 +35,12 @@ def read_landing_files(
         return read_delimited(spark, files, columns=columns)
     if isinstance(files, DataFrame):
         raise ValueError("Only CSV files can be packed into a table")
-    paths = [files] if isinstance(files, str) else files
-    return spark.read.option("mergeSchema", merge_schema).parquet(*paths)
+    return spark.read.option("mergeSchema", merge_schema).parquet(*path_list(files))
 
 
 def read_whole_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """A directory as a packed folder. Spark does not read files of zero bytes, so they are absent."""
-    return as_packed(spark.read.text(path if isinstance(path, str) else list(path), wholetext=True))
+    return as_packed(spark.read.text(path_list(path), wholetext=True))
 
 
 def as_packed(whole_texts: DataFrame) -> DataFrame:

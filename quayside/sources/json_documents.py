@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions import json_text
 from quayside.functions.csv_text import without_byte_order_mark
+from quayside.sources.delimited import path_list
 
 Documents = str | Sequence[str] | DataFrame
 RecordSchema = StructType | str
@@ -28,8 +29,7 @@ def read_documents(spark: SparkSession, documents: Documents, one_per_line: bool
     """Responses as rows with a ``body``. A file is one response, or one on each of its lines."""
     if isinstance(documents, DataFrame):
         return documents
-    paths = documents if isinstance(documents, str) else list(documents)
-    texts = spark.read.text(paths, wholetext=not one_per_line)
+    texts = spark.read.text(path_list(documents), wholetext=not one_per_line)
     return texts.select(without_byte_order_mark(F.col("value")).alias("body"))
 
 

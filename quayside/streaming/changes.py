@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +28,9 @@ def replicate(
     files: DataFrame, replica: Replica, schedule: Schedule, values: Sequence[str] | None = None
 ) -> StreamingQuery:
     """Keep ``replica`` current, with all of the source's columns or only ``values``."""
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        feed = ChangeFeed.of(batch, replica.table.keys)
-        replica.merge(feed if values is None else feed.with_values(*values))
-
-    return schedule.for_each_batch(files, merge)
+    feed = ChangeFeed.of(files, replica.table.keys)
+    feed = feed if values is None else feed.with_values(*values)
+    return schedule.for_each_batch(feed.narrow_rows(), lambda batch, _: replica.merge(replace(feed, rows=batch)))
 
 
 @dataclass(frozen=True)
@@ -49,7 +46,7 @@ class HourlyActivity:
     late_after_seconds: int = 3600
 
     def watch(self, files: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.for_each_batch(files, self.apply)
+        return schedule.for_each_batch(ChangeFeed.of(files, []).with_values("landed_at").narrow_rows(), self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         figures = (

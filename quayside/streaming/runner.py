@@ -41,4 +41,5 @@ class Schedule:
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**pace)
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """A batch is read with all columns of ``stream``, so select the needed ones first."""
         return self.writer(stream).foreachBatch(apply).start()

@@ -7,7 +7,8 @@ import pytest
 
 from quayside import ExportedDatabase, JdbcDatabase, read_jdbc, sqlserver_job
 from quayside.plans.incremental import IncrementalExtract
-from tests.support import bag, frame, plan_of
+from quayside.sources.database import balanced_cuts
+from tests.support import bag, frame, largest_task_share, plan_of
 
 COLUMNS = "InvoiceID bigint, CompanyCode string, NetAmount decimal(18,2), ModifiedAt timestamp_ntz"
 INVOICES = [
@@ -62,6 +63,12 @@ def test_a_split_read_neither_loses_nor_doubles_rows(spark, url, invoices, setti
     assert bag(rows) == bag(invoices)
 
 
+def test_the_last_extract_balances_the_next(spark, url, invoices):
+    rows = read_jdbc(spark, url, "invoices", split_column="InvoiceID", cuts=balanced_cuts(invoices, "InvoiceID", 3))
+    assert bag(rows) == bag(invoices)
+    assert largest_task_share(rows) < 0.4
+
+
 def test_filters_reach_the_database(spark, url):
     plan = plan_of(read_jdbc(spark, url, "invoices").where("InvoiceID > 10").select("NetAmount"))
     assert "*GreaterThan(InvoiceID,10)" in plan

@@ -15,7 +15,7 @@ from quayside.functions.typed_text import PLAIN_FORMATS, TextFormats
 from quayside.sources.declared import DeclaredColumn, read_declared, read_schema_file
 from quayside.sources.delimited import data_lines, lines_by_header
 from quayside.sources.files import read_whole_files
-from tests.support import bag, frame, write_files
+from tests.support import bag, frame, plan_of, write_files
 
 
 @pytest.fixture(params=["directory", "packed"])
@@ -48,6 +48,19 @@ def test_written_rows_come_back_unchanged(spark, deliver, delimiter):
     assert bag(read_delimited(spark, deliver(text.getvalue()), delimiter, multiline=True)) == bag(expected)
 
 
+@pytest.mark.parametrize("first_end", ["\n", "\r\n"])
+def test_a_file_with_multiline_fields_may_mix_its_line_ends(spark, deliver, first_end):
+    files = deliver(f'a,b{first_end}1,"x\ny"\r\n\r\n2,z\r\n3\n\n4,')
+    expected = [("1", "x\ny"), ("2", "z"), ("3", None), ("4", None)]
+    assert bag(read_delimited(spark, files, multiline=True)) == bag(expected)
+
+
+def test_multiline_files_with_a_stated_line_end_are_streamed(spark, tmp_path):
+    rows = read_delimited(spark, write_files(tmp_path, {"a.csv": 'a,b\n1,"x\n""y"""'}), multiline=True, lineSep="\n")
+    assert bag(rows) == bag([("1", 'x\n"y"')])
+    assert "Scan csv" in plan_of(rows)
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, deliver):
     files = deliver('a,b\n1,"' + 'x,""\n' * 100_000 + '"')
     assert read_delimited(spark, files, multiline=True).first().b == 'x,"\n' * 100_000

@@ -28,6 +28,14 @@ def test_compaction_keeps_the_first_landing_of_each_row_in_fewer_files(spark, ou
         assert len(table.read(spark).inputFiles()) == 2
 
 
+def test_compaction_can_leave_old_partitions_alone(spark, out):
+    table = Table(out.table("changes"), partition_cols=["month"])
+    land(frame(spark, "seq int, month string", [(1, "01"), (1, "01"), (2, None), (3, None)]), "csv", table, "append")
+    recent = land(frame(spark, "seq int, month string", [(2, None)]), "csv", table, "append")
+    compact_table(spark, table.name, ["seq"], touched_by=F.col("ingestion_timestamp") >= F.lit(recent.ingested_at))
+    assert bag(table.read(spark).select("seq")) == bag(zip([1, 1, 2, 3]))
+
+
 @pytest.fixture
 def erase(spark, out):
     people = [(1, "erase me", True), (2, "Kim", None), (3, "erase me", True)]
@@ -48,6 +56,21 @@ def test_no_file_keeps_erased_values(spark, out, erase):
     assert not any("erase me" in str(pq.ParquetFile(path).read().to_pylist()) for path in ds.dataset(out.root).files)
 
 
+def test_erasure_leaves_the_files_of_unaffected_partitions_alone(spark, out, erase):
+    before = set(read_table(spark, out.table("notes")).inputFiles())
+    erase()
+    assert before & set(read_table(spark, out.table("notes")).inputFiles()) == {p for p in before if "part=c" in p}
+
+
+def test_erasure_from_a_table_that_is_partitioned_by_the_key(spark, out):
+    write_table(frame(spark, "id int, asked boolean", [(1, True), (2, False)]), out.table("people"))
+    notes = frame(spark, "note string, id bigint", [("a", 1), ("b", 2), ("c", None)])
+    write_table(notes, out.table("notes"), partition_cols=["id"])
+    dependents = [erasure.Dependent(out.table("notes"), "note_rows")]
+    erasure.erase(spark, out.table("people"), "id", F.col("asked"), dependents, out.table("audit"))
+    assert bag(read_table(spark, out.table("notes"))) == bag([("a", None), ("b", 2), ("c", None)])
+
+
 def test_a_stopped_erasure_can_be_repeated(spark, out, erase, monkeypatch):
     rewrite_table = erasure.rewrite_table
 
