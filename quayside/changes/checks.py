@@ -67,12 +67,9 @@ def replication_lag(feed: ChangeFeed, rank_error: float = 0.001) -> DataFrame:
 def delivery_gaps(feed: ChangeFeed, longer_than_seconds: int = 3600) -> DataFrame:
     """The periods in which nothing landed, with the changes that the delivery after each one brought.
 
-    An ``oldest_commit_at`` early in the period means that replication was down, and a late one that
-    the source was idle.
+    A large backlog means that replication was down, and a small one that the source was idle.
     """
-    per_delivery = feed.rows.groupBy("landed_at").agg(
-        F.count_distinct("change_seq").alias("backlog_changes"), F.min("changed_at").alias("oldest_commit_at")
-    )
+    per_delivery = feed.rows.groupBy("landed_at").agg(F.count_distinct("change_seq").alias("backlog_changes"))
     deliveries = materialize(per_delivery.withColumn("timeline", F.lit(0)))
     before, landed_at = F.col("before.landed_at"), F.col("landed_at")
     return (
@@ -82,7 +79,6 @@ def delivery_gaps(feed: ChangeFeed, longer_than_seconds: int = 3600) -> DataFram
             landed_at.alias("silent_until"),
             (epoch_seconds(landed_at) - epoch_seconds(before)).alias("silent_seconds"),
             "backlog_changes",
-            "oldest_commit_at",
         )
         .where(F.col("silent_seconds") > longer_than_seconds)
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layouts import ACCOUNT, fields_of
@@ -27,6 +27,11 @@ def record_versions(pages: DataFrame, schema: RecordSchema) -> DataFrame:
     return normalize_column_names(records).where(F.col("id").isNotNull())
 
 
+def record_shard() -> Column:
+    """Ids are counted up in base 62, so their first 11 characters keep millions of neighbours together."""
+    return hash_shard(F.substring("id", 1, 11), shards=256)
+
+
 def current_accounts(pages: DataFrame, *fields: str) -> DataFrame:
     """The accounts whose newest version is not deleted, with ``id``, ``system_modstamp`` and ``fields``."""
     versions = record_versions(pages, fields_of(ACCOUNT, "Id", "SystemModstamp", "IsDeleted", *fields))
@@ -42,7 +47,6 @@ class RecordTable:
 
     name: str
     schema: RecordSchema
-    shards: int = 8
 
     def merge(self, pages: DataFrame) -> None:
         """Upsert the records of ``pages``. Merging the same pages again changes nothing."""
@@ -55,7 +59,7 @@ class RecordTable:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.name, ["id"], hash_shard("id", shards=self.shards))
+        return KeyedTable(self.name, ["id"], record_shard())
 
 
 def _not_deleted(records: DataFrame) -> DataFrame:

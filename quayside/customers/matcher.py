@@ -52,13 +52,13 @@ class Matcher:
         )
         examples = stage(candidates.join(links, "id").select("evidence", is_right).union(priors))
         learner = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
-        regression = LinearModel.fit(learner, examples.rows, _evidence_terms(), F.col("is_right"))
+        regression = LinearModel.fit(learner, examples.rows, "evidence", F.col("is_right"))
         examples.discard()
         return cls(regression)
 
     def propose(self, candidates: DataFrame, min_probability: float = 0.5) -> DataFrame:
         """The likeliest ``customer_no`` of each account that has a likely one."""
-        scored = candidates.select("id", "customer_no", (-self.regression.score(_evidence_terms())).alias("doubt"))
+        scored = candidates.select("id", "customer_no", (-self.regression.score()).alias("doubt"))
         best = earliest_per_key(scored, ["id"], ["doubt", "customer_no"])
         return best.where(1 / (1 + F.exp("doubt")) >= min_probability).drop("doubt")
 
@@ -146,7 +146,3 @@ def _evidence(ours: Column, theirs: Column) -> Column:
         1 / F.col("holders"),
     ]
     return F.array(*(F.zeroifnull(2 * share - 1) for share in shares)).alias("evidence")
-
-
-def _evidence_terms() -> list[Column]:
-    return [F.col("evidence")[n] for n in range(_EVIDENCE_COUNT)]

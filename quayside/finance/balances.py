@@ -21,10 +21,12 @@ _PULL = ("fetched_at", "payload_id")
 
 @dataclass(frozen=True)
 class BalanceTable:
-    """A table with the cells of each slice's latest pull, and ``<name>_pulls`` with all pulls seen."""
+    """A table with the cells of each slice's latest pull, and ``<name>_pulls`` with all pulls seen.
+
+    Both are sharded by period, so a restatement leaves the files of closed periods alone.
+    """
 
     name: str
-    shards: int = 8
 
     def restate(self, payloads: DataFrame) -> None:
         """Merge responses in any order. A newer pull replaces its slices, withdrawn cells included."""
@@ -45,7 +47,7 @@ class BalanceTable:
 
     @property
     def _cells(self) -> KeyedTable:
-        return KeyedTable(self.name, SLICE, hash_shard(*SLICE, shards=self.shards))
+        return KeyedTable(self.name, SLICE, hash_shard("time_period", shards=256))
 
     @property
     def _pulls(self) -> KeyedTable:

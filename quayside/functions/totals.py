@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.names import column
 
-_HEX_DIGITS_PER_WORD = 15
 _WITH_MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -28,10 +27,8 @@ def row_text(names: Sequence[str]) -> Column:
 
 
 def content_digest(text: Column) -> Column:
-    """A 120-bit digest of a group's texts that ignores their order but not their repeats.
+    """A 128-bit digest of a group's texts that ignores their order but not their repeats.
 
-    It adds up parts of each text's SHA-256, so tasks combine it without shuffling any row.
+    It adds up two hashes of each text, so tasks combine it without shuffling any row.
     """
-    digest = F.sha2(text, 256)
-    words = (F.substring(digest, 1 + n * _HEX_DIGITS_PER_WORD, _HEX_DIGITS_PER_WORD) for n in range(2))
-    return F.array(*(F.sum(F.conv(word, 16, 10).cast("bigint").cast("decimal(28,0)")) for word in words))
+    return F.array(*(F.sum(F.xxhash64(F.lit(seed), text).cast("decimal(28,0)")) for seed in range(2)))

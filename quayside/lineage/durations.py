@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.names import string_literal
 from quayside.lineage.runs import succeeded
 from quayside.operators.joins import salted_join
 from quayside.operators.linear import LinearModel
@@ -46,22 +47,22 @@ class DurationModel:
         run_counts = dict(by_frequency.take(_JOBS_WITH_OWN_CURVE))
         if not run_counts:
             return cls([], None, None)
-        jobs = list(run_counts)
+        jobs = [job for job in run_counts if job is not None]
         learner = LinearRegression(solver="normal", regParam=1 / sum(run_counts.values()), standardization=False)
-        terms = _terms(jobs)
-        regression = LinearModel.fit(learner, usable, terms, log_seconds)
-        correction = F.sum(log_seconds - regression.score(terms)) / (F.count("*") + _SHRINKAGE_RUNS)
-        return cls(jobs, regression, usable.groupBy("target_dataset").agg(correction.alias("correction")))
+        examples = _with_terms(usable, jobs)
+        regression = LinearModel.fit(learner, examples, "terms", log_seconds)
+        correction = F.sum(log_seconds - regression.score()) / (F.count("*") + _SHRINKAGE_RUNS)
+        return cls(jobs, regression, examples.groupBy("target_dataset").agg(correction.alias("correction")))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, also for runs with unknown or missing settings."""
         if self.regression is None:
             return runs.withColumn("predicted_seconds", F.lit(None).cast("double"))
         least, most = map(F.lit, _LOG_SECONDS_RANGE)
-        log_seconds = self.regression.score(_terms(self.jobs)) + F.zeroifnull("correction")
+        log_seconds = self.regression.score() + F.zeroifnull("correction")
         seconds = F.exp(F.greatest(least, F.least(most, log_seconds)))
         corrected = salted_join(runs, self.corrections, ["target_dataset"], "left")
-        return corrected.select(*runs.columns, seconds.alias("predicted_seconds"))
+        return _with_terms(corrected, self.jobs).select(*runs.columns, seconds.alias("predicted_seconds"))
 
 
 def duration_seconds() -> Column:
@@ -69,19 +70,22 @@ def duration_seconds() -> Column:
     return elapsed.cast("decimal(20,6)").cast("double")
 
 
-def _terms(jobs: Sequence[str]) -> list[Column]:
-    log_bytes, log_workers = F.log1p("input_bytes"), F.log("workers")
-    log_share = log_bytes - F.zeroifnull(log_workers)
+def _with_terms(runs: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """Add the array ``terms``. A term that a missing or impossible setting leaves open is 0."""
 
-    def past(bend: int) -> Column:
-        return F.greatest(log_share - bend, F.lit(0.0))
+    def past(bend: int) -> str:
+        return f"greatest(log_share - {bend}, 0)"
 
-    job_curve = [F.lit(1.0), *map(past, _JOB_BENDS)]
-    return [
+    job_curve = ["1", *map(past, _JOB_BENDS)]
+    cases = ["log_workers IS NULL", *(f"job_name = {string_literal(job)}" for job in jobs)]
+    terms = [
         *map(past, _SHARED_BENDS),
-        log_workers,
-        log_bytes.isNull(),
-        F.col("write_mode") == "append",
-        *(F.when(log_workers.isNull(), term) for term in job_curve),
-        *(F.when(F.col("job_name") == job, term) for job in jobs for term in job_curve),
+        "zeroifnull(log_workers)",
+        "IF(log_share IS NULL, 1, 0)",
+        "IF(write_mode = 'append', 1, 0)",
+        *(f"IF({case}, {term}, 0)" for case in cases for term in job_curve),
     ]
+    logs = runs.selectExpr(
+        "*", "ln(workers) AS log_workers", "log1p(input_bytes) - zeroifnull(ln(workers)) AS log_share"
+    )
+    return logs.selectExpr("*", f"array({', '.join(terms)}) AS terms")

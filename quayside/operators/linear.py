@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,27 +10,26 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.names import column, quoted
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Just numbers, so that scoring is compiled into the query and the model is easy to store."""
+    """Weights for the array column ``terms``. As plain numbers they are compiled into a query and easy to store."""
 
+    terms: str
     intercept: float
     weights: list[float]
 
     @classmethod
     def fit(
-        cls, learner: LinearRegression | LogisticRegression, rows: DataFrame, terms: Sequence[Column], label: Column
+        cls, learner: LinearRegression | LogisticRegression, rows: DataFrame, terms: str, label: Column
     ) -> LinearModel:
-        features = array_to_vector(F.array(*map(_number, terms)))
-        fitted = learner.fit(rows.select(features.alias("features"), label.cast("double").alias("label")))
-        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
-
-    def score(self, terms: Sequence[Column]) -> Column:
-        """The weighted sum of the same terms as in ``fit``; for a logistic model, the log odds."""
-        weighted = (_number(term) * weight for term, weight in zip(terms, self.weights, strict=True))
-        return sum(weighted, F.lit(self.intercept))
-
-
-def _number(term: Column) -> Column:
-    return F.coalesce(term.cast("double"), F.lit(0.0))
+        examples = rows.select(array_to_vector(column(terms)).alias("features"), label.cast("double").alias("label"))
+        fitted = learner.fit(examples)
+        return cls(terms, fitted.intercept, fitted.coefficients.toArray().tolist())
+
+    def score(self) -> Column:
+        """The weighted sum of the terms; for a logistic model, the log odds."""
+        products = (f"{quoted(self.terms)}[{n}] * {weight}D" for n, weight in enumerate(self.weights))
+        return F.expr(" + ".join(products)) + self.intercept

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from quayside.functions.totals import content_digest
 from quayside.operators.frames import spread
 from quayside.operators.joins import salted_join, tiled_join
-from quayside.workspace import materialize
+from quayside.operators.ordered import running_count, scan_groups
+from quayside.workspace import materialize, stage
 
+CROWDED_BUCKET = 200
 _HASHES_PER_BAND = 5
 
 
@@ -57,28 +59,51 @@ def bands_for(min_percent: int, miss_chance: float) -> int:
 
 
 def _propose(family_items: DataFrame, min_percent: int, bands: int) -> DataFrame:
-    """Pairs of families of compatible size that agree in all hashes of some band."""
-    band = F.col("band")
-    least_hashes = (F.min(F.xxhash64("code", band, F.lit(n))) for n in range(_HASHES_PER_BAND))
+    """Pairs of families that agree in all hashes of some band; the first is the smaller, but large enough."""
+    least_hashes = ", ".join(f"min(xxhash64(code, band, {n}))" for n in range(_HASHES_PER_BAND))
     buckets = materialize(
         spread(family_items, "family")
-        .select("family", "size", F.xxhash64("item").alias("code"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("family", "size", band)
-        .agg(F.xxhash64(*least_hashes).alias("bucket"))
-        .drop("band")
+        .selectExpr("family", "size", "xxhash64(item) AS code")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .groupBy("family", "size", "band")
+        .agg(F.expr(f"xxhash64({least_hashes}) AS bucket"))
+        .selectExpr("family", "size", "bucket", "true AS can_be_smaller")
     )
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    sides = (buckets.toDF(f"family_{side}", f"size_{side}", "bucket") for side in "ab")
+    buckets = _split_crowded(buckets, family_items, min_percent)
+    smaller = buckets.where("can_be_smaller").selectExpr("family AS family_a", "size AS size_a", "bucket")
+    larger = buckets.selectExpr("family AS family_b", "size AS size_b", "bucket")
     return (
-        tiled_join(*sides, ["bucket"])
-        .where(F.col("family_a") < F.col("family_b"))
-        .where(F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * min_percent)
+        tiled_join(smaller, larger, ["bucket"])
+        .where("size_a < size_b OR size_a = size_b AND family_a < family_b")
+        .where(f"size_a * 100 >= size_b * {min_percent}")
         .drop("bucket")
         .distinct()
     )
 
 
+def _split_crowded(buckets: DataFrame, family_items: DataFrame, min_percent: int) -> DataFrame:
+    """Divide each crowded bucket by its families' rarest items, which loses no similar pair.
+
+    Sets with a common core fall into one bucket even if the rest of them differs. The rarest item
+    that two similar sets share has all their other shared items after it, so it is among the first
+    few of each (prefix filtering; Xiao, Wang, Lin and Yu, 2008).
+    """
+    crowded = stage(buckets.groupBy("bucket").count().where(f"count > {CROWDED_BUCKET}").select("bucket"))
+    if not crowded.count:
+        return buckets
+    rated = materialize(salted_join(family_items, family_items.groupBy("item").count(), ["item"]))
+    ranked = scan_groups(rated, ["family"], ["count", "item"], rank=running_count(F.lit(True)))
+    size, at_most_shared = F.col("size"), F.col("size") - F.col("rank") + 1
+    rarest = ranked.where(at_most_shared * 100 >= size * min_percent).select(
+        "family", "item", (at_most_shared * (100 + min_percent) >= 2 * size * min_percent).alias("can_be_smaller")
+    )
+    in_crowds = salted_join(buckets.drop("can_be_smaller"), crowded.rows, ["bucket"], "semi")
+    divided = salted_join(rarest, in_crowds, ["family"], sample_from=rated).select(
+        "family", "size", F.xxhash64("bucket", "item"), "can_be_smaller"
+    )
+    return materialize(salted_join(buckets, crowded.rows, ["bucket"], "anti").select(buckets.columns).union(divided))
+
+
 def _pairs_of_members(family_pairs: DataFrame, members: DataFrame) -> DataFrame:
     one, other = F.col("one"), F.col("other")
     members = members.select("family", "set_id")

@@ -31,14 +31,15 @@ _SHARDS_PER_TASK = 8
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def hash_shard(*keys: str, shards: int = 8) -> Column:
-    """Shards for keys without an order. Choose ``shards`` so that each holds some gigabytes."""
-    return F.pmod(F.xxhash64(*map(column, keys)), F.lit(shards)).cast("int")
+def hash_shard(part_of_key: Column | str, shards: int = 8) -> Column:
+    """Shards by any value. A batch with many different values touches them all."""
+    value = column(part_of_key) if isinstance(part_of_key, str) else part_of_key
+    return F.pmod(F.xxhash64(value), F.lit(shards)).cast("int")
 
 
 def range_shard(key: str, keys_per_range: int = 10_000_000, shards: int = 1024) -> Column:
     """Shards for a serial number. Neighbours stay together, so changes to recent keys touch few."""
-    return F.pmod(F.xxhash64(F.floor(column(key) / keys_per_range)), F.lit(shards)).cast("int")
+    return hash_shard(F.floor(column(key) / keys_per_range), shards)
 
 
 @dataclass(frozen=True)

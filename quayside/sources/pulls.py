@@ -2,8 +2,8 @@
 
 Requests are rows, spread over ``Service.connections`` tasks. Each task streams its responses out
 in small batches, so no pull has to fit into memory. A failed call gives a row with an ``error``
-and the last body received. The results are lazy and would call the service on every use, so write
-them to the landing area first; the write keeps one attempt of each task.
+and the last body received. The results are lazy and would call the service on every use, so pass
+them to ``land_responses`` first; the write keeps one attempt of each task.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.operators.frames import literal_rows
+from quayside.sinks.folders import Folder
 from quayside.sources.services import Client, Service
 from quayside.workspace import stage
 
+# The public query address of the CRM's REST interface.
 CRM_QUERY_PATH = "/services/data/v58.0/query?q="
 _RESPONSE_COLUMNS = "page_no int, fetched_at timestamp_ntz, attempts int, error string, body string"
 _BATCH_CHARACTERS = 8_000_000
@@ -47,6 +49,13 @@ def pull_library_files(files: DataFrame, service: Service) -> DataFrame:
     return _fetch(files, service, download_path(), expects_json=False)
 
 
+def land_responses(responses: DataFrame, folder: str) -> DataFrame:
+    """Carry a pull out, add its raw responses to a folder of the landing area, and return all that it holds."""
+    landing = Folder(folder)
+    landing.write(responses, "append")
+    return landing.read(responses.sparkSession, responses.schema)
+
+
 def crm_query_path() -> Column:
     return F.concat(F.lit(CRM_QUERY_PATH), F.url_encode("soql"))
 
@@ -131,9 +140,8 @@ def _fetch(
     arrow_schema = to_arrow_schema(schema)
 
     def pages(client: Client, request: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        next_path, page_no = request.pop("_path") or "", 0
-        while next_path is not None:
-            outcome, page_no = client.get(next_path, expects_json), page_no + 1
+        outcomes = client.get_pages(request.pop("_path") or "", expects_json, next_page_key)
+        for page_no, outcome in enumerate(outcomes, start=1):
             yield {
                 **request,
                 "page_no": page_no,
@@ -142,7 +150,6 @@ def _fetch(
                 "error": outcome.error,
                 "body": outcome.body,
             }
-            next_path = outcome.document.get(next_page_key) if isinstance(outcome.document, dict) else None
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, held, characters = Client(service), [], 0

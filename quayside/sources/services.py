@@ -7,7 +7,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlencode
@@ -135,6 +135,18 @@ class Client:
                 return Outcome(body, attempt, error)
         return Outcome(body, self._service.attempts, error)
 
+    def get_pages(self, path: str, expects_json: bool, next_page_key: str | None) -> Iterator[Outcome]:
+        """Fetch ``path`` and every page that the one before names under ``next_page_key``."""
+        visited = set()
+        while path not in visited:
+            visited.add(path)
+            outcome = self.get(path, expects_json)
+            yield outcome
+            if not isinstance(outcome.document, dict) or not outcome.document.get(next_page_key):
+                return
+            path = str(outcome.document[next_page_key])
+        yield Outcome(None, 0, f"The pages lead back to {path}")
+
     def _send_signed_in(self, path: str) -> Response:
         service = self._service
         if self._token is None:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.crm.records import record_versions
+from quayside.crm.records import record_shard, record_versions
 from quayside.layouts import OPPORTUNITY, fields_of
 from quayside.operators.latest import latest_per_key
 from quayside.operators.ordered import previous_row, scan_groups
-from quayside.sinks.upsert import KeyedTable, hash_shard
+from quayside.sinks.upsert import KeyedTable
 from quayside.streaming.runner import Schedule
 from quayside.workspace import Stage, stage
 
@@ -26,7 +26,6 @@ class StageTracker:
     """
 
     table: str
-    shards: int = 8
 
     def watch(self, pages: DataFrame, schedule: Schedule) -> StreamingQuery:
         return schedule.for_each_batch(pages, lambda batch, _batch_id: self.apply(batch))
@@ -53,4 +52,4 @@ class StageTracker:
 
     @property
     def _versions(self) -> KeyedTable:
-        return KeyedTable(self.table, ["id"], hash_shard("id", shards=self.shards))
+        return KeyedTable(self.table, ["id"], record_shard())

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from quayside.operators import layering
+from quayside.operators import layering, set_similarity
 from quayside.operators.closure import shortest_hops
 from quayside.operators.components import connected_components, describe_components
 from quayside.operators.forest import resolve_roots
@@ -88,7 +88,9 @@ def test_roots_of_deep_dangling_and_circular_trees(spark, without_broadcasts):
     assert bag(resolved) == bag((node, *walk(node)) for node in parents)
 
 
-def test_similar_sets(spark):
+@pytest.mark.parametrize("crowded_bucket", [1, set_similarity.CROWDED_BUCKET])
+def test_similar_sets(spark, monkeypatch, crowded_bucket):
+    monkeypatch.setattr(set_similarity, "CROWDED_BUCKET", crowded_bucket)
     chance = random.Random(5)
     originals = [set(chance.sample(range(1, 60), size)) for size in (1, 2, 3, 7, 10, 10, 25)]
     variants = [items ^ set(chance.sample(range(1, 60), edits)) for items in originals for edits in (0, 0, 1, 2, 3)]
@@ -100,3 +102,17 @@ def test_similar_sets(spark):
         if 100 * len(one & other) >= 70 * len(one | other)
     ]
     assert bag(similar_sets(frame(spark, "set_id int, item string", rows + rows[:9]), 70)) == bag(expected)
+
+
+def test_a_bucket_that_a_common_core_crowds_is_not_paired_up(spark, monkeypatch):
+    for name in ("_split_crowded", "tiled_join"):
+        monkeypatch.setattr(set_similarity, name, Mock(wraps=getattr(set_similarity, name)))
+    items = spark.range(20_000).selectExpr("id div 10 AS set_id", "string(IF(id % 10 < 8, id % 10, id)) AS item")
+    assert similar_sets(items, 70).isEmpty()
+
+    unsplit = set_similarity._split_crowded.call_args.args[0].groupBy("bucket").count()
+    smaller, larger, on = set_similarity.tiled_join.call_args_list[0].args
+    pair_count = smaller.join(larger, on).where("family_a <> family_b").count()
+    sizes = [size for _, size in unsplit.where("count > 1").collect()]
+    assert max(sizes) > 1_000
+    assert pair_count == sum(size * (size - 1) for size in sizes if size <= set_similarity.CROWDED_BUCKET)

@@ -81,6 +81,11 @@ def test_a_link_cannot_send_the_token_to_another_host():
     assert not sent
 
 
+def test_pages_that_lead_back_to_each_other_end_in_an_error():
+    client, _ = scripted(TOKEN, Response(200, '{"next": "/b"}'), Response(200, '{"next": "/a"}'))
+    assert [page.error for page in client.get_pages("/a", True, "next")] == [None, None, "The pages lead back to /a"]
+
+
 def test_http_refusals_become_responses_and_redirects_get_no_token(monkeypatch):
     def refuse(request, timeout):
         assert request.unredirected_hdrs == {"Authorization": "Bearer made-up"}
