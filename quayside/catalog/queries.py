@@ -18,9 +18,10 @@ from quayside.zone import TYPED_TABLES, LandingZone
 LAYOUT_CANDIDATES = ("InvoiceNo", "CustomerID", "CompanyCode", "DocStatus")
 
 
-def catalog_columns(spark: SparkSession, zone_dir: str) -> DataFrame:
+def catalog_columns(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Register the typed sources and return the catalogue."""
-    zone, catalogue = LandingZone(spark, zone_dir), Workspace(spark).table("landed_columns")
+    out = out or Workspace(spark)
+    zone, catalogue = LandingZone(spark, zone_dir), out.table("landed_columns")
     register_datasets(spark, catalogue, {name: zone.raw(name) for name in TYPED_TABLES})
     return read_catalogue(spark, catalogue)
 
@@ -61,10 +62,11 @@ def column_profile(spark: SparkSession, zone_dir: str) -> DataFrame:
     )
 
 
-def approx_partition_distincts(spark: SparkSession, zone_dir: str) -> DataFrame:
+def approx_partition_distincts(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Estimate the invoices and customers that changed per landing day, per month and overall."""
+    out = out or Workspace(spark)
     keys = {"invoice": "InvoiceID", "customer": "CustomerID"}
-    sketches = DailySketches(Workspace(spark).table("daily_sketches"), keys)
+    sketches = DailySketches(out.table("daily_sketches"), keys)
     sketches.summarize(LandingZone(spark, zone_dir).raw("invoice_changes"), day=F.col("LandedAt"))
     return sketches.estimates(spark)
 

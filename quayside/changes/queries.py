@@ -32,21 +32,27 @@ def invoice_replica(table: str) -> state.Replica:
     return state.Replica(KeyedTable(table, ["invoice_id"], range_shard("invoice_id")))
 
 
-def cdc_current_state(spark: SparkSession, zone_dir: str) -> DataFrame:
+def cdc_current_state(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Publish the newest version of every invoice that is not deleted."""
+    out = out or Workspace(spark)
     invoices = state.current_state(invoice_feed(spark, zone_dir))
-    return publish_table(invoices, Workspace(spark).table("current_invoices"))
+    return publish_table(invoices, out.table("current_invoices"))
 
 
 def cdc_merge_into_snapshot(
-    spark: SparkSession, zone_dir: str, snapshot_at: str = SNAPSHOT_TAKEN_AT, next_batch_at: str = "2025-03-16"
+    spark: SparkSession,
+    zone_dir: str,
+    out: Workspace | None = None,
+    snapshot_at: str = SNAPSHOT_TAKEN_AT,
+    next_batch_at: str = "2025-03-16",
 ) -> DataFrame:
     """Load the invoice snapshot and merge the later changes in two batches.
 
     The second batch is merged twice, as it is after a stop, to no further effect.
     """
+    out = out or Workspace(spark)
     feed = invoice_feed(spark, zone_dir).where(F.col("changed_at") >= moment(snapshot_at))
-    replica = invoice_replica(Workspace(spark).table("invoices"))
+    replica = invoice_replica(out.table("invoice_replica"))
     replica.load_snapshot(LandingZone(spark, zone_dir).renamed("erp_invoices").select(*feed.keys, *feed.values))
     is_early = F.col("landed_at") < moment(next_batch_at)
     for in_batch in (is_early, ~is_early, ~is_early):
@@ -54,10 +60,11 @@ def cdc_merge_into_snapshot(
     return replica.live_rows(spark)
 
 
-def cdc_version_history(spark: SparkSession, zone_dir: str) -> DataFrame:
+def cdc_version_history(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Publish every version of every invoice with its period of validity."""
+    out = out or Workspace(spark)
     feed = invoice_feed(spark, zone_dir).with_values("customer_id", "doc_status", "net_amount")
-    return publish_table(history.version_history(feed), Workspace(spark).table("invoice_history"))
+    return publish_table(history.version_history(feed), out.table("invoice_history"))
 
 
 def cdc_month_end_states(spark: SparkSession, zone_dir: str, days: Sequence[date] = MONTH_ENDS) -> DataFrame:

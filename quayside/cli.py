@@ -10,15 +10,17 @@ from datetime import UTC, datetime
 from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from quayside.plans.pipeline import PipelineError, load_pipeline
 from quayside.plans.trigger import FAILED, run_all
 from quayside.session import build_session
 from quayside.sinks.folders import write_parquet
 from quayside.sinks.modes import WRITE_MODES
+from quayside.workspace import Workspace
 
-ZoneJob = Callable[[SparkSession, str], DataFrame]
+# Takes a session and a landing zone's folder, then optional settings.
+ZoneJob = Callable[..., DataFrame]
 
 _JOB_PACKAGES = (
     "plans",
@@ -36,6 +38,10 @@ _JOB_PACKAGES = (
 )
 
 
+class UsageError(ValueError):
+    """The options do not fit together."""
+
+
 def zone_jobs() -> dict[str, ZoneJob]:
     """The functions of the ``queries`` modules that turn a landing zone into a result, by name."""
     modules = (import_module(f"quayside.{package}.queries") for package in _JOB_PACKAGES)
@@ -50,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("quayside").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except PipelineError as error:
+    except (PipelineError, UsageError) as error:
         parser.error(str(error))
 
 
@@ -65,7 +71,15 @@ def _land(options: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    result = zone_jobs()[options.name](build_session(), options.zone)
+    job, settings = zone_jobs()[options.name], dict(options.set)
+    if unknown := sorted(settings.keys() - _settings_of(job).keys()):
+        raise UsageError(f"{options.name} has no setting {unknown}; it has {list(_settings_of(job))}")
+    if bool(options.lake) != bool(options.database):
+        raise UsageError("--lake and --database go together")
+    spark = build_session()
+    if options.lake and "out" in inspect.signature(job).parameters:
+        settings["out"] = Workspace(spark, options.lake, options.database)
+    result = job(spark, options.zone, **settings)
     if options.output:
         write_parquet(result, options.output, options.mode)
     else:
@@ -75,10 +89,22 @@ def _run(options: argparse.Namespace) -> int:
 
 def _list(_options: argparse.Namespace) -> int:
     for name, job in zone_jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        settings = "".join(f" [{key}={default}]" for key, default in _settings_of(job).items())
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}{settings}")
     return 0
 
 
+def _settings_of(job: ZoneJob) -> dict[str, str]:
+    """The parameters that can be given as text, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if isinstance(parameter.default, str)}
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _is_zone_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
@@ -99,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made job on a landing zone")
     run.add_argument("name", choices=zone_jobs(), metavar="name", help="a job that `list` shows")
     run.add_argument("zone", help="the folder with the raw tables")
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job setting")
+    run.add_argument("--lake", help="folder for the job's targets; without it they go to working storage")
+    run.add_argument("--database", help="catalog database for the job's tables")
     run.add_argument("--output", help="Parquet folder for the result; without it the first rows are shown")
     run.add_argument("--mode", choices=WRITE_MODES, default="error", help="what to do if that folder exists")
     run.set_defaults(command=_run)

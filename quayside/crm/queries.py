@@ -14,10 +14,13 @@ from quayside.workspace import Workspace
 from quayside.zone import LandingZone
 
 
-def crm_account_upsert(spark: SparkSession, zone_dir: str, next_batch_at: str = "2025-03-01") -> DataFrame:
+def crm_account_upsert(
+    spark: SparkSession, zone_dir: str, out: Workspace | None = None, next_batch_at: str = "2025-03-01"
+) -> DataFrame:
     """Merge the account pages into an empty table in two batches, and return its live accounts."""
+    out = out or Workspace(spark)
     pages = LandingZone(spark, zone_dir).crm_pages("Account")
-    accounts = RecordTable(Workspace(spark).table("accounts"), ACCOUNT)
+    accounts = RecordTable(out.table("current_accounts"), ACCOUNT)
     is_early = F.col("fetched_at") < moment(next_batch_at)
     for in_batch in (is_early, ~is_early):
         accounts.merge(pages.where(in_batch))

@@ -11,8 +11,9 @@ from quayside.crm.records import current_accounts
 from quayside.customers.identity import identity_clusters
 from quayside.customers.matcher import Matcher, find_candidates, hand_links
 from quayside.customers.unified import create_unified_view, customer_overview
+from quayside.layouts import ACCOUNT
+from quayside.plans.jobs import salesforce_job
 from quayside.plans.landing import land
-from quayside.plans.queries import account_job
 from quayside.session import side_by_side
 from quayside.sinks.tables import Table
 from quayside.workspace import Workspace, materialize
@@ -33,13 +34,14 @@ CRM_COLUMNS = {
 LIBRARY_COLUMNS = {name: name for name in ("source_system", "customer_no", "account_owner")}
 
 
-def unified_landing_view(spark: SparkSession, zone_dir: str) -> DataFrame:
+def unified_landing_view(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land customers, CRM accounts and account plans in a table each, and offer one view over them."""
-    zone, out = LandingZone(spark, zone_dir), Workspace(spark)
+    zone, out = LandingZone(spark, zone_dir), out or Workspace(spark)
+    account_job = salesforce_job(zone.crm_pages("Account"), out.table("crm_accounts"), mode="overwrite", schema=ACCOUNT)
     customers, accounts, plans = side_by_side(
         spark,
         partial(land, zone.raw("erp_customers"), "sqlserver", Table(out.table("customers"))),
-        partial(account_job(zone, out).run, spark),
+        partial(account_job.run, spark),
         partial(land, zone.plan_lines(), "sharepoint", Table(out.table("account_plans"))),
     )
     tables = {

@@ -28,24 +28,29 @@ SHIPMENT_TYPES = {"ShippedOn": "date", "WeightKG": "unsigned decimal"}
 SHIPMENT_FORMATS = TextFormats(date="dd.MM.yyyy", decimal_mark=",")
 
 
-def csv_declared_schema_load(spark: SparkSession, zone_dir: str) -> DataFrame:
+def csv_declared_schema_load(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land the payment files with their declared types."""
+    out = out or Workspace(spark)
     schema, files = _payments(spark, zone_dir)
-    job = csv_job(files, Workspace(spark).path("payments"), declared=schema)
+    job = csv_job(files, out.path("typed_payments"), declared=schema)
     return with_stamp_flag(job.run(spark).read_back())
 
 
-def csv_rejected_lines(spark: SparkSession, zone_dir: str) -> DataFrame:
+def csv_rejected_lines(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land the payment lines that fit their schema, and return the quarantine of the others."""
-    (schema, files), out = _payments(spark, zone_dir), Workspace(spark)
-    _, quarantine = TypedLoader(schema).load_good_lines(files, out.path("payments"), out.path("quarantine"))
+    out = out or Workspace(spark)
+    schema, files = _payments(spark, zone_dir)
+    loader = TypedLoader(schema)
+    _, quarantine = loader.load_good_lines(files, out.path("valid_payments"), out.path("rejected_payment_lines"))
     return quarantine.read_back().drop(*AUDIT_COLUMNS)
 
 
-def csv_strict_file_gate(spark: SparkSession, zone_dir: str) -> DataFrame:
+def csv_strict_file_gate(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land payment files all or nothing, and return each file's verdict and landed rows."""
-    (schema, files), out = _payments(spark, zone_dir), Workspace(spark)
-    payments, verdicts = TypedLoader(schema).load_good_files(files, out.path("payments"), out.path("verdicts"))
+    out = out or Workspace(spark)
+    schema, files = _payments(spark, zone_dir)
+    loader = TypedLoader(schema)
+    payments, verdicts = loader.load_good_files(files, out.path("gated_payments"), out.path("payment_file_verdicts"))
     loaded = payments.read_back().groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
     return verdicts.read_back().drop(*AUDIT_COLUMNS).join(loaded, "file_path", "left").fillna(0)
 
@@ -72,29 +77,34 @@ def csv_draft_schemas(spark: SparkSession, zone_dir: str) -> DataFrame:
     return union_by_name(draft.select(F.lit(folder).alias("folder"), "*") for folder, draft in drafts.items())
 
 
-def csv_align_by_header(spark: SparkSession, zone_dir: str) -> DataFrame:
+def csv_align_by_header(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land payment files of all layouts in one folder, matching their fields by name."""
+    out = out or Workspace(spark)
     names = (*layouts.PAYMENT_COLUMNS, "BankRef")
     lines = lines_by_header(LandingZone(spark, zone_dir).csv_folder("payments"), names)
-    load = land(lines.select("file_path", *names), "csv", Folder(Workspace(spark).path("payments")))
+    load = land(lines.select("file_path", *names), "csv", Folder(out.path("aligned_payments")))
     return load.read_back().drop(*AUDIT_COLUMNS)
 
 
-def csv_semicolon_multiline(spark: SparkSession, zone_dir: str) -> DataFrame:
+def csv_semicolon_multiline(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land the shipment files: semicolons, notes over several lines, local dates and numbers."""
+    out = out or Workspace(spark)
     schema = [
         DeclaredColumn(number, name, SHIPMENT_TYPES.get(name, "string"))
         for number, name in enumerate(layouts.SHIPMENT_COLUMNS, start=1)
     ]
-    files, target = LandingZone(spark, zone_dir).csv_folder("shipments"), Workspace(spark).path("shipments")
+    files, target = LandingZone(spark, zone_dir).csv_folder("shipments"), out.path("shipments")
     job = csv_job(files, target, ";", declared=schema, formats=SHIPMENT_FORMATS, multiline=True)
     return job.run(spark).read_back().drop(*AUDIT_COLUMNS)
 
 
-def csv_skip_redelivered_files(spark: SparkSession, zone_dir: str, next_run_at: str = "2025-03-01") -> DataFrame:
+def csv_skip_redelivered_files(
+    spark: SparkSession, zone_dir: str, out: Workspace | None = None, next_run_at: str = "2025-03-01"
+) -> DataFrame:
     """Register all delivered files in two runs, and return the manifest."""
+    out = out or Workspace(spark)
     files = LandingZone(spark, zone_dir).raw("csv_files")
-    manifest = Manifest(spark, Workspace(spark).table("manifest"))
+    manifest = Manifest(spark, out.table("file_manifest"))
     is_early = F.col("modified_at") < moment(next_run_at)
     for in_run in (is_early, ~is_early):
         manifest.register(files.where(in_run))

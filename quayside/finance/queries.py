@@ -17,26 +17,30 @@ from quayside.workspace import Workspace
 from quayside.zone import LandingZone
 
 
-def json_nested_payload_landing(spark: SparkSession, zone_dir: str) -> DataFrame:
+def json_nested_payload_landing(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land the budget reports with their nested values as they are."""
-    target = Table(Workspace(spark).table("budget_reports"))
+    out = out or Workspace(spark)
+    target = Table(out.table("budget_reports"))
     return with_stamp_flag(land(_budget_reports(spark, zone_dir), "onestream", target, "append").read_back())
 
 
-def json_payload_triage(spark: SparkSession, zone_dir: str) -> DataFrame:
+def json_payload_triage(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Report the shape of every response, and quarantine the unusable ones."""
+    out = out or Workspace(spark)
     payloads = LandingZone(spark, zone_dir).finance_payloads()
-    return triage_payloads(payloads, Workspace(spark).path("quarantine")).drop("fetched_at")
+    return triage_payloads(payloads, out.path("unusable_payloads")).drop("fetched_at")
 
 
-def finance_budget_flatten(spark: SparkSession, zone_dir: str) -> DataFrame:
+def finance_budget_flatten(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Publish the budgets with one row per line and month."""
-    return publish_table(flatten_budgets(_budget_reports(spark, zone_dir)), Workspace(spark).table("budgets"))
+    out = out or Workspace(spark)
+    return publish_table(flatten_budgets(_budget_reports(spark, zone_dir)), out.table("budgets"))
 
 
-def finance_restated_balances(spark: SparkSession, zone_dir: str) -> DataFrame:
+def finance_restated_balances(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Keep the latest pull of every entity, scenario and period."""
-    balances = BalanceTable(Workspace(spark).table("balances"))
+    out = out or Workspace(spark)
+    balances = BalanceTable(out.table("balances"))
     balances.restate(LandingZone(spark, zone_dir).finance_payloads(layouts.TRIAL_BALANCE_ENDPOINT))
     return balances.read(spark).select(*SLICE, "account_code", "cost_center", "amount", "payload_id", "pull_count")
 

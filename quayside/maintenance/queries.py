@@ -14,15 +14,20 @@ from quayside.sinks.tables import Table, read_table
 from quayside.workspace import Workspace
 from quayside.zone import LandingZone
 
-SOURCES = {"erp_customers": "sqlserver", "erp_invoices": "sqlserver", "invoice_changes": "qlik_replicate"}
+SOURCE_SYSTEMS = {"erp_customers": "sqlserver", "erp_invoices": "sqlserver", "invoice_changes": "qlik_replicate"}
 
 
-def erase_requested_customers(spark: SparkSession, zone_dir: str) -> DataFrame:
-    """Land customers, invoices and changes, erase the customers who asked for it, and return the audit."""
-    zone, out = LandingZone(spark, zone_dir), Workspace(spark)
-    side_by_side(
-        spark, *(partial(land, zone.raw(name), source, Table(out.table(name))) for name, source in SOURCES.items())
+def erase_requested_customers(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
+    """Erase the customers who asked for it from the landed tables, and return the audit.
+
+    Of the tables for customers, invoices and changes, those that are not landed yet are landed first.
+    """
+    zone, out = LandingZone(spark, zone_dir), out or Workspace(spark)
+    landings = (
+        partial(land, zone.raw(name), source_system, Table(out.table(name)), "ignore")
+        for name, source_system in SOURCE_SYSTEMS.items()
     )
+    side_by_side(spark, *landings)
     dependents = [
         Dependent(out.table("erp_invoices"), "invoice_rows", scrubbed=["memo_text"]),
         Dependent(out.table("invoice_changes"), "change_rows", scrubbed=["memo_text"]),

@@ -1,4 +1,4 @@
-"""The source jobs, run on a landing zone into a new workspace. Each returns its target read back."""
+"""The source jobs, run from a landing zone into the workspace ``out``. Each returns its target read back."""
 
 from __future__ import annotations
 
@@ -61,37 +61,39 @@ def all_source_jobs(zone: LandingZone, out: Workspace) -> list[LandingJob]:
     return [make(zone, out) for make in makers]
 
 
-def job_csv(spark: SparkSession, zone_dir: str) -> DataFrame:
+def job_csv(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land the payment files as text, by position under their usual header."""
-    return _landed(spark, payment_job(LandingZone(spark, zone_dir), Workspace(spark)))
+    return _landed(spark, payment_job(LandingZone(spark, zone_dir), out or Workspace(spark)))
 
 
-def job_sharepoint(spark: SparkSession, zone_dir: str) -> DataFrame:
+def job_sharepoint(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land the current version of every account plan in the document library."""
-    return _landed(spark, account_plan_job(LandingZone(spark, zone_dir), Workspace(spark)))
+    return _landed(spark, account_plan_job(LandingZone(spark, zone_dir), out or Workspace(spark)))
 
 
-def job_sqlserver_table(spark: SparkSession, zone_dir: str) -> DataFrame:
+def job_sqlserver_table(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Extract the invoice table to a folder partitioned by company."""
-    return _landed(spark, invoice_job(LandingZone(spark, zone_dir), Workspace(spark)))
+    return _landed(spark, invoice_job(LandingZone(spark, zone_dir), out or Workspace(spark)))
 
 
-def job_sqlserver_query(spark: SparkSession, zone_dir: str) -> DataFrame:
+def job_sqlserver_query(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Extract recent invoices with their customers by a SQL text, which wins over the table name."""
-    database, target = LandingZone(spark, zone_dir).database(), Workspace(spark).path("recent_invoices")
+    out = out or Workspace(spark)
+    database, target = LandingZone(spark, zone_dir).database(), out.path("recent_invoices")
     return _landed(spark, jobs.sqlserver_job(database, target, "erp_customers", INVOICES_WITH_CUSTOMERS))
 
 
-def job_qlik_csv(spark: SparkSession, zone_dir: str) -> DataFrame:
+def job_qlik_csv(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Append the credit changes, which are landed as CSV, to a table."""
+    out = out or Workspace(spark)
     files = LandingZone(spark, zone_dir).csv_folder("credit_changes")
-    table = Workspace(spark).table("credit_changes")
+    table = out.table("credit_changes")
     return _landed(spark, jobs.qlik_job(files, table, "csv", columns=layouts.CREDIT_CHANGE_COLUMNS))
 
 
-def job_salesforce(spark: SparkSession, zone_dir: str) -> DataFrame:
+def job_salesforce(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Load every account record. The table keeps nested objects whole; the result shows parts of them."""
-    stored = account_job(LandingZone(spark, zone_dir), Workspace(spark)).run(spark).read_back()
+    stored = account_job(LandingZone(spark, zone_dir), out or Workspace(spark)).run(spark).read_back()
     flat = stored.select(
         *stored.drop("attributes", "billing_address", *AUDIT_COLUMNS).columns,
         F.col("attributes.type").alias("attributes_type"),
@@ -103,10 +105,11 @@ def job_salesforce(spark: SparkSession, zone_dir: str) -> DataFrame:
     return with_stamp_flag(flat)
 
 
-def job_salesforce_one_call(spark: SparkSession, zone_dir: str) -> DataFrame:
+def job_salesforce_one_call(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Load the opportunity records in two calls, and number the loads by their ingestion time."""
+    out = out or Workspace(spark)
     pages = LandingZone(spark, zone_dir).crm_pages("Opportunity")
-    table = Workspace(spark).table("opportunities")
+    table = out.table("opportunities")
     first = jobs.append_crm_records(spark, pages, table, schema=layouts.OPPORTUNITY)
     second = jobs.append_crm_records(spark, pages, table, schema=layouts.OPPORTUNITY)
     stamp = F.col(INGESTION_TIMESTAMP)
@@ -114,25 +117,25 @@ def job_salesforce_one_call(spark: SparkSession, zone_dir: str) -> DataFrame:
     return second.read_back().withColumn("load_no", load_no).drop("attributes", INGESTION_TIMESTAMP)
 
 
-def job_onestream(spark: SparkSession, zone_dir: str) -> DataFrame:
+def job_onestream(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Load every cell of the trial balance responses into a table."""
-    return _landed(spark, trial_balance_job(LandingZone(spark, zone_dir), Workspace(spark)))
+    return _landed(spark, trial_balance_job(LandingZone(spark, zone_dir), out or Workspace(spark)))
 
 
-def run_all_sources(spark: SparkSession, zone_dir: str) -> DataFrame:
+def run_all_sources(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Run all six jobs side by side from one trigger, and return the lineage log."""
-    out = Workspace(spark)
+    out = out or Workspace(spark)
     lineage = Table(out.table("lineage"))
     run_all(spark, all_source_jobs(LandingZone(spark, zone_dir), out), lineage)
     runs = LineageLog(spark, lineage).runs()
     return runs.select("job_name", "source_system", "write_mode", "target_kind", "run_state", "row_count")
 
 
-def restamp_existing_metadata(spark: SparkSession, zone_dir: str) -> DataFrame:
+def restamp_existing_metadata(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Land the customers, then land that folder again: the audit columns are replaced, not doubled."""
-    out = Workspace(spark)
-    first = land(LandingZone(spark, zone_dir).raw("erp_customers"), "sqlserver", Folder(out.path("first")))
-    second = land(first.read_back(), "qlik_replicate", Folder(out.path("second")))
+    out = out or Workspace(spark)
+    first = land(LandingZone(spark, zone_dir).raw("erp_customers"), "sqlserver", Folder(out.path("customers")))
+    second = land(first.read_back(), "qlik_replicate", Folder(out.path("restamped_customers")))
     is_restamped = F.col(INGESTION_TIMESTAMP) > F.lit(first.ingested_at)
     return second.read_back().withColumn("is_restamped", is_restamped).drop(INGESTION_TIMESTAMP)
 

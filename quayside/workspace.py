@@ -10,7 +10,6 @@ import re
 import tempfile
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
@@ -35,17 +34,21 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new, empty folder in shared storage, with a catalog database inside it on demand."""
+    """Where jobs keep their targets: a folder, and a catalog database that is created in it on demand.
 
-    def __init__(self, spark: SparkSession) -> None:
+    By default both are new and lie in working storage, which suits trials.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None) -> None:
         self.spark = spark
-        self._name = f"quayside_{uuid.uuid4().hex}"
-        self.root = f"{shared_root(spark)}/{self._name}"
+        self.root = root.rstrip("/") if root else _new_folder(spark)
+        self._database = database or _new_name()
 
     @cached_property
     def database(self) -> str:
-        self.spark.sql(f"CREATE DATABASE {self._name} LOCATION {string_literal(self.path('tables'))}")
-        return self._name
+        location = string_literal(self.path("tables"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {location}")
+        return self._database
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -54,33 +57,27 @@ class Workspace:
         return f"{self.database}.{name}"
 
 
-@dataclass(frozen=True)
 class Stage:
-    """Rows that ``stage`` wrote to a folder of their own, how many they are, and how many met each condition."""
-
-    rows: DataFrame
-    count: int
-    matches: Mapping[str, int]
-    _home: Workspace
+    """Rows in a new folder of their own: their ``count``, and the ``matches`` of each condition."""
 
-    @property
-    def path(self) -> str:
-        return self._home.root
+    def __init__(self, rows: DataFrame, conditions: Mapping[str, str]) -> None:
+        spark, tally = rows.sparkSession, Observation()
+        counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+        self.path = _new_folder(spark)
+        rows.observe(tally, F.expr("count(*) AS _rows"), *counts).write.parquet(self.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
+        self.matches: dict[str, int] = tally.get
+        self.count = self.matches.pop("_rows")
 
     def discard(self) -> None:
         """Remove the folder that was made for these rows, once nothing reads them any more."""
-        file_system, folder = _locate(self._home.spark, self._home.root)
+        file_system, folder = _locate(self.rows.sparkSession, self.path)
         file_system.delete(folder, True)
 
 
 def stage(rows: DataFrame, **conditions: str) -> Stage:
     """Compute ``rows`` once into shared storage, counting them and those that meet each SQL condition."""
-    home = Workspace(rows.sparkSession)
-    tally = Observation()
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    rows.observe(tally, F.expr("count(*) AS _rows"), *counts).write.parquet(home.root)
-    stored, matches = home.spark.read.schema(rows.schema).parquet(home.root), tally.get
-    return Stage(stored, matches.pop("_rows"), matches, home)
+    return Stage(rows, conditions)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -93,6 +90,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/{_new_name()}"
+
+
+def _new_name() -> str:
+    return f"quayside_{uuid.uuid4().hex}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, which reach every store that Spark can write to."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

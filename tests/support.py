@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import io
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -75,6 +77,27 @@ def assert_matches_sql(result: DataFrame, zone_dir: str, sql: str) -> None:
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
 
 
+def compare_selected_jobs(
+    request: pytest.FixtureRequest, jobs: Mapping[str, Callable[..., DataFrame]], sql_of: Callable[[str], str]
+) -> dict[tuple[str, str], Future]:
+    """For a fixture: the outcome of each selected test's job ``name`` on its ``zone``, compared with SQL.
+
+    Small jobs mostly wait for Spark, so several run at a time.
+    """
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+
+    def compare(name: str, zone_dir: str) -> None:
+        assert_matches_sql(jobs[name](spark, zone_dir), zone_dir, sql_of(name))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["zone"]): pool.submit(compare, case["name"], request.getfixturevalue(case["zone"]))
+            for case in cases
+        }
+
+
 def _frozen(value: Any) -> Any:
     if isinstance(value, dict):
         return _frozen(list(value.values()))

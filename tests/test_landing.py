@@ -179,6 +179,23 @@ def test_the_command_line_lists_and_runs_ready_made_jobs(spark, out, awkward_zon
     assert bag(spark.read.parquet(out.root).select("source_names")) == bag(zip(["GroupCode|group_code", "|"]))
 
 
+def test_ready_made_jobs_can_keep_their_targets_between_runs(spark, tmp_path, awkward_zone):
+    command = ["run", "job_qlik_csv", awkward_zone, "--lake", str(tmp_path), "--database", "lasting"]
+    assert [main(command), main(command)] == [0, 0]
+    table = spark.table("lasting.credit_changes")
+    assert bag(table.groupBy("ingestion_timestamp").count().select("count")) == bag([(8,), (8,)])
+    assert all(str(tmp_path) in path for path in table.inputFiles())
+
+
+def test_ready_made_jobs_take_their_settings_from_the_command_line(spark, out, awkward_zone, capsys):
+    command = ["run", "dataset_freshness", awkward_zone, "--output", out.root, "--set"]
+    with pytest.raises(SystemExit):
+        main([*command, "stale=2025-01-01"])
+    assert "it has ['stale_before']" in capsys.readouterr().err
+    assert main([*command, "stale_before=2025-03-02"]) == 0
+    assert bag(spark.read.parquet(out.root).where("NOT is_stale").select("target_dataset")) == bag(zip("bd"))
+
+
 @pytest.mark.parametrize(
     ("job", "complaint"),
     [

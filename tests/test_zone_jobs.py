@@ -4,17 +4,21 @@ import pytest
 
 from quayside.cli import zone_jobs
 from quayside.expected_sql import expected_sql, statement_names
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, compare_selected_jobs
 
 JOBS = zone_jobs()
 STATED = [name for name in JOBS if name in statement_names()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request):
+    return compare_selected_jobs(request, JOBS, expected_sql)
+
+
 @pytest.mark.parametrize("zone", ["sample_zone", "awkward_zone"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, request, name, zone):
-    zone_dir = request.getfixturevalue(zone)
-    assert_matches_sql(JOBS[name](spark, zone_dir), zone_dir, expected_sql(name))
+def test_job_returns_what_its_sql_states(comparisons, name, zone):
+    comparisons[name, zone].result()
 
 
 def test_only_estimates_and_models_lack_sql():
