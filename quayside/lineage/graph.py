@@ -24,7 +24,7 @@ def lineage_edges(runs: DataFrame) -> DataFrame:
 def downstream_impact(edges: DataFrame) -> DataFrame:
     """Every dataset that depends on each other one, and over how few jobs. Nothing feeds an origin."""
     fed = edges.select(F.col("dst").alias("src"), F.lit(False).alias("is_origin")).distinct()
-    marked = materialize(salted_join(edges, fed, ["src"], "left").fillna({"is_origin": True}))
+    marked = salted_join(edges, fed, ["src"], "left").fillna({"is_origin": True})
     return shortest_hops(marked).select(
         F.col("src").alias("upstream"), F.col("dst").alias("downstream"), "hops", "is_origin"
     )

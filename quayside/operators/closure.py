@@ -13,26 +13,28 @@ from quayside.workspace import stage
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """One row per pair of different nodes with a path from ``src`` to ``dst``, and its least ``hops``.
 
-    ``edges`` are distinct, have no loops and are cheap to read; further columns describe ``src``
-    and are carried along. Each pass doubles the distance covered, by joining the pairs exactly
-    that far apart to all known pairs, so a chain of a thousand steps takes ten passes.
+    ``edges`` are distinct and have no loops; further columns describe ``src`` and are carried along.
+    Each pass extends the farthest pairs by known paths. While those pairs are no more than the edges,
+    it doubles the distance, so a chain of a thousand steps takes ten passes. Behind a hub they are
+    many and would find each new pair over and over, so the stride shrinks, down to one edge.
     """
     about_source = [name for name in edges.columns if name != "dst"]
-    layers = [edges.withColumn("hops", F.lit(1))]
-    reach = 1
-    while True:
+    first = stage(edges.withColumn("hops", F.lit(1)))
+    layers, reach, farthest_pairs = [first.rows], 1, first.count
+    while farthest_pairs:
+        stride = max(1, min(reach, reach * first.count // farthest_pairs))
         known = union_by_name(layers)
-        frontier = layers[-1].where(F.col("hops") == reach).select(*about_source, F.col("dst").alias("via"))
-        onward = known.select(F.col("src").alias("via"), "dst", "hops")
+        frontier = layers[-1].where(f"hops = {reach}").drop("hops").withColumnRenamed("dst", "via")
+        onward = known.where(f"hops <= {stride}").selectExpr("src AS via", "dst", "hops")
         found = (
             tiled_join(frontier, onward, ["via"])
-            .where(F.col("src") != F.col("dst"))
+            .where("src <> dst")
             .groupBy(*about_source, "dst")
             .agg((F.min("hops") + reach).alias("hops"))
             .join(known, ["src", "dst"], "anti")
         )
-        reach *= 2
+        reach += stride
         layer = stage(found, farthest=f"hops = {reach}")
         layers.append(layer.rows)
-        if not layer.matches["farthest"]:
-            return union_by_name(layers)
+        farthest_pairs = layer.matches["farthest"]
+    return union_by_name(layers)
