@@ -1,10 +1,9 @@
 """Learn from hand-linked accounts which database customer a CRM account is.
 
-Candidates are found without pairing up the customers that share a value. Each customer is indexed
-under every combination of its traits, and an index entry keeps a count and its first and last
-holder. Whichever traits an account shares with its best-agreeing customers, exactly that
-combination is an entry, and it holds only such customers. A value that thousands share thus costs
-no more than a unique one. A logistic regression then weighs the few candidates of each account.
+A customer is a candidate if the traits that it shares with the account single it out among all
+customers. Every combination of traits is tried, so all such customers are found, and a value that
+thousands share costs one row of an aggregation and no pairs. A logistic regression then weighs the
+candidates. An account that fits several customers alike gets no proposal, rather than a guess.
 """
 
 from __future__ import annotations
@@ -79,16 +78,16 @@ def find_candidates(accounts: DataFrame, customers: DataFrame) -> DataFrame:
         lambda: materialize(spread(accounts, "id").select("id", of_account)),
         lambda: materialize(spread(customers, "customer_id").select("customer_id", "customer_no", of_customer)),
     )
-    index = (
+    identifying = (
         _index_keys(known, "customer_id")
         .groupBy("key")
-        .agg(F.array(F.min("customer_id"), F.max("customer_id")).alias("ends"), F.count("*").alias("holders"))
+        .agg(F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("last_holder"))
+        .where("customer_id = last_holder")
     )
     pairs = materialize(
-        salted_join(_index_keys(asking, "id"), index, ["key"])
-        .select("id", F.explode("ends").alias("customer_id"), "holders")
+        salted_join(_index_keys(asking, "id"), identifying, ["key"])
         .groupBy("id", "customer_id")
-        .agg(F.min("holders").alias("holders"))
+        .agg(F.count("*").alias("identifying_keys"))
     )
     compared = salted_join(pairs, known.withColumnRenamed("traits", "theirs"), ["customer_id"]).join(asking, "id")
     return materialize(compared.select("id", "customer_no", _evidence(F.col("traits"), F.col("theirs"))))
@@ -143,6 +142,6 @@ def _evidence(ours: Column, theirs: Column) -> Column:
     shares = [
         *((ours[trait] == theirs[trait]).cast("double") for trait in _COMPARED_TRAITS),
         *map(spelling, _SPELT_TRAITS),
-        1 / F.col("holders"),
+        1 - 1 / F.col("identifying_keys"),
     ]
     return F.array(*(F.zeroifnull(2 * share - 1) for share in shares)).alias("evidence")

@@ -34,6 +34,7 @@ def dependency_layers(edges: DataFrame) -> DataFrame:
             "node", "coalesce(least_node, node) AS group", "least_node IS NOT NULL AS in_ring", "layer"
         )
     )
+    # With each ring as one node, the rest is solved from the layers that are known above it.
     between_groups = at_both_ends(held_up.rows, groups.select("node", "group")).where("of_src <> of_dst")
     bounds = between_groups.selectExpr("of_dst", "IF(above IS NULL, of_src, NULL)", "zeroifnull(above) + 1").union(
         groups.where("layer IS NULL").selectExpr("group", "NULL", "0")
@@ -63,6 +64,7 @@ def _solve(bounds: DataFrame) -> DataFrame:
     The passes end when no bound refers to a known layer, or no further layer has become known.
     """
     bound, is_open = F.struct("after", "gap"), F.isnotnull("after")
+    # The bound from the top and the first and last open one, which are all of them if at most two are open.
     own_bounds = F.array(F.max(F.when(~is_open, bound)), F.min(F.when(is_open, bound)), F.max(F.when(is_open, bound)))
     summary = F.array_compact(own_bounds).alias("its_bounds"), F.count("after").alias("waits_for")
     tightest = (
@@ -73,6 +75,7 @@ def _solve(bounds: DataFrame) -> DataFrame:
 
     def substitute(rows: DataFrame) -> Stage:
         simple = rows.groupBy("node").agg(*summary).where("waits_for <= 2").withColumnRenamed("node", "about")
+        # A bound from the top has nothing to replace. It asks about its own node, to count the known layers.
         asking = rows.selectExpr("node", "after", "gap", "coalesce(after, node) AS about")
         replaced = salted_join(asking, simple, ["about"], "left").selectExpr(
             "node",
