@@ -16,7 +16,13 @@ from quayside.sources.database import Database, check_selection, read_database
 from quayside.sources.declared import DeclaredSchema, read_declared, read_schema_file
 from quayside.sources.delimited import Files, read_delimited
 from quayside.sources.files import check_file_type, current_versions, read_landing_files
-from quayside.sources.json_documents import Documents, RecordSchema, read_json_payload, read_json_records
+from quayside.sources.json_documents import (
+    Documents,
+    RecordSchema,
+    read_documents,
+    read_json_payload,
+    read_json_records,
+)
 
 # Input that is only produced when the job runs, such as a pull from a service.
 Deferred = Callable[[SparkSession], DataFrame]
@@ -127,12 +133,16 @@ def salesforce_job(
     schema: RecordSchema | None = None,
     table_format: str | None = None,
     add_new_columns: bool = False,
+    one_per_line: bool = False,
 ) -> LandingJob:
-    """Load the records of all pages of a CRM query into a catalog table, nested objects whole."""
+    """Load the records of all pages of a CRM query into a catalog table, nested objects whole.
+
+    A file holds one page, or with ``one_per_line`` any number, which many tasks can then share.
+    """
     target = Table(qualified_name(catalog, table), table_format, add_new_columns=add_new_columns)
 
     def read(spark: SparkSession) -> DataFrame:
-        return read_json_records(spark, _resolve(spark, pages), schema=schema)
+        return read_json_records(spark, read_documents(spark, _resolve(spark, pages), one_per_line), schema=schema)
 
     return LandingJob("etl_salesforce", "salesforce", _describe(pages), read, target, mode)
 
@@ -147,17 +157,18 @@ def onestream_job(
     schema: RecordSchema | None = None,
     table_format: str | None = None,
     add_new_columns: bool = False,
+    one_per_line: bool = False,
 ) -> LandingJob:
     """Load the responses of one finance report endpoint into a catalog table.
 
-    ``payloads`` is a folder with each endpoint's responses under the endpoint's path, or a table
-    with ``endpoint`` and ``body``.
+    ``payloads`` is a folder with each endpoint's responses under the endpoint's path, one per file
+    or ``one_per_line``, or else a table with ``endpoint`` and ``body``.
     """
     target = Table(qualified_name(catalog, table), table_format, add_new_columns=add_new_columns)
 
     def read(spark: SparkSession) -> DataFrame:
         if isinstance(payloads, str):
-            return read_json_payload(spark, _below(payloads, endpoint), schema)
+            return read_json_payload(spark, read_documents(spark, _below(payloads, endpoint), one_per_line), schema)
         return read_json_payload(spark, _resolve(spark, payloads).where(F.col("endpoint") == endpoint), schema)
 
     return LandingJob("etl_onestream", "onestream", endpoint, read, target, mode)

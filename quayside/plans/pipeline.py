@@ -26,6 +26,8 @@ from quayside.sources.services import Service
 Settings = Mapping[str, Any]
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
+# How a database read is divided depends on the table, so a job may set these beside its connection.
+_SPLIT_SETTINGS = ("split_column", "splits", "bounds", "cuts")
 
 
 class PipelineError(ValueError):
@@ -98,7 +100,8 @@ def _sqlserver(connection: Settings, **arguments: Any) -> LandingJob:
     if "paths" in connection:
         return jobs.sqlserver_job(ExportedDatabase(**connection), **arguments)
     connect = JdbcDatabase if "url" in connection else JdbcDatabase.sql_server
-    return jobs.sqlserver_job(connect(**connection), **arguments)
+    split = {name: arguments.pop(name) for name in _SPLIT_SETTINGS if name in arguments}
+    return jobs.sqlserver_job(connect(**{**connection, **split}), **arguments)
 
 
 def _salesforce(connection: Settings | None = None, soql: str | Sequence[str] = (), **arguments: Any) -> LandingJob:

@@ -4,9 +4,11 @@ import uuid
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside import ExportedDatabase, JdbcDatabase, read_jdbc, sqlserver_job
 from quayside.plans.incremental import IncrementalExtract
+from quayside.plans.pipeline import load_pipeline
 from quayside.sources.database import balanced_cuts
 from tests.support import bag, frame, largest_task_share, plan_of
 
@@ -83,6 +85,24 @@ def test_an_extract_is_partitioned_by_landed_names(spark, out, url, invoices):
     assert any("company_code=07" in path for path in load.read_back().inputFiles())
 
 
+def test_a_job_in_a_pipeline_file_chooses_its_own_split(spark, url, tmp_path):
+    text = f"""
+        lineage_table = "lineage"
+        connections.erp.url = "{url}"
+        [jobs.invoices]
+        source = "sqlserver"
+        connection = "erp"
+        table = "invoices"
+        target = "/nowhere"
+        split_column = "ModifiedAt"
+        cuts = [2025-01-05T00:00:00, 2025-01-10T00:00:00]
+    """
+    (tmp_path / "pipeline.toml").write_text(text)
+    [job] = load_pipeline(tmp_path / "pipeline.toml").jobs
+    rows_per_task = job.read(spark).groupBy(F.spark_partition_id()).count()
+    assert dict(rows_per_task.collect()) == {0: 6, 1: 5, 2: 11}
+
+
 def test_a_connection_does_not_show_its_password():
     # The credentials are made up for the test.
     connection = JdbcDatabase.sql_server("db.example", "erp", user="reader", password="made-up")

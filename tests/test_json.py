@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import read_json_payload, read_json_records
+from quayside import onestream_job, read_json_payload, read_json_records, salesforce_job
 from quayside.functions import json_text
 from tests.support import bag, frame, plan_of, write_files
 
@@ -49,6 +49,15 @@ def test_records_of_all_pages_are_read_from_files(spark, tmp_path):
     assert bag(read_json_records(spark, write_files(tmp_path, pages))) == bag(zip("aba"))
 
 
+def test_a_file_may_hold_one_response_per_line(spark, out, tmp_path):
+    pages = '{"records": [{"Id": "a"}]}\n{"rec\n{"records": [{"Id": "b"}]}'
+    folder = write_files(tmp_path, {"crm/a": pages, "report/a": '[{"N": 1}]\n{"N": 2}'})
+    accounts = salesforce_job(f"{folder}/crm", out.table("accounts"), one_per_line=True).run(spark)
+    cells = onestream_job(folder, "/report", out.table("cells"), one_per_line=True).run(spark)
+    assert bag(accounts.read_back().select("id")) == bag(zip("ab"))
+    assert bag(cells.read_back().select("n")) == bag(zip([1, 2]))
+
+
 def test_the_inferred_schema_fits_all_records(spark):
     records = [
         {"Amount": 1, "Count": 1, "Fax": None, "Tier": 1, "OBJECT: x": {"postalCode": "07"}},
