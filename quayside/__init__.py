@@ -5,6 +5,7 @@ The names here are all that a landing needs. The jobs on landed data are in the
 
 from quayside.functions.names import snake_case
 from quayside.operators.standardize import add_ingestion_metadata, normalize_column_names
+from quayside.plans.incremental import incremental_job
 from quayside.plans.jobs import (
     append_crm_records,
     csv_job,
@@ -39,6 +40,7 @@ __all__ = [
     "append_crm_records",
     "build_session",
     "csv_job",
+    "incremental_job",
     "land",
     "normalize_column_names",
     "onestream_job",

@@ -20,15 +20,15 @@ def draft_schema(texts: DataFrame, formats: TextFormats = PLAIN_FORMATS, min_per
     """The rows of a schema file for columns of text, with the ``bad_count`` of values that it would lose.
 
     A column gets the type that fits most of its values, if those are at least ``min_percent``.
-    Digits with a leading zero are a code and not a number.
+    One number with a leading zero makes it a column of codes, since ``07`` would load as 7.
     """
     text, best, filled = F.col("text"), F.col("best"), F.col("filled")
 
     def trial(preference: int, kind: str) -> Column:
         fits = formats.parse(text, kind).isNotNull()
-        if kind in _NUMBER_TYPES:
-            fits &= ~text.rlike("^-?0[0-9]")
         misfits = F.count(text) - F.count_if(fits)
+        if kind in _NUMBER_TYPES:
+            misfits = F.when(F.bool_or(fits & text.rlike("^0[0-9]")), F.count(text)).otherwise(misfits)
         return F.struct(misfits.alias("misfits"), F.lit(preference).alias("preference"), F.lit(kind).alias("kind"))
 
     cells = texts.select(F.posexplode(F.array(*map(column, texts.columns))).alias("place", "text"))

@@ -11,8 +11,8 @@ WITH cells AS (
     FROM current_plan_lines
 ), trials AS (
     SELECT *, unnest(['bigint', 'decimal', 'date', 'timestamp']) AS kind, unnest([
-        regexp_full_match(cell, '0|[1-9][0-9]{0,17}'),
-        regexp_full_match(cell, '-?(0|[1-9][0-9]{0,15})(' || mark || '[0-9]{1,2})?'),
+        regexp_full_match(cell, '[0-9]{1,18}'),
+        regexp_full_match(cell, '-?[0-9]{1,16}(' || mark || '[0-9]{1,2})?'),
         strftime(try_strptime(cell, '%d.%m.%Y'), '%d.%m.%Y') = cell AND day_format = '%d.%m.%Y'
             OR strftime(try_strptime(cell, '%Y-%m-%d'), '%Y-%m-%d') = cell AND day_format = '%Y-%m-%d',
         strftime(try_strptime(cell, '%d.%m.%Y %H:%M:%S'), '%d.%m.%Y %H:%M:%S') = cell AND day_format = '%d.%m.%Y'
@@ -21,7 +21,8 @@ WITH cells AS (
     FROM cells
 ), best AS (
     SELECT folder, column_no, source_name, kind, count(*) AS row_count, count(cell) AS filled,
-           count(*) FILTER (fits) AS fitting, fitting > 0 AND fitting * 100 >= filled * 90 AS is_typed
+           bool_or(fits AND kind IN ('bigint', 'decimal') AND regexp_matches(cell, '^0[0-9]')) AS is_code,
+           if(is_code, 0, count(*) FILTER (fits)) AS fitting, fitting > 0 AND fitting * 100 >= filled * 90 AS is_typed
     FROM trials
     GROUP BY folder, column_no, source_name, kind
     QUALIFY row_number() OVER (PARTITION BY folder, column_no ORDER BY fitting DESC, kind) = 1

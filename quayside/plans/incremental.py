@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from quayside.functions.names import column, snake_case
-from quayside.plans.landing import Load, land
+from quayside.plans.landing import LandingJob, Load, land
 from quayside.sinks.folders import Folder, write_parquet
 from quayside.sources.database import Database
 from quayside.workspace import path_exists
@@ -30,9 +31,9 @@ class IncrementalExtract:
     marks: str
     source_system: str = "sqlserver"
 
-    def run(self, spark: SparkSession, database: Database) -> Load:
+    def run(self, spark: SparkSession, database: Database, ingested_at: datetime | None = None) -> Load:
         run_no, mark = self.next_run(spark)
-        load = self.extract(spark, database, run_no, mark)
+        load = self.extract(spark, database, run_no, mark, ingested_at)
         self.advance(load, run_no, mark)
         return load
 
@@ -44,7 +45,14 @@ class IncrementalExtract:
                 return last.run_no + 1, last.mark
         return 1, None
 
-    def extract(self, spark: SparkSession, database: Database, run_no: int, mark: str | None) -> Load:
+    def extract(
+        self,
+        spark: SparkSession,
+        database: Database,
+        run_no: int,
+        mark: str | None,
+        ingested_at: datetime | None = None,
+    ) -> Load:
         """Land the rows past the mark; the filter reaches the source. The first run takes all rows."""
         rows = database.table(spark, self.table)
         modified = column(self.modified_column)
@@ -52,7 +60,7 @@ class IncrementalExtract:
         if run_no > 1:
             rows = rows.where(modified.isNotNull() if mark is None else modified > mark_value)
         tagged = rows.withColumns({"run_no": F.lit(run_no), "mark_before": mark_value})
-        return land(tagged, self.source_system, Folder(self.target, ["run_no"], "dynamic"), "overwrite")
+        return land(tagged, self.source_system, Folder(self.target, ["run_no"], "dynamic"), "overwrite", ingested_at)
 
     def advance(self, load: Load, run_no: int, mark: str | None) -> None:
         """Take the mark from what was stored, because the source may have moved on meanwhile."""
@@ -63,3 +71,29 @@ class IncrementalExtract:
         new_mark = F.date_format(greatest, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX") if is_instant else greatest.cast("string")
         landed = load.read_back().where(F.col("run_no") == run_no)
         write_parquet(landed.agg(F.lit(run_no).alias("run_no"), new_mark.alias("mark")), self.marks, "append")
+
+
+@dataclass(frozen=True)
+class _IncrementalJob(LandingJob):
+    extract: IncrementalExtract
+    database: Database
+
+    def run(self, spark: SparkSession, ingested_at: datetime | None = None) -> Load:
+        return self.extract.run(spark, self.database, ingested_at)
+
+    def resume(self, spark: SparkSession, ingested_at: datetime) -> Load:
+        return self.run(spark, ingested_at)
+
+
+def incremental_job(connection: Database, target: str, table: str, modified_column: str) -> LandingJob:
+    """An incremental extract that a trigger can run. Its marks are kept in the folder ``<target>_marks``."""
+    return _IncrementalJob(
+        name="etl_sqlserver",
+        source_system="sqlserver",
+        source=table,
+        read=lambda spark: connection.table(spark, table),
+        target=Folder(target),
+        mode="append",
+        extract=IncrementalExtract(table, modified_column, target, marks=f"{target.rstrip('/')}_marks"),
+        database=connection,
+    )

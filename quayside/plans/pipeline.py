@@ -16,6 +16,7 @@ from typing import Any
 
 from quayside.functions.typed_text import TextFormats
 from quayside.plans import jobs
+from quayside.plans.incremental import incremental_job
 from quayside.plans.landing import LandingJob, Target
 from quayside.sinks.folders import Folder
 from quayside.sinks.tables import Table
@@ -97,11 +98,12 @@ def _csv(formats: Settings | None = None, **arguments: Any) -> LandingJob:
 
 
 def _sqlserver(connection: Settings, **arguments: Any) -> LandingJob:
+    build = incremental_job if "modified_column" in arguments else jobs.sqlserver_job
     if "paths" in connection:
-        return jobs.sqlserver_job(ExportedDatabase(**connection), **arguments)
+        return build(ExportedDatabase(**connection), **arguments)
     connect = JdbcDatabase if "url" in connection else JdbcDatabase.sql_server
     split = {name: arguments.pop(name) for name in _SPLIT_SETTINGS if name in arguments}
-    return jobs.sqlserver_job(connect(**{**connection, **split}), **arguments)
+    return build(connect(**{**connection, **split}), **arguments)
 
 
 def _salesforce(connection: Settings | None = None, soql: str | Sequence[str] = (), **arguments: Any) -> LandingJob:

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import ExportedDatabase, JdbcDatabase, read_jdbc, sqlserver_job
+from quayside import ExportedDatabase, JdbcDatabase, read_jdbc, run_all, sqlserver_job
 from quayside.plans.incremental import IncrementalExtract
 from quayside.plans.pipeline import load_pipeline
 from quayside.sources.database import balanced_cuts
@@ -133,3 +133,23 @@ def test_an_incremental_extract_lands_each_row_once_despite_a_stop(spark, out):
 def test_an_incremental_extract_works_over_jdbc(spark, out, url):
     extract = IncrementalExtract("invoices", "ModifiedAt", out.path("target"), out.path("marks"))
     assert [extract.run(spark, JdbcDatabase(url)).row_count for _ in range(2)] == [len(INVOICES), 0]
+
+
+def test_each_trigger_of_an_incremental_job_adds_only_the_new_rows(spark, out, tmp_path):
+    text = f"""
+        lineage_folder = "{out.path("lineage")}"
+        connections.erp.paths.rows = "{out.path("source")}"
+        [jobs.rows]
+        source = "sqlserver"
+        connection = "erp"
+        table = "rows"
+        modified_column = "ModifiedAt"
+        target = "{out.path("target")}"
+    """
+    (tmp_path / "pipeline.toml").write_text(text)
+    pipeline, runs = load_pipeline(tmp_path / "pipeline.toml"), []
+    for days in (["2025-01-01", "2025-01-02"], ["2025-01-03"]):
+        frame(spark, "ModifiedAt date", zip(days)).write.parquet(out.path("source"), mode="append")
+        runs += run_all(spark, pipeline.jobs, pipeline.lineage, catalogue=out.table("columns"))
+    assert [(run.write_mode, run.row_count) for run in runs] == [("append", 2), ("append", 1)]
+    assert spark.read.parquet(out.path("target")).count() == 3
