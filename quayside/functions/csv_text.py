@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _LINE_END = r"\r\n|\n|\r"
 _RECORD_END = r"\r?\n"
 # Possessive quantifiers keep Java's matcher iterative, so no field is too long for its stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
 _MULTILINE_RECORD = rf'((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)(?:{_RECORD_END}|\z)'
 
 
@@ -26,7 +26,10 @@ def split_records(text: Column, multiline: bool = False) -> Column:
     """All records of a file, blank ones included. With ``multiline``, quotes protect line ends."""
     if multiline:
         return F.regexp_extract_all(text, F.lit(_MULTILINE_RECORD), 1)
-    return F.split(text, _LINE_END)
+    # Splitting at one plain character is several times faster than at a pattern.
+    for other_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(other_end), F.lit("\n"))
+    return F.split(text, "\n")
 
 
 def leading_blank_records(text: Column, multiline: bool = False) -> Column:
@@ -49,11 +52,13 @@ def split_fields(record: Column, delimiter: str = ",") -> Column:
     if not delimiter or '"' in delimiter:
         raise ValueError(f"Not a usable CSV delimiter: {delimiter!r}")
     separator = re.escape(delimiter)
-    raw_fields = F.regexp_extract_all(
-        F.concat(record, F.lit(delimiter)), F.lit(f"(?s)({_QUOTED}|.*?){separator}"), 1
-    )
-    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(
-        F.split(record, separator)
+    bare = f"[^{separator}]*+" if len(delimiter) == 1 else f".*?(?={separator})"
+    field = f'(?s)"?((?<="){_IN_QUOTES}(?="{separator})|(?<!"){bare})"?{separator}'
+    fields = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
+    return (
+        F.when(~record.contains('"'), F.split(record, separator))
+        .when(~record.contains('""'), fields)
+        .otherwise(_undoubled(fields, absent_text=F.md5(record)))
     )
 
 
@@ -62,7 +67,7 @@ def field_at(fields: Column, position: Column | int) -> Column:
     return F.nullif(F.get(fields, position - 1), F.lit(""))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _undoubled(fields: Column, absent_text: Column) -> Column:
+    """Undo doubled quotes in all fields at once; a ``transform`` would keep the stage from being compiled."""
+    joined = F.call_function("array_join", fields, absent_text)
+    return F.split(F.replace(joined, F.lit('""'), F.lit('"')), absent_text)

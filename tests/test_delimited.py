@@ -38,7 +38,7 @@ def test_fields_count_by_position_whatever_a_header_says(spark, deliver):
     assert bag(read_delimited(spark, files, columns=["Id", "Amount"])) == bag([("1", "100"), ("900", "9")])
 
 
-@pytest.mark.parametrize("delimiter", [",", ";", "|", "\t"])
+@pytest.mark.parametrize("delimiter", [",", ";", "|", "\t", "^"])
 def test_written_rows_come_back_unchanged(spark, deliver, delimiter):
     chance = random.Random(1)
     rows = [[f"r{n}", *("".join(chance.choices('a é,;|\t"\n\\', k=n % 7)) for _ in range(2))] for n in range(200)]
@@ -77,6 +77,13 @@ def test_the_commonest_header_names_a_packed_folder(spark):
     assert read_delimited(spark, files).columns == ["X", "Y"]
 
 
+@pytest.mark.parametrize("delimiter", [",", "||"])
+def test_stray_quotes_stay_in_their_field(spark, delimiter):
+    raw = ['5"', f'"x{delimiter}y"', '""', '""""', '"a"b', '"open']
+    files = frame(spark, "file_text string", [("head\n" + delimiter.join(raw),)])
+    assert data_lines(files, delimiter).first().fields == ['5"', f"x{delimiter}y", "", '"', '"a"b', '"open']
+
+
 def test_line_numbers_count_blank_lines_and_the_header(spark):
     files = frame(spark, "file_text string", [(" \r\nhead\r\rone\n\ntwo\n",)])
     assert bag(data_lines(files).select("line_no", "raw_line")) == bag([(4, "one"), (6, "two")])
