@@ -9,9 +9,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
-from functools import cached_property
-from typing import Any
+from collections.abc import Callable, Mapping
+from contextvars import ContextVar
+from functools import cached_property, wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 from quayside.functions.names import string_literal
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result", bound=DataFrame | None)
+
+# The stages that the innermost running function with ``scoped_stages`` has to answer for.
+_scope: ContextVar[list[Stage]] = ContextVar("scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,7 +69,8 @@ class Stage:
     def __init__(self, rows: DataFrame, conditions: Mapping[str, str]) -> None:
         spark, tally = rows.sparkSession, Observation()
         counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-        self.path = _new_folder(spark)
+        self._spark, self.path = spark, _new_folder(spark)
+        _scope.get([]).append(self)
         rows.observe(tally, F.expr("count(*) AS _rows"), *counts).write.parquet(self.path)
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
         self.matches: dict[str, int] = tally.get
@@ -71,7 +78,7 @@ class Stage:
 
     def discard(self) -> None:
         """Remove the folder that was made for these rows, once nothing reads them any more."""
-        file_system, folder = _locate(self.rows.sparkSession, self.path)
+        file_system, folder = _locate(self._spark, self.path)
         file_system.delete(folder, True)
 
 
@@ -85,6 +92,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stage(rows).rows
 
 
+def scoped_stages(function: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Have ``function`` leave behind only those of its stages that the DataFrame it returns still reads."""
+
+    @wraps(function)
+    def scoped(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> _Result:
+        made: list[Stage] = []
+        token, result = _scope.set(made), None
+        try:
+            return (result := function(*arguments, **options))
+        finally:
+            _scope.reset(token)
+            files = result.inputFiles() if made and result is not None else []
+            still_read = {file.rsplit("/", 2)[-2] for file in files}
+            for each in made:
+                if each.path.rsplit("/", 1)[-1] in still_read:
+                    _scope.get([]).append(each)
+                else:
+                    each.discard()
+
+    return scoped
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
