@@ -99,7 +99,7 @@ def _mark_by_routing(docs: DataFrame, counts: CountTable, min_documents: int, na
 
     owner = F.struct(*(part.alias(field) for field, part in row_key().items())).alias("owner")
     keys = F.posexplode_outer(map_blocks(F.col("text"), pa.list_(_KEY), all_keys)).alias("line", "key")
-    probes = stage(docs.select(owner, keys).select("owner", "line", "key.*"))
+    probes = stage(docs.select(owner, "text").select("owner", keys).select("owner", "line", "key.*"))
     common = counts.route(probes.rows).where(F.col("count") >= min_documents)
     marks = materialize(common.groupBy("owner").agg(F.sort_array(F.collect_set("line")).alias("lines")))
     marked = docs.select(F.struct("*").alias("row"), owner).join(marks, "owner", "left")

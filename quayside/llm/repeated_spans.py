@@ -16,9 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.binding import let
 from quayside.llm.arrays import enumerate_lists, hash_spans, offsets_of, starts_run
 from quayside.llm.blocks import TextBlock, text_blocks, utf8
 from quayside.llm.columns import row_key
@@ -144,11 +145,14 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Add each piece's ``bytes``. Its text is joined once, however many pieces are cut from it."""
     fields = [name for name in pieces.columns if name not in _KEY]
     wanted = pieces.groupBy(*_KEY).agg(F.collect_list(F.struct(*fields)).alias("pieces"))
-    filled = F.transform(
-        "pieces",
-        lambda piece: piece.withField("bytes", F.substring("data", piece["start"] + 1, piece["windows"] + length - 1)),
-    )
-    return texts.selectExpr(*_KEY, "binary(text) AS data").join(wanted, _KEY).select(*_KEY, F.inline(filled))
+
+    def cut_from(data: Column) -> Column:
+        def filled(piece: Column) -> Column:
+            return piece.withField("bytes", F.substring(data, piece["start"] + 1, piece["windows"] + length - 1))
+
+        return F.transform("pieces", filled)
+
+    return texts.join(wanted, _KEY).select(*_KEY, F.inline(let(F.col("text").cast("binary"), cut_from)))
 
 
 def _split(pieces: DataFrame, length: int, stride: int) -> DataFrame:
