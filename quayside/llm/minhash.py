@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 
@@ -70,13 +69,27 @@ class Sieve:
         if not safe:
             raise ValueError(f"{SIGNATURE_SIZE} hashes are too few for the threshold {threshold}")
         compared = range(_BATCH_SIZE, SIGNATURE_SIZE + 1, _BATCH_SIZE)
-        risk = miss_probability / len(compared)
-        return cls(max(safe), tuple(_least_matches(hashes, threshold, risk) for hashes in compared))
+        # The posterior is looked at after every batch, so its bound is lowered until all looks together are safe.
+        risk = miss_probability
+        while True:
+            sieve = cls(max(safe), tuple(_least_matches(hashes, threshold, risk) for hashes in compared))
+            if sieve.pruning_chance(threshold) <= miss_probability:
+                return sieve
+            risk /= 2
 
     @property
     def bands(self) -> int:
         return SIGNATURE_SIZE // self.band_size
 
+    def pruning_chance(self, similarity: float) -> float:
+        """How likely a pair of this similarity is pruned after one of the batches."""
+        by_matches, pruned = np.ones(1), 0.0
+        for least in self.least_matches:
+            by_matches = np.convolve(by_matches, _binomial(_BATCH_SIZE, similarity))
+            pruned += by_matches[:least].sum()
+            by_matches[:least] = 0
+        return pruned
+
     def share_a_band(self, signed: np.ndarray) -> np.ndarray:
         """A matrix that tells which of the signatures are candidates for each other."""
         keys = signed[:, : self.bands * self.band_size].reshape(len(signed), self.bands, -1)
@@ -102,6 +115,8 @@ def _least_matches(hashes: int, threshold: float, risk: float) -> int:
     Under a uniform prior, m matches among n hashes give the posterior Beta(m + 1, n - m + 1). Its mass
     above t equals the chance that n + 1 trials of probability t have at most m successes.
     """
-    trials = hashes + 1
-    chances = (math.comb(trials, m) * threshold**m * (1 - threshold) ** (trials - m) for m in range(trials))
-    return next((m for m, posterior in enumerate(accumulate(chances)) if posterior >= risk), hashes)
+    return min(int(np.searchsorted(np.cumsum(_binomial(hashes + 1, threshold)), risk)), hashes)
+
+
+def _binomial(trials: int, chance: float) -> list[float]:
+    return [math.comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(trials + 1)]
