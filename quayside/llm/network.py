@@ -36,16 +36,17 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
+def fit_network(features: np.ndarray, labels: np.ndarray, scales: np.ndarray | float = 1.0, seed: int = 0) -> Network:
     """Fit the weights on four fifths of the rows, which come in random order, and the temperature on the rest.
 
+    Each feature is standardised to the spread in ``scales``, so a larger one has more say on few rows.
     Without both labels there is nothing to tell apart, and every input gets the smoothed share of ones.
     """
     held = int(len(labels) * _CALIBRATION_SHARE)
     if len(set(labels[held:].tolist())) < 2:
         width, odds = features.shape[1], (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
         return Network(np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.log([odds]))
-    network = _descend(features[held:].astype(np.float64), labels[held:], np.random.default_rng(seed))
+    network = _descend(features[held:].astype(np.float64), labels[held:], scales, np.random.default_rng(seed))
     return replace(network, temperature=fit_temperature(network.logits(features[:held]), labels[:held]))
 
 
@@ -56,9 +57,11 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[losses.argmin()])
 
 
-def _descend(features: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Network:
+def _descend(
+    features: np.ndarray, labels: np.ndarray, scales: np.ndarray | float, random: np.random.Generator
+) -> Network:
     """Adam on the log loss with a penalty on the weights, at a learning rate that falls to zero."""
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre, spread = features.mean(axis=0), (features.std(axis=0) + 1e-3) / scales
     inputs, width = (features - centre) / spread, features.shape[1]
     hidden_weights, hidden_bias = random.normal(0, width**-0.5, (width, _HIDDEN_UNITS)), np.zeros(_HIDDEN_UNITS)
     output_weights, output_bias = random.normal(0, _HIDDEN_UNITS**-0.5, _HIDDEN_UNITS), np.zeros(1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.blocks import TextBlock, map_blocks
 from quayside.llm.network import Network, fit_network
-from quayside.llm.word_vectors import POOLED_SIZE, WordVectors, train_word_vectors
+from quayside.llm.word_vectors import POOLED_SCALES, POOLED_SIZE, WordVectors, train_word_vectors
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_labels: int = 30
         .sort_by("draw")
     )
     features = np.frombuffer(b"".join(examples["pooled"].to_pylist()), np.float32).reshape(-1, POOLED_SIZE)
-    return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), seed))
+    return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), POOLED_SCALES, seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -22,6 +22,8 @@ from quayside.llm.matrices import sum_over_tasks
 SLOTS = 2**15
 DIMENSIONS = 64
 POOLED_SIZE = 2 * DIMENSIONS + 4
+# With these spreads a pooled vector as a whole weighs as much as each single statistic beside it.
+POOLED_SCALES = 2 * np.repeat([DIMENSIONS**-0.5, 1], [2 * DIMENSIONS, 4])
 
 _WHITESPACE, _LETTER, _SYMBOL = range(3)
 _KINDS = bytes(
