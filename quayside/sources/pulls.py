@@ -2,8 +2,8 @@
 
 Requests are rows, spread over ``Service.connections`` tasks. Each task streams its responses out
 in small batches, so no pull has to fit into memory. A failed call gives a row with an ``error``
-and the last body received. The results are lazy and would call the service on every use, so pass
-them to ``land_responses`` first; the write keeps one attempt of each task.
+and the last body received. The results are lazy and would call the service on every use, so write
+them somewhere first; the write keeps one attempt of each task.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.functions import json_text
 from quayside.operators.frames import literal_rows
-from quayside.sinks.folders import Folder
 from quayside.sources.services import Client, Service
 from quayside.workspace import stage
 
@@ -31,7 +31,7 @@ _BATCH_CHARACTERS = 8_000_000
 
 
 class IncompletePullError(RuntimeError):
-    """A call still failed after all retries."""
+    """A call still failed after all retries, or a query gave another number of records than it announced."""
 
 
 def pull_crm_pages(queries: DataFrame, service: Service) -> DataFrame:
@@ -49,13 +49,6 @@ def pull_library_files(files: DataFrame, service: Service) -> DataFrame:
     return _fetch(files, service, download_path(), expects_json=False)
 
 
-def land_responses(responses: DataFrame, folder: str) -> DataFrame:
-    """Carry a pull out, add its raw responses to a folder of the landing area, and return all that it holds."""
-    landing = Folder(folder)
-    landing.write(responses, "append")
-    return landing.read(responses.sparkSession, responses.schema)
-
-
 def crm_query_path() -> Column:
     return F.concat(F.lit(CRM_QUERY_PATH), F.url_encode("soql"))
 
@@ -85,8 +78,11 @@ class CrmQueries:
         _check_listed(self.soql, "soql")
 
     def __call__(self, spark: SparkSession) -> DataFrame:
-        queries = literal_rows(spark, ({"soql": text} for text in self.soql), "soql string")
-        return _stored_if_complete(pull_crm_pages(queries, self.service))
+        numbered = ({"query_no": number, "soql": text} for number, text in enumerate(self.soql))
+        queries = literal_rows(spark, numbered, "query_no int, soql string")
+        pages = _stored_if_complete(pull_crm_pages(queries, self.service))
+        _check_sizes(pages)
+        return pages
 
 
 @dataclass(frozen=True)
@@ -133,6 +129,19 @@ def _stored_if_complete(responses: DataFrame) -> DataFrame:
     return stored.rows
 
 
+def _check_sizes(pages: DataFrame) -> None:
+    """Every call can succeed and a page still be short, so the records must add up to the last ``totalSize``."""
+    page = json_text.parse_whole(F.col("body"), "struct<totalSize: bigint, records: array<string>>")
+    sizes = pages.select("query_no", "soql", "page_no", page.alias("page")).groupBy("query_no", "soql")
+    totals = sizes.agg(
+        F.expr("zeroifnull(sum(array_size(page.records))) AS records"),
+        F.expr("max_by(page.totalSize, page_no) FILTER (WHERE page.totalSize IS NOT NULL) AS announced"),
+    )
+    if short := totals.where("records <> announced").first():
+        _, soql, records, announced = short
+        raise IncompletePullError(f"{soql!r} gave {records} records, but its totalSize is {announced}")
+
+
 def _fetch(
     requests: DataFrame, service: Service, path: Column, expects_json: bool, next_page_key: str | None = None
 ) -> DataFrame:

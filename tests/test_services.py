@@ -42,8 +42,8 @@ def three_services(request):
         return TOKEN
     if address.path.endswith("/query"):
         soql = parse_qs(address.query)["q"][0]
-        following = "/lost" if "Broken" in soql else "/next"
-        return Response(200, json.dumps({"records": [{"Id": soql}], "nextRecordsUrl": following}))
+        following, size = "/lost" if "Broken" in soql else "/next", 3 if "Short" in soql else 2
+        return Response(200, json.dumps({"totalSize": size, "records": [{"Id": soql}], "nextRecordsUrl": following}))
     bodies = {
         "/next": '{"records": [{"Id": "last"}], "done": true}',
         "/report": json.dumps([{"AskedFor": address.query}]),
@@ -110,6 +110,12 @@ def test_a_pull_with_a_lost_page_lands_nothing(spark, out):
     assert not spark.catalog.tableExists(out.table("accounts"))
 
 
+def test_a_pull_with_fewer_records_than_it_announced_lands_nothing(spark, out):
+    with pytest.raises(IncompletePullError, match="'Short' gave 2 records, but its totalSize is 3"):
+        salesforce_job(CrmQueries(crm(three_services), ["a", "Short"]), out.table("accounts")).run(spark)
+    assert not spark.catalog.tableExists(out.table("accounts"))
+
+
 def test_a_report_call_passes_its_parameters(spark, out):
     service = Service.onestream(HOST, refresh_token="made-up", transport=three_services, **SECRETS)
     job = onestream_job(ReportCall(service, "/report", {"period": "2025 M1"}), "/report", out.table("report"))
