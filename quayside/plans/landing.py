@@ -14,6 +14,7 @@ from quayside.operators.frames import surplus_rows
 from quayside.operators.standardize import INGESTION_TIMESTAMP, SOURCE_SYSTEM, standardize
 from quayside.sinks.folders import Folder
 from quayside.sinks.modes import checked_mode
+from quayside.sinks.schemas import fit_to
 from quayside.sinks.tables import Table
 
 Target = Folder | Table
@@ -66,7 +67,8 @@ def complete_append(rows: DataFrame, source_system: str, target: Target, ingeste
         written = target.read(spark, landed.schema).where(is_own)
         if written_count := written.count():
             if written_count != landed.count():
-                written_count += _write_counting(surplus_rows(landed, written), target, "append")
+                as_stored = fit_to(landed, written.schema, target.name, allow_missing=True)
+                written_count += _write_counting(surplus_rows(as_stored, written), target, "append")
             return Load(rows, target, landed.schema, ingested_at, written_count)
     return land(rows, source_system, target, "append", ingested_at)
 

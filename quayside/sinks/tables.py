@@ -11,11 +11,8 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.names import column, quoted
 from quayside.sinks.modes import WriteRefusedError, checked_mode
-from quayside.sinks.rewrite import finish_rewrite
-
-
-class ColumnMismatchError(WriteRefusedError):
-    """A batch does not have the columns of the table it is appended to."""
+from quayside.sinks.rewrite import TableLayout, finish_rewrite, table_layout
+from quayside.sinks.schemas import evolved_schema, fit_to, with_new_columns
 
 
 def qualified_name(catalog: str | None, table: str) -> str:
@@ -36,27 +33,40 @@ def write_table(
     table_format: str | None = None,
     partition_cols: Sequence[str] | None = None,
     add_new_columns: bool = False,
+    evolve: bool = False,
 ) -> None:
     """Write ``rows`` to a table, creating it if it is missing.
 
-    ``overwrite`` replaces rows and columns; on a Parquet table that is not atomic. ``append``
-    matches columns by name. It refuses a batch that lacks one, and a batch with one more unless
-    ``add_new_columns`` lets the table grow.
+    ``overwrite`` replaces rows and columns, and leaves the old table as it is if the write fails.
+    ``append`` matches columns and nested fields by name, and refuses a batch if a value would change.
+    It also refuses one that lacks a field, or has one more unless ``add_new_columns`` lets the table grow.
+
+    With ``evolve`` the table follows its batches: absent fields are null, new ones are added at any
+    depth, and types widen. A wider type or a new nested field has the earlier rows written anew.
     """
     spark, mode = rows.sparkSession, checked_mode(mode)
+    exists = table_exists(spark, table)
     if mode == "overwrite":
-        table_format = table_format or default_format(spark, table)
-        rows.write.saveAsTable(table, table_format, mode, list(partition_cols) if partition_cols else None)
-    elif not spark.catalog.tableExists(table):
+        _replace(rows, table, TableLayout(table_format or default_format(spark, table), list(partition_cols or ())))
+    elif not exists:
         create_table(spark, table, rows.schema, table_format, partition_cols)
-        _append(rows, table, add_new_columns)
+        _insert(rows, table)
     elif mode == "append":
         finish_rewrite(spark, table)
-        _append(rows, table, add_new_columns)
+        _append(rows, table, add_new_columns, evolve)
     elif mode != "ignore":
         raise WriteRefusedError(f"Table {table} already exists")
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether there is such a table. One that a stopped overwrite had just set aside gets its name back."""
+    if spark.catalog.tableExists(table):
+        return True
+    if was_set_aside := spark.catalog.tableExists(_sibling(table, "replaced")):
+        _rename(spark, _sibling(table, "replaced"), table)
+    return was_set_aside
+
+
 def create_table(
     spark: SparkSession,
     table: str,
@@ -96,30 +106,69 @@ class Table:
     table_format: str | None = None
     partition_cols: Sequence[str] = ()
     add_new_columns: bool = False
+    evolve: bool = False
 
     def write(self, rows: DataFrame, mode: str) -> None:
-        write_table(rows, self.name, mode, self.table_format, self.partition_cols, self.add_new_columns)
+        write_table(rows, self.name, mode, self.table_format, self.partition_cols, self.add_new_columns, self.evolve)
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """The stored rows. The catalog knows their schema, so none is needed."""
         return read_table(spark, self.name)
 
     def exists(self, spark: SparkSession) -> bool:
-        return spark.catalog.tableExists(self.name)
+        return table_exists(spark, self.name)
 
 
-def _append(rows: DataFrame, table: str, add_new_columns: bool) -> None:
+def _append(rows: DataFrame, table: str, add_new_columns: bool, evolve: bool) -> None:
+    spark = rows.sparkSession
+    stored = read_table(spark, table) if evolve else spark.table(table)
+    schema = before = stored.schema
+    if evolve:
+        schema = evolved_schema(stored, rows)
+    elif add_new_columns:
+        schema = with_new_columns(before, rows.schema)
+    rows = fit_to(rows, schema, table, allow_missing=evolve)
+
+    if schema[: len(before)].simpleString() != before.simpleString():
+        _replace(fit_to(stored, schema, table, allow_missing=True).union(rows), table, table_layout(spark, table))
+        return
+    if added := schema[len(before) :]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_ddl(added)})")
+    _insert(rows, table)
+
+
+def _replace(rows: DataFrame, table: str, layout: TableLayout) -> None:
+    """Spark drops a Parquet table before it writes the new one, so that is written beside it and then renamed."""
     spark = rows.sparkSession
-    stored = spark.table(table).columns
-    offered, known = {name.lower() for name in rows.columns}, {name.lower() for name in stored}
-    if missing := [name for name in stored if name.lower() not in offered]:
-        raise ColumnMismatchError(f"The batch for {table} lacks the columns {missing}")
-    if new := StructType([field for field in rows.schema if field.name.lower() not in known]):
-        if not add_new_columns:
-            raise ColumnMismatchError(f"Table {table} does not have the columns {new.names}")
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_ddl(new)})")
-        stored = spark.table(table).columns
-    rows.select(*map(column, stored)).write.insertInto(table)
+    if layout.has_snapshots:
+        rows.write.saveAsTable(table, layout.table_format, "overwrite", layout.partition_cols or None)
+        return
+    new, old = _sibling(table, "replacement"), _sibling(table, "replaced")
+    for left_by_a_stop in (new, old):
+        spark.sql(f"DROP TABLE IF EXISTS {left_by_a_stop}")
+    create_table(spark, new, rows.schema, layout.table_format, layout.partition_cols)
+    try:
+        _insert(rows, new)
+    except Exception:
+        spark.sql(f"DROP TABLE {new}")
+        raise
+    if spark.catalog.tableExists(table):
+        _rename(spark, table, old)
+    _rename(spark, new, table)
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
+
+
+def _insert(rows: DataFrame, table: str) -> None:
+    """By name, since a table has its partition columns last."""
+    rows.select(*map(column, rows.sparkSession.table(table).columns)).write.insertInto(table)
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {table} RENAME TO {new_name}")
+
+
+def _sibling(table: str, role: str) -> str:
+    return f"{table[:-1]}__{role}`" if table.endswith("`") else f"{table}__{role}"
 
 
 def _column_ddl(schema: StructType) -> str:

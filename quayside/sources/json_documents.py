@@ -21,8 +21,12 @@ Documents = str | Sequence[str] | DataFrame
 RecordSchema = StructType | str
 
 # Field names, to be passed over, or a type that variant schemas have and JSON schemas do not.
-_VARIANT_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+: |(OBJECT|VARIANT|VOID|DECIMAL)(?:\(\d+,\d+\))?")
-_JSON_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
+_VARIANT_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+: |(OBJECT<>|OBJECT|VARIANT|VOID|DECIMAL)(?:\(\d+,\d+\))?")
+_JSON_TYPES = {"OBJECT<>": "STRING", "OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
+
+
+class NoRecordsError(ValueError):
+    """There is nothing to infer a schema from."""
 
 
 def read_documents(spark: SparkSession, documents: Documents, one_per_line: bool = False) -> DataFrame:
@@ -72,12 +76,12 @@ def read_json_objects(
 def infer_schema(documents: DataFrame, objects: Column) -> StructType:
     """The schema that fits every JSON text in the arrays ``objects``, found in one distributed aggregation.
 
-    Whole numbers beside fractions are doubles; other mixes and fields that are always null are text.
+    Whole numbers beside fractions are doubles; other mixes and fields that are always null or {} are text.
     """
     texts = documents.select(F.explode(objects).alias("text"))
     found = texts.select(F.schema_of_variant_agg(F.try_parse_json("text"))).first()[0]
     if found in ("VOID", "OBJECT<>"):
-        raise ValueError("There is no record to infer a schema from; pass a schema")
+        raise NoRecordsError("There is no record to infer a schema from; pass a schema")
     return StructType.fromDDL(_VARIANT_TYPE.sub(lambda part: _JSON_TYPES.get(part[1], part[0]), found))
 
 

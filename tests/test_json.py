@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import onestream_job, read_json_payload, read_json_records, salesforce_job
+from quayside import append_crm_records, onestream_job, read_json_payload, read_json_records, salesforce_job
 from quayside.functions import json_text
 from tests.support import bag, frame, plan_of, write_files
 
@@ -75,6 +75,37 @@ def test_the_inferred_schema_fits_all_records(spark):
     assert bag(rows.select("Amount", "Tier")) == bag([(1.0, "1"), (2.5, "B")])
 
 
+def test_pulls_without_a_schema_lose_no_value(spark, out):
+    pulls = [
+        [],
+        [{"Id": "a", "Amount": 10, "Tier": 1, "Owner": None, "Address": {"city": "Ur", "street": "High"}}],
+        [],
+        [{"Id": "b", "Amount": 12.75, "Address": {"country": "NO", "postalCode": "0150"}}],
+        [{"Id": "c", "Amount": None, "Tier": "B", "Owner": {"name": "Kim"}, "Address": None}],
+        [{"Id": "d", "Amount": 3, "Tier": 2}, {"Id": "e", "Tier": 2.5, "Fax": "07"}],
+    ]
+    for records in pulls:
+        pages = frame(spark, "body string", [(json.dumps({"records": records}),)])
+        load = append_crm_records(spark, pages, out.table("accounts"))
+        assert load.row_count == len(records)
+    assert bag(load.read_back().select("id", "amount", "tier", "owner.name", "fax", "address.*")) == bag(
+        [
+            ("a", 10.0, "1", None, None, "Ur", "High", None, None),
+            ("b", 12.75, None, None, None, None, None, "NO", "0150"),
+            ("c", None, "B", "Kim", None, None, None, None, None),
+            ("d", 3.0, "2", None, None, None, None, None, None),
+            ("e", None, "2.5", None, "07", None, None, None, None),
+        ]
+    )
+
+
+def test_reports_without_a_schema_keep_fractions_after_whole_numbers(spark, out):
+    for body in ('{"Amount": 10}', "[]", '[{"Amount": 12.75, "CostCenter": "07"}]'):
+        payloads = frame(spark, "endpoint string, body string", [("/r", body)])
+        load = onestream_job(payloads, "/r", out.table("t")).run(spark)
+    assert bag(load.read_back().select("amount", "cost_center")) == bag([(10.0, None), (12.75, "07")])
+
+
 def test_without_records_a_schema_is_needed(spark):
     nothing = frame(spark, "body string", [("[]",), ("[1, 2]",)])
     with pytest.raises(ValueError, match="pass a schema"):
