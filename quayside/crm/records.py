@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.layouts import ACCOUNT, fields_of
 from quayside.operators.latest import latest_per_key
 from quayside.operators.standardize import add_ingestion_metadata, normalize_column_names
-from quayside.sinks.upsert import KeyedTable, hash_shard
+from quayside.sinks.upsert import KeyedTable, value_shard
 from quayside.sources.json_documents import RecordSchema, read_json_records
 from quayside.workspace import stage
 
@@ -28,8 +28,8 @@ def record_versions(pages: DataFrame, schema: RecordSchema) -> DataFrame:
 
 
 def record_shard() -> Column:
-    """Ids are counted up in base 62, so their first 11 characters keep millions of neighbours together."""
-    return hash_shard(F.substring("id", 1, 11), shards=256)
+    """Ids are counted up in base 62, so their first 12 characters keep up to 238,328 neighbours together."""
+    return value_shard(F.substring("id", 1, 12))
 
 
 def current_accounts(pages: DataFrame, *fields: str) -> DataFrame:

@@ -11,7 +11,7 @@ from quayside.layouts import TRIAL_BALANCE_CELL
 from quayside.operators.latest import latest_per_key
 from quayside.operators.standardize import normalize_column_names
 from quayside.session import side_by_side
-from quayside.sinks.upsert import KeyedTable, hash_shard
+from quayside.sinks.upsert import KeyedTable, value_shard
 from quayside.sources.json_documents import read_json_payload
 from quayside.workspace import stage
 
@@ -47,7 +47,7 @@ class BalanceTable:
 
     @property
     def _cells(self) -> KeyedTable:
-        return KeyedTable(self.name, SLICE, hash_shard("time_period", shards=256))
+        return KeyedTable(self.name, SLICE, value_shard("time_period"))
 
     @property
     def _pulls(self) -> KeyedTable:

@@ -9,18 +9,22 @@ atomically and skip the detour. A table has one writer at a time.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.names import column, string_literal
+from quayside.functions.names import column, quoted, string_literal
+from quayside.operators.joins import salted_join
 from quayside.sinks.modes import checked_scope
 from quayside.workspace import stage
 
 _log = logging.getLogger(__name__)
 
+# Up to so many partitions are picked by a filter, which spares reading the others. More are picked by a join.
+MAX_LISTED_PARTITIONS = 10_000
 _SNAPSHOT_FORMATS = ("iceberg", "delta")
 _PENDING_PATH = "quayside.pending.path"
 _PENDING_SCOPE = "quayside.pending.scope"
@@ -47,13 +51,40 @@ def table_layout(spark: SparkSession, table: str) -> TableLayout:
 
 
 def whole_partitions(some_rows: DataFrame, table: str) -> DataFrame:
-    """All rows of the partitions that ``some_rows`` of the table lie in; the others are not read."""
+    """All rows of the table's partitions that ``some_rows`` fall in; the others are not read."""
     spark = some_rows.sparkSession
     stored, partition_cols = spark.table(table), table_layout(spark, table).partition_cols
     if not partition_cols:
         return stored
-    partition = F.xxhash64(*map(column, partition_cols))
-    return stored.where(partition.isin([value for [value] in some_rows.select(partition).distinct().collect()]))
+    partition = F.xxhash64(*_as_text(partition_cols))
+    wanted = some_rows.select(partition.alias("_partition")).distinct()
+    listed = wanted.coalesce(1).take(MAX_LISTED_PARTITIONS + 1)
+    if len(listed) <= MAX_LISTED_PARTITIONS:
+        return stored.where(partition.isin([value for [value] in listed]))
+    return salted_join(stored.withColumn("_partition", partition), wanted, ["_partition"], "semi").drop("_partition")
+
+
+def delete_rows(spark: SparkSession, table: str, mark: Callable[[DataFrame, str], DataFrame]) -> None:
+    """Delete rows by rewriting only the partitions that hold some. After a stop, call it again.
+
+    ``mark(rows, name)`` adds a column ``name`` that is true for the rows that are to go.
+    """
+
+    def with_mark(rows: DataFrame, is_doomed: bool) -> DataFrame:
+        return mark(rows, "_is_doomed").where(F.col("_is_doomed").eqNullSafe(True) == is_doomed).drop("_is_doomed")
+
+    finish_rewrite(spark, table)
+    spark.catalog.refreshTable(table)
+    layout, doomed = table_layout(spark, table), with_mark(spark.table(table), True)
+    if doomed.isEmpty():
+        return
+    staying = with_mark(whole_partitions(doomed, table), False)
+    rewrite_table(staying, table, "dynamic" if layout.partition_cols else "static")
+    if layout.partition_cols:
+        # An overwrite does not reach the partitions in which no row stays.
+        emptied = with_mark(spark.table(table), True).select(*_as_text(layout.partition_cols)).distinct()
+        for values in emptied.toLocalIterator():
+            _drop_partition(spark, table, layout, values)
 
 
 def rewrite_table(rows: DataFrame, table: str, scope: str = "static") -> None:
@@ -95,6 +126,19 @@ def replace_rows(rows: DataFrame, table: str, scope: str) -> None:
         rows.writeTo(table).overwrite(F.lit(True))
 
 
+def _drop_partition(spark: SparkSession, table: str, layout: TableLayout, values: Sequence[str | None]) -> None:
+    literals = ("NULL" if value is None else string_literal(value) for value in values)
+    pairs = list(zip(map(quoted, layout.partition_cols), literals, strict=True))
+    if layout.has_snapshots:
+        spark.sql(f"DELETE FROM {table} WHERE {' AND '.join(map(' <=> '.join, pairs))}")
+    else:
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION ({', '.join(map(' = '.join, pairs))})")
+
+
+def _as_text(names: Sequence[str]) -> list[Column]:
+    return [column(name).cast("string") for name in names]
+
+
 def _publish(rows: DataFrame, table: str, scope: str) -> None:
     replace_rows(rows, table, scope)
     rows.sparkSession.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('{_PENDING_PATH}', '{_PENDING_SCOPE}')")

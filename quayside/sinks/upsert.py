@@ -1,7 +1,8 @@
 """Merge batches into a keyed table.
 
-The table is partitioned by a *shard* that follows from the key, and a merge rewrites only the
-shards that its batch touches.
+The table is partitioned by a *shard* that follows from the key and holds a bounded number of keys.
+A merge reads and rewrites only the shards that its batch touches, so its cost follows the batch
+and not the table.
 """
 
 from __future__ import annotations
@@ -12,34 +13,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.names import column
+from quayside.functions.names import column, quoted
 from quayside.operators.latest import latest_per_key
-from quayside.session import estimated_bytes
-from quayside.sinks.rewrite import finish_rewrite, replace_rows, rewrite_table
-from quayside.sinks.tables import create_table, read_table, write_table
+from quayside.sinks.rewrite import finish_rewrite, replace_rows, rewrite_table, whole_partitions
+from quayside.sinks.schemas import fit_to
+from quayside.sinks.tables import create_table, read_table, table_exists, write_table
 
 SHARD = "key_shard"
-# A batch of at most this many rows has its key hashes, 8 bytes each, sent to all executors.
-MAX_BROADCAST_KEYS = 2_000_000
-# Shards smaller than this are shuffled whole, which is faster than sorting out a batch's keys first.
-SMALL_SHARD_BYTES = 64 * 2**20
-# Each task writes a file per shard that it holds. Beyond this many shards, rows are gathered first.
-_SHARDS_PER_TASK = 8
 
 # Reduces stored and new rows to what the table is to hold. It must leave stored rows alone when
 # no new row has their key, and give the same result when it meets a batch for the second time.
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def hash_shard(part_of_key: Column | str, shards: int = 8) -> Column:
-    """Shards by any value. A batch with many different values touches them all."""
+def value_shard(part_of_key: Column | str) -> Column:
+    """A shard for each value of a part of the key, such as a period or a prefix. Any text makes a safe name."""
     value = column(part_of_key) if isinstance(part_of_key, str) else part_of_key
-    return F.pmod(F.xxhash64(value), F.lit(shards)).cast("int")
+    return F.xxhash64(value.cast("string"))
 
 
-def range_shard(key: str, keys_per_range: int = 10_000_000, shards: int = 1024) -> Column:
-    """Shards for a serial number. Neighbours stay together, so changes to recent keys touch few."""
-    return hash_shard(F.floor(column(key) / keys_per_range), shards)
+def range_shard(key: str, keys_per_shard: int = 100_000) -> Column:
+    """Shards for a serial number. Neighbours stay together, so changes to recent keys touch few.
+
+    Aim for shards of a few hundred megabytes at most, and for no more than the catalog can list.
+    """
+    return F.expr(f"coalesce({quoted(key)} div {keys_per_shard}, 0)")
 
 
 @dataclass(frozen=True)
@@ -55,8 +53,18 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Start over from a full load."""
-        sharded = self._sharded(rows, len(self._rows_per_shard(rows)))
-        write_table(sharded, self.name, "overwrite", partition_cols=[SHARD])
+        write_table(self._sharded(rows), self.name, "overwrite", partition_cols=[SHARD])
+
+    def insert_new(self, batch: DataFrame, keys_from: DataFrame | None = None) -> None:
+        """Append the rows whose key, which is never null, is not stored yet. No stored file is touched.
+
+        ``keys_from`` has the batch's keys and is cheaper to read.
+        """
+        spark = batch.sparkSession
+        if table_exists(spark, self.name):
+            finish_rewrite(spark, self.name)
+            batch = batch.join(self.shards_of(batch if keys_from is None else keys_from), list(self.keys), "anti")
+        write_table(self._sharded(batch), self.name, "append", partition_cols=[SHARD])
 
     def upsert(self, batch: DataFrame, version: Sequence[str]) -> None:
         """Keep each key's greatest row by the ``version`` columns, whichever batch it came in.
@@ -72,44 +80,29 @@ class KeyedTable:
     def merge(self, batch: DataFrame, fold: Fold) -> None:
         """Fold ``batch`` into the table. ``fold`` gets both kinds of rows, flagged by ``is_stored``.
 
-        ``batch`` is read up to three times, so materialize it first if it is costly to compute.
+        The batch gets the stored types first, and is refused if that would change a value. It is
+        read at least twice, so materialize it first if it is costly to compute.
         """
         spark = batch.sparkSession
-        arriving, rows_per_shard = batch.withColumn("is_stored", F.lit(False)), self._rows_per_shard(batch)
 
         def folded(rows: DataFrame) -> DataFrame:
-            return self._sharded(fold(rows).drop("is_stored"), len(rows_per_shard))
+            return self._sharded(fold(rows).drop("is_stored"))
 
-        if not spark.catalog.tableExists(self.name):
-            first = folded(arriving)
+        if not table_exists(spark, self.name):
+            first = folded(batch.withColumn("is_stored", F.lit(False)))
             create_table(spark, self.name, first.schema, partition_cols=[SHARD])
             replace_rows(first, self.name, "dynamic")
             return
 
         finish_rewrite(spark, self.name)
-        if not rows_per_shard:
-            return
-        stored = read_table(spark, self.name).where(F.col(SHARD).isin(*rows_per_shard))
-        affected, untouched = self._split(stored, batch, sum(rows_per_shard.values()))
-        affected = affected.drop(SHARD).withColumn("is_stored", F.lit(True))
-        merged = folded(affected.unionByName(arriving))
-        rewrite_table(merged.unionByName(untouched), self.name, "dynamic")
-
-    def _rows_per_shard(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self.shard).count().collect())
+        arriving = fit_to(batch, self.read(spark).schema, self.name)
+        stored = self.shards_of(arriving).withColumn("is_stored", F.lit(True))
+        rewrite_table(folded(stored.union(arriving.withColumn("is_stored", F.lit(False)))), self.name, "dynamic")
 
-    def _sharded(self, rows: DataFrame, shard_count: int) -> DataFrame:
-        sharded = rows.withColumn(SHARD, self.shard)
-        return sharded.hint("rebalance", SHARD) if shard_count > _SHARDS_PER_TASK else sharded
+    def shards_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that share a shard with any of ``keys``."""
+        return whole_partitions(keys.withColumn(SHARD, self.shard), self.name).drop(SHARD)
 
-    def _split(self, stored: DataFrame, batch: DataFrame, batch_rows: int) -> tuple[DataFrame, DataFrame]:
-        """The stored rows to fold, and those that are copied without a shuffle.
-
-        A batch too large to broadcast has all rows of its shards folded.
-        """
-        if batch_rows > MAX_BROADCAST_KEYS or estimated_bytes(stored) < SMALL_SHARD_BYTES:
-            return stored, stored.where(F.lit(False))
-        key_hash = F.xxhash64(*map(column, self.keys))
-        batch_keys = F.broadcast(batch.select(key_hash.alias("_key_hash")).distinct())
-        in_batch = key_hash == F.col("_key_hash")
-        return stored.join(batch_keys, in_batch, "semi"), stored.join(batch_keys, in_batch, "anti")
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        """Gathered by shard, or every task would write a file to each."""
+        return rows.withColumn(SHARD, self.shard).hint("rebalance", SHARD)

@@ -1,16 +1,17 @@
 """Writing folders and tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside import Folder, write_parquet, write_table
-from quayside.sinks import rewrite, upsert
+from quayside.sinks import rewrite, tables
 from quayside.sinks.modes import WriteRefusedError
-from quayside.sinks.shared import open_shared_table
-from quayside.sinks.tables import ColumnMismatchError, default_format, read_table
-from quayside.sinks.upsert import KeyedTable, hash_shard
+from quayside.sinks.schemas import ColumnMismatchError, LossyWriteError
+from quayside.sinks.tables import default_format, read_table
+from quayside.sinks.upsert import KeyedTable, range_shard, value_shard
 from tests.support import Stopped, bag, frame
 
 VERSIONS = "key int, version int, value string"
@@ -70,6 +71,77 @@ def test_appends_match_columns_by_name(spark, out):
     assert bag(read_table(spark, table)) == bag([(1, 2, None), (3, 4, None), (5, 6, 7)])
 
 
+def test_appends_match_nested_fields_by_name(spark, out):
+    def batch(fields):
+        return spark.sql(f"SELECT named_struct({fields}) AS s, array(s, NULL) AS a, map('k', s) AS m")
+
+    table = out.table("t")
+    write_table(batch("'city', 'Ur', 'street', 'High'"), table, "append")
+    write_table(batch("'STREET', 'High', 'city', 'Ur'"), table, "append")
+    with pytest.raises(ColumnMismatchError, match=r"lacks the columns \['s.street'"):
+        write_table(batch("'city', 'Ur', 'country', 'NO'"), table, "append")
+    stored = read_table(spark, table).selectExpr("s", "a", "m.k")
+    assert bag(stored) == bag([(("Ur", "High"), [("Ur", "High"), None], ("Ur", "High"))] * 2)
+
+
+@pytest.mark.parametrize(
+    ("stored", "lossy", "fitting", "value"),
+    [
+        ("10L", "12.75D", "12.0D", 12),
+        ("1", "5000000000L", "'7'", 7),
+        ("1", "'07'", "NULL", None),
+        ("0.5D", "9007199254740993L", "3L", 3.0),
+        ("1.25BD", "1.255BD", "1.5BD", Decimal("1.5")),
+        ("DATE '2025-01-01'", "TIMESTAMP_NTZ '2025-01-02 10:00:00'", "TIMESTAMP_NTZ '2025-01-02'", date(2025, 1, 2)),
+        ("array(named_struct('n', 1))", "array(named_struct('n', 1.5))", "array(named_struct('n', 2L))", [(2,)]),
+        ("named_struct('n', 1)", "'text'", "string(NULL)", None),
+    ],
+)
+def test_an_append_that_would_change_a_value_is_refused(spark, out, stored, lossy, fitting, value):
+    table = out.table("t")
+    write_table(spark.sql(f"SELECT 1 AS load, {stored} AS x"), table, "append")
+    with pytest.raises(LossyWriteError, match="Values of x"):
+        write_table(spark.sql(f"SELECT 2 AS load, {lossy} AS x, 0 AS new"), table, "append", add_new_columns=True)
+    write_table(spark.sql(f"SELECT 3 AS load, {fitting} AS x"), table, "append")
+    assert bag(read_table(spark, table).where("load > 1")) == bag([(3, value)])
+
+
+def test_an_evolving_table_keeps_its_partitions_and_refuses_to_round_stored_values(spark, out):
+    table = out.table("t")
+    write_table(spark.sql("SELECT 1 AS n, 9007199254740993L AS big, 'a' AS part"), table, partition_cols=["part"])
+    write_table(spark.sql("SELECT 'b' AS part, 1.5D AS n, true AS new"), table, "append", evolve=True)
+    with pytest.raises(LossyWriteError, match="big"):
+        write_table(spark.sql("SELECT 0.5D AS big"), table, "append", evolve=True)
+    assert bag(read_table(spark, table)) == bag([(1.0, 9007199254740993, None, "a"), (1.5, None, True, "b")])
+    assert rewrite.table_layout(spark, table).partition_cols == ["part"]
+
+
+def test_a_failed_overwrite_leaves_the_old_table(spark, out):
+    table = out.table("t")
+    write_table(spark.range(3), table)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_table(spark.range(100, numPartitions=4).selectExpr("1 / (id - 90) AS other"), table)
+    assert [row.asDict() for row in read_table(spark, table).orderBy("id").collect()] == [{"id": n} for n in range(3)]
+    assert [found.name for found in spark.catalog.listTables(out.database) if not found.isTemporary] == ["t"]
+
+
+def test_an_overwrite_that_stops_between_its_renames_loses_nothing(spark, out, monkeypatch):
+    table, rename = out.table("t"), tables._rename
+
+    def rename_and_stop(*arguments):
+        rename(*arguments)
+        raise Stopped
+
+    write_table(spark.range(2), table)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables, "_rename", rename_and_stop)
+        write_table(spark.range(7, 8), table)
+    write_table(spark.range(2, 3), table, "append")
+    assert bag(read_table(spark, table)) == bag(zip([0, 1, 2]))
+    write_table(spark.range(8, 9), table)
+    assert bag(read_table(spark, table)) == bag([(8,)])
+
+
 def test_the_format_follows_the_tables_catalog(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.catalog.lake", "org.apache.iceberg.spark.SparkCatalog")
@@ -91,11 +163,10 @@ def test_a_rewrite_that_stops_with_the_old_files_gone_is_finished_later(spark, o
     assert bag(read_table(spark, table)) == bag(zip([10, 11, 12, 0]))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, upsert.MAX_BROADCAST_KEYS])
-def test_an_upsert_keeps_each_keys_newest_version(spark, out, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(upsert, "MAX_BROADCAST_KEYS", broadcast_limit)
-    monkeypatch.setattr(upsert, "SMALL_SHARD_BYTES", 0)
-    table = KeyedTable(out.table("t"), ["key"], hash_shard("key", shards=2))
+@pytest.mark.parametrize("listed_partitions", [0, rewrite.MAX_LISTED_PARTITIONS])
+def test_an_upsert_keeps_each_keys_newest_version(spark, out, monkeypatch, listed_partitions):
+    monkeypatch.setattr(rewrite, "MAX_LISTED_PARTITIONS", listed_partitions)
+    table = KeyedTable(out.table("t"), ["key"], range_shard("key", keys_per_shard=2))
     batches = [
         [(1, 2, "new"), (2, 1, "kept"), (3, 1, "untouched"), (None, None, "first")],
         [],
@@ -115,22 +186,9 @@ def test_an_upsert_leaves_the_files_of_other_shards_alone(spark, out):
     assert before & set(table.read(spark).inputFiles()) == {path for path in before if "key_shard=0" in path}
 
 
-def test_readers_of_a_shared_table_only_see_whole_loads(spark, out):
-    def load(job):
-        return spark.range(50, numPartitions=3).withColumn("job", F.lit(job))
-
-    def loads_in(rows):
-        return dict(rows.groupBy("job").count().collect())
-
-    table = open_shared_table(spark, out.table("t"), load(0).schema, out.path("loads"))
-
-    def append_and_look(job):
-        table.append(load(job))
-        return loads_in(table.read())
-
-    with ThreadPoolExecutor() as pool:
-        assert {rows for seen in pool.map(append_and_look, range(4)) for rows in seen.values()} == {50}
-        earlier_reader = table.read()
-        list(pool.map(table.overwrite, map(load, (8, 9))))
-    assert loads_in(earlier_reader) == dict.fromkeys(range(4), 50)
-    assert loads_in(table.read()) in ({8: 50}, {9: 50})
+@pytest.mark.parametrize("shard", [range_shard, value_shard])
+def test_a_batch_with_narrower_keys_leaves_one_row_per_key(spark, out, without_broadcasts, shard):
+    table = KeyedTable(out.table("t"), ["key"], shard("key"))
+    table.load(frame(spark, VERSIONS.replace("key int", "key bigint"), [(1, 1, "old"), (2, 1, "kept")]))
+    table.upsert(frame(spark, VERSIONS, [(1, 2, "new")]), ["version"])
+    assert bag(table.read(spark)) == bag([(1, 2, "new"), (2, 1, "kept")])
