@@ -15,14 +15,16 @@ from quayside.sinks.tables import Table, qualified_name
 from quayside.sources.database import Database, check_selection, read_database
 from quayside.sources.declared import DeclaredSchema, read_declared, read_schema_file
 from quayside.sources.delimited import Files, read_delimited
-from quayside.sources.files import check_file_type, current_versions, read_landing_files
+from quayside.sources.files import check_file_type, read_landing_files
 from quayside.sources.json_documents import (
     Documents,
+    NoRecordsError,
     RecordSchema,
     read_documents,
     read_json_payload,
     read_json_records,
 )
+from quayside.sources.library import FileNames, current_versions, read_named_files
 
 # Input that is only produced when the job runs, such as a pull from a service.
 Deferred = Callable[[SparkSession], DataFrame]
@@ -56,26 +58,28 @@ def csv_job(
 
 def sharepoint_job(
     library: str | DataFrame | Deferred,
-    relative_urls: Sequence[str] | None,
+    relative_urls: FileNames | None,
     target: str,
     mode: str = "overwrite",
     *,
     columns: Sequence[str] | None = None,
+    with_origin: bool = False,
 ) -> LandingJob:
     """Land the current version of some document-library CSV files, or of all, as a Parquet folder.
 
     ``library`` is a folder that mirrors the library, or a table of saved versions. Files are read
-    where they are, so runs share no download location.
+    where they are, so runs share no download location. Their names are taken literally, and a run
+    that asks for a missing file is refused. ``with_origin`` gives each row its ``relative_url``.
     """
 
     def read(spark: SparkSession) -> DataFrame:
         if not isinstance(library, str):
             files = current_versions(_resolve(spark, library), relative_urls)
-            return read_delimited(spark, files, columns=columns)
-        paths = [library] if relative_urls is None else [_below(library, url) for url in relative_urls]
-        return read_delimited(spark, paths, columns=columns, recursiveFileLookup=True)
+        else:
+            files = read_named_files(spark, library, relative_urls)
+        return read_delimited(spark, files, columns=columns, keep=["relative_url"] if with_origin else ())
 
-    source = _describe(relative_urls or library)
+    source = _describe(library if relative_urls is None or isinstance(relative_urls, DataFrame) else relative_urls)
     return LandingJob("etl_sharepoint", "sharepoint", source, read, Folder(target), mode)
 
 
@@ -138,11 +142,12 @@ def salesforce_job(
     """Load the records of all pages of a CRM query into a catalog table, nested objects whole.
 
     A file holds one page, or with ``one_per_line`` any number, which many tasks can then share.
+    Without ``schema`` the table follows the records: it gains their new fields and wider types.
     """
-    target = Table(qualified_name(catalog, table), table_format, add_new_columns=add_new_columns)
+    target = Table(qualified_name(catalog, table), table_format, (), add_new_columns, evolve=schema is None)
 
     def read(spark: SparkSession) -> DataFrame:
-        return read_json_records(spark, read_documents(spark, _resolve(spark, pages), one_per_line), schema=schema)
+        return _parsed(read_json_records, read_documents(spark, _resolve(spark, pages), one_per_line), schema)
 
     return LandingJob("etl_salesforce", "salesforce", _describe(pages), read, target, mode)
 
@@ -162,14 +167,15 @@ def onestream_job(
     """Load the responses of one finance report endpoint into a catalog table.
 
     ``payloads`` is a folder with each endpoint's responses under the endpoint's path, one per file
-    or ``one_per_line``, or else a table with ``endpoint`` and ``body``.
+    or ``one_per_line``, or else a table with ``endpoint`` and ``body``. Without ``schema`` the
+    table follows the responses: it gains their new fields and wider types.
     """
-    target = Table(qualified_name(catalog, table), table_format, add_new_columns=add_new_columns)
+    target = Table(qualified_name(catalog, table), table_format, (), add_new_columns, evolve=schema is None)
 
     def read(spark: SparkSession) -> DataFrame:
         if isinstance(payloads, str):
-            return read_json_payload(spark, read_documents(spark, _below(payloads, endpoint), one_per_line), schema)
-        return read_json_payload(spark, _resolve(spark, payloads).where(F.col("endpoint") == endpoint), schema)
+            return _parsed(read_json_payload, read_documents(spark, _below(payloads, endpoint), one_per_line), schema)
+        return _parsed(read_json_payload, _resolve(spark, payloads).where(F.col("endpoint") == endpoint), schema)
 
     return LandingJob("etl_onestream", "onestream", endpoint, read, target, mode)
 
@@ -185,6 +191,14 @@ def append_crm_records(
     return salesforce_job(pages, table, catalog, "append", schema=schema).run(spark)
 
 
+def _parsed(read: Callable[..., DataFrame], documents: DataFrame, schema: RecordSchema | None) -> DataFrame:
+    """A pull without records is a load without rows, and without columns of its own."""
+    try:
+        return read(documents.sparkSession, documents, schema=schema)
+    except NoRecordsError:
+        return documents.sparkSession.range(0).select()
+
+
 def _resolve(spark: SparkSession, source: Documents | Deferred) -> Documents:
     return source(spark) if callable(source) else source
 

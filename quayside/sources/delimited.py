@@ -28,6 +28,7 @@ def read_delimited(
     *,
     columns: Sequence[str] | None = None,
     multiline: bool = False,
+    keep: Sequence[str] = (),
     **reader_options: str | bool,
 ) -> DataFrame:
     """One row per data line, every column as text. Fields count by position; surplus ones go.
@@ -36,6 +37,7 @@ def read_delimited(
     Spark's reader, such as ``enforceSchema=False`` to fail on a header that differs, and need real
     files. ``multiline`` lets quoted fields span lines. Each file is then read whole, because Spark's
     reader garbles one that mixes LF and CRLF; state ``lineSep`` to stream files too large for that.
+    ``keep`` names columns of packed files to put in front.
     """
     if multiline and not reader_options and not isinstance(files, DataFrame):
         files = spark.read.text(path_list(files), wholetext=True).select(F.col("value").alias("file_text"))
@@ -43,8 +45,8 @@ def read_delimited(
         if reader_options:
             raise ValueError(f"Packed files take no reader options: {sorted(reader_options)}")
         names = columns or _usual_header(files, delimiter)
-        lines = data_lines(files.select("file_text"), delimiter, multiline)
-        return lines.select(*fields_by_position(names))
+        lines = data_lines(files.select(*keep, "file_text"), delimiter, multiline)
+        return lines.select(*keep, *fields_by_position(names))
 
     options = {"header": True, "delimiter": delimiter, "multiLine": multiline, "escape": '"'}
     reader = spark.read.options(**{**options, **reader_options})

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.latest import latest_per_key
+from quayside.operators.frames import literal_rows
 from quayside.sources.delimited import Files, path_list, read_delimited
+from quayside.workspace import modified_millis
 
 FILE_TYPES = ("parquet", "csv")
 
@@ -39,25 +41,31 @@ def read_landing_files(
 
 
 def read_whole_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """A directory as a packed folder. Spark does not read files of zero bytes, so they are absent."""
-    return as_packed(spark.read.text(path_list(path), wholetext=True))
+    """A directory as a packed folder. Spark lists files of zero bytes but does not read them, so they are added."""
+    texts = spark.read.text(path_list(path), wholetext=True)
+    listed = literal_rows(spark, ({"path": name} for name in texts.inputFiles()), "path string")
+    with_bytes = spark.read.load(path_list(path), "binaryFile").select(_uniform(F.col("_metadata.file_path")))
+    empty = listed.select(_uniform(F.col("path"))).subtract(with_bytes).toLocalIterator()
+    stamps = ({"path": name, "millis": modified_millis(spark, unquote(name))} for [name] in empty)
+    described = _packed(F.col("path"), F.timestamp_millis("millis"), F.lit(""))
+    return as_packed(texts).union(literal_rows(spark, stamps, "path string, millis long").select(described))
 
 
 def as_packed(whole_texts: DataFrame) -> DataFrame:
     """A batch or stream from the whole-text reader as file_path, folder, modified_at and file_text."""
-    path = F.col("_metadata.file_path")
-    modified_in_utc = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
-    return whole_texts.select(
-        path.alias("file_path"),
+    file = F.col("_metadata")
+    return whole_texts.select(_packed(file["file_path"], file["file_modification_time"], F.col("value")))
+
+
+def _packed(path: Column, modified: Column, text: Column) -> list[Column]:
+    return [
+        _uniform(path).alias("file_path"),
         F.split_part(path, F.lit("/"), F.lit(-2)).alias("folder"),
-        modified_in_utc.alias("modified_at"),
-        F.col("value").alias("file_text"),
-    )
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
+        text.alias("file_text"),
+    ]
 
 
-def current_versions(library: DataFrame, relative_urls: Sequence[str] | None = None) -> DataFrame:
-    """What a download gives: the greatest ``version_no`` of the named library files, or of all."""
-    if relative_urls is not None:
-        library = library.where(F.col("relative_url").isin(*relative_urls))
-    versions = library.select("relative_url", "version_no", "file_text")
-    return latest_per_key(versions, ["relative_url"], ["version_no"])
+def _uniform(path: Column) -> Column:
+    """Spark writes an address without a host now with one slash and now with three."""
+    return F.regexp_replace(path, r"\A(\w+):///", "$1:/")

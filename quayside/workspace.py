@@ -119,6 +119,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    file_system, located = _locate(spark, path)
+    return file_system.getFileStatus(located).getModificationTime()
+
+
 def _new_folder(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/{_new_name()}"
 
