@@ -15,17 +15,17 @@ def pull_completeness(pages: DataFrame) -> DataFrame:
     A page is usable if it is valid JSON with a whole ``totalSize``. Of several usable fetches of a
     page the last counts, so a retry makes up for a broken one.
     """
-    body, size = F.col("body"), F.col("size")
-    parsed = with_computed_once(
-        pages,
-        size=json_text.parse_whole(body, "struct<totalSize: double>")["totalSize"],
-        rest=F.from_json(body, "done boolean, records array<string>"),
-    )
+    body, size, rest = F.col("body"), F.col("page.totalSize"), "done: boolean, records: array<string>"
+    # Nearly all pages parse in one go. In the others, a misfit beside the size must not spoil the size.
+    at_once = json_text.parse_whole(body, f"struct<{rest}, totalSize: double>")
+    size_alone = json_text.parse_whole(body, "struct<totalSize: double>")["totalSize"]
+    in_parts = F.from_json(body, f"struct<{rest}>").withField("totalSize", size_alone)
+    parsed = with_computed_once(pages, page=F.coalesce(at_once, in_parts))
     summary = F.struct(
         "page_id",
         size.try_cast("bigint").alias("total_size"),
-        "rest.done",
-        F.coalesce(F.array_size("rest.records"), F.lit(0)).alias("records"),
+        "page.done",
+        F.coalesce(F.array_size("page.records"), F.lit(0)).alias("records"),
     )
     kept = F.col("kept")
     slots = (
@@ -48,10 +48,6 @@ def pull_completeness(pages: DataFrame) -> DataFrame:
 
 def discover_fields(pages: DataFrame) -> DataFrame:
     """Per object and top-level key: the type of all its values, how often it occurs, and since when."""
-    marked = with_computed_once(pages, marked=json_text.mark_strings(F.col("body")))
-    records = json_text.member_records(F.col("marked"), f"{json_text.STRING_MARK}records", "map<string, string>")
-    page = "object_name", "fetched_at"
-    values = marked.select(*page, F.explode(records).alias("record")).select(*page, F.explode("record"))
     kind = F.col("kind")
 
     def all_are(*kinds: str) -> Column:
@@ -66,7 +62,8 @@ def discover_fields(pages: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        values.groupBy("object_name", "key", json_text.kind_of_marked(F.col("value")).alias("kind"))
+        _marked_values(pages)
+        .groupBy("object_name", "key", json_text.kind_of_marked(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("values"), F.min("fetched_at").alias("fetched_at"))
         .groupBy("object_name", json_text.unmarked(F.col("key")).alias("field_name"))
         .agg(
@@ -76,3 +73,21 @@ def discover_fields(pages: DataFrame) -> DataFrame:
             F.min("fetched_at").alias("first_seen_at"),
         )
     )
+
+
+def text_cells(pages: DataFrame) -> DataFrame:
+    """Every top-level string of every record, as ``dataset``, ``column_name`` and ``value``."""
+    texts = _marked_values(pages).where(F.col("value").startswith(json_text.STRING_MARK))
+    return texts.select(
+        F.concat(F.lit("crm:"), "object_name").alias("dataset"),
+        json_text.unmarked(F.col("key")).alias("column_name"),
+        json_text.unmarked(F.col("value")).alias("value"),
+    )
+
+
+def _marked_values(pages: DataFrame) -> DataFrame:
+    """One row per top-level ``key`` and ``value`` of every record, with marks that tell strings from other values."""
+    marked = with_computed_once(pages, marked=json_text.mark_strings(F.col("body")))
+    records = json_text.member_records(F.col("marked"), f"{json_text.STRING_MARK}records", "map<string, string>")
+    page = "object_name", "fetched_at"
+    return marked.select(*page, F.explode(records).alias("record")).select(*page, F.explode("record"))

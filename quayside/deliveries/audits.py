@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import field_at
 from quayside.functions.typed_text import CHECKED_TYPES, PLAIN_FORMATS
-from quayside.sources.declared import DeclaredSchema, schemas_as_rows
+from quayside.operators.joins import salted_join
 from quayside.sources.delimited import data_lines, lower_case_header
 
 
-def audit_headers(files: DataFrame, schemas: Mapping[str, DeclaredSchema]) -> DataFrame:
+def audit_headers(files: DataFrame, schema_files: DataFrame) -> DataFrame:
     """For each file of a declared folder: whether its header names the declared columns, in any case."""
     found, expected = F.col("found"), F.col("expected")
-    declared = schemas_as_rows(files.sparkSession, schemas).select(
+    declared = _by_folder(schema_files).select(
         "folder", F.transform("declared", lambda column: F.lower(column["source_name"])).alias("expected")
     )
-    headers = files.join(F.broadcast(declared), "folder").select(
-        "file_path", expected, F.coalesce(lower_case_header(), F.array()).alias("found")
-    )
+    header = F.coalesce(lower_case_header(), F.array()).alias("found")
+    headers = salted_join(files.select("folder", "file_path", header), declared, ["folder"], sample_from=files)
     verdict = (
         F.when(F.size(found) == 0, "empty")
         .when(found == expected, "match")
@@ -37,15 +34,14 @@ def audit_headers(files: DataFrame, schemas: Mapping[str, DeclaredSchema]) -> Da
     )
 
 
-def score_columns(files: DataFrame, schemas: Mapping[str, DeclaredSchema]) -> DataFrame:
+def score_columns(files: DataFrame, schema_files: DataFrame) -> DataFrame:
     """For each declared column: its lines, empty fields and fields of the wrong type.
 
     The rules travel as data, so one scan serves any number of folders.
     """
-    declared = schemas_as_rows(files.sparkSession, schemas)
-    lines = data_lines(files.select("folder", "file_text").where(F.col("folder").isin(*schemas)))
-    rules = declared.select("folder", F.inline("declared"))
-    cells = lines.join(F.broadcast(rules), "folder").withColumn("text", field_at(F.col("fields"), F.col("column_no")))
+    ruled = salted_join(files.select("folder", "file_text"), _by_folder(schema_files), ["folder"])
+    cells = data_lines(ruled).select("folder", "fields", F.inline("declared"))
+    cells = cells.withColumn("text", field_at(F.col("fields"), F.col("column_no")))
 
     text, declared_type = F.col("text"), F.col("declared_type")
     is_bad = F.coalesce(*(F.when(declared_type == t, PLAIN_FORMATS.misfits(text, t)) for t in CHECKED_TYPES))
@@ -55,8 +51,15 @@ def score_columns(files: DataFrame, schemas: Mapping[str, DeclaredSchema]) -> Da
         F.count_if(is_bad).alias("bad_count"),
     )
     passed = (F.col("bad_count") == 0) & (~F.col("is_required") | (F.col("null_count") == 0))
-    scored = rules.join(counts, ["folder", "column_no"], "left").fillna(0).withColumn("passed", passed)
-    return scored.drop("declared_type", "is_required")
+    rules = schema_files.select("folder", "column_no", "source_name", "is_required")
+    scored = rules.join(counts, ["folder", "column_no"], "left").fillna(0)
+    return scored.withColumn("passed", passed).drop("is_required")
+
+
+def _by_folder(schema_files: DataFrame) -> DataFrame:
+    """One row per ``folder``, with its columns in order in the array ``declared``."""
+    declaration = F.struct("column_no", "source_name", "declared_type")
+    return schema_files.groupBy("folder").agg(F.sort_array(F.collect_list(declaration)).alias("declared"))
 
 
 def _listed(names: Column) -> Column:

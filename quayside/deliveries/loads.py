@@ -16,6 +16,7 @@ from quayside.session import side_by_side
 from quayside.sinks.folders import Folder
 from quayside.sources.declared import DeclaredColumn, DeclaredSchema, field_count
 from quayside.sources.delimited import data_lines
+from quayside.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -30,13 +31,16 @@ class TypedLoader:
 
     def load_good_lines(self, files: DataFrame, target: str, quarantine: str) -> tuple[Load, Load]:
         """Land the lines that fit, and quarantine the others with their place, reason and raw text."""
-        fault = F.col("fault")
+        is_good = F.col("fault").isNull()
         lines = with_computed_once(self._lines(files), fault=self._fault(check_required=True))
-        rejected = lines.where(fault.isNotNull()).select("file_path", "line_no", "fault.*", "raw_line")
-        good = self._typed(lines.where(fault.isNull()))
+        rejection = F.struct("file_path", "line_no", "fault.reason", "fault.source_name", "raw_line")
+        outcomes = F.when(is_good, F.struct(*self._values())).alias("good"), F.when(~is_good, rejection).alias("bad")
+        parsed = stage(lines.select(*outcomes))
+        good, rejected = (parsed.rows.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("good", "bad"))
         landed, quarantined = side_by_side(
             files.sparkSession, lambda: self._land(good, target), lambda: self._land(rejected, quarantine)
         )
+        parsed.discard()
         return landed, quarantined
 
     def load_good_files(self, files: DataFrame, target: str, verdicts: str) -> tuple[Load, Load]:
@@ -53,13 +57,13 @@ class TypedLoader:
         judged = self._land(counts.withColumn("accepted", F.col("bad_lines") == 0), verdicts)
         refused = judged.read_own().where(~F.col("accepted")).select("file_path")
         accepted = files.join(refused, "file_path", "anti")
-        return self._land(self._typed(self._lines(accepted), "file_path"), target), judged
+        return self._land(self._lines(accepted).select("file_path", *self._values()), target), judged
 
     def _lines(self, files: DataFrame) -> DataFrame:
         return data_lines(files.select("file_path", "file_text"), self.delimiter, self.multiline)
 
-    def _typed(self, lines: DataFrame, *keep: str) -> DataFrame:
-        return lines.select(*keep, *(c.value(self.formats).alias(c.source_name) for c in self.schema))
+    def _values(self) -> list[Column]:
+        return [column.value(self.formats).alias(column.source_name) for column in self.schema]
 
     def _land(self, rows: DataFrame, path: str) -> Load:
         return land(rows, "csv", Folder(path), self.mode)

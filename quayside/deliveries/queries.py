@@ -18,9 +18,9 @@ from quayside.operators.standardize import AUDIT_COLUMNS, with_stamp_flag
 from quayside.plans.jobs import csv_job
 from quayside.plans.landing import land
 from quayside.sinks.folders import Folder
-from quayside.sources.declared import DeclaredColumn, DeclaredSchema, declared_schemas
+from quayside.sources.declared import DeclaredColumn, DeclaredSchema, declared_schema
 from quayside.sources.delimited import lines_by_header, read_delimited
-from quayside.sources.files import current_versions
+from quayside.sources.library import current_versions
 from quayside.workspace import Workspace
 from quayside.zone import LandingZone
 
@@ -58,13 +58,13 @@ def csv_strict_file_gate(spark: SparkSession, zone_dir: str, out: Workspace | No
 def csv_schema_conformance(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Score every declared column of every folder."""
     zone = LandingZone(spark, zone_dir)
-    return audits.score_columns(zone.csv_folder(), declared_schemas(zone.raw("schema_files")))
+    return audits.score_columns(zone.csv_folder(), zone.raw("schema_files"))
 
 
 def csv_header_audit(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Find the files that a read by position would get wrong."""
     zone = LandingZone(spark, zone_dir)
-    return audits.audit_headers(zone.raw("csv_files"), declared_schemas(zone.raw("schema_files")))
+    return audits.audit_headers(zone.raw("csv_files"), zone.raw("schema_files"))
 
 
 def csv_draft_schemas(spark: SparkSession, zone_dir: str) -> DataFrame:
@@ -118,4 +118,4 @@ def library_version_diff(spark: SparkSession, zone_dir: str) -> DataFrame:
 
 def _payments(spark: SparkSession, zone_dir: str) -> tuple[DeclaredSchema, DataFrame]:
     zone = LandingZone(spark, zone_dir)
-    return declared_schemas(zone.raw("schema_files"))["payments"], zone.csv_folder("payments")
+    return declared_schema(zone.raw("schema_files"), "payments"), zone.csv_folder("payments")

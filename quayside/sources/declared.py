@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import field_at
 from quayside.functions.typed_text import PLAIN_FORMATS, TextFormats
-from quayside.operators.frames import literal_rows
 from quayside.sources.delimited import Files, read_delimited
 
-# A schema file is configuration: it becomes expressions and is broadcast, so its size is checked.
-MAX_DECLARED_COLUMNS = 100_000
-_COLUMN_FIELDS = "column_no: int, source_name: string, declared_type: string, is_required: boolean"
+_COLUMN_FIELDS = "column_no int, source_name string, declared_type string, is_required boolean"
 
 
 @dataclass(frozen=True)
@@ -60,26 +56,14 @@ def field_count(schema: DeclaredSchema) -> int:
 
 def read_schema_file(spark: SparkSession, path: str) -> DeclaredSchema:
     """One folder's schema, from a CSV file with the header column_no,source_name,declared_type,is_required."""
-    rows = spark.read.csv(path, _COLUMN_FIELDS.replace(":", ""), header=True, enforceSchema=False, mode="FAILFAST")
-    schemas = declared_schemas(rows.withColumn("folder", F.lit(path)))
-    if not schemas:
-        raise ValueError(f"{path} declares no column")
-    return schemas[path]
-
-
-def declared_schemas(schema_file: DataFrame) -> dict[str, DeclaredSchema]:
-    """Each folder's columns in order."""
-    fields = schema_file.select("folder", "column_no", "source_name", "declared_type", "is_required")
-    rows = fields.take(MAX_DECLARED_COLUMNS + 1)
-    if len(rows) > MAX_DECLARED_COLUMNS:
-        raise ValueError(f"More than {MAX_DECLARED_COLUMNS} declared columns; check fewer folders at a time")
-    schemas = defaultdict(list)
-    for folder, *declaration in sorted(rows):
-        schemas[folder].append(DeclaredColumn(*declaration))
-    return dict(schemas)
-
-
-def schemas_as_rows(spark: SparkSession, schemas: Mapping[str, DeclaredSchema]) -> DataFrame:
-    """One row per ``folder``, with its columns in the array ``declared``."""
-    rows = ({"folder": folder, "declared": list(map(asdict, schema))} for folder, schema in schemas.items())
-    return literal_rows(spark, rows, f"folder string, declared array<struct<{_COLUMN_FIELDS}>>")
+    rows = spark.read.csv(path, _COLUMN_FIELDS, header=True, enforceSchema=False, mode="FAILFAST")
+    return declared_schema(rows.withColumn("folder", F.lit(path)), path)
+
+
+def declared_schema(schema_files: DataFrame, folder: str) -> DeclaredSchema:
+    """One folder's columns in order. They become a query's expressions, so they are fetched, but no others are."""
+    own = schema_files.where(F.col("folder") == folder)
+    columns = own.select("column_no", "source_name", "declared_type", "is_required").collect()
+    if not columns:
+        raise ValueError(f"{folder} declares no column")
+    return [DeclaredColumn(*declaration) for declaration in sorted(columns)]

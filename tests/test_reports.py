@@ -10,7 +10,7 @@ from quayside.changes.feed import ChangeFeed
 from quayside.deliveries.drafts import draft_schema
 from quayside.lineage.graph import outdated_targets
 from quayside.lineage.health import outages
-from quayside.sources.declared import DeclaredColumn, declared_schemas
+from quayside.sources.declared import DeclaredColumn, declared_schema
 from tests.support import bag, frame
 
 
@@ -36,7 +36,7 @@ def test_a_draft_schema_tolerates_a_little_dirt_and_keeps_codes_as_text(spark):
     ]
     names = ["Id", "Code", "Amount", "Day", "Dirty", "Unused"]
     draft = draft_schema(frame(spark, ", ".join(f"{name} string" for name in names), rows))
-    assert declared_schemas(draft.withColumn("folder", F.lit("new")))["new"] == [
+    assert declared_schema(draft.withColumn("folder", F.lit("new")), "new") == [
         DeclaredColumn(1, "Id", "bigint", True),
         DeclaredColumn(2, "Code", "string", True),
         DeclaredColumn(3, "Amount", "decimal", False),
