@@ -1 +1 @@
-"""Rewrite landed tables: remove doubled rows, and carry out erasure requests."""
+"""Rewrite landed tables: remove doubled rows, roll loads back, and carry out erasure requests."""

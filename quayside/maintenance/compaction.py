@@ -4,24 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.functions.names import column
+from quayside.operators.joins import salted_join
 from quayside.operators.latest import earliest_per_key
 from quayside.operators.standardize import INGESTION_TIMESTAMP
 from quayside.sinks.rewrite import finish_rewrite, rewrite_table, table_layout, whole_partitions
 from quayside.sinks.tables import read_table
+from quayside.workspace import scoped_stages, stage
 
+# An identity with more rows than this is reduced in every task before its rows move.
+MANY_COPIES = 10_000
 
+
+@scoped_stages
 def compact_table(spark: SparkSession, table: str, identity: Sequence[str], touched_by: Column | None = None) -> None:
     """Of rows with the same ``identity`` keep the one landed first, and merge the small files.
 
     With ``touched_by``, such as a recent ingestion time, only the partitions that hold such a row
     are compacted. The table keeps its name and partitions, and a stop at any point loses no row.
-    Rebalancing merges small partitions into one file each and splits large ones over many tasks.
     """
     finish_rewrite(spark, table)
     rows, scope = read_table(spark, table), "static"
     if touched_by is not None:
         rows, scope = whole_partitions(rows.where(touched_by), table), "dynamic"
-    kept = earliest_per_key(rows, identity, [INGESTION_TIMESTAMP])
-    rewrite_table(kept.hint("rebalance", *table_layout(spark, table).partition_cols), table, scope)
+    rewrite_table(first_landings(rows, identity, table_layout(spark, table).partition_cols), table, scope)
+
+
+def first_landings(rows: DataFrame, identity: Sequence[str], partition_cols: Sequence[str]) -> DataFrame:
+    """The earliest row of each identity, laid out for few and large files.
+
+    Whole rows move once, in ranges of partition and identity. That brings copies together, gathers
+    small partitions and splits large ones. It would miss copies in different partitions and overload
+    a task with very many, so a look at the narrow columns first finds those rare identities.
+    """
+    key = F.xxhash64(*map(column, identity))
+    place = F.xxhash64(F.lit(0), *(part for name in partition_cols for part in (column(name), column(name).isNull())))
+    unusual = stage(
+        rows.groupBy(key.alias("_identity"))
+        .agg(((F.count("*") > MANY_COPIES) | (F.min(place) != F.max(place))).alias("is_unusual"))
+        .where("is_unusual")
+    )
+    if unusual.count:
+        keyed = rows.withColumn("_identity", key)
+        rare, usual = (salted_join(keyed, unusual.rows, ["_identity"], how) for how in ("semi", "anti"))
+        rows = usual.unionByName(earliest_per_key(rare, identity, [INGESTION_TIMESTAMP])).drop("_identity")
+    layout = list(dict.fromkeys([*partition_cols, *identity]))
+    return earliest_per_key(rows.repartitionByRange(*map(column, layout)), layout, [INGESTION_TIMESTAMP])

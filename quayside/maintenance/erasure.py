@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join
 from quayside.session import side_by_side
-from quayside.sinks.rewrite import finish_rewrite, rewrite_table, table_layout, whole_partitions
-from quayside.sinks.tables import read_table, write_table
-from quayside.workspace import stage
+from quayside.sinks.rewrite import delete_rows, finish_rewrite, rewrite_table, table_layout, whole_partitions
+from quayside.sinks.tables import read_table, table_exists, write_table
 
 
 @dataclass(frozen=True)
@@ -31,11 +30,14 @@ def erase(
 ) -> None:
     """Delete the requested rows of ``table``, scrub their traces, and append one audit row for each.
 
-    Files are overwritten, so no Parquet file with erased values remains; snapshot formats also
-    need their old snapshots expired. The requests go last, so a stopped run can simply be repeated.
-    The audit holds only the key, the rows scrubbed per dependent, and the ``rows_left`` afterwards.
+    The affected partitions are overwritten, so no Parquet file with erased values remains; snapshot
+    formats also need their old snapshots expired. The audit holds only the key, the rows scrubbed per
+    dependent, ``started_at``, and the ``rows_left`` afterwards.
+
+    The requests and their counts are stored in ``<audit_table>_pending`` before anything changes. A call
+    after a stop finishes those first, so the audit is the same as if there had been no stop.
     """
-    tables = [*(dependent.table for dependent in dependents), table]
+    tables, pending = [*(dependent.table for dependent in dependents), table], f"{audit_table}_pending"
     for name in tables:
         finish_rewrite(spark, name)
 
@@ -43,18 +45,24 @@ def erase(
         holders = union_by_name(read_table(spark, name).select(key) for name in names)
         return keys.join(holders.groupBy(key).agg(F.count("*").alias(label)), key, "left").fillna({label: 0})
 
-    counted = read_table(spark, table).where(is_requested).select(key).distinct()
+    def carry_out_pending() -> None:
+        requests = read_table(spark, pending)
+        keys = requests.select(key)
+        if not keys.isEmpty():
+            scrubs = (partial(_scrub, dependent, keys) for dependent in dependents)
+            side_by_side(spark, *scrubs, partial(delete_rows, spark, table, partial(_marked, keys)))
+        if table_exists(spark, audit_table):
+            requests = requests.join(read_table(spark, audit_table), [key, "started_at"], "anti")
+        write_table(with_count(requests, "rows_left", tables), audit_table, "append")
+        spark.sql(f"DROP TABLE {pending}")
+
+    if table_exists(spark, pending):
+        carry_out_pending()
+    counted = read_table(spark, table).where(is_requested).select(key).dropna().distinct()
     for dependent in dependents:
         counted = with_count(counted, dependent.label, [dependent.table])
-    requests = stage(counted)
-
-    if requests.count:
-        keys = requests.rows.select(key)
-        side_by_side(spark, *(partial(_scrub, dependent, keys) for dependent in dependents))
-        rewrite_table(read_table(spark, table).join(keys, key, "anti"), table)
-
-    write_table(with_count(requests.rows, "rows_left", tables), audit_table, "append")
-    requests.discard()
+    write_table(counted.withColumn("started_at", F.current_timestamp()), pending, "overwrite")
+    carry_out_pending()
 
 
 def _scrub(dependent: Dependent, keys: DataFrame) -> None:
@@ -64,6 +72,9 @@ def _scrub(dependent: Dependent, keys: DataFrame) -> None:
     partition_cols = {name.lower() for name in table_layout(spark, dependent.table).partition_cols}
     if partition_cols and partition_cols.isdisjoint(map(str.lower, names)):
         rows, scope = whole_partitions(salted_join(rows, keys, keys.columns, "semi"), dependent.table), "dynamic"
-    marked = salted_join(rows, keys.withColumn("_is_erased", F.lit(True)), keys.columns, "left")
     cleared = {name: F.when(F.isnull("_is_erased"), F.col(name)) for name in names}
-    rewrite_table(marked.withColumns(cleared).drop("_is_erased"), dependent.table, scope)
+    rewrite_table(_marked(keys, rows, "_is_erased").withColumns(cleared).drop("_is_erased"), dependent.table, scope)
+
+
+def _marked(keys: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    return salted_join(rows, keys.withColumn(name, F.lit(True)), keys.columns, "left")

@@ -4,34 +4,41 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.times import month_text
 from quayside.maintenance.erasure import Dependent, erase
 from quayside.plans.landing import land
 from quayside.session import side_by_side
 from quayside.sinks.tables import Table, read_table
+from quayside.sinks.upsert import range_shard
 from quayside.workspace import Workspace
 from quayside.zone import LandingZone
 
-SOURCE_SYSTEMS = {"erp_customers": "sqlserver", "erp_invoices": "sqlserver", "invoice_changes": "qlik_replicate"}
-
 
 def erase_requested_customers(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
     """Erase the customers who asked for it from the landed tables, and return the audit.
 
-    Of the tables for customers, invoices and changes, those that are not landed yet are landed first.
+    Of the tables for customers, invoices and changes, those that are not landed yet are landed first,
+    in partitions, so that a request has only those rewritten which hold its customer.
     """
     zone, out = LandingZone(spark, zone_dir), out or Workspace(spark)
-    landings = (
-        partial(land, zone.raw(name), source_system, Table(out.table(name)), "ignore")
-        for name, source_system in SOURCE_SYSTEMS.items()
+
+    def land_once(name: str, source_system: str, **partition: Column) -> None:
+        target = Table(out.table(name), partition_cols=list(partition))
+        land(zone.raw(name).withColumns(partition), source_system, target, "ignore")
+
+    side_by_side(
+        spark,
+        partial(land_once, "erp_customers", "sqlserver", id_range=range_shard("CustomerID")),
+        partial(land_once, "erp_invoices", "sqlserver", invoice_month=month_text(F.col("InvoiceDate"))),
+        partial(land_once, "invoice_changes", "qlik_replicate", landed_month=month_text(F.col("LandedAt"))),
     )
-    side_by_side(spark, *landings)
     dependents = [
         Dependent(out.table("erp_invoices"), "invoice_rows", scrubbed=["memo_text"]),
         Dependent(out.table("invoice_changes"), "change_rows", scrubbed=["memo_text"]),
     ]
     audit = out.table("erasure_audit")
     erase(spark, out.table("erp_customers"), "customer_id", F.col("erase_requested"), dependents, audit)
-    return read_table(spark, audit)
+    return read_table(spark, audit).drop("started_at")
