@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from quayside.catalog import crawls
 from quayside.catalog.columns import read_catalogue, register_datasets
 from quayside.catalog.profile import profile_columns
+from quayside.catalog.references import discover_references, key_cells
 from quayside.catalog.sketches import DailySketches, frequent_values
 from quayside.catalog.tags import TagModel
+from quayside.crm.pulls import text_cells
 from quayside.functions.times import moment
 from quayside.operators.frames import union_by_name
-from quayside.workspace import Workspace
+from quayside.sinks.tables import publish_table
+from quayside.workspace import Workspace, scoped_stages
 from quayside.zone import TYPED_TABLES, LandingZone
 
 LAYOUT_CANDIDATES = ("InvoiceNo", "CustomerID", "CompanyCode", "DocStatus")
@@ -26,6 +29,14 @@ def catalog_columns(spark: SparkSession, zone_dir: str, out: Workspace | None =
     return read_catalogue(spark, catalogue)
 
 
+@scoped_stages
+def catalog_join_discovery(spark: SparkSession, zone_dir: str, out: Workspace | None = None) -> DataFrame:
+    """Find the columns whose values refer to other columns, and record these join paths in the catalogue."""
+    zone, out = LandingZone(spark, zone_dir), out or Workspace(spark)
+    cells = union_by_name([*(key_cells(name, zone.raw(name)) for name in TYPED_TABLES), text_cells(zone.crm_pages())])
+    return publish_table(discover_references(cells), out.table("join_paths"))
+
+
 def column_name_mapping(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Map every crawled column name to its landed name."""
     return crawls.name_mapping(_crawled_columns(spark, zone_dir))

@@ -1,0 +1,58 @@
+"""Discover from their values which columns refer to which.
+
+All columns of all datasets go through one aggregation by value, so no pair of columns is ever
+joined. Values that occur in the same set of columns are then counted together, and only those
+few sets are expanded into pairs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.functions.names import column
+from quayside.workspace import materialize
+
+_KEY_TYPES = ("string", "bigint")
+
+
+def key_cells(dataset: str, rows: DataFrame) -> DataFrame:
+    """The text and bigint values of a table, one per row, as ``dataset``, ``column_name`` and ``value``."""
+    names = [name for name, kind in rows.dtypes if kind in _KEY_TYPES]
+    cells = F.map_from_arrays(F.lit(names), F.array(*(column(name).cast("string") for name in names)))
+    return rows.select(F.lit(dataset).alias("dataset"), F.explode(cells).alias("column_name", "value"))
+
+
+def discover_references(cells: DataFrame, min_percent: int = 80) -> DataFrame:
+    """The ordered pairs of columns in which ``min_percent`` of the first one's distinct values occur in the second.
+
+    Values are compared as exact text; null and the empty string are none. All counts are exact, and
+    ``to_is_unique`` tells whether a join along the pair keeps the first side's row count.
+    """
+    holder = F.struct("dataset", "column_name", "is_repeated")
+    patterns = materialize(
+        cells.where("value <> ''")
+        .groupBy("value", "dataset", "column_name")
+        .agg((F.count("*") > 1).alias("is_repeated"))
+        .groupBy("value")
+        .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
+        .groupBy("holders")
+        .agg(F.count("*").alias("n"))
+    )
+    columns = (
+        patterns.select("n", F.inline("holders"))
+        .groupBy("dataset", "column_name")
+        .agg(F.sum("n").alias("values"), (~F.bool_or("is_repeated")).alias("is_unique"))
+    )
+    source, target = ["from_dataset", "from_column"], ["to_dataset", "to_column"]
+    return (
+        patterns.select("n", "holders", F.inline("holders").alias(*source, "from_repeats"))
+        .select("n", *source, F.inline("holders").alias(*target, "to_repeats"))
+        .where("from_dataset <> to_dataset OR from_column <> to_column")
+        .groupBy(*source, *target)
+        .agg(F.sum("n").alias("shared_values"))
+        .join(columns.drop("is_unique").toDF(*source, "from_values"), source)
+        .where(F.col("shared_values") * 100 >= F.col("from_values") * min_percent)
+        .join(columns.toDF(*target, "to_values", "to_is_unique"), target)
+        .select(*source, *target, "from_values", "to_values", "shared_values", "to_is_unique")
+    )

@@ -35,6 +35,7 @@ _JOB_PACKAGES = (
     "lineage",
     "quality",
     "maintenance",
+    "marts",
 )
 
 

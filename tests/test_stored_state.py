@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from quayside import Table, land, write_table
 from quayside.deliveries.manifest import Manifest
 from quayside.finance.balances import BalanceTable
-from quayside.maintenance import erasure
-from quayside.maintenance.compaction import compact_table
+from quayside.maintenance import compaction, erasure
+from quayside.maintenance.compaction import compact_table, first_landings
+from quayside.maintenance.queries import erase_requested_customers
+from quayside.maintenance.rollback import roll_back_load
+from quayside.marts.star import Dimension, Facts
 from quayside.quality.control_totals import control_totals
+from quayside.sinks import rewrite
 from quayside.sinks.tables import read_table
-from tests.support import Stopped, bag, frame
+from tests.support import Stopped, arrow_table, bag, frame, plan_of
 
 
 def test_compaction_keeps_the_first_landing_of_each_row_in_fewer_files(spark, out):
@@ -36,6 +40,63 @@ def test_compaction_can_leave_old_partitions_alone(spark, out):
     assert bag(table.read(spark).select("seq")) == bag(zip([1, 1, 2, 3]))
 
 
+def test_compaction_moves_whole_rows_once(spark, sample_zone):
+    rows = spark.read.parquet(f"{sample_zone}/invoice_changes.parquet")
+    stamped = rows.withColumn("ingestion_timestamp", F.col("LandedAt"))
+    assert plan_of(first_landings(stamped, ["header__change_seq"], ["CompanyCode"])).count(") Exchange") == 1
+
+
+def test_compaction_finds_copies_across_partitions_and_very_many(spark, monkeypatch):
+    monkeypatch.setattr(compaction, "MANY_COPIES", 5)
+    rows = [(1, "b", 1), (1, "a", 2), (None, None, 2), (None, "a", 1), (3, "a", 5), *((2, "a", n) for n in range(9))]
+    kept = first_landings(frame(spark, "seq int, month string, ingestion_timestamp int", rows), ["seq"], ["month"])
+    assert bag(kept) == bag([(1, "b", 1), (None, "a", 1), (3, "a", 5), (2, "a", 0)])
+
+
+@pytest.mark.parametrize("partition_cols", [[], ["month"]])
+def test_a_rollback_removes_one_load_even_after_a_stop(spark, out, monkeypatch, partition_cols):
+    def stop(*_arguments):
+        raise Stopped
+
+    table = Table(out.table("changes"), partition_cols=partition_cols)
+    batches = [[(1, "01"), (2, "02"), (2, "02")], [(2, "02"), (3, "it's"), (4, None)], [(2, "02")]]
+    loads = [land(frame(spark, "seq int, month string", rows), "csv", table, "append") for rows in batches]
+    wanted, files = bag(loads[0].read_own().union(loads[2].read_own())), set(table.read(spark).inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(rewrite, "replace_rows", stop)
+        roll_back_load(spark, table.name, loads[1].ingested_at)
+    for _ in range(2):
+        roll_back_load(spark, table.name, loads[1].ingested_at)
+        assert bag(table.read(spark)) == wanted
+    assert files & set(table.read(spark).inputFiles()) == {path for path in files if "month=01" in path}
+
+
+def test_a_star_keeps_its_keys_and_fills_placeholders_in(spark, out):
+    dimension = Dimension(out.table("members"), "member_id", "member_key")
+    facts = Facts(out.table("facts"), "fact_id", dimension)
+
+    def run(members, rows):
+        arriving = frame(spark, "member_id long, city string", members)
+        facts.load(arriving, frame(spark, "fact_id long, member_id long", rows))
+
+    run([(50, "Ur")], [(1, 50), (2, 70), (3, None), (4, 90)])
+    first_files = set(facts.read(spark).inputFiles())
+    for _ in range(2):
+        run([(70, "Kish"), (10, None), (50, "Uruk")], [(4, 90), (5, 70), (6, 20)])
+    assert bag(dimension.read(spark)) == bag(
+        [
+            (None, 0, "none", None),
+            (50, 1, "known", "Uruk"),
+            (70, 2, "late", "Kish"),
+            (90, 3, "placeholder", None),
+            (10, 4, "known", None),
+            (20, 5, "placeholder", None),
+        ]
+    )
+    assert bag(facts.read(spark)) == bag([(1, 1), (2, 2), (3, 0), (4, 3), (5, 2), (6, 5)])
+    assert first_files < set(facts.read(spark).inputFiles())
+
+
 @pytest.fixture
 def erase(spark, out):
     people = [(1, "erase me", True), (2, "Kim", None), (3, "erase me", True)]
@@ -52,7 +113,7 @@ def test_no_file_keeps_erased_values(spark, out, erase):
     scrubbed = [(None, None, "a"), (None, None, "b"), (2, "stays", "b"), (None, "stays", "c")]
     assert bag(read_table(spark, out.table("notes"))) == bag(scrubbed)
     assert bag(read_table(spark, out.table("people"))) == bag([(2, "Kim", None)])
-    assert bag(read_table(spark, out.table("audit"))) == bag([(1, 2, 0), (3, 0, 0)])
+    assert bag(read_table(spark, out.table("audit")).drop("started_at")) == bag([(1, 2, 0), (3, 0, 0)])
     assert not any("erase me" in str(pq.ParquetFile(path).read().to_pylist()) for path in ds.dataset(out.root).files)
 
 
@@ -71,18 +132,46 @@ def test_erasure_from_a_table_that_is_partitioned_by_the_key(spark, out):
     assert bag(read_table(spark, out.table("notes"))) == bag([("a", None), ("b", 2), ("c", None)])
 
 
-def test_a_stopped_erasure_can_be_repeated(spark, out, erase, monkeypatch):
-    rewrite_table = erasure.rewrite_table
+@pytest.mark.parametrize(
+    ("step", "call"), [("write_table", 1), ("rewrite_table", 1), ("delete_rows", 1), ("write_table", 2)]
+)
+@pytest.mark.parametrize("is_done", [False, True])
+def test_a_stopped_erasure_ends_with_the_same_audit(spark, out, erase, monkeypatch, step, call, is_done):
+    real, calls = getattr(erasure, step), []
 
-    def rewrite_and_stop(*arguments):
-        rewrite_table(*arguments)
-        raise Stopped
+    def stop_at_the_call(*arguments):
+        calls.append(step)
+        if len(calls) < call or is_done:
+            real(*arguments)
+        if len(calls) == call:
+            raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(erasure, "rewrite_table", rewrite_and_stop)
+        patch.setattr(erasure, step, stop_at_the_call)
         erase()
     erase()
-    assert bag(read_table(spark, out.table("audit")).select("id", "rows_left")) == bag([(1, 0), (3, 0)])
+    assert bag(read_table(spark, out.table("audit")).drop("started_at")) == bag([(1, 2, 0), (3, 0, 0)])
+    assert bag(read_table(spark, out.table("people"))) == bag([(2, "Kim", None)])
+
+
+def test_the_erasure_job_rewrites_only_the_customers_partitions(spark, out, tmp_path):
+    notes = "CustomerID long, MemoText string, InvoiceDate date, LandedAt timestamp_ntz"
+    rows = [(1, "erase me", "2025-01-01", "2025-01-01"), (500_000, "stays", "2025-02-01", "2025-02-01")]
+    customers = arrow_table("CustomerID long, EraseRequested boolean", [(1, False), (500_000, False)])
+    zone = {"erp_customers": customers} | dict.fromkeys(["erp_invoices", "invoice_changes"], arrow_table(notes, rows))
+    for name, table in zone.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+
+    def files():
+        return {path for name in zone for path in read_table(spark, out.table(name)).inputFiles()}
+
+    assert erase_requested_customers(spark, str(tmp_path), out).isEmpty()
+    request = read_table(spark, out.table("erp_customers")).where("customer_id = 1")
+    rewrite.rewrite_table(request.withColumn("erase_requested", F.lit(True)), out.table("erp_customers"), "dynamic")
+    before = files()
+    assert bag(erase_requested_customers(spark, str(tmp_path), out)) == bag([(1, 1, 1, 0)])
+    untouched = {path.split("/")[-2] for path in before & files()}
+    assert untouched == {"id_range=5", "invoice_month=2025-02", "landed_month=2025-02"}
 
 
 def test_a_newer_pull_replaces_its_slice_in_whatever_order_it_comes(spark, out):
