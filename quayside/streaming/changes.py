@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.changes.feed import ChangeFeed, delay_seconds
 from quayside.changes.state import Replica
-from quayside.functions.times import hour_start, moment
+from quayside.functions.times import hour_start
+from quayside.operators.joins import salted_join
 from quayside.operators.standardize import standardize
-from quayside.sinks.folders import Folder
+from quayside.sinks.rewrite import whole_partitions
+from quayside.sinks.tables import create_table, write_table
 from quayside.sinks.upsert import KeyedTable
 from quayside.streaming.runner import Schedule
-from quayside.streaming.tallies import BATCH_ID, sum_once
+from quayside.workspace import materialize, scoped_stages
 
 
 def land_continuously(files: DataFrame, source_system: str, target: str, schedule: Schedule) -> StreamingQuery:
@@ -37,64 +39,46 @@ def replicate(
 class HourlyActivity:
     """Per commit hour and operation: the distinct changes, the late ones, and the worst delay.
 
-    The folder ``seen_path`` holds the sequence of every change counted, in one partition per batch.
-    A batch is checked only against the commit hours it spans, so Parquet skips the other files.
+    ``seen_table`` holds every change once, in a partition per commit day. A batch reads only the days
+    that it has changes of, and recounts only their hours from there, so a repeat changes nothing.
     """
 
     table: str
-    seen_path: str
+    seen_table: str
     late_after_seconds: int = 3600
 
     def watch(self, files: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.for_each_batch(ChangeFeed.of(files, []).with_values("landed_at").narrow_rows(), self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        figures = (
-            self._record_new_changes(batch, batch_id)
-            .groupBy("hour_start", "change_oper", BATCH_ID)
-            .agg(
-                F.count("*").alias("change_count"),
-                F.count_if(F.col("delay") > self.late_after_seconds).alias("late_count"),
-                F.max("delay").alias("max_delay_seconds"),
-            )
-        )
-        self._figures.merge(figures, _add_figures)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._figures.read(spark).drop(BATCH_ID)
+        changes = ChangeFeed.of(files, []).with_values("landed_at").narrow_rows()
+        return schedule.for_each_batch(changes, lambda batch, _batch_id: self.apply(batch))
 
-    def _record_new_changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the changes that no earlier batch had. A repeat replaces its own partition."""
-        spark, hour = batch.sparkSession, F.col("hour_start")
-        seen = Folder(self.seen_path, [BATCH_ID], "dynamic")
+    @scoped_stages
+    def apply(self, batch: DataFrame) -> None:
         delivered = ChangeFeed.of(batch, []).rows.select(
             "change_seq",
             "change_oper",
             hour_start(F.col("changed_at")).alias("hour_start"),
             delay_seconds().alias("delay"),
-            F.lit(batch_id).cast("bigint").alias(BATCH_ID),
+            F.col("changed_at").cast("date").alias("day"),
         )
-        new = delivered.distinct()
-        if seen.exists(spark):
-            first, last = delivered.select(F.min(hour).cast("string"), F.max(hour).cast("string")).first()
-            earlier = seen.read(spark, delivered.schema).where(
-                (F.col(BATCH_ID) < batch_id) & hour.between(moment(first), moment(last))
-            )
-            change = [name for name in delivered.columns if name != BATCH_ID]
-            first_seen = delivered.union(earlier).groupBy(*change).agg(F.min(BATCH_ID).alias(BATCH_ID))
-            new = first_seen.where(F.col(BATCH_ID) == batch_id)
-        seen.write(new, "overwrite")
-        return seen.read(spark, delivered.schema).where(F.col(BATCH_ID) == batch_id)
+        create_table(batch.sparkSession, self.seen_table, delivered.schema, partition_cols=["day"])
+        hours = materialize(delivered.select("day", "hour_start").distinct())
+        new = delivered.dropDuplicates(["change_seq"]).join(self.seen_in(hours), "change_seq", "anti")
+        write_table(new.hint("rebalance", "day"), self.seen_table, "append")
+        figures = self.seen_in(hours).groupBy("hour_start", "change_oper")
+        recounted = figures.agg(
+            F.count("*").alias("change_count"),
+            F.count_if(F.col("delay") > self.late_after_seconds).alias("late_count"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+        self._figures.upsert(materialize(recounted), version=["change_count"])
 
-    @property
-    def _figures(self) -> KeyedTable:
-        return KeyedTable(self.table, ["hour_start", "change_oper"], shard=F.year("hour_start"))
+    def seen_in(self, hours: DataFrame) -> DataFrame:
+        """The changes that were counted in these hours, each given as ``day`` and ``hour_start``."""
+        return salted_join(whole_partitions(hours, self.seen_table), hours, ["hour_start"], "semi")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._figures.read(spark)
 
-def _add_figures(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hour_start", "change_oper").agg(
-        sum_once("change_count").alias("change_count"),
-        sum_once("late_count").alias("late_count"),
-        F.max("max_delay_seconds").alias("max_delay_seconds"),
-        F.max(BATCH_ID).alias(BATCH_ID),
-    )
+    @property
+    def _figures(self) -> KeyedTable:
+        return KeyedTable(self.table, ["hour_start", "change_oper"], shard=F.trunc("hour_start", "month"))

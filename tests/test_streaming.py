@@ -3,15 +3,22 @@
 from datetime import date, datetime
 from decimal import Decimal
 from json import dumps
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
+from quayside.changes.feed import ChangeFeed
+from quayside.changes.queries import invoice_replica
 from quayside.changes.state import Replica
-from quayside.sinks.upsert import KeyedTable, hash_shard
+from quayside.crm.records import RecordTable
+from quayside.sinks.tables import read_table
+from quayside.sinks.upsert import KeyedTable, range_shard
 from quayside.streaming.changes import HourlyActivity, land_continuously, replicate
 from quayside.streaming.payments import PaymentInbox
 from quayside.streaming.runner import Schedule, stream_landing_files, stream_whole_files
 from quayside.streaming.stages import StageTracker
+from quayside.workspace import Workspace
 from tests.support import bag, frame, write_files
 
 CHANGES = """
@@ -46,22 +53,70 @@ def test_each_file_lands_once(spark, out, deliver):
 
 
 def test_a_late_update_does_not_revive_a_deleted_row(spark, out, deliver):
-    replica = Replica(KeyedTable(out.table("replica"), ["row_id"], hash_shard("row_id")))
+    replica = Replica(KeyedTable(out.table("replica"), ["row_id"], range_shard("row_id")))
     for rows in (ON_TIME, LATE):
         deliver(CHANGES, rows, lambda files, schedule: replicate(files, replica, schedule))
     assert bag(replica.table.read(spark)) == bag([(1, "3", True, None), (2, "4", False, None)])
 
 
 def test_activity_counts_a_change_once_in_its_commit_hour(spark, out, deliver):
-    activity = HourlyActivity(out.table("activity"), out.path("seen"))
+    activity = HourlyActivity(out.table("activity"), out.table("seen"))
     for rows in (ON_TIME, LATE):
         deliver(CHANGES, rows, activity.watch)
-    activity.apply(frame(spark, CHANGES, LATE), batch_id=1)
+    activity.apply(frame(spark, CHANGES, LATE))
     deliver(CHANGES, [], activity.watch)
     ten = datetime(2025, 1, 1, 10)
     assert bag(activity.read(spark)) == bag([(ten, "I", 1, 0, 5), (ten, "D", 1, 0, -60), (ten, "U", 2, 1, 864_000)])
 
 
+def test_a_late_change_has_only_its_own_day_read(spark, out):
+    def change(seq, day):
+        return str(seq), "U", f"2025-01-{day:02} 10:00:00", "2025-01-11 10:00:00", 1, None
+
+    activity = HourlyActivity(out.table("activity"), out.table("seen"))
+    activity.apply(frame(spark, CHANGES, [change(day, day) for day in range(1, 11)]))
+    for path in read_table(spark, activity.seen_table).inputFiles():
+        if "day=2025-01-01" not in path:
+            # Corrupted on purpose: reading one of the days in between would now fail.
+            Path(urlsplit(path).path).write_text("not Parquet")
+    for _ in range(2):
+        activity.apply(frame(spark, CHANGES, [change(11, 11), change(12, 1), change(1, 1)]))
+    counts = {row.hour_start.day: row.change_count for row in activity.read(spark).collect()}
+    assert counts == dict.fromkeys(range(1, 12), 1) | {1: 2}
+
+
+def merge_invoices(spark, table, numbers):
+    rows = frame(spark, CHANGES, [(*ON_TIME[0][:4], n * 100_000, None) for n in numbers])
+    invoice_replica(table).merge(ChangeFeed.of(rows.withColumnRenamed("RowID", "InvoiceID"), ["invoice_id"]))
+
+
+def merge_payments(spark, table, numbers):
+    text = "PaymentID,PaidOn,AmountPaid" + "".join(f"\n{n * 100_000},2025-01-01,5" for n in numbers)
+    files = frame(spark, "file_path string, modified_at timestamp_ntz, file_text string", [("a", "2025-01-01", text)])
+    PaymentInbox(table, Workspace(spark).path("quarantine")).apply(files, batch_id=0)
+
+
+def crm_page(spark, numbers):
+    records = [{"Id": f"001Zq000000{n}000XZZ", "SystemModstamp": "1"} for n in numbers]
+    return frame(spark, PAGES, [(1, dumps({"records": records}))])
+
+
+def merge_accounts(spark, table, numbers):
+    RecordTable(table, "Id string, SystemModstamp string").merge(crm_page(spark, numbers))
+
+
+def merge_stages(spark, table, numbers):
+    StageTracker(table).apply(crm_page(spark, numbers))
+
+
+@pytest.mark.parametrize("merge", [merge_invoices, merge_payments, merge_accounts, merge_stages])
+def test_a_small_batch_leaves_most_files_alone(spark, out, merge):
+    merge(spark, out.table("t"), range(10))
+    before = set(read_table(spark, out.table("t")).inputFiles())
+    merge(spark, out.table("t"), [9])
+    assert (len(before), len(before & set(read_table(spark, out.table("t")).inputFiles()))) == (10, 9)
+
+
 def test_a_drop_folder_takes_corrections_and_quarantines_bad_lines(spark, out, tmp_path):
     inbox = PaymentInbox(out.table("payments"), out.path("quarantine"))
     deliveries = {
