@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from quayside.functions.match_keys import email_key, number_key, phone_key
 from quayside.operators.components import connected_components, describe_components
 from quayside.operators.joins import salted_join
-from quayside.workspace import materialize
+from quayside.workspace import materialize, scoped_stages
 
 
+@scoped_stages
 def identity_clusters(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each member's cluster: all that a chain of equal e-mail addresses, phones or numbers links.
 
     Everyone who has an identifier is linked to its least holder only. That connects the same
-    members as all pairs would, with one edge per holder even if a third of them share it.
+    members as all pairs would, with one edge per holder even if a third of them share it. No contact
+    data stays in working storage.
     """
     members = materialize(
         _members(customers, "erp:", "customer_no", "e_mail_address", "phone_no", "customer_no").union(
@@ -27,7 +29,7 @@ def identity_clusters(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     edges = salted_join(holders, least_holders.where(F.col("holders") > 1), ["kind", "value"])
 
     clusters = describe_components(connected_components(edges))
-    return (
+    return materialize(
         members.select("node")
         .distinct()
         .join(clusters, "node", "left")

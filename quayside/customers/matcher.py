@@ -1,9 +1,10 @@
 """Learn from hand-linked accounts which database customer a CRM account is.
 
-A customer is a candidate if the traits that it shares with the account single it out among all
-customers. Every combination of traits is tried, so all such customers are found, and a value that
-thousands share costs one row of an aggregation and no pairs. A logistic regression then weighs the
-candidates. An account that fits several customers alike gets no proposal, rather than a guess.
+Customers whose traits are all equal cannot be told apart, and form one family under the least of their
+numbers. Families are blocked on every combination of traits, and an account is compared with each family
+of its small blocks. A crowded block is refined by the combinations with more traits; for those of its
+members that share nothing further with the account, one stands in. A value that thousands share thus
+costs one pair per account. A logistic regression then weighs the candidates.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from quayside.operators.joins import salted_join
 from quayside.operators.latest import earliest_per_key
 from quayside.operators.linear import LinearModel
 from quayside.session import side_by_side
-from quayside.workspace import materialize, stage
+from quayside.workspace import materialize, scoped_stages, stage
 
 # Company forms, which people add, drop and mix up.
 LEGAL_FORMS = ("ab", "ag", "bv", "co", "corp", "gmbh", "inc", "kg", "llc", "ltd", "nv", "plc", "sa")
-_INDEXED_TRAITS = ("email", "phone", "name", "street", "city")
-_COMPARED_TRAITS = (*_INDEXED_TRAITS, "full_name", "mail_domain", "country")
+# A block with more families than this is crowded.
+SMALL_BLOCK = 4
+_INDEXED_TRAITS = ("email", "phone", "name", "street", "city", "country")
+_COMPARED_TRAITS = (*_INDEXED_TRAITS, "full_name", "mail_domain")
 _SPELT_TRAITS = ("name", "street")
 _EVIDENCE_COUNT = len(_COMPARED_TRAITS) + len(_SPELT_TRAITS) + 1
 
@@ -68,31 +71,36 @@ def hand_links(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return salted_join(typed, customers.select(F.col("customer_no").alias("linked_no")), ["linked_no"], "semi")
 
 
+@scoped_stages
 def find_candidates(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """The customers worth comparing with each account. No id or number counts as evidence."""
     address = F.col("billing_address")
     of_account = _traits("name", "billing__email__c", "phone", address["street"], address["city"], address["country"])
     of_customer = _traits("customer_name", "e_mail_address", "phone_no", "address1_line", "city_name", "country_iso")
-    asking, known = side_by_side(
+    described = spread(customers, "customer_id").select("customer_id", "customer_no", of_customer)
+    asking, families = side_by_side(
         accounts.sparkSession,
         lambda: materialize(spread(accounts, "id").select("id", of_account)),
-        lambda: materialize(spread(customers, "customer_id").select("customer_id", "customer_no", of_customer)),
-    )
-    identifying = (
-        _index_keys(known, "customer_id")
-        .groupBy("key")
-        .agg(F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("last_holder"))
-        .where("customer_id = last_holder")
+        lambda: materialize(earliest_per_key(described, ["traits"], ["customer_no"])),
     )
     pairs = materialize(
-        salted_join(_index_keys(asking, "id"), identifying, ["key"])
+        salted_join(_index_keys(asking, "id"), _blocks(spread(families, "customer_id")), ["key"])
         .groupBy("id", "customer_id")
-        .agg(F.count("*").alias("identifying_keys"))
+        .agg(F.sum(1 / F.col("size")).alias("rarity"))
     )
-    compared = salted_join(pairs, known.withColumnRenamed("traits", "theirs"), ["customer_id"]).join(asking, "id")
+    compared = salted_join(pairs, families.withColumnRenamed("traits", "theirs"), ["customer_id"]).join(asking, "id")
     return materialize(compared.select("id", "customer_no", _evidence(F.col("traits"), F.col("theirs"))))
 
 
+def _blocks(families: DataFrame) -> DataFrame:
+    """Each ``key`` with the ``size`` of its block, and all its families or, if it is crowded, the first."""
+    members = _index_keys(families, "customer_id")
+    sizes = materialize(members.groupBy("key").agg(F.count("*").alias("size"), F.min("customer_id").alias("first")))
+    is_small = F.col("size").between(2, SMALL_BLOCK)
+    whole = salted_join(members, sizes.where(is_small), ["key"]).select("key", "size", "customer_id")
+    return whole.union(sizes.where(~is_small))
+
+
 def _traits(
     name: str, email: str, phone: str, street: Column | str, city: Column | str, country: Column | str
 ) -> Column:
@@ -126,7 +134,7 @@ def _index_keys(rows: DataFrame, owner: str) -> DataFrame:
     by_word = [key("word"), key("word", "traits.city"), key("word", "traits.street")]
     keys = F.concat(
         F.expr(f"array({', '.join([*combined, key('traits.full_name')])})"),
-        F.expr(f"flatten(transform(traits.words, word -> array({', '.join(by_word)})))"),
+        F.expr(f"flatten(transform(array_distinct(traits.words), word -> array({', '.join(by_word)})))"),
     )
     texts = rows.select(owner, F.explode(keys).alias("text")).dropna()
     return texts.select(owner, F.xxhash64("text").alias("key"))
@@ -142,6 +150,6 @@ def _evidence(ours: Column, theirs: Column) -> Column:
     shares = [
         *((ours[trait] == theirs[trait]).cast("double") for trait in _COMPARED_TRAITS),
         *map(spelling, _SPELT_TRAITS),
-        1 - 1 / F.col("identifying_keys"),
+        1 - 1 / (1 + F.col("rarity")),
     ]
     return F.array(*(F.zeroifnull(2 * share - 1) for share in shares)).alias("evidence")

@@ -16,7 +16,7 @@ from quayside.plans.jobs import salesforce_job
 from quayside.plans.landing import land
 from quayside.session import side_by_side
 from quayside.sinks.tables import Table
-from quayside.workspace import Workspace, materialize
+from quayside.workspace import Workspace, materialize, scoped_stages
 from quayside.zone import LandingZone
 
 # The columns of the unified view, and where each source has them.
@@ -66,6 +66,7 @@ def customer_identity_clusters(spark: SparkSession, zone_dir: str) -> DataFrame:
     return identity_clusters(zone.renamed("erp_customers"), accounts)
 
 
+@scoped_stages
 def account_customer_matcher(spark: SparkSession, zone_dir: str, train_before: str = "2025-03-01") -> DataFrame:
     """Learn from accounts that were linked and last edited earlier, and propose a customer for the rest."""
     zone = LandingZone(spark, zone_dir)
@@ -77,4 +78,4 @@ def account_customer_matcher(spark: SparkSession, zone_dir: str, train_before: s
     candidates = find_candidates(accounts.drop("customer__no__c"), customers)
     matcher = Matcher.fit(candidates, hand_links(accounts.where(is_past), customers))
     asked = accounts.where(~is_past).select("id")
-    return asked.join(matcher.propose(candidates.join(asked, "id", "semi")), "id", "left")
+    return materialize(asked.join(matcher.propose(candidates.join(asked, "id", "semi")), "id", "left"))

@@ -2,30 +2,31 @@
 
 A run costs a fixed start-up plus time per byte and worker, so on a log scale its duration is flat
 for small inputs and then bends into a line. A ridge regression on a piecewise linear basis learns
-that curve, and how each job departs from it, in one pass over the history. Each target then gets
-a correction of its own, shrunk towards zero while it has few runs.
+that curve in one pass over the history. Every job, every job at each size, and every target then get
+a correction of their own, shrunk towards zero while they have few runs. The corrections are tables,
+so there may be any number of jobs and targets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.names import string_literal
 from quayside.lineage.runs import succeeded
 from quayside.operators.joins import salted_join
 from quayside.operators.linear import LinearModel
-
-# Where the shared curve and a job's own curve may bend, as logarithms of bytes per worker.
-_SHARED_BENDS = (11, 13, 15, 17, 19)
-_JOB_BENDS = (12, 17)
-# The commonest jobs get a curve of their own; rarer ones follow the shared curve.
-_JOBS_WITH_OWN_CURVE = 20
-# A target's correction counts as if this many further runs had needed none.
+from quayside.workspace import materialize, stage
+
+# Where the curve may bend, as logarithms of bytes per worker, and where it may if the workers are unknown.
+_BENDS = (11, 13, 15, 17, 19)
+_BENDS_WITHOUT_WORKERS = (12, 17)
+# What is corrected, in this order. Each level learns what the earlier ones left.
+_LEVELS = (("job_name",), ("job_name", "size_class"), ("target_dataset",))
+# A correction counts as if this many further runs had needed none.
 _SHRINKAGE_RUNS = 2
 # Predictions stay between a second and about 30 years, whatever the inputs.
 _LOG_SECONDS_RANGE = (0.0, 20.7)
@@ -33,36 +34,39 @@ _LOG_SECONDS_RANGE = (0.0, 20.7)
 
 @dataclass(frozen=True)
 class DurationModel:
-    """A regression of log seconds and a ``correction`` per target; both None without any history."""
+    """A regression of log seconds, None without any history, and for each level a table with a ``correction``."""
 
-    jobs: Sequence[str]
     regression: LinearModel | None
-    corrections: DataFrame | None
+    corrections: Mapping[tuple[str, ...], DataFrame]
 
     @classmethod
     def fit(cls, runs: DataFrame) -> DurationModel:
         """Learn from the successful runs that took at least a second."""
-        usable, log_seconds = runs.where(succeeded() & (duration_seconds() >= 1)), F.log(duration_seconds())
-        by_frequency = usable.groupBy("job_name").count().orderBy(F.desc("count"), "job_name")
-        run_counts = dict(by_frequency.take(_JOBS_WITH_OWN_CURVE))
-        if not run_counts:
-            return cls([], None, None)
-        jobs = [job for job in run_counts if job is not None]
-        learner = LinearRegression(solver="normal", regParam=1 / sum(run_counts.values()), standardization=False)
-        examples = _with_terms(usable, jobs)
-        regression = LinearModel.fit(learner, examples, "terms", log_seconds)
-        correction = F.sum(log_seconds - regression.score()) / (F.count("*") + _SHRINKAGE_RUNS)
-        return cls(jobs, regression, examples.groupBy("target_dataset").agg(correction.alias("correction")))
+        usable = _with_terms(runs.where(succeeded() & (duration_seconds() >= 1)))
+        keys = dict.fromkeys(key for level in _LEVELS for key in level)
+        examples = stage(usable.select(*keys, "terms", F.log(duration_seconds()).alias("log_seconds")))
+        regression, corrections = None, {}
+        if examples.count:
+            learner = LinearRegression(solver="normal", regParam=1 / examples.count, standardization=False)
+            regression = LinearModel.fit(learner, examples.rows, "terms", F.col("log_seconds"))
+            estimated = examples.rows.withColumn("estimate", regression.score())
+            correction = F.expr(f"sum(log_seconds - estimate) / (count(*) + {_SHRINKAGE_RUNS}) AS correction")
+            for level in _LEVELS:
+                corrections[level] = materialize(estimated.groupBy(*level).agg(correction))
+                estimated = _corrected(estimated, level, corrections[level])
+        examples.discard()
+        return cls(regression, corrections)
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, also for runs with unknown or missing settings."""
         if self.regression is None:
             return runs.withColumn("predicted_seconds", F.lit(None).cast("double"))
+        estimated = _with_terms(runs).withColumn("estimate", self.regression.score()).drop("terms")
+        for level, corrections in self.corrections.items():
+            estimated = _corrected(estimated, level, corrections)
         least, most = map(F.lit, _LOG_SECONDS_RANGE)
-        log_seconds = self.regression.score() + F.zeroifnull("correction")
-        seconds = F.exp(F.greatest(least, F.least(most, log_seconds)))
-        corrected = salted_join(runs, self.corrections, ["target_dataset"], "left")
-        return _with_terms(corrected, self.jobs).select(*runs.columns, seconds.alias("predicted_seconds"))
+        seconds = F.exp(F.greatest(least, F.least(most, "estimate")))
+        return estimated.select(*runs.columns, seconds.alias("predicted_seconds"))
 
 
 def duration_seconds() -> Column:
@@ -70,22 +74,26 @@ def duration_seconds() -> Column:
     return elapsed.cast("decimal(20,6)").cast("double")
 
 
-def _with_terms(runs: DataFrame, jobs: Sequence[str]) -> DataFrame:
-    """Add the array ``terms``. A term that a missing or impossible setting leaves open is 0."""
+def _corrected(estimated: DataFrame, level: tuple[str, ...], corrections: DataFrame) -> DataFrame:
+    joined = salted_join(estimated, corrections, level, "left")
+    return joined.withColumn("estimate", F.expr("estimate + zeroifnull(correction)")).drop("correction")
+
+
+def _with_terms(runs: DataFrame) -> DataFrame:
+    """Add the array ``terms`` and the ``size_class``. A term that a missing or impossible setting leaves open is 0."""
 
     def past(bend: int) -> str:
         return f"greatest(log_share - {bend}, 0)"
 
-    job_curve = ["1", *map(past, _JOB_BENDS)]
-    cases = ["log_workers IS NULL", *(f"job_name = {string_literal(job)}" for job in jobs)]
     terms = [
-        *map(past, _SHARED_BENDS),
+        *map(past, _BENDS),
         "zeroifnull(log_workers)",
         "IF(log_share IS NULL, 1, 0)",
         "IF(write_mode = 'append', 1, 0)",
-        *(f"IF({case}, {term}, 0)" for case in cases for term in job_curve),
+        *(f"IF(log_workers IS NULL, {term}, 0)" for term in ["1", *map(past, _BENDS_WITHOUT_WORKERS)]),
     ]
     logs = runs.selectExpr(
         "*", "ln(workers) AS log_workers", "log1p(input_bytes) - zeroifnull(ln(workers)) AS log_share"
     )
-    return logs.selectExpr("*", f"array({', '.join(terms)}) AS terms")
+    size_class = f"IF(log_share IS NULL, -1, ceil({past(_BENDS[0])}))"
+    return logs.selectExpr("*", f"array({', '.join(terms)}) AS terms", f"{size_class} AS size_class")

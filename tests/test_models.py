@@ -18,6 +18,14 @@ from quayside.lineage.queries import run_duration_model
 from tests.support import bag, frame, run_sql
 
 CRAWLED = "source_name string, source_type string, sample_values array<string>, steward_tag string"
+CUSTOMERS = """
+    customer_id int, customer_no string, customer_name string, e_mail_address string, phone_no string,
+    address1_line string, city_name string, country_iso string
+"""
+ACCOUNTS = """
+    id string, name string, billing__email__c string, phone string,
+    billing_address struct<street: string, city: string, country: string>, customer__no__c string
+"""
 
 
 def test_tags_follow_from_names_or_from_samples(spark):
@@ -76,6 +84,22 @@ def test_durations_follow_bytes_per_worker(spark):
     assert untrained.predict(runs(strange)).first().predicted_seconds is None
 
 
+def test_every_one_of_many_jobs_is_modelled(spark):
+    runs = spark.range(3000).selectExpr(
+        "'job ' || id % 30 AS job_name",
+        "'shared' AS target_dataset",
+        "'append' AS write_mode",
+        "2 AS workers",
+        "bigint(pow(10, 3 + id % 7)) AS input_bytes",
+        "'SUCCEEDED' AS run_state",
+        "10 * pow(1.2, id % 30) AS seconds",
+        "TIMESTAMP_NTZ '2025-01-01' AS started_at",
+        "started_at + make_dt_interval(0, 0, 0, seconds) AS finished_at",
+    )
+    predicted = DurationModel.fit(runs).predict(runs).select("seconds", "predicted_seconds").distinct().collect()
+    assert [run.predicted_seconds for run in predicted] == pytest.approx([run.seconds for run in predicted], rel=0.05)
+
+
 def test_durations_halve_the_error_of_the_median(spark, sample_zone):
     sql = """
         SELECT run_id, epoch(finished_at - started_at) AS seconds, finished_at < '2025-03-01' AS is_past
@@ -98,8 +122,7 @@ def test_accounts_find_their_customer_despite_typos_and_a_shared_address(spark):
     firms = [(n, f"{word()} {word()}", f"{n} {word()} Way") for n in range(90)]
     customers = frame(
         spark,
-        "customer_id int, customer_no string, customer_name string, e_mail_address string, phone_no string, "
-        "address1_line string, city_name string, country_iso string",
+        CUSTOMERS,
         [(n, f"C{n}", f"{name} Ltd.", "all@group.example", None, street, "Ur", "CH") for n, name, street in firms],
     )
     typed = [
@@ -108,8 +131,7 @@ def test_accounts_find_their_customer_despite_typos_and_a_shared_address(spark):
     ]
     accounts = frame(
         spark,
-        "id string, name string, billing__email__c string, phone string, "
-        "billing_address struct<street: string, city: string, country: string>, customer__no__c string",
+        ACCOUNTS,
         [*typed, ("blank", None, None, None, None, None), ("stranger", "Zyx", "all@group.example", None, None, None)],
     )
     candidates = find_candidates(accounts.drop("customer__no__c"), customers)
@@ -117,6 +139,19 @@ def test_accounts_find_their_customer_despite_typos_and_a_shared_address(spark):
     assert dict(matcher.propose(candidates).collect()) == {str(n): f"C{n}" for n in range(90)}
 
 
+def test_firms_that_were_entered_twice_are_still_found(spark):
+    firms = [("Twin", "CH"), ("Twin", "CH"), ("Branch", "CH"), ("Branch", "NO")]
+    firms += [("Chain", f"X{n}") for n in range(20)]
+    customers = [
+        (n, f"C{n}", name, f"all@{name}.example", None, None, "Ur", land) for n, (name, land) in enumerate(firms)
+    ]
+    asked = [("Twin", "CH"), ("Branch", "NO"), ("Chain", "X7")]
+    accounts = frame(spark, ACCOUNTS, [(n, n, f"all@{n}.example", None, (None, "Ur", land), None) for n, land in asked])
+    candidates = find_candidates(accounts, frame(spark, CUSTOMERS, customers))
+    matcher = Matcher.fit(candidates, frame(spark, "id string, linked_no string", []))
+    assert dict(matcher.propose(candidates).collect()) == {"Twin": "C0", "Branch": "C3", "Chain": "C11"}
+
+
 def test_most_hand_links_are_found_again(spark, sample_zone):
     sql = f"""
         SELECT id, CustomerNo FROM ({expected_sql("current_accounts")})
