@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators import ordered
+from quayside.operators import bloom, ordered
 from quayside.operators.as_of import as_of_join
 from quayside.operators.joins import salted_join, tiled_join
 from quayside.operators.latest import earliest_per_key, latest_per_key
@@ -96,6 +96,14 @@ def test_a_salted_join_refuses_to_keep_unmatched_right_rows(events):
         salted_join(events, events, ["key"], "full")
 
 
+@pytest.mark.parametrize("words", [1, bloom.MAX_FILTER_WORDS])
+def test_a_filtered_semi_join_equals_a_join_however_full_the_filter_is(events, monkeypatch, words):
+    monkeypatch.setattr(bloom, "MAX_FILTER_WORDS", words)
+    for keys in (events.where("id % 37 = 0"), events.where("false")):
+        keys = keys.select("key", "time")
+        assert bag(bloom.filtered_semi_join(events, keys, keys.columns)) == bag(events.join(keys, keys.columns, "semi"))
+
+
 def test_a_tiled_join_equals_a_join(events):
     left, right = (events.where(F.col("id") < 4000).select("key", F.col("id").alias(name)) for name in "ab")
     figures = F.count("*"), F.bit_xor(F.xxhash64("a", "b"))
