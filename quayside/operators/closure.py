@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import union_by_name
-from quayside.operators.joins import tiled_join
-from quayside.workspace import stage
+from quayside.operators.joins import salted_join, tiled_join
+from quayside.workspace import scoped_stages, stage
 
 
+@scoped_stages
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """One row per pair of different nodes with a path from ``src`` to ``dst``, and its least ``hops``.
 
@@ -26,12 +27,14 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         known = union_by_name(layers)
         frontier = layers[-1].where(f"hops = {reach}").drop("hops").withColumnRenamed("dst", "via")
         onward = known.where(f"hops <= {stride}").selectExpr("src AS via", "dst", "hops")
+        # Most sources are finished after a few passes, and their pairs need not move again.
+        unfinished = salted_join(known, frontier.select("src").distinct(), ["src"], "semi")
         found = (
             tiled_join(frontier, onward, ["via"])
             .where("src <> dst")
             .groupBy(*about_source, "dst")
             .agg((F.min("hops") + reach).alias("hops"))
-            .join(known, ["src", "dst"], "anti")
+            .join(unfinished, ["src", "dst"], "anti")
         )
         reach += stride
         layer = stage(found, farthest=f"hops = {reach}")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join
-from quayside.workspace import Stage, materialize, stage
+from quayside.workspace import Stage, materialize, scoped_stages, stage
 
 
+@scoped_stages
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge joins to another, in either direction: a ``component`` label.
 
@@ -35,6 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+@scoped_stages
 def strong_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` on a ring; other nodes are absent or alone in theirs.
 

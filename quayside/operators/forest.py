@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join
-from quayside.workspace import stage
+from quayside.workspace import scoped_stages, stage
 
 _IS_FINISHED = "isnotnull(is_dangling)"
 
 
+@scoped_stages
 def resolve_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` with its ``parent``: the ``root``, the ``depth`` and ``is_dangling``.
 

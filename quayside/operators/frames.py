@@ -14,9 +14,8 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.names import column
 from quayside.functions.totals import row_text
-from quayside.session import estimated_bytes
 
-_MEGABYTE = 2**20
+PARSE_TASKS = "spark.quayside.parseTasks"
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,11 +38,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: st
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan of a few megabytes out to all cores by ``keys``.
+    """Deal ``scan`` out by ``keys`` to as many tasks as the setting ``PARSE_TASKS`` asks for; by default, leave it.
 
     Text packs tenfold in Parquet and is costly to parse, so a file that Spark gives to one task can
-    be long work. Larger inputs have enough tasks as they are, and tiny ones are not worth a shuffle.
+    be long work. The setting is for inputs with fewer files than cores. It costs a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_worth_it = _MEGABYTE / 4 < estimated_bytes(scan) < 16 * _MEGABYTE * cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores, *keys) if is_worth_it else scan
+    tasks = int(scan.sparkSession.conf.get(PARSE_TASKS, "0"))
+    return scan.repartition(tasks, *keys) if tasks else scan

@@ -16,8 +16,8 @@ from quayside.functions.names import column
 from quayside.operators.frames import union_by_name
 from quayside.session import is_broadcast, shuffle_partitions
 
-MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_PIECE = 1_000
+_PIECES_PER_TASK = 2
 _SAMPLE_FRACTION = 0.01
 _LEFT_PRESERVING_JOINS = ("inner", "left", "semi", "anti")
 
@@ -72,17 +72,28 @@ def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
 
 
 def _find_hot_keys(key_hash: Column, *sides: DataFrame) -> list[_HotKeys]:
-    """Estimate each side's largest keys from a sample. The estimate decides balance, never a result."""
-    most_pieces = shuffle_partitions(sides[0].sparkSession)
-    sampled_per_piece = MIN_ROWS_PER_PIECE * _SAMPLE_FRACTION
+    """Estimate from a sample which keys are too much for one task. That decides balance, never a result.
+
+    A key is hot if it has more than half a task's share of a side's rows, or of the matches between
+    the sides. So every such key is split, and their number is bounded by that of the tasks.
+    """
+    tasks = shuffle_partitions(sides[0].sparkSession)
+    least = MIN_ROWS_PER_PIECE * _SAMPLE_FRACTION
     samples = union_by_name(
         rows.sample(_SAMPLE_FRACTION, seed=0).select(F.lit(side).alias("side"), key_hash.alias("key"))
         for side, rows in enumerate(sides)
     )
-    largest = samples.groupBy("side", "key").count().where(f"count > {sampled_per_piece}").orderBy(F.desc("count"))
+    names = [f"rows{side}" for side in range(len(sides))]
+    counts = samples.groupBy("key").agg(*(F.expr(f"count_if(side = {n}) AS {name}") for n, name in enumerate(names)))
+    loads = [F.expr(load) for load in dict.fromkeys([*names, " * 1D * ".join(names)])]
+    totals = counts.agg(F.array(*map(F.sum, loads))).scalar()
+    share = F.array_max(F.array(*(F.try_divide(load, totals[n]) for n, load in enumerate(loads))))
+    rated = counts.select("key", F.array(*names).alias("sampled"), (share * tasks * _PIECES_PER_TASK).alias("pieces"))
     hot: list[dict[int, int]] = [{} for _ in sides]
-    for side, key, sampled in largest.take(MAX_HOT_KEYS):
-        hot[side][key] = min(most_pieces, math.ceil(sampled / sampled_per_piece))
+    for key, sampled, pieces in rated.where(f"pieces > 1 AND array_max(sampled) > {least}").collect():
+        for side, count in enumerate(sampled):
+            if count > least:
+                hot[side][key] = math.ceil(min(tasks, _PIECES_PER_TASK * pieces, count / least))
     return hot
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from quayside.operators.components import at_both_ends, describe_components, strong_components
 from quayside.operators.joins import salted_join
-from quayside.workspace import Stage, materialize, stage
+from quayside.workspace import Stage, materialize, scoped_stages, stage
 
 # Along a ring the gaps double in every pass and mean nothing; this keeps them from overflowing.
 _LARGEST_GAP = 2**30 - 1
 
 
+@scoped_stages
 def dependency_layers(edges: DataFrame) -> DataFrame:
     """For each ``node``: its ``group``, whether it is ``in_ring``, and its ``layer``.
 

@@ -14,12 +14,13 @@ from quayside.functions.totals import content_digest
 from quayside.operators.frames import spread
 from quayside.operators.joins import salted_join, tiled_join
 from quayside.operators.ordered import running_count, scan_groups
-from quayside.workspace import materialize, stage
+from quayside.workspace import materialize, scoped_stages, stage
 
 CROWDED_BUCKET = 200
 _HASHES_PER_BAND = 5
 
 
+@scoped_stages
 def similar_sets(items: DataFrame, min_percent: int, miss_chance: float = 0.001) -> DataFrame:
     """Pairs ``set_a`` < ``set_b`` that share at least ``min_percent`` of their union.
 
@@ -40,9 +41,9 @@ def similar_sets(items: DataFrame, min_percent: int, miss_chance: float = 0.001)
 
     proposals = materialize(_propose(family_items, min_percent, bands_for(min_percent, miss_chance)))
     union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
+    offered = tiled_join(proposals, family_items.select(F.col("family").alias("family_a"), "item"), ["family_a"])
     near = (
-        tiled_join(proposals, family_items.select(F.col("family").alias("family_a"), "item"), ["family_a"])
-        .join(family_items.select(F.col("family").alias("family_b"), "item"), ["family_b", "item"])
+        salted_join(offered, family_items.select(F.col("family").alias("family_b"), "item"), ["family_b", "item"])
         .groupBy("family_a", "family_b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") * 100 >= union_size * min_percent)

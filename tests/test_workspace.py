@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from quayside.workspace import path_exists, shared_root, stage
+from quayside.session import side_by_side
+from quayside.workspace import path_exists, scoped_stages, shared_root, stage
 
 
 def cluster_session(settings):
@@ -27,3 +28,23 @@ def test_a_stage_counts_its_rows_and_removes_only_its_own_folder(spark):
     dropped.discard()
     assert path_exists(spark, kept.path)
     assert not path_exists(spark, dropped.path)
+
+
+def test_a_scope_keeps_only_the_stages_that_its_result_reads(spark):
+    made = {"before": stage(spark.range(3))}
+
+    def make(name, rows):
+        made[name] = stage(rows)
+        return made[name].rows
+
+    @scoped_stages
+    def inner():
+        [step] = side_by_side(spark, lambda: make("step", made["before"].rows))
+        return make("inner", step)
+
+    @scoped_stages
+    def outer():
+        return make("outer", inner()).where("id > 0")
+
+    assert outer().count() == 2
+    assert {name for name, each in made.items() if path_exists(spark, each.path)} == {"before", "outer"}
