@@ -43,6 +43,13 @@ def bag(rows: DataFrame | Iterable[Sequence[Any]]) -> Counter:
     return Counter(map(_frozen, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def assert_rows(result: DataFrame, ddl: str, rows: Iterable[Sequence[Any]]) -> None:
+    """``result`` has exactly these columns, types and rows. Dates, times and decimals are given as text."""
+    assert result.schema.simpleString() == StructType.fromDDL(ddl).simpleString(), result.schema.simpleString()
+    found, wanted = bag(result.toArrow().to_pylist()), bag(arrow_table(ddl, rows).to_pylist())
+    assert found == wanted, f"unexpected: {list(found - wanted)}, missing: {list(wanted - found)}"
+
+
 def write_files(directory: Path, texts: Mapping[str, str]) -> str:
     for name, text in texts.items():
         (directory / name).parent.mkdir(parents=True, exist_ok=True)
@@ -73,6 +80,8 @@ def run_sql(zone_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, zone_dir: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(zone_dir, sql)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    kinds = [list(map(_kind, table.schema.types)) for table in (actual, expected)]
+    assert kinds[0] == kinds[1], f"{kinds[0]} != {kinds[1]}"
     found, wanted = bag(actual.to_pylist()), bag(expected.to_pylist())
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
 
@@ -98,6 +107,12 @@ def compare_selected_jobs(
         }
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type without the widths of numbers, which the two engines choose differently."""
+    scale = data_type.scale if pa.types.is_decimal(data_type) else 0 if pa.types.is_integer(data_type) else None
+    return str(data_type).removeprefix("large_") if scale is None else f"exact to {scale} places"
+
+
 def _frozen(value: Any) -> Any:
     if isinstance(value, dict):
         return _frozen(list(value.values()))
