@@ -98,4 +98,5 @@ def containment_in_corpus(docs: DataFrame, corpus: DataFrame, sketcher: Sketcher
     hashed = F.explode_outer((sketcher or Sketcher()).sketch()).alias("hash")
     known = materialize(corpus.select(hashed).distinct()).withColumn("is_known", F.lit(True))
     probed = salted_join(materialize(docs.select("doc_id", hashed).distinct()), known, ["hash"], "left")
-    return probed.groupBy("doc_id").agg(F.expr("count(*) AS n_hashes"), F.expr("count(is_known) / count(*) AS contained"))
+    contained = F.count("is_known") / F.count("*")
+    return probed.groupBy("doc_id").agg(F.count("*").alias("n_hashes"), contained.alias("contained"))

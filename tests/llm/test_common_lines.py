@@ -20,7 +20,8 @@ def plainly_cleaned(texts, min_documents):
         return line.encode().strip().lower()
 
     counts = Counter(each for text in texts for each in set(map(key, (text or "").split("\n"))) if each)
-    return [text and "\n".join(line for line in text.split("\n") if counts[key(line)] < min_documents) for text in texts]
+    common = {each for each, count in counts.items() if count >= min_documents}
+    return [text and "\n".join(line for line in text.split("\n") if key(line) not in common) for text in texts]
 
 
 @pytest.mark.parametrize(("keys", "keys_per_shard"), [(5000, 2048), (40, 1), (0, 2048)])
@@ -44,7 +45,7 @@ def test_common_lines_go_from_every_document(spark, monkeypatch, without_broadca
     texts = [
         *ODD_TEXTS * 3,
         *("\n".join(f"line {int(200 ** chance.random())}" for _ in range(6)) for _ in range(60)),
-        *["  Menu\t\r\nkept 1\n", "MENU\n\nmenu", "\x0bmenu\x0c", " menu", "É\né", "É", "é"],
+        *["  Menu\t\r\nkept 1\n", "MENU\n\nmenu", "\x0bmenu\x0c", "\xa0menu", "É\né", "É", "é"],
         "twice\ntwice\ntwice",
         "\n".join(f"own {n}\nmenu" for n in range(60_000)),
     ]

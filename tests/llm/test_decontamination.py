@@ -92,7 +92,7 @@ def test_a_benchmark_in_several_blocks_finds_the_same(spark, monkeypatch):
 
 
 def test_dropping_keeps_all_columns_and_treats_repeats_alike(spark):
-    docs = documents(spark, [ITEMS[20], ITEMS[20], ITEMS[20], prose(1, 50), prose(1, 50), None], [1, 1, None, 2, 2, None])
+    docs = documents(spark, [*[ITEMS[20]] * 3, prose(1, 50), prose(1, 50), None], [1, 1, None, 2, 2, None])
     docs = with_columns_named(docs, "leaks", "mass", "item_id")
     kept = drop_contaminated(docs, benchmark(spark, [(0, ITEMS[20])]), SMALL)
     assert kept.columns == docs.columns

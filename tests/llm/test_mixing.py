@@ -28,7 +28,7 @@ def reshared_targets(sizes):
     weight, limited = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
     while True:
         level = (sum(sizes.values()) - sum(limited.values())) / sum(weight[n] for n in names if n not in limited)
-        over = {name: 3 * sizes[name] for name in names if name not in limited and weight[name] * level > 3 * sizes[name]}
+        over = {n: 3 * sizes[n] for n in names if n not in limited and weight[n] * level > 3 * sizes[n]}
         if not over:
             return {name: limited.get(name, weight[name] * level) for name in names}
         limited |= over
@@ -49,7 +49,7 @@ def pareto_sample(docs, target):
 
 def test_targets_and_copies_equal_those_of_a_plain_sort(spark, without_broadcasts):
     chance = random.Random(0)
-    counts = {"hot": 1500, "B": 3, "a": 200, "": 40, None: 90, "￿": 20, "😀": 300}
+    counts = {"hot": 1500, "B": 3, "a": 200, "": 40, None: 90, "\uffff": 20, "😀": 300}
     sizes = {name: [int(chance.lognormvariate(3, 1)) for _ in range(count)] for name, count in counts.items()}
     mix = queries.standard_mix(corpus(spark, sizes))
     targets, by_source = reshared_targets({name: sum(each) for name, each in sizes.items()}), defaultdict(list)

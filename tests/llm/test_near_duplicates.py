@@ -49,7 +49,7 @@ def test_groups_equal_those_of_all_pairs(spark):
         *(prose(n, 60) for n in range(30)),
     ]
     found = near_duplicate_groups(documents(spark, texts), 0.85)
-    assert found.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
     assert bag(found) == bag(all_pairs(texts, 0.85))
 
 

@@ -38,7 +38,8 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points.prod(axis=1) > 0).astype(int)
-    assert ((fit_network(points[:2000], labels[:2000]).probabilities(points[2000:]) > 0.5) == labels[2000:]).mean() > 0.95
+    network = fit_network(points[:2000], labels[:2000])
+    assert ((network.probabilities(points[2000:]) > 0.5) == labels[2000:]).mean() > 0.95
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -55,7 +56,8 @@ def test_unseen_junk_goes_and_odd_rows_get_a_score(spark, labelled):
     kept = drop_low_quality(docs, model)
     assert bag(kept.select("doc_id", "score")) == bag((n, "the caller's") for n in range(20))
 
-    scores = dict(score_quality(documents(spark, [*ODD_TEXTS, prose(1, 300_000)]), model).select("doc_id", "score").collect())
+    odd = documents(spark, [*ODD_TEXTS, prose(1, 300_000)])
+    scores = dict(score_quality(odd, model).select("doc_id", "score").collect())
     assert len(scores) == len(ODD_TEXTS) + 1
     assert all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == scores[1] == scores[2]
@@ -71,7 +73,8 @@ def test_a_bounded_sample_gives_the_same_model_however_rows_are_partitioned(labe
 def test_without_both_labels_all_texts_score_alike(spark, labels, score):
     docs = documents(spark, ["a", "b c"][: len(labels)])
     model = train_quality_model(docs, frame(spark, LABELS, labels))
-    assert [row.score for row in score_quality(documents(spark, ["a", None]), model).collect()] == pytest.approx([score] * 2)
+    scored = score_quality(documents(spark, ["a", None]), model)
+    assert [row.score for row in scored.collect()] == pytest.approx([score] * 2)
     assert score_quality(documents(spark, []), model).collect() == []
 
 
@@ -80,4 +83,5 @@ def test_the_report_is_right_on_held_out_documents(spark, sample_zone):
     report = queries.quality_scores(spark, sample_zone).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in report)
     assert all(row.predicted == (row.score >= 0.7) for row in report)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in report if row.held_out and row.doc_id in truth]) >= 0.93
+    judged = [row for row in report if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in judged]) >= 0.93

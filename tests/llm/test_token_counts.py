@@ -49,7 +49,8 @@ def by_character(tokens, sections, rule):
 @pytest.mark.parametrize("rule", RULES)
 def test_tokens_go_to_sections_by_the_rule(spark, vocabulary, offsets, rule):
     chance = random.Random(rule)
-    texts = [*ODD_TEXTS, "Internationalization matters. <|endoftext|> naïve café 😀😀", *(prose(n, 12) for n in range(30))]
+    texts = [*ODD_TEXTS, "Internationalization matters. <|endoftext|> naïve café 😀😀"]
+    texts += [prose(n, 12) for n in range(30)]
     rows = [(text, [sorted(chance.sample(range(-2, 60), 2)) for _ in range(6)]) for text in texts * 3]
     rows = [(text, list(map(tuple, sections))) for text, sections in rows]
     rows += [("no sections", None), ("no sections", []), ("odd bounds", [(None, 3), None, (8, 2), (0, 99)])]
