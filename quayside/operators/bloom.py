@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import quoted
@@ -14,18 +14,23 @@ MAX_FILTER_WORDS = 2**21
 _KEYS_PER_WORD = 4
 
 
-def filtered_semi_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``rows.join(keys, on, "semi")``, where a Bloom filter drops most other rows before the shuffle.
+def may_be_among(keys: DataFrame, on: Sequence[str]) -> Column:
+    """A Bloom filter: true for every row whose columns ``on`` occur in ``keys``, and for few others.
 
-    The key columns have the same types on both sides, and ``keys`` is read three times. Past some tens
-    of millions of keys the filter lets ever more rows through, which costs time but changes no result.
+    The columns have the same types on both sides, and ``keys`` is read twice. Past some tens of millions
+    of keys the filter lets ever more rows through.
     """
     words = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     code = f"xxhash64({', '.join(map(quoted, on))})"
     word = F.expr(f"pmod({code}, {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (46, 52, 58)))
 
-    blank = rows.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
+    blank = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
     filled = blank.union(keys.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bloom = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return rows.where(F.get(bloom, word.cast("int")).bitwiseAND(bits) == bits).join(keys, list(on), "semi")
+    return F.get(bloom, word.cast("int")).bitwiseAND(bits) == bits
+
+
+def filtered_semi_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``rows.join(keys, on, "semi")``, where most other rows are dropped before the shuffle."""
+    return rows.where(may_be_among(keys, on)).join(keys, list(on), "semi")
