@@ -51,7 +51,7 @@ class Dimension:
         queue = materialize(new_ids).withColumn("queue", F.lit(0))
         numbered = scan_groups(queue, ["queue"], [natural], place=running_count(F.lit(True)))
         reserved = numbered.select(natural, (F.col("place") + last_key).alias(surrogate))
-        nobody = spark.range(0 if last_key else 1).select(F.col("id").alias(surrogate), F.lit("none").alias(STATE))
+        nobody = spark.range(1).select(F.col("id").alias(surrogate), F.lit("none").alias(STATE))
         self._table.merge(materialize(union_by_name([members, reserved, nobody])), self._fold)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -97,6 +97,7 @@ def rewrite_table(rows: DataFrame, table: str, scope: str = "static") -> None:
         replace_rows(rows, table, scope)
         return
     staged = stage(rows)
+    staged.outlive_scope()
     spark.sql(
         f"ALTER TABLE {table} SET TBLPROPERTIES "
         f"('{_PENDING_PATH}' = {string_literal(staged.path)}, '{_PENDING_SCOPE}' = '{scope}')"

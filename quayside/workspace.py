@@ -76,6 +76,10 @@ class Stage:
         self.matches: dict[str, int] = tally.get
         self.count = self.matches.pop("_rows")
 
+    def outlive_scope(self) -> None:
+        """Keep the folder even if a surrounding function with ``scoped_stages`` fails."""
+        _scope.get([self]).remove(self)
+
     def discard(self) -> None:
         """Remove the folder that was made for these rows, once nothing reads them any more."""
         file_system, folder = _locate(self._spark, self.path)

@@ -40,6 +40,20 @@ def test_compaction_can_leave_old_partitions_alone(spark, out):
     assert bag(table.read(spark).select("seq")) == bag(zip([1, 1, 2, 3]))
 
 
+def test_a_compaction_that_fails_with_the_old_files_gone_loses_no_row(spark, out, monkeypatch):
+    def empty_and_fail(_rows, name, _scope):
+        spark.sql(f"TRUNCATE TABLE {name}")
+        raise OSError
+
+    table = Table(out.table("changes"))
+    land(frame(spark, "seq int", zip([1, 1, 2])), "csv", table, "append")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(rewrite, "replace_rows", empty_and_fail)
+        compact_table(spark, table.name, ["seq"])
+    compact_table(spark, table.name, ["seq"])
+    assert bag(table.read(spark).select("seq")) == bag(zip([1, 2]))
+
+
 def test_compaction_moves_whole_rows_once(spark, sample_zone):
     rows = spark.read.parquet(f"{sample_zone}/invoice_changes.parquet")
     stamped = rows.withColumn("ingestion_timestamp", F.col("LandedAt"))
