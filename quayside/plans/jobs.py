@@ -147,7 +147,7 @@ def salesforce_job(
     target = Table(qualified_name(catalog, table), table_format, (), add_new_columns, evolve=schema is None)
 
     def read(spark: SparkSession) -> DataFrame:
-        return _parsed(read_json_records, read_documents(spark, _resolve(spark, pages), one_per_line), schema)
+        return _parsed(read_json_records, read_documents(spark, _resolve(spark, pages), one_per_line), schema, mode)
 
     return LandingJob("etl_salesforce", "salesforce", _describe(pages), read, target, mode)
 
@@ -174,8 +174,10 @@ def onestream_job(
 
     def read(spark: SparkSession) -> DataFrame:
         if isinstance(payloads, str):
-            return _parsed(read_json_payload, read_documents(spark, _below(payloads, endpoint), one_per_line), schema)
-        return _parsed(read_json_payload, _resolve(spark, payloads).where(F.col("endpoint") == endpoint), schema)
+            responses = read_documents(spark, _below(payloads, endpoint), one_per_line)
+        else:
+            responses = _resolve(spark, payloads).where(F.col("endpoint") == endpoint)
+        return _parsed(read_json_payload, responses, schema, mode)
 
     return LandingJob("etl_onestream", "onestream", endpoint, read, target, mode)
 
@@ -191,11 +193,13 @@ def append_crm_records(
     return salesforce_job(pages, table, catalog, "append", schema=schema).run(spark)
 
 
-def _parsed(read: Callable[..., DataFrame], documents: DataFrame, schema: RecordSchema | None) -> DataFrame:
-    """A pull without records is a load without rows, and without columns of its own."""
+def _parsed(read: Callable[..., DataFrame], documents: DataFrame, schema: RecordSchema | None, mode: str) -> DataFrame:
+    """A pull without records has no columns of its own, so it can be appended but cannot replace a table."""
     try:
         return read(documents.sparkSession, documents, schema=schema)
     except NoRecordsError:
+        if mode.lower() != "append":
+            raise
         return documents.sparkSession.range(0).select()
 
 
