@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import offsets_of
 from quayside.llm.blocks import TextBlock, map_blocks, text_blocks
 from quayside.llm.minhash import SIGNATURE_SIZE, Sieve, shingle_sets, signatures
+from quayside.operators.bloom import filtered_semi_join
 from quayside.operators.components import connected_components, describe_components
 from quayside.operators.joins import salted_join
 from quayside.workspace import materialize, scoped_stages, stage
@@ -96,7 +97,7 @@ def _link_originals(
     members = materialize(
         _neighbourhoods(originals, sieve).join(originals.select("doc_id", "signature", "n_shingles"), "doc_id")
     )
-    texts = materialize(docs.join(members.select("doc_id"), "doc_id", "semi"))
+    texts = materialize(filtered_semi_join(docs, members, ["doc_id"]))
     crowds = stage(members.groupBy("pivot").agg(F.ceil(F.sum(_tile_share())).alias("tiles")).where("tiles > 1"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
