@@ -12,6 +12,7 @@ bounded size, so that pairs never become rows:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -131,14 +132,20 @@ def _able_to_link(members: DataFrame, texts: DataFrame, threshold: Fraction, shi
     This rules out, without comparing them, the documents that only have boilerplate in common.
     """
 
-    def compute(block: TextBlock) -> list[np.ndarray]:
-        return [shingles.view(np.int64) for shingles in shingle_sets(block, shingle_words)]
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's distinct shingles, with the least and the greatest id that has them."""
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                sets = shingle_sets(block, shingle_words)
+                ids = batch["doc_id"].to_numpy()[block.first_row :][: len(sets)].repeat(list(map(len, sets)))
+                held = pa.table({"shingle": np.concatenate(sets).view(np.int64), "id": ids}).group_by("shingle", False)
+                yield from held.aggregate([("id", "min"), ("id", "max")]).to_batches()
 
     own_shingles = (
         texts.join(members, "doc_id", "semi")
-        .select("doc_id", F.explode_outer(map_blocks(F.col("text"), pa.list_(pa.int64()), compute)).alias("shingle"))
+        .mapInArrow(holders, "shingle long, id_min long, id_max long")
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
+        .agg(F.min("id_min").alias("doc_id"), F.max("id_max").alias("last_id"))
         .where("doc_id = last_id")
         .groupBy("doc_id")
         .agg(F.count("*").alias("own"))
