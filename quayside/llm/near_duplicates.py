@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import offsets_of
 from quayside.llm.blocks import TextBlock, map_blocks, text_blocks
 from quayside.llm.minhash import SIGNATURE_SIZE, Sieve, shingle_sets, signatures
-from quayside.operators.bloom import filtered_semi_join
+from quayside.operators.bloom import filtered_semi_join, may_be_among
 from quayside.operators.components import connected_components, describe_components
 from quayside.operators.joins import salted_join
 from quayside.workspace import materialize, scoped_stages, stage
@@ -74,10 +74,16 @@ def near_duplicate_groups(
 
 @scoped_stages
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """The document with the least id of each group, once, with all its columns. Rows without ``doc_id`` stay."""
-    surplus = materialize(near_duplicate_groups(docs, threshold, shingle_words).where("NOT kept").select("doc_id"))
-    kept = docs.where("doc_id IS NOT NULL").join(surplus, "doc_id", "anti").dropDuplicates(["doc_id"])
-    return docs.where("doc_id IS NULL").unionByName(kept)
+    """The document with the least id of each group, once, with all its columns. Rows without ``doc_id`` stay.
+
+    Only the rows that may have to go are shuffled.
+    """
+    by_id = near_duplicate_groups(docs, threshold, shingle_words).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1")
+    affected = materialize(verdicts.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
+    is_doubtful = F.col("doc_id").isNotNull() & may_be_among(affected, ["doc_id"])
+    survivors = docs.where(is_doubtful).join(affected.where("NOT kept"), "doc_id", "anti").dropDuplicates(["doc_id"])
+    return docs.where(~is_doubtful).unionByName(survivors)
 
 
 def _sketch(shingle_words: int) -> Column:
