@@ -24,9 +24,11 @@ from quayside.workspace import stage
 TERMS = 2**14
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
-_PASSAGES_PER_TASK = 5_000
+# So few passages are multiplied at a time that all they touch stays in the processor's cache.
+_CACHED_PASSAGES = 32
+_PASSAGES_PER_TASK = 10_000
 _OVERSAMPLING = 16
-_POWER_ITERATIONS = 2
+_POWER_ITERATIONS = 1
 
 
 def folded_words(block: TextBlock) -> Words:
@@ -56,6 +58,48 @@ class Passages:
         return cls(np.sort(np.hstack([cells[cell], cells[cell + 1]]), axis=1), row, number * STRIDE)
 
 
+@dataclass(frozen=True)
+class TfIdf:
+    """Passages as sparse unit vectors, with a row of ``terms`` and ``weights`` each, and their former ``lengths``."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, idf: np.ndarray) -> TfIdf:
+        """A term weighs the root of its count times its IDF squared, all of it at its first place in the row.
+
+        With the plain IDF, the commonest words would fill the latent space and all passages would look alike.
+        """
+        firsts = np.flatnonzero(_is_first(terms))
+        counts = np.diff(firsts, append=terms.size).astype(np.float32)
+        weights = np.zeros(terms.shape, np.float32)
+        weights.ravel()[firsts] = idf[terms.ravel()[firsts]] ** 2 * np.sqrt(counts)
+        lengths = _lengths(weights)
+        return cls(terms, weights / lengths[:, None], lengths)
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        product = np.empty((len(self.terms), matrix.shape[1]), np.float32)
+        for first in range(0, len(self.terms), _CACHED_PASSAGES):
+            some = slice(first, first + _CACHED_PASSAGES)
+            product[some] = (self.weights[some, None] @ matrix.take(self.terms[some], axis=0))[:, 0]
+        return product
+
+    def cosines(self, rows: np.ndarray, others: TfIdf, other_rows: np.ndarray) -> np.ndarray:
+        """The exact cosine of each of these ``rows``, which ascend, with its counterpart in ``others``."""
+        found, dense = np.empty(len(rows), np.float32), np.zeros(_CACHED_PASSAGES * TERMS, np.float32)
+        for first in range(0, len(self.terms), _CACHED_PASSAGES):
+            some = slice(first, first + _CACHED_PASSAGES)
+            pairs = slice(*rows.searchsorted([some.start, some.stop]))
+            cells = (self.terms[some] + TERMS * np.arange(len(self.terms[some]))[:, None]).ravel()
+            np.add.at(dense, cells, self.weights[some].ravel())
+            shared = dense.take(others.terms[other_rows[pairs]] + TERMS * (rows[pairs, None] - first))
+            found[pairs] = np.einsum("ij,ij->i", shared, others.weights[other_rows[pairs]])
+            dense[cells] = 0
+        return found
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """The inverse passage frequency of each term, and an orthonormal ``basis`` of terms by dimensions."""
@@ -63,23 +107,10 @@ class LatentSpace:
     idf: np.ndarray
     basis: np.ndarray
 
-    def embed(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The latent coordinates of the passages' unit vectors, and the lengths of their TF-IDF vectors."""
-        weights, lengths = tf_idf(terms, self.idf)
-        return _project(terms, weights, self.basis), lengths
-
-
-def tf_idf(terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights that make each row of sorted terms a unit vector, and the lengths that were divided out.
-
-    A term weighs its IDF times the square root of its count, all of it at its first place in the row.
-    """
-    firsts = np.flatnonzero(_is_first(terms))
-    counts = np.diff(firsts, append=terms.size).astype(np.float32)
-    weights = np.zeros(terms.shape, np.float32)
-    weights.ravel()[firsts] = idf[terms.ravel()[firsts]] * np.sqrt(counts)
-    lengths = np.sqrt(np.einsum("ij,ij->i", weights, weights))
-    return weights / lengths[:, None], lengths
+    def embed(self, vectors: TfIdf) -> np.ndarray:
+        """The passages' directions in the space, as unit vectors."""
+        coordinates = vectors.times(self.basis)
+        return coordinates / np.maximum(_lengths(coordinates), np.float32(1e-9))[:, None]
 
 
 def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, float]:
@@ -122,28 +153,24 @@ def fit_latent_space(focus: DataFrame, background: DataFrame, idf: np.ndarray, d
 
 def _gram_product(passages: DataFrame, idf: np.ndarray, subspace: np.ndarray) -> np.ndarray:
     """A' M A S, for the passage matrix A, the diagonal M of the rows' ``mass``, and the ``subspace`` S."""
+    # An iteration only needs the subspace roughly, so it travels in half precision.
+    sent = subspace.astype(np.float16)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        product = np.zeros(subspace.shape[::-1], np.float32)
+        basis, product = sent.astype(np.float32), np.zeros(sent.shape[::-1], np.float32)
         for batch in batches:
-            terms = batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-            weights, _ = tf_idf(terms, idf)
-            coordinates = _project(terms, weights, subspace) * batch["mass"].to_numpy()[:, None]
-            columns = terms.ravel().astype(np.intp)
+            vectors = TfIdf.of(batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS), idf)
+            coordinates = vectors.times(basis) * batch["mass"].to_numpy()[:, None]
+            columns = vectors.terms.ravel().astype(np.intp)
             for dimension, coordinate in enumerate(coordinates.T):
-                product[dimension] += np.bincount(columns, (weights * coordinate[:, None]).ravel(), TERMS)
+                product[dimension] += np.bincount(columns, (vectors.weights * coordinate[:, None]).ravel(), TERMS)
         return product.T
 
     return sum_over_tasks(passages, multiply, subspace.shape)
 
 
-def _project(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    coordinates = np.empty((len(terms), basis.shape[1]), np.float32)
-    # So few passages at a time that their rows of the basis stay in the processor's cache.
-    for first in range(0, len(terms), 32):
-        some = slice(first, first + 32)
-        coordinates[some] = (weights[some, None] @ basis.take(terms[some], axis=0))[:, 0]
-    return coordinates
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", rows, rows))
 
 
 def _passage_rows(texts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from quayside.llm import decontamination, queries
 from quayside.llm.blocks import TextBlock
 from quayside.llm.decontamination import LeakRules, common_subsequence, drop_contaminated, find_leaks
-from quayside.llm.latent import TERMS, Passages, fit_latent_space, folded_words, inverse_frequencies, tf_idf
+from quayside.llm.latent import TERMS, Passages, TfIdf, fit_latent_space, folded_words, inverse_frequencies
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_columns_named
 from tests.support import bag, frame, plan_of
 
@@ -47,7 +47,7 @@ def test_the_randomised_factorisation_retains_what_an_exact_one_does(spark):
     basis = fit_latent_space(docs, docs.where("false"), idf, dimensions=12).basis
     terms = Passages.of(folded_words(TextBlock([text.encode() for text in texts]))).terms
     matrix = np.zeros((len(terms), TERMS))
-    np.add.at(matrix, (np.arange(len(terms))[:, None], terms), tf_idf(terms, idf)[0])
+    np.add.at(matrix, (np.arange(len(terms))[:, None], terms), TfIdf.of(terms, idf).weights)
     assert passages == 90
     assert basis.T @ basis == pytest.approx(np.eye(12), abs=1e-4)
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(np.linalg.svdvals(matrix)[:12], rel=1e-3)
@@ -70,6 +70,13 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark):
     assert "Exchange" not in plan_of(marked)
 
 
+def test_a_large_benchmark_and_an_item_in_every_other_document(spark):
+    items = [prose(("many", n), 14 + n % 40) for n in range(3000)]
+    texts = [around(n, items[n if n % 2 else 0]) for n in range(1000)]
+    found = kinds(find_leaks(documents(spark, texts), benchmark(spark, enumerate(items))))
+    assert found == {n: [(n if n % 2 else 0, "copy")] for n in range(1000)}
+
+
 def test_a_loose_match_counts_only_with_the_answer(spark):
     question, long_item = prose("question", 40), prose("long item", 400)
     loose = edited(question, range(0, 40, 3), "loose")
