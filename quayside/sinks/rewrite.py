@@ -57,11 +57,17 @@ def whole_partitions(some_rows: DataFrame, table: str) -> DataFrame:
     if not partition_cols:
         return stored
     partition = F.xxhash64(*_as_text(partition_cols))
-    wanted = some_rows.select(partition.alias("_partition")).distinct()
+    wanted = some_rows.select(partition.alias("_partition"), *_as_text(partition_cols)).distinct()
     listed = wanted.coalesce(1).take(MAX_LISTED_PARTITIONS + 1)
-    if len(listed) <= MAX_LISTED_PARTITIONS:
-        return stored.where(partition.isin([value for [value] in listed]))
-    return salted_join(stored.withColumn("_partition", partition), wanted, ["_partition"], "semi").drop("_partition")
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        hashed = stored.withColumn("_partition", partition)
+        return salted_join(hashed, wanted.select("_partition"), ["_partition"], "semi").drop("_partition")
+    # Catalogs and table formats can apply these lists themselves; the hash then picks the combinations.
+    for name in partition_cols if listed else ():
+        kind, values = stored.schema[name].dataType.simpleString(), {row[name] for row in listed}
+        typed = ", ".join(f"CAST({_literal(value)} AS {kind})" for value in values)
+        stored = stored.where(f"{quoted(name)} IN ({typed}) OR {quoted(name)} IS NULL AND {None in values}")
+    return stored.where(partition.isin([row[0] for row in listed]))
 
 
 def delete_rows(spark: SparkSession, table: str, mark: Callable[[DataFrame, str], DataFrame]) -> None:
@@ -128,14 +134,17 @@ def replace_rows(rows: DataFrame, table: str, scope: str) -> None:
 
 
 def _drop_partition(spark: SparkSession, table: str, layout: TableLayout, values: Sequence[str | None]) -> None:
-    literals = ("NULL" if value is None else string_literal(value) for value in values)
-    pairs = list(zip(map(quoted, layout.partition_cols), literals, strict=True))
+    pairs = list(zip(map(quoted, layout.partition_cols), map(_literal, values), strict=True))
     if layout.has_snapshots:
         spark.sql(f"DELETE FROM {table} WHERE {' AND '.join(map(' <=> '.join, pairs))}")
     else:
         spark.sql(f"ALTER TABLE {table} DROP PARTITION ({', '.join(map(' = '.join, pairs))})")
 
 
+def _literal(value: str | None) -> str:
+    return "NULL" if value is None else string_literal(value)
+
+
 def _as_text(names: Sequence[str]) -> list[Column]:
     return [column(name).cast("string") for name in names]
 

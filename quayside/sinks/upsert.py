@@ -2,7 +2,7 @@
 
 The table is partitioned by a *shard* that follows from the key and holds a bounded number of keys.
 A merge reads and rewrites only the shards that its batch touches, so its cost follows the batch
-and not the table.
+and not the table. Within those shards, rows that a Bloom filter shows to be unaffected are not shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column, quoted
+from quayside.operators.bloom import may_be_among
 from quayside.operators.latest import latest_per_key
 from quayside.sinks.rewrite import finish_rewrite, replace_rows, rewrite_table, whole_partitions
 from quayside.sinks.schemas import fit_to
@@ -81,7 +82,7 @@ class KeyedTable:
         """Fold ``batch`` into the table. ``fold`` gets both kinds of rows, flagged by ``is_stored``.
 
         The batch gets the stored types first, and is refused if that would change a value. It is
-        read at least twice, so materialize it first if it is costly to compute.
+        read several times, so materialize it first if it is costly to compute.
         """
         spark = batch.sparkSession
 
@@ -96,8 +97,11 @@ class KeyedTable:
 
         finish_rewrite(spark, self.name)
         arriving = fit_to(batch, self.read(spark).schema, self.name)
-        stored = self.shards_of(arriving).withColumn("is_stored", F.lit(True))
-        rewrite_table(folded(stored.union(arriving.withColumn("is_stored", F.lit(False)))), self.name, "dynamic")
+        stored, is_affected = self.shards_of(arriving), may_be_among(arriving, self.keys)
+        affected = stored.where(is_affected).withColumn("is_stored", F.lit(True))
+        merged = folded(affected.union(arriving.withColumn("is_stored", F.lit(False))))
+        copied = stored.where(~is_affected).withColumn(SHARD, self.shard)
+        rewrite_table(merged.unionByName(copied), self.name, "dynamic")
 
     def shards_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows that share a shard with any of ``keys``."""
