@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -110,7 +110,7 @@ def compare_selected_jobs(
 def _kind(data_type: pa.DataType) -> str:
     """A type without the widths of numbers, which the two engines choose differently."""
     scale = data_type.scale if pa.types.is_decimal(data_type) else 0 if pa.types.is_integer(data_type) else None
-    return str(data_type).removeprefix("large_") if scale is None else f"exact to {scale} places"
+    return from_arrow_type(data_type, True).simpleString() if scale is None else f"exact to {scale} places"
 
 
 def _frozen(value: Any) -> Any:

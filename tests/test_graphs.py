@@ -11,6 +11,7 @@ from quayside.operators.closure import shortest_hops
 from quayside.operators.components import connected_components, describe_components
 from quayside.operators.forest import resolve_roots
 from quayside.operators.set_similarity import similar_sets
+from quayside.workspace import Stage
 from tests.support import bag, frame
 
 
@@ -107,6 +108,7 @@ def test_similar_sets(spark, monkeypatch, crowded_bucket):
 def test_a_bucket_that_a_common_core_crowds_is_not_paired_up(spark, monkeypatch):
     for name in ("_split_crowded", "tiled_join"):
         monkeypatch.setattr(set_similarity, name, Mock(wraps=getattr(set_similarity, name)))
+    monkeypatch.setattr(Stage, "discard", Mock())
     items = spark.range(20_000).selectExpr("id div 10 AS set_id", "string(IF(id % 10 < 8, id % 10, id)) AS item")
     assert similar_sets(items, 70).isEmpty()
 
