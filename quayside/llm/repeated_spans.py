@@ -92,26 +92,25 @@ def _pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                row, start, windows, anchor = _runs(block, length, gram)
-                columns = {
-                    "start": (start - block.starts[row]).astype(np.int32),
-                    "windows": windows.astype(np.int32),
-                    "gram_offset": (anchor - start).astype(np.int32),
-                    "bucket": hash_spans(block.data, anchor, np.full(len(anchor), gram)).view(np.int64),
-                    "content": hash_spans(block.data, start, windows + length - 1).view(np.int64),
-                }
-                yield pa.record_batch({name: batch[name].take(row + block.first_row) for name in _KEY} | columns)
+                for row, start, windows, anchor in _runs(block, length, gram):
+                    columns = {name: batch[name].take(row + block.first_row) for name in _KEY} | {
+                        "start": (start - block.starts[row]).astype(np.int32),
+                        "windows": windows.astype(np.int32),
+                        "gram_offset": (anchor - start).astype(np.int32),
+                        "bucket": hash_spans(block.data, anchor, np.full(len(anchor), gram)).view(np.int64),
+                        "content": hash_spans(block.data, start, windows + length - 1).view(np.int64),
+                    }
+                    yield pa.record_batch(columns)
 
     schema = f"{_RUN_SCHEMA}, gram_offset int, bucket long, content long"
     return texts.mapInArrow(cut, schema).withColumn("copies", F.lit(1))
 
 
-def _runs(block: TextBlock, length: int, gram: int) -> np.ndarray:
-    """Four rows of numbers: each run's text, first position, number of windows and anchor."""
+def _runs(block: TextBlock, length: int, gram: int) -> Iterator[list[np.ndarray]]:
+    """Each run's text, first position, number of windows and anchor, for a bounded stretch of the block at a time."""
     window_ends = block.starts + np.maximum(block.lengths - length + 1, 0)
     borders = np.concatenate([block.starts, window_ends])
     limit = int(block.starts[-1] + block.lengths[-1]) - length + 1
-    runs = [np.zeros((4, 0), np.int64)]
     for first in range(1, limit, _POSITIONS_AT_ONCE):
         # Looking one position back and a window ahead makes the runs independent of where this loop cuts.
         end = min(first + _POSITIONS_AT_ONCE + length, limit)
@@ -121,8 +120,7 @@ def _runs(block: TextBlock, length: int, gram: int) -> np.ndarray:
         start = np.flatnonzero(begins) + first
         row = np.searchsorted(block.starts, start, "right") - 1
         is_wanted = (start < window_ends[row]) & (start < first + _POSITIONS_AT_ONCE)
-        runs.append(np.stack([row, start, np.diff(start, append=end), anchor[start - first + 1]])[:, is_wanted])
-    return np.ascontiguousarray(np.concatenate(runs, axis=1))
+        yield [each[is_wanted] for each in (row, start, np.diff(start, append=end), anchor[start - first + 1])]
 
 
 def _census(pieces: DataFrame, most_pieces: int) -> Stage:

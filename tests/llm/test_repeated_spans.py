@@ -47,6 +47,7 @@ def test_exactly_the_covered_bytes_go(spark):
         "x" * 200,
         "y" * 201,
         "abc" * 500,
+        "z" * 1_000_000,
         "ä" + "é" * 99 + "-ö",
         "Ĥ" + "é" * 99 + "-ü",
         long,
