@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.columns import text_or_empty
+from quayside.operators.joins import salted_join
+from quayside.workspace import materialize, scoped_stages, stage
 
 SIDES = ("chosen", "rejected")
+_ROW = ["pair_id", "part", "piece"]
 _BEFORE_ALL_TURNS = 1 - 2**63
 
 
@@ -50,6 +53,7 @@ class ChatTemplate:
         return F.exists(written, lambda text: F.exists(markers, lambda marker: F.contains(text, marker)))
 
 
+@scoped_stages
 def format_preferences(turns: DataFrame, template: ChatTemplate | None = None, turns_per_row: int = 1024) -> DataFrame:
     """One row per pair: the turns that both sides begin with as ``prompt``, the rest as ``chosen`` and ``rejected``.
 
@@ -59,12 +63,12 @@ def format_preferences(turns: DataFrame, template: ChatTemplate | None = None, t
     ``prompt_turns``, ``chosen_turns`` and ``rejected_turns`` count messages. A row ``is_usable`` if both
     masks have a span and no message holds a marker of the template.
 
-    So that no row grows without bound, turn numbers from ``turns_per_row`` on continue in rows with a
-    ``part`` of 1, 2 and so on. Joined in that order, a pair's parts give its three whole texts.
+    So that no row grows without bound, a conversation of more than ``turns_per_row`` turn numbers or messages
+    continues in further rows. Joined by ascending ``part`` and ``piece``, they give the pair's three whole texts.
 
-    Repeated rows count once. Messages that share a turn number are ordered by role and text. A null text
-    is empty, a null role is "unknown", and a null turn comes before all others. Rows without a pair or a
-    valid side are left out, a side without rows is empty, and other columns are ignored.
+    Repeated rows count once. Messages that share a turn number all stay, within a row in the order of role and
+    text. A null text is empty, a null role is "unknown", and a null turn comes before all others. Rows without
+    a pair or a valid side are left out, a side without rows is empty, and other columns are ignored.
     """
     template = template or ChatTemplate()
     messages = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).select(
@@ -74,22 +78,21 @@ def format_preferences(turns: DataFrame, template: ChatTemplate | None = None, t
         F.coalesce("role", F.lit("unknown")).alias("role"),
         text_or_empty().alias("text"),
     )
-    messages = messages.withColumn("part", F.expr(f"greatest(turn, 0) div {turns_per_row}"))
-    parts = messages.groupBy("pair_id", "part").agg(*_by_side(F.struct("turn", "role", "text")))
+    messages, message = _placed(messages, turns_per_row), F.struct("turn", "role", "text")
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, message))).alias(side) for side in SIDES)
+    gathered = messages.groupBy(*_ROW).agg(*sides)
 
     def is_shared(message: Column) -> Column:
         return F.col("fork").isNull() | (message["turn"] < F.col("fork"))
 
-    divided = parts.join(_forks(messages), ["pair_id", "part"]).select(
-        "pair_id",
-        "part",
+    divided = gathered.join(_forks(messages), _ROW).select(
+        *_ROW,
         F.filter("chosen", is_shared).alias("prompt"),
         *(F.filter(side, lambda message: ~is_shared(message)).alias(side) for side in SIDES),
     )
     sections = ("prompt", *SIDES)
     rendered = divided.select(
-        "pair_id",
-        "part",
+        *_ROW,
         *(template.render(F.col(section)).alias(section) for section in sections),
         *(template.loss_mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
         *(F.size(section).alias(f"{section}_turns") for section in sections),
@@ -99,17 +102,31 @@ def format_preferences(turns: DataFrame, template: ChatTemplate | None = None, t
     return rendered.withColumn("is_usable", is_usable).drop("is_forged")
 
 
-def _forks(messages: DataFrame) -> DataFrame:
-    """For each part of a pair, the pair's first turn at which the sides differ. Only digests are shuffled."""
-    digest = F.md5(F.concat_ws(":", F.length("role"), "role", "text"))
-    return (
-        messages.groupBy("pair_id", "part", "turn")
-        .agg(*_by_side(digest))
-        .groupBy("pair_id", "part")
-        .agg(F.expr("min(turn) FILTER (WHERE chosen <> rejected) AS fork"))
-        .withColumn("fork", F.min("fork").over(Window.partitionBy("pair_id")))
-    )
+def _placed(messages: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add the ``part``, which is the first of a range of turn numbers, and the ``piece``.
+
+    Where so many messages share turn numbers that a range is too full, each of its turns is a part of
+    its own and is dealt into pieces. Equal messages of the two sides get the same piece.
+    """
+    ranged = messages.withColumn("part", F.expr(f"greatest(turn, 0) div {turns_per_row} * {turns_per_row}"))
+    needed = F.ceil(F.count("*") / (len(SIDES) * turns_per_row)).alias("pieces")
+    crowded = stage(ranged.groupBy("pair_id", "part").agg(needed).where("pieces > 1"))
+    if not crowded.count:
+        return ranged.withColumn("piece", F.lit(0).cast("long"))
+    dealt = {
+        "part": F.expr("IF(pieces IS NULL, part, turn)"),
+        "piece": F.expr("zeroifnull(pmod(xxhash64(role, text), pieces))"),
+    }
+    return salted_join(ranged, crowded.rows, ["pair_id", "part"], "left").withColumns(dealt)
 
 
-def _by_side(value: Column) -> list[Column]:
-    return [F.sort_array(F.collect_set(F.when(F.col("side") == side, value))).alias(side) for side in SIDES]
+def _forks(messages: DataFrame) -> DataFrame:
+    """For each row of a pair, the pair's first turn with a message that one side lacks. Only digests are shuffled."""
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
+    by_row = materialize(
+        messages.groupBy(*_ROW, "turn", digest)
+        .agg(F.expr("bool_or(side = 'chosen') <> bool_or(side = 'rejected') AS is_one_sided"))
+        .groupBy(*_ROW)
+        .agg(F.expr("min(turn) FILTER (WHERE is_one_sided) AS fork"))
+    )
+    return salted_join(by_row.drop("fork"), by_row.groupBy("pair_id").agg(F.min("fork").alias("fork")), ["pair_id"])

@@ -49,6 +49,16 @@ def test_prompt_and_completion_give_back_each_side(spark, turns_per_row):
             assert trained == [f"{text}<|im_end|>" for role, text in rest if role == "assistant"]
 
 
+def test_a_pair_with_very_many_messages_per_turn_is_kept_whole_in_small_rows(spark):
+    prompt = [(1, side, 0, "user", f"q{n}") for side in ("chosen", "rejected") for n in range(600)]
+    answers = [(1, side, 1, "assistant", f"{side}{n}") for side in ("chosen", "rejected") for n in range(600)]
+    rows = format_preferences(frame(spark, TURNS, prompt + answers), PLAIN, turns_per_row=50).collect()
+    assert max(row.prompt_turns + row.chosen_turns + row.rejected_turns for row in rows) <= 100
+    for section, start in (("prompt", "<user:q"), ("chosen", "<assistant:chosen"), ("rejected", "<assistant:rejected")):
+        found = "".join(row[section] for row in rows).split(">")[:-1]
+        assert sorted(found) == sorted(f"{start}{n}" for n in range(600))
+
+
 def test_odd_rows_have_a_defined_place(spark):
     ask, long = ("user", "q"), "x" * 1_000_000
     rows = [
