@@ -113,20 +113,31 @@ class LatentSpace:
         return coordinates / np.maximum(_lengths(coordinates), np.float32(1e-9))[:, None]
 
 
-def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, float]:
-    """The IDF of each term over all passages of all documents, and the number of those passages."""
+def inverse_frequencies(docs: DataFrame, focus: DataFrame | None = None) -> tuple[np.ndarray, float]:
+    """The IDF of each term over all passages of all documents, and the number of those passages.
+
+    A term of the ``focus`` that is rarer there gets its IDF from there. A text that is all over
+    the corpus would otherwise make its own words look too common to be found by.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """The passages with each term, and in the place of the padding, all passages."""
         counts = np.zeros(TERMS, np.int64)
         for terms in _passage_terms(batches):
             counts[1:] += np.bincount(terms[_is_first(terms)], minlength=TERMS)[1:]
             counts[0] += len(terms)
         return counts
 
-    counts = sum_over_tasks(docs.select("text"), count, (TERMS, 1)).ravel()
-    idf = np.log1p((counts[0] + 1) / (counts + 1))
+    def counts_and_idf(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        counts = sum_over_tasks(texts.select("text"), count, (TERMS, 1)).ravel()
+        return counts, np.log1p((counts[0] + 1) / (counts + 1))
+
+    in_corpus, idf = counts_and_idf(docs)
+    if focus is not None:
+        in_focus, focus_idf = counts_and_idf(focus)
+        np.maximum(idf, focus_idf, where=in_focus > 0, out=idf)
     idf[0] = 0
-    return idf, float(counts[0])
+    return idf, float(in_corpus[0])
 
 
 def fit_latent_space(focus: DataFrame, background: DataFrame, idf: np.ndarray, dimensions: int) -> LatentSpace:
@@ -143,12 +154,10 @@ def fit_latent_space(focus: DataFrame, background: DataFrame, idf: np.ndarray, d
 
     product = np.random.default_rng(0).standard_normal((TERMS, dimensions + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_ITERATIONS + 1):
-        subspace = np.ascontiguousarray(np.linalg.qr(product).Q)
-        product = _gram_product(passages, idf, subspace)
+        product = _gram_product(passages, idf, np.ascontiguousarray(np.linalg.qr(product).Q))
     for part in parts:
         part.discard()
-    directions = np.linalg.eigh(subspace.T @ product).eigenvectors[:, ::-1]
-    return LatentSpace(idf, subspace @ np.ascontiguousarray(directions[:, :dimensions]))
+    return LatentSpace(idf, np.ascontiguousarray(np.linalg.svd(product, full_matrices=False).U[:, :dimensions]))
 
 
 def _gram_product(passages: DataFrame, idf: np.ndarray, subspace: np.ndarray) -> np.ndarray:
