@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _Result = TypeVar("_Result")
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of long texts is held several times over outside the heap, and by default may have 64 MB.
+    ARROW_BATCH_BYTES: "4m",
     "spark.ui.enabled": "false",
 }
 
@@ -34,6 +37,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_default(spark: SparkSession, setting: str) -> None:
+    """Give a session that was started elsewhere one of the ``DEFAULT_SETTINGS``, unless it states its own."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, DEFAULT_SETTINGS[setting])
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], _Result]) -> list[_Result]:
     """Run independent steps at once, so that one's last tasks leave no executor idle, and wait for all."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
