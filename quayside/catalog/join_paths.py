@@ -23,7 +23,7 @@ def key_cells(dataset: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(dataset).alias("dataset"), F.explode(cells).alias("column_name", "value"))
 
 
-def discover_references(cells: DataFrame, min_percent: int = 80) -> DataFrame:
+def discover_join_paths(cells: DataFrame, min_percent: int = 80) -> DataFrame:
     """The ordered pairs of columns in which ``min_percent`` of the first one's distinct values occur in the second.
 
     Values are compared as exact text; null and the empty string are none. All counts are exact, and

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.catalog import crawls
 from quayside.catalog.columns import read_catalogue, register_datasets
+from quayside.catalog.join_paths import discover_join_paths, key_cells
 from quayside.catalog.profile import profile_columns
-from quayside.catalog.references import discover_references, key_cells
 from quayside.catalog.sketches import DailySketches, frequent_values
 from quayside.catalog.tags import TagModel
 from quayside.crm.pulls import text_cells
@@ -34,7 +34,7 @@ def catalog_join_discovery(spark: SparkSession, zone_dir: str, out: Workspace |
     """Find the columns whose values refer to other columns, and record these join paths in the catalogue."""
     zone, out = LandingZone(spark, zone_dir), out or Workspace(spark)
     cells = union_by_name([*(key_cells(name, zone.raw(name)) for name in TYPED_TABLES), text_cells(zone.crm_pages())])
-    return publish_table(discover_references(cells), out.table("join_paths"))
+    return publish_table(discover_join_paths(cells), out.table("join_paths"))
 
 
 def column_name_mapping(spark: SparkSession, zone_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from quayside.catalog.crawls import name_collisions, name_mapping, schema_drift
-from quayside.catalog.references import discover_references, key_cells
+from quayside.catalog.join_paths import discover_join_paths, key_cells
 from quayside.lineage.health import overlapping_runs, volume_anomalies
 from quayside.quality.orphans import ForeignKey, find_orphans
 from tests.support import assert_rows, frame
@@ -58,7 +58,7 @@ def test_a_column_refers_to_another_that_has_four_fifths_of_its_values(spark):
     customers = frame(spark, "ID long, Rank int", [(n, n) for n in range(1, 7)])
     invoices = frame(spark, "Buyer string", zip(["1", "1", "2", "3", "4", "05", "", None]))
     assert_rows(
-        discover_references(key_cells("customers", customers).union(key_cells("invoices", invoices))),
+        discover_join_paths(key_cells("customers", customers).union(key_cells("invoices", invoices))),
         "from_dataset string, from_column string, to_dataset string, to_column string, "
         "from_values long, to_values long, shared_values long, to_is_unique boolean",
         [("invoices", "Buyer", "customers", "ID", 5, 6, 4, True)],
