@@ -24,7 +24,8 @@ class QualityModel:
     def score(self, text: Column) -> Column:
         """The probability of quality 1, from the whole text and nothing else. A null text scores as an empty one."""
         vectors, network = self.vectors, self.network
-        return map_blocks(text, pa.float64(), lambda block: network.probabilities(vectors.pool(block)))
+        # The last digits of a matrix product depend on a row's place in its block.
+        return map_blocks(text, pa.float64(), lambda block: network.probabilities(vectors.pool(block)).round(9))
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_labels: int = 30_000, seed: int = 0) -> QualityModel:
