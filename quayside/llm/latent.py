@@ -154,10 +154,19 @@ def fit_latent_space(focus: DataFrame, background: DataFrame, idf: np.ndarray, d
 
     product = np.random.default_rng(0).standard_normal((TERMS, dimensions + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_ITERATIONS + 1):
-        product = _gram_product(passages, idf, np.ascontiguousarray(np.linalg.qr(product).Q))
+        product = _gram_product(passages, idf, _left_singular_vectors(product))
     for part in parts:
         part.discard()
-    return LatentSpace(idf, np.ascontiguousarray(np.linalg.svd(product, full_matrices=False).U[:, :dimensions]))
+    return LatentSpace(idf, _left_singular_vectors(product)[:, :dimensions].copy())
+
+
+def _left_singular_vectors(tall: np.ndarray) -> np.ndarray:
+    """Strongest first, by way of the small Gram matrix. The columns beyond the matrix's rank are zero."""
+    slabs = (slab.astype(np.float64) for slab in np.array_split(tall, 16))
+    squares, directions = np.linalg.eigh(sum(slab.T @ slab for slab in slabs))
+    is_real = squares > 1e-12 * squares[-1]
+    scales = np.where(is_real, squares, np.inf) ** -0.5
+    return tall @ (directions * scales)[:, ::-1].astype(np.float32, order="C")
 
 
 def _gram_product(passages: DataFrame, idf: np.ndarray, subspace: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from quayside.llm.near_duplicates import near_duplicate_groups
 from quayside.llm.quality import QualityModel, score_quality, train_quality_model
 from quayside.llm.repeated_spans import remove_repeated_spans
 from quayside.llm.token_counts import Vocabulary, count_section_tokens, lead_body_footer
+from quayside.session import ARROW_BATCH_BYTES, apply_default
 from quayside.workspace import scoped_stages
 from quayside.zone import LandingZone
 
@@ -25,6 +26,8 @@ MAX_EPOCHS = 3
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str = "documents") -> DataFrame:
+    """One table of a corpus. The session is set to pass its texts to Python in small batches."""
+    apply_default(spark, ARROW_BATCH_BYTES)
     return LandingZone(spark, corpus_dir).raw(name)
 
 
