@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.columns import text_or_empty
 from quayside.operators.joins import salted_join
-from quayside.workspace import materialize, scoped_stages, stage
+from quayside.workspace import Stage, materialize, scoped_stages, stage
 
 SIDES = ("chosen", "rejected")
 _ROW = ["pair_id", "part", "piece"]
@@ -109,8 +109,15 @@ def _placed(messages: DataFrame, turns_per_row: int) -> DataFrame:
     its own and is dealt into pieces. Equal messages of the two sides get the same piece.
     """
     ranged = messages.withColumn("part", F.expr(f"greatest(turn, 0) div {turns_per_row} * {turns_per_row}"))
-    needed = F.ceil(F.count("*") / (len(SIDES) * turns_per_row)).alias("pieces")
-    crowded = stage(ranged.groupBy("pair_id", "part").agg(needed).where("pieces > 1"))
+
+    def overfull(rows: DataFrame) -> Stage:
+        needed = F.ceil(F.count("*") / (len(SIDES) * turns_per_row)).alias("pieces")
+        return stage(rows.groupBy("pair_id", "part").agg(needed).where("pieces > 1"))
+
+    crowded = overfull(ranged)
+    if crowded.count:
+        # Only now are the texts read, to leave out the ranges that mere repeats fill.
+        crowded = overfull(salted_join(ranged, crowded.rows, ["pair_id", "part"], "semi").distinct())
     if not crowded.count:
         return ranged.withColumn("piece", F.lit(0).cast("long"))
     dealt = {

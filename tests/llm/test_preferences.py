@@ -64,7 +64,7 @@ def test_odd_rows_have_a_defined_place(spark):
     rows = [
         *sides(1, [ask, ("assistant", long)], [ask, ("assistant", None)]) * 2,
         *sides(2, [ask], [ask]),
-        *sides(3, [ask, ("assistant", "a")], []),
+        *sides(3, [ask, ("assistant", "a")], []) * 3000,
         *sides(4, [("assistant", "a>")], [("assistant", "b")]),
         *[(5, side, None, None, "first") for side in ("chosen", "rejected")],
         *[(5, "chosen", 0, "assistant", text) for text in "ba"],
