@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join, tiled_join
+from quayside.session import is_broadcast
 from quayside.workspace import scoped_stages, stage
 
 
@@ -27,8 +28,9 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         known = union_by_name(layers)
         frontier = layers[-1].where(f"hops = {reach}").drop("hops").withColumnRenamed("dst", "via")
         onward = known.where(f"hops <= {stride}").selectExpr("src AS via", "dst", "hops")
-        # Most sources are finished after a few passes, and their pairs need not move again.
-        unfinished = salted_join(known, frontier.select("src").distinct(), ["src"], "semi")
+        # Most sources are finished after a few passes, and their pairs need not be shuffled again.
+        sources = frontier.select("src").distinct()
+        unfinished = known if is_broadcast(known) else salted_join(known, sources, ["src"], "semi")
         found = (
             tiled_join(frontier, onward, ["via"])
             .where("src <> dst")

@@ -86,10 +86,13 @@ def _find_hot_keys(key_hash: Column, *sides: DataFrame) -> list[_HotKeys]:
     names = [f"rows{side}" for side in range(len(sides))]
     counts = samples.groupBy("key").agg(*(F.expr(f"count_if(side = {n}) AS {name}") for n, name in enumerate(names)))
     loads = [F.expr(load) for load in dict.fromkeys([*names, " * 1D * ".join(names)])]
-    totals = counts.agg(F.array(*map(F.sum, loads))).scalar()
-    share = F.array_max(F.array(*(F.try_divide(load, totals[n]) for n, load in enumerate(loads))))
-    rated = counts.select("key", F.array(*names).alias("sampled"), (share * tasks * _PIECES_PER_TASK).alias("pieces"))
+    largest, *totals = counts.agg(F.max(F.array_max(F.array(*names))), *map(F.sum, loads)).collect()[0]
     hot: list[dict[int, int]] = [{} for _ in sides]
+    if (largest or 0) <= least:
+        return hot
+
+    share = F.array_max(F.array(*(load / total for load, total in zip(loads, totals, strict=True) if total)))
+    rated = counts.select("key", F.array(*names).alias("sampled"), (share * tasks * _PIECES_PER_TASK).alias("pieces"))
     for key, sampled, pieces in rated.where(f"pieces > 1 AND array_max(sampled) > {least}").collect():
         for side, count in enumerate(sampled):
             if count > least:
