@@ -6,8 +6,8 @@ bounded size, so that pairs never become rows:
 
 1. A small neighbourhood is one tile. A crowded one is dealt into tiles twice over, which connects
    any large group of near copies at linear cost.
-2. What is still apart in a crowded neighbourhood is then compared with all the rest of it, except
-   for documents that have too many shingles of their own to be like any other.
+2. What is still apart in a crowded neighbourhood is then compared with the rest of it. Shingles that
+   no other document has limit how large a document's partner can be, which rules most pairs out unseen.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from quayside.llm.blocks import TextBlock, map_blocks, text_blocks
 from quayside.llm.minhash import SIGNATURE_SIZE, Sieve, shingle_sets, signatures
 from quayside.operators.bloom import filtered_semi_join, may_be_among
 from quayside.operators.components import connected_components, describe_components
+from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join
 from quayside.workspace import materialize, scoped_stages, stage
 
@@ -117,7 +118,7 @@ def _link_originals(
     if not crowds.count:
         return components
 
-    crowded = _able_to_link(members.where("tiles > 1").drop("tiles"), texts, threshold, shingle_words)
+    crowded = _with_partner_limit(members.where("tiles > 1").drop("tiles"), texts, threshold, shingle_words)
     late_links = stage(links_in(_stray_tiles(crowded, components)))
     return _components(late_links.rows.union(components)) if late_links.count else components
 
@@ -132,10 +133,11 @@ def _neighbourhoods(originals: DataFrame, sieve: Sieve) -> DataFrame:
     return salted_join(banded, shared, ["bucket"]).select("pivot", "doc_id").distinct()
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
-    """The members whose share of shingles that any other member has, too, reaches the threshold.
+def _with_partner_limit(members: DataFrame, texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
+    """The members that can be linked at all, each with the most shingles that a partner can have (``max_partner``).
 
-    This rules out, without comparing them, the documents that only have boilerplate in common.
+    At best, a partner has all of a document's shingles that any other member has. For a document that
+    only has boilerplate in common with the others, even that is too little.
     """
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,33 +158,38 @@ def _able_to_link(members: DataFrame, texts: DataFrame, threshold: Fraction, shi
         .groupBy("doc_id")
         .agg(F.count("*").alias("own"))
     )
-    shared = F.expr("n_shingles - coalesce(own, 0)")
-    is_able = shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    return members.join(own_shingles, "doc_id", "left").where(is_able).drop("own")
+    own = F.zeroifnull("own")
+    shared = F.col("n_shingles") - own
+    limit = F.floor(shared * threshold.denominator / threshold.numerator) - own
+    limited = members.join(own_shingles, "doc_id", "left").withColumn("max_partner", limit)
+    return limited.where(F.col("max_partner") >= shared).drop("own")
 
 
 def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which each member outside its neighbourhood's largest component meets every other member."""
+    """Tiles in which each member outside its neighbourhood's largest component meets all that it could link to.
+
+    The tiles form grids with the strays down one side and their possible partners along the other. Strays
+    that need a partner smaller than themselves have a grid of their own, which is usually narrow or empty.
+    """
     members = materialize(
         members.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     )
-    layouts = materialize(
-        members.groupBy("pivot", "component")
-        .agg(F.sum(_tile_share()).alias("load"))
-        .groupBy("pivot")
-        .agg(
-            F.expr("max(struct(load, component)).component AS largest"),
-            F.expr("ceil(sum(load)) AS columns"),
-            F.expr("ceil(sum(load) - max(load)) AS rows"),
-        )
-        .where("rows > 0")
-    )
-    placed = salted_join(members, layouts, ["pivot"])
+    sizes = members.groupBy("pivot", "component").count()
+    largest = materialize(sizes.groupBy("pivot").agg(F.expr("max(struct(count, component)).component AS largest")))
+    strays = salted_join(members, largest, ["pivot"]).where("component <> largest")
+    strays = strays.withColumn("grid", F.expr("xxhash64(pivot, max_partner < n_shingles)"))
+    tiles = F.ceil(F.sum(_tile_share()))
+    grids = materialize(strays.groupBy("pivot", "grid").agg(tiles.alias("rows"), F.max("max_partner").alias("limit")))
+    partners = salted_join(members, grids, ["pivot"]).where(F.col("n_shingles") <= F.col("limit"))
+    shapes = materialize(partners.groupBy("grid", "rows").agg(tiles.alias("columns")))
+
     row, column = _dealt(F.col("rows"), 1), _dealt(F.col("columns"), 2)
-    along_row = F.transform(F.expr("sequence(0, columns - 1)"), lambda each: F.xxhash64("pivot", row, each))
-    down_column = F.transform(F.expr("sequence(0, rows - 1)"), lambda each: F.xxhash64("pivot", each, column))
-    strays = placed.where("component <> largest").withColumns({"tile": F.explode(along_row), "is_open": F.lit(True)})
-    return strays.union(placed.withColumns({"tile": F.explode(down_column), "is_open": F.lit(False)}))
+    along_row = F.transform(F.expr("sequence(0, columns - 1)"), lambda each: F.xxhash64("grid", row, each))
+    down_column = F.transform(F.expr("sequence(0, rows - 1)"), lambda each: F.xxhash64("grid", each, column))
+    return union_by_name(
+        salted_join(side, shapes, ["grid"]).withColumns({"tile": F.explode(line), "is_open": F.lit(side is strays)})
+        for side, line in ((strays, along_row), (partners.drop("rows"), down_column))
+    )
 
 
 def _tile_share() -> Column:

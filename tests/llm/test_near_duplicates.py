@@ -59,10 +59,25 @@ def test_no_link_is_lost_in_a_crowd(spark, monkeypatch, without_broadcasts):
     variants = [edited(base, chance.sample(range(120), chance.randint(1, 4)), n) for n in range(70)]
     sharing = [f"{boilerplate} {distinct_words(n, 22)}" for n in range(50)]
     texts = [*variants, *sharing, *(f"{text} more" for text in variants[:25] + sharing[:10])]
+    texts += [f"{' '.join(base.split()[:90])} {distinct_words(f'tail{n}', n)}" for n in (0, 10, 14, 15, 16)]
     chance.shuffle(texts)
     assert bag(near_duplicate_groups(documents(spark, texts), 0.85)) == bag(all_pairs(texts, 0.85))
 
 
+def test_a_crowd_just_below_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    screen, tile_rows = near_duplicates._screen, []
+
+    def counting_screen(tiles, sieve):
+        tile_rows.append(tiles.count())
+        return screen(tiles, sieve)
+
+    monkeypatch.setattr(near_duplicates, "_screen", counting_screen)
+    base, chance = distinct_words("b", 140), random.Random(0)
+    texts = [base, *(edited(base, chance.sample(range(5, 135, 5), 3), n) for n in range(600))]
+    assert near_duplicate_groups(documents(spark, texts), 0.85).where("kept").count() == 601
+    assert tile_rows[1] < 10 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, other), (9, None), (10, None)]
