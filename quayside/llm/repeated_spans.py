@@ -5,8 +5,8 @@ its q-grams, chosen by content, so equal windows meet in one bucket. Neighbourin
 the same q-gram and travel together as one *piece*, which makes about a row for every 70 bytes.
 
 Equal pieces are merged and counted before they move. A bucket with one piece is sorted as it is. The
-others fetch their bytes and are refined by bucket pointers until equal windows, and only those, share
-a bucket. A bucket that is too large for that is first split by longer q-grams.
+others fetch their bytes and are refined by bucket pointers until equal windows are neighbours.
+A bucket that is too large for that is first split by longer q-grams.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from quayside.functions.binding import let
 from quayside.llm.arrays import enumerate_lists, hash_spans, offsets_of, starts_run
 from quayside.llm.blocks import TextBlock, text_blocks, utf8
 from quayside.llm.columns import row_key
-from quayside.llm.suffixes import RANKED_BYTES, anchors, bucket_pointers
+from quayside.llm.suffixes import RANKED_BYTES, anchors, window_ranks
 from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join
 from quayside.workspace import Stage, materialize, scoped_stages, stage
@@ -188,9 +188,9 @@ def _sort_buckets(pieces: DataFrame, length: int) -> DataFrame:
         for buckets in _whole_buckets(batches, rows=MAX_BUCKET_BYTES // (2 * length)):
             start, windows, copies = (buckets[name].to_numpy() for name in ("start", "windows", "copies"))
             piece, place = enumerate_lists(windows)
-            pointers = bucket_pointers(b"".join(utf8(buckets["bytes"])), length)
-            pointers = pointers[offsets_of(windows + length - 1)[piece] + place]
-            unique = np.flatnonzero(np.bincount(pointers, copies[piece])[pointers] == 1)
+            starts = offsets_of(windows + length - 1)[piece] + place
+            ranks = window_ranks(b"".join(utf8(buckets["bytes"])), starts, length)
+            unique = np.flatnonzero(np.bincount(ranks, copies[piece])[ranks] == 1)
             begins = np.flatnonzero(starts_run(unique - np.arange(len(unique))) | (place[unique] == 0))
             piece, place = piece[unique[begins]], place[unique[begins]]
             runs = {"start": start[piece] + place, "windows": np.diff(begins, append=len(unique))}

@@ -1,10 +1,12 @@
-"""Sorting suffixes to a fixed depth inside a task, and choosing the q-gram under which each is filed.
+"""Sorting suffixes to a given depth inside a task, and choosing the q-gram under which each is filed.
 
 The refinement follows "An incomplex algorithm for fast suffix array construction" (Schürmann and Stoye, 2007).
 """
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 
 from quayside.llm.arrays import GOLDEN, eight_grams, starts_run
@@ -13,40 +15,79 @@ from quayside.llm.arrays import GOLDEN, eight_grams, starts_run
 _POSITION_BITS = 21
 MAX_SORTED_BYTES = 2**_POSITION_BITS - 1
 _FIRST_GRAM = 5
+_WAVES = 4
+_COMPARED_BYTES = 2**18
 # How many bytes from a position decide its rank as an anchor.
 RANKED_BYTES = 16
 
 
+def window_ranks(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """For the ``length`` bytes from each of the ``starts``, their place from 1 among the distinct such windows.
+
+    Equal windows are neighbours in the suffix array, so one of each bucket is compared with that of the bucket before.
+    """
+    if not len(starts):
+        return starts
+    pointers = bucket_pointers(data, length)[starts]
+    member = np.full(len(data) + 1, -1)
+    member[pointers] = starts
+    buckets = np.flatnonzero(member >= 0)
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), length)
+    is_new, step = member >= 0, _COMPARED_BYTES // length + 1
+    for first in range(0, len(buckets), step):
+        some = buckets[first : first + step + 1]
+        neighbours = windows[member[some]]
+        is_new[some[1:]] = (neighbours[1:] != neighbours[:-1]).any(axis=1)
+    return np.cumsum(is_new)[pointers]
+
+
 def bucket_pointers(data: bytes, depth: int) -> np.ndarray:
-    """For each suffix, the place from 1 in the suffix array where those with the same first ``depth`` bytes begin.
+    """For each suffix, the place from 1 in the suffix array where its bucket begins.
+
+    The suffixes of a bucket share ``depth`` bytes or more, counting zeros beyond the end of ``data``.
 
-    Suffixes start in buckets by their first q-gram. Each pass sorts every bucket that still has several
-    by the bucket pointer of the suffix that starts where their known common prefix ends. Those pointers
-    hold all earlier refinements, so the prefix doubles with each pass.
+    Suffixes start in buckets by their first q-gram. A bucket is refined by sorting it on the pointers of the
+    suffixes that start where its known common prefix ends, and its parts are refined in turn. The buckets
+    take their turns in waves, and pointers are updated at once. A wave thus sorts on what those before it
+    have just refined, and a part's prefix grows by all that is known of the bucket it points to.
     """
     size = len(data)
     if size > MAX_SORTED_BYTES:
         raise ValueError(f"At most {MAX_SORTED_BYTES} bytes are sorted at once")
-    known = min(_FIRST_GRAM, depth)
-    pointers = np.zeros(size + depth, np.int64)
+    pointers, known = np.zeros(size + depth, np.int64), np.full(size + depth, depth)
     pointers[:size] = 1
-    unsettled = np.arange(size)
-    keys = (eight_grams(data + bytes(8))[:size].byteswap() >> 8 * (8 - known)).astype(np.int64)
-    while len(unsettled):
-        ordered = np.sort(keys << _POSITION_BITS | unsettled)
-        unsettled, places = ordered & MAX_SORTED_BYTES, np.arange(len(ordered))
-        bucket, splits = pointers[unsettled], starts_run(ordered >> _POSITION_BITS)
+
+    def split(suffixes: np.ndarray, keys: np.ndarray, shared: np.ndarray | int) -> np.ndarray:
+        """Split whole buckets by ``keys``, which vouch for ``shared`` bytes, and return what is still unsettled."""
+        known[suffixes] = shared
+        ordered = np.sort(keys << _POSITION_BITS | suffixes)
+        suffixes, places = ordered & MAX_SORTED_BYTES, np.arange(len(ordered))
+        bucket, splits = pointers[suffixes], starts_run(ordered >> _POSITION_BITS)
         moved_by = np.maximum.accumulate(places * splits) - np.maximum.accumulate(places * starts_run(bucket))
-        pointers[unsettled] = bucket + moved_by
-        if known == depth:
-            break
-        unsettled = unsettled[~(splits & np.append(splits[1:], True))]
-        offset = min(known, depth - known)
-        keys = pointers[unsettled] << _POSITION_BITS | pointers[unsettled + offset]
-        known += offset
+        pointers[suffixes] = bucket + moved_by
+        return suffixes[~(splits & np.append(splits[1:], True)) & (known[suffixes] < depth)]
+
+    def refine(suffixes: np.ndarray) -> np.ndarray:
+        offsets = known[suffixes]
+        later = suffixes + offsets
+        return split(suffixes, pointers[suffixes] << _POSITION_BITS | pointers[later], offsets + known[later])
+
+    grams = eight_grams(data + bytes(8))[:size].byteswap() >> 8 * (8 - _FIRST_GRAM)
+    unsettled = split(np.arange(size), grams.astype(np.int64), _FIRST_GRAM)
+    waves = deque(_in_waves(unsettled, pointers[unsettled]))
+    while waves:
+        if len(unsettled := refine(waves.popleft())):
+            waves.append(unsettled)
     return pointers[:size]
 
 
+def _in_waves(suffixes: np.ndarray, buckets: np.ndarray) -> list[np.ndarray]:
+    """Deal out sorted suffixes by whole buckets, so that a bucket mostly comes after the one it first points to."""
+    leaders = suffixes[np.maximum.accumulate(np.arange(len(suffixes)) * starts_run(buckets))]
+    wave = leaders // _FIRST_GRAM % _WAVES
+    return [suffixes[wave == number] for number in reversed(range(_WAVES))]
+
+
 def anchors(data: bytes, first: int, end: int, choices: int) -> np.ndarray:
     """For each position from ``first`` to before ``end``, which of the next ``choices`` positions has the least hash.
 

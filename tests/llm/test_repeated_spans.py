@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from quayside.llm import queries, repeated_spans
 from quayside.llm.repeated_spans import remove_repeated_spans
-from quayside.llm.suffixes import bucket_pointers
+from quayside.llm.suffixes import bucket_pointers, window_ranks
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_columns_named
 from tests.support import bag
 
@@ -29,13 +30,28 @@ def every_window(rows, length):
 
 
 @given(st.text("ab\0", max_size=120).map(str.encode), st.integers(1, 40))
-def test_bucket_pointers_order_suffixes_by_their_first_bytes(data, depth):
+def test_ranks_order_windows_by_their_bytes(data, depth):
     windows = [data[n : n + depth] for n in range(len(data) - depth + 1)]
-    pairs = sorted(set(zip(bucket_pointers(data, depth).tolist(), windows, strict=False)))
+    pairs = sorted(set(zip(window_ranks(data, np.arange(len(windows)), depth).tolist(), windows, strict=True)))
     assert [window for _, window in pairs] == sorted(set(windows))
     assert len(dict(pairs)) == len(pairs)
 
 
+@given(st.text("ab", max_size=20), st.integers(1, 12), st.text("abc", max_size=60))
+def test_pointers_of_full_depth_give_the_suffix_array(period, repeats, tail):
+    data = (period * repeats + tail).encode()
+    assert np.argsort(bucket_pointers(data, len(data))).tolist() == sorted(range(len(data)), key=lambda n: data[n:])
+
+
+def test_chosen_windows_of_many_edited_copies_are_ranked():
+    passage = prose("passage", 200)
+    data = " ".join(edited(passage, [n, 7 * n % 200], n) for n in range(60)).encode()
+    starts = np.flatnonzero(np.random.default_rng(0).random(len(data) - 199) < 0.4)
+    windows = [data[n : n + 200] for n in starts]
+    places = {window: place for place, window in enumerate(sorted(set(windows)), 1)}
+    assert window_ranks(data, starts, 200).tolist() == [places[window] for window in windows]
+
+
 def test_exactly_the_covered_bytes_go(spark):
     passage, long = prose("passage", 100), prose("long", 60_000)
     texts = [
