@@ -98,6 +98,18 @@ def test_a_benchmark_in_several_blocks_finds_the_same(spark, monkeypatch):
     assert kinds(marked) == {0: [(n, "copy") for n in (None, *range(8))]}
 
 
+def test_blocks_store_only_their_finds_and_join_them_to_every_copy(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK_BYTES", 700)
+    texts, ids = [*[" ".join(ITEMS[:6])] * 3, prose(1, 50), "", None], [1, 1, None, 1, 2, None]
+    docs = with_columns_named(documents(spark, texts, ids), "leaks", "digest", "row")
+    marked = find_leaks(docs, benchmark(spark, enumerate(ITEMS[:6])), SMALL)
+    assert marked.columns == docs.columns
+    expected = [(doc_id, count, "the caller's") for doc_id, count in zip(ids, [6, 6, 6, 0, 0, 0], strict=True)]
+    assert bag(marked.selectExpr("doc_id", "size(leaks)", "digest")) == bag(expected)
+    stored = spark.read.parquet(*marked.inputFiles())
+    assert (stored.columns, stored.count()) == (["digest", "leaks"], 1)
+
+
 def test_dropping_keeps_all_columns_and_treats_repeats_alike(spark):
     docs = documents(spark, [*[ITEMS[20]] * 3, prose(1, 50), prose(1, 50), None], [1, 1, None, 2, 2, None])
     docs = with_columns_named(docs, "leaks", "mass", "item_id")
