@@ -14,7 +14,8 @@ from quayside.llm.mixing import Inventory, Mix, mix_sources
 from quayside.llm.near_duplicates import near_duplicate_groups
 from quayside.llm.quality import QualityModel, score_quality, train_quality_model
 from quayside.llm.repeated_spans import remove_repeated_spans
-from quayside.llm.token_counts import Vocabulary, count_section_tokens, lead_body_footer
+from quayside.llm.token_counts import count_section_tokens, lead_body_footer
+from quayside.llm.vocabularies import Vocabulary
 from quayside.session import ARROW_BATCH_BYTES, apply_default
 from quayside.workspace import scoped_stages
 from quayside.zone import LandingZone

@@ -14,15 +14,10 @@ crosses a border is allocated by one of these rules:
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -31,12 +26,9 @@ from quayside.functions.names import column
 from quayside.llm.arrays import enumerate_lists, offsets_of, starts_run
 from quayside.llm.blocks import text_blocks
 from quayside.llm.columns import text_or_empty, with_fields
+from quayside.llm.vocabularies import Vocabulary
 
 RULES = ("first", "majority", "proportional")
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# The split pattern of the byte-level vocabularies. Whitespace is matched 65,536 characters at a time,
-# because a much longer run overflows the pattern matcher's stack.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 
 _COUNTS = pa.struct(
     {
@@ -48,29 +40,6 @@ _COUNTS = pa.struct(
 )
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A byte-level BPE tokenizer. It travels with the job, so executors need no copy of its file."""
-
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def load(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-        """Read a tiktoken rank file, by default ``DEFAULT_VOCABULARY`` in the folder ``TOKENIZER_DIR``."""
-        lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
-
-    def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
-
-    def token_bytes(self) -> np.ndarray:
-        """The length of each token, by id."""
-        lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
-        lengths[list(self.ranks.values())] = list(map(len, self.ranks))
-        return lengths
-
-
 def count_section_tokens(
     docs: DataFrame, sections: Column, vocabulary: Vocabulary, rule: str = "majority", text: str | Column = "text"
 ) -> DataFrame:
@@ -88,15 +57,14 @@ def count_section_tokens(
         raise ValueError(f"The rule is one of {RULES}, not {rule!r}")
 
     def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoding, token_bytes = vocabulary.encoding(), vocabulary.token_bytes()
+        locate = vocabulary.locator()
         for texts, spans in batches:
             bounds, offsets = spans.flatten().to_numpy(), offsets_of(spans.value_lengths().to_numpy())
             for block in text_blocks(texts):
                 counts = []
                 for row, data in enumerate(block.texts, block.first_row):
-                    lengths = token_bytes[encoding.encode_to_numpy(data.decode(), disallowed_special=())]
                     own = bounds[offsets[row] : offsets[row + 1]]
-                    counts.append(_allocate(*_character_spans(data, lengths), own[0::2], own[1::2], rule))
+                    counts.append(_allocate(*locate(data), own[0::2], own[1::2], rule))
                 yield pa.array(counts, _COUNTS)
 
     def bounds_of(section: Column) -> Column:
@@ -133,16 +101,6 @@ def _section(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _character_spans(data: bytes, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the tokens start and end, in code points. A token with part of a character spans all of it."""
-    ends = np.cumsum(token_bytes)
-    starts = ends - token_bytes
-    if data.isascii():
-        return starts, ends
-    characters_begun = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80, dtype=np.int32)
-    return characters_begun[starts] - 1, characters_begun[ends - 1]
-
-
 def _allocate(
     starts: np.ndarray, ends: np.ndarray, lows: np.ndarray, highs: np.ndarray, rule: str
 ) -> tuple[int, np.ndarray, int, int]:

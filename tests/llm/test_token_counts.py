@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quayside.llm import queries
-from quayside.llm.token_counts import RULES, Vocabulary, count_field_tokens, count_section_tokens, lead_body_footer
+from quayside.llm.token_counts import RULES, count_field_tokens, count_section_tokens, lead_body_footer
+from quayside.llm.vocabularies import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns_named
 from tests.support import frame, plan_of
 
@@ -67,6 +69,32 @@ def test_a_token_across_two_fields(spark, vocabulary, rule, shares):
     assert (row.n_tokens, row.section_tokens, row.fields) == (1, [shares[0], 0, shares[1]], "the caller's")
 
 
+@pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_other_vocabularies_allocate_every_token_of_their_library(spark, file_name):
+    path = str(Path(os.environ["TOKENIZER_DIR"], file_name))
+    if file_name.endswith(".json"):
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens, tokenizer.post_processor = True, None
+    else:
+        tokenizer = SentencePieceProcessor(model_file=path)
+    texts = [*ODD_TEXTS, "🦩é  İb. <s> <|endoftext|>\nlast 🦩", prose("long", 20_000), "one two.\nthree"]
+    counted = count_section_tokens(documents(spark, texts), lead_body_footer(), Vocabulary.load(path))
+    rows = counted.orderBy("doc_id").collect()
+    expected = [len(tokenizer.encode(text or "")) for text in texts]
+    assert [row.n_tokens for row in rows] == [sum(row.section_tokens) for row in rows] == expected
+    assert rows[-1].section_tokens == [expected[-1] - 1, 0, 1]
+
+
+def test_the_bytes_of_an_unknown_character_and_the_added_space_lie_on_it():
+    locate = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).locator()
+    assert list(zip(*locate("🦩 a".encode()), strict=True)) == [(0, 1)] * 5 + [(1, 3)]
+
+
+def test_an_unknown_kind_of_vocabulary_is_refused():
+    with pytest.raises(ValueError, match="vocab.txt"):
+        Vocabulary.load("vocab.txt")
+
+
 def test_very_long_texts_are_counted_whole(spark, vocabulary):
     docs = documents(spark, [" " * 1_200_000 + "x", "a" * 400_000, "First. " + "word " * 200_000 + "\nlast"])
     counts = count_section_tokens(docs, lead_body_footer(), vocabulary).orderBy("doc_id").collect()
