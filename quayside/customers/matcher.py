@@ -1,10 +1,11 @@
 """Learn from hand-linked accounts which database customer a CRM account is.
 
 Customers whose traits are all equal cannot be told apart, and form one family under the least of their
-numbers. Families are blocked on every combination of traits, and an account is compared with each family
-of its small blocks. A crowded block is refined by the combinations with more traits; for those of its
-members that share nothing further with the account, one stands in. A value that thousands share thus
-costs one pair per account. A logistic regression then weighs the candidates.
+numbers. An account's candidates are the families with which it shares a rare combination of traits, and all
+whose name or street is within two edits of its own. A logistic regression learns to weigh them.
+
+Its weights then bound what any other family can score. Wherever that could be enough to win, the account is
+compared with those families too, so the proposals are those of comparing every account with every customer.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.binding import with_computed_once
 from quayside.functions.match_keys import email_key, number_key, phone_key
 from quayside.operators.frames import literal_rows, spread
-from quayside.operators.joins import salted_join
+from quayside.operators.joins import salted_join, tiled_join
 from quayside.operators.latest import earliest_per_key
 from quayside.operators.linear import LinearModel
 from quayside.session import side_by_side
@@ -26,8 +28,11 @@ from quayside.workspace import materialize, scoped_stages, stage
 
 # Company forms, which people add, drop and mix up.
 LEGAL_FORMS = ("ab", "ag", "bv", "co", "corp", "gmbh", "inc", "kg", "llc", "ltd", "nv", "plc", "sa")
-# A block with more families than this is crowded.
+# A block with more families than this is crowded: sharing it is nothing rare.
 SMALL_BLOCK = 4
+# Names and streets up to so many edits apart share a key. Their first characters are enough to ensure that.
+INDEXED_EDITS = 2
+_INDEXED_CHARACTERS = 16
 _INDEXED_TRAITS = ("email", "phone", "name", "street", "city", "country")
 _COMPARED_TRAITS = (*_INDEXED_TRAITS, "full_name", "mail_domain")
 _SPELT_TRAITS = ("name", "street")
@@ -73,32 +78,79 @@ def hand_links(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 @scoped_stages
 def find_candidates(accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The customers worth comparing with each account. No id or number counts as evidence."""
+    """The customers that share something rare with each account or are spelt like it. No id or number is evidence."""
+    asking, families = _describe(accounts, customers)
+    known = spread(families, "customer_id")
+    rare = salted_join(_index_keys(asking, "id"), _small_blocks(known), ["key"])
+    alike = tiled_join(_spelling_keys(asking, "id"), _spelling_keys(known, "customer_id"), ["key"])
+    pairs = materialize(
+        rare.unionByName(alike, allowMissingColumns=True)
+        .groupBy("id", "customer_id")
+        .agg(F.zeroifnull(F.sum(1 / F.col("size"))).alias("rarity"))
+    )
+    compared = salted_join(pairs, families.withColumnRenamed("traits", "theirs"), ["customer_id"]).join(asking, "id")
+    evidence = _evidence(F.col("traits"), F.col("theirs"), F.col("rarity"))
+    return materialize(compared.select("id", "customer_no", evidence))
+
+
+@scoped_stages
+def complete_candidates(
+    accounts: DataFrame, customers: DataFrame, candidates: DataFrame, matcher: Matcher, min_probability: float = 0.5
+) -> DataFrame:
+    """These accounts' rows from ``find_candidates``, and every other customer that ``matcher`` might prefer.
+
+    Families have one ``shape`` if they have values for the same traits. An account is compared with all
+    families of a shape, unless even the best evidence that they could offer is unlikely or loses to a candidate.
+    """
+    asking, families = _describe(accounts, customers)
+    score = matcher.regression.score()
+    found = candidates.join(asking, "id", "semi")
+    leaders = found.groupBy("id").agg(F.max(score).alias("lead"))
+    can_win = (1 / (1 + F.exp(-score)) >= min_probability) & (F.col("lead").isNull() | (score >= F.col("lead")))
+
+    shape = F.struct(*(F.col("traits")[trait].isNotNull().alias(trait) for trait in _COMPARED_TRAITS))
+    shaped = families.select("customer_no", F.col("traits").alias("theirs"), shape.alias("shape"))
+    unsettled = materialize(
+        asking.join(leaders, "id", "left")
+        .join(_crowded_traits(asking, families), "id", "left")
+        .crossJoin(F.broadcast(shaped.select("shape").distinct()))
+        .select("id", "traits", "lead", "shape", _best_other_evidence(matcher.regression.weights))
+        .where(can_win)
+        .drop("evidence")
+    )
+    evidence = _evidence(F.col("traits"), F.col("theirs"), F.lit(0.0))
+    compared = tiled_join(unsettled, shaped, ["shape"]).select("id", "customer_no", "lead", "traits", "theirs")
+    rivals = with_computed_once(compared, evidence=evidence).where(can_win).select(*found.columns)
+    return materialize(found.union(rivals.join(found, ["id", "customer_no"], "anti")))
+
+
+def _describe(accounts: DataFrame, customers: DataFrame) -> list[DataFrame]:
+    """The accounts and the families, each with its ``traits``."""
     address = F.col("billing_address")
     of_account = _traits("name", "billing__email__c", "phone", address["street"], address["city"], address["country"])
     of_customer = _traits("customer_name", "e_mail_address", "phone_no", "address1_line", "city_name", "country_iso")
     described = spread(customers, "customer_id").select("customer_id", "customer_no", of_customer)
-    asking, families = side_by_side(
+    return side_by_side(
         accounts.sparkSession,
         lambda: materialize(spread(accounts, "id").select("id", of_account)),
         lambda: materialize(earliest_per_key(described, ["traits"], ["customer_no"])),
     )
-    pairs = materialize(
-        salted_join(_index_keys(asking, "id"), _blocks(spread(families, "customer_id")), ["key"])
-        .groupBy("id", "customer_id")
-        .agg(F.sum(1 / F.col("size")).alias("rarity"))
-    )
-    compared = salted_join(pairs, families.withColumnRenamed("traits", "theirs"), ["customer_id"]).join(asking, "id")
-    return materialize(compared.select("id", "customer_no", _evidence(F.col("traits"), F.col("theirs"))))
 
 
-def _blocks(families: DataFrame) -> DataFrame:
-    """Each ``key`` with the ``size`` of its block, and all its families or, if it is crowded, the first."""
+def _small_blocks(families: DataFrame) -> DataFrame:
+    """Each ``key`` that is not crowded, with the ``size`` of its block and all its families."""
     members = _index_keys(families, "customer_id")
-    sizes = materialize(members.groupBy("key").agg(F.count("*").alias("size"), F.min("customer_id").alias("first")))
-    is_small = F.col("size").between(2, SMALL_BLOCK)
-    whole = salted_join(members, sizes.where(is_small), ["key"]).select("key", "size", "customer_id")
-    return whole.union(sizes.where(~is_small))
+    sizes = materialize(members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") <= SMALL_BLOCK))
+    return salted_join(members, sizes, ["key"])
+
+
+def _crowded_traits(asking: DataFrame, families: DataFrame) -> DataFrame:
+    """For each account that has any, the names of the traits in which it equals a crowd of families."""
+    entries = ", ".join(f"'{trait}', traits.{trait}" for trait in _COMPARED_TRAITS)
+    values = F.explode(F.expr(f"map({entries})")).alias("trait", "value")
+    crowds = families.select(values).dropna().groupBy("trait", "value").count().where(F.col("count") > SMALL_BLOCK)
+    shared = salted_join(asking.select("id", values).dropna(), crowds, ["trait", "value"], "semi")
+    return shared.groupBy("id").agg(F.collect_set("trait").alias("crowded"))
 
 
 def _traits(
@@ -133,14 +185,27 @@ def _index_keys(rows: DataFrame, owner: str) -> DataFrame:
     combined = [key(*parts) for size in range(len(traits)) for parts in combinations(traits, size + 1)]
     by_word = [key("word"), key("word", "traits.city"), key("word", "traits.street")]
     keys = F.concat(
-        F.expr(f"array({', '.join([*combined, key('traits.full_name')])})"),
+        F.expr(f"array({', '.join([*combined, key('traits.full_name'), key('traits.mail_domain')])})"),
         F.expr(f"flatten(transform(array_distinct(traits.words), word -> array({', '.join(by_word)})))"),
     )
     texts = rows.select(owner, F.explode(keys).alias("text")).dropna()
     return texts.select(owner, F.xxhash64("text").alias("key"))
 
 
-def _evidence(ours: Column, theirs: Column) -> Column:
+def _spelling_keys(rows: DataFrame, owner: str) -> DataFrame:
+    """A ``key`` per way of deleting up to ``INDEXED_EDITS`` characters from the start of a row's name or street."""
+
+    def keys(trait: str) -> Column:
+        variants = f"array(left(traits.{trait}, {_INDEXED_CHARACTERS}))"
+        for _ in range(INDEXED_EDITS):
+            shortened = "transform(sequence(0, length(text)), n -> concat(left(text, n), substr(text, n + 2)))"
+            variants = f"array_distinct(flatten(transform({variants}, text -> {shortened})))"
+        return F.expr(f"coalesce(transform({variants}, text -> xxhash64('{trait}', text)), array())")
+
+    return materialize(rows.select(owner, F.explode(F.concat(*map(keys, _SPELT_TRAITS))).alias("key")))
+
+
+def _evidence(ours: Column, theirs: Column, rarity: Column) -> Column:
     """Numbers from 1 (speaks for a match) to -1 (against it); 0 where either side has no value."""
 
     def spelling(trait: str) -> Column:
@@ -150,6 +215,28 @@ def _evidence(ours: Column, theirs: Column) -> Column:
     shares = [
         *((ours[trait] == theirs[trait]).cast("double") for trait in _COMPARED_TRAITS),
         *map(spelling, _SPELT_TRAITS),
-        1 - 1 / (1 + F.col("rarity")),
+        1 - 1 / (1 + rarity),
+    ]
+    return _as_evidence(shares)
+
+
+def _best_other_evidence(weights: list[float]) -> Column:
+    """The evidence that scores highest of all that a family of ``shape`` can have without being a candidate.
+
+    Such a family equals the account in ``crowded`` traits at most, and is over ``INDEXED_EDITS`` away in spelling.
+    """
+    ours, edits = F.col("traits"), INDEXED_EDITS + 1
+
+    def if_comparable(trait: str, share: Column) -> Column:
+        return F.when(ours[trait].isNotNull() & F.col("shape")[trait], F.zeroifnull(share.cast("double")))
+
+    highest = [
+        *(if_comparable(trait, F.array_contains("crowded", trait)) for trait in _COMPARED_TRAITS),
+        *(if_comparable(trait, F.pow(1 - edits / (F.length(ours[trait]) + edits), 3)) for trait in _SPELT_TRAITS),
+        F.lit(0.0),
     ]
+    return _as_evidence([share * int(weight > 0) for share, weight in zip(highest, weights, strict=True)])
+
+
+def _as_evidence(shares: list[Column]) -> Column:
     return F.array(*(F.zeroifnull(2 * share - 1) for share in shares)).alias("evidence")

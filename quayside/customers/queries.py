@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.crm.records import current_accounts
 from quayside.customers.identity import identity_clusters
-from quayside.customers.matcher import Matcher, find_candidates, hand_links
+from quayside.customers.matcher import Matcher, complete_candidates, find_candidates, hand_links
 from quayside.customers.unified import create_unified_view, customer_overview
 from quayside.layouts import ACCOUNT
 from quayside.plans.jobs import salesforce_job
@@ -77,5 +77,6 @@ def account_customer_matcher(spark: SparkSession, zone_dir: str, train_before: s
 
     candidates = find_candidates(accounts.drop("customer__no__c"), customers)
     matcher = Matcher.fit(candidates, hand_links(accounts.where(is_past), customers))
-    asked = accounts.where(~is_past).select("id")
-    return materialize(asked.join(matcher.propose(candidates.join(asked, "id", "semi")), "id", "left"))
+    asked = accounts.where(~is_past).drop("customer__no__c")
+    proposals = matcher.propose(complete_candidates(asked, customers, candidates, matcher))
+    return materialize(asked.select("id").join(proposals, "id", "left"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from quayside.catalog.queries import column_tag_classifier
 from quayside.catalog.tags import TagModel
-from quayside.customers.matcher import Matcher, find_candidates, hand_links
+from quayside.customers.matcher import Matcher, _describe, _evidence, complete_candidates, find_candidates, hand_links
 from quayside.customers.queries import account_customer_matcher
 from quayside.expected_sql import expected_sql
 from quayside.lineage.durations import DurationModel
 from quayside.lineage.queries import run_duration_model
+from quayside.operators.linear import LinearModel
 from tests.support import bag, frame, run_sql
 
 CRAWLED = "source_name string, source_type string, sample_values array<string>, steward_tag string"
@@ -152,6 +153,43 @@ def test_firms_that_were_entered_twice_are_still_found(spark):
     assert dict(matcher.propose(candidates).collect()) == {"Twin": "C0", "Branch": "C3", "Chain": "C11"}
 
 
+def test_a_misspelt_name_is_found_among_many_firms_of_one_city(spark):
+    names = ["Aldermoor", "Brightwick", "Caskerton", "Dunhollow", "Elmsgarth", "Foxenby", "Gullhaven", "Harrowdene"]
+    customers = [(n, f"C{n}", f"{name} Woodworks", None, None, None, "Ur", "CH") for n, name in enumerate(names)]
+    typed = {"Dunholow": "C3", "Elmsgrath": "C4", "Voxenby": "C5", "Gullhavenn": "C6", "Arowdene": "C7"}
+    accounts = [(name, f"{name} Woodworks", None, None, (None, "Ur", "CH"), None) for name in typed]
+    candidates = find_candidates(frame(spark, ACCOUNTS, accounts), frame(spark, CUSTOMERS, customers))
+    matcher = Matcher.fit(candidates, frame(spark, "id string, linked_no string", list(typed.items())[:2]))
+    assert dict(matcher.propose(candidates).collect()) == typed
+
+
+@pytest.mark.parametrize("city_weight", [1.0, -1.0])
+def test_proposals_equal_those_of_comparing_all_pairs(spark, city_weight):
+    chance = random.Random(3)
+
+    def firm():
+        name, street = ("".join(chance.choices("klmn", k=chance.randint(6, 20))) for _ in range(2))
+        email = f"{chance.choice('ab')}@{int(40 ** chance.random())}.example"
+        traits = name, email, f"555000{chance.randrange(30)}", street, chance.choice(["Ur", "Kish"]), "CH"
+        return [trait if chance.random() < 0.7 else None for trait in traits]
+
+    customers = frame(spark, CUSTOMERS, [(n, f"C{n}", *firm()) for n in range(150)])
+    asked = [firm() for _ in range(150)]
+    accounts = frame(spark, ACCOUNTS, [(str(n), *each[:3], tuple(each[3:]), None) for n, each in enumerate(asked)])
+    matcher = Matcher(LinearModel("evidence", 2.0, [1.0, 1.0, 0.5, 0.5, city_weight, 0.5, 0.2, 0.5, 4.0, 3.0, 0.5]))
+    candidates = find_candidates(accounts, customers)
+
+    asking, families = _describe(accounts, customers)
+    pairs = asking.crossJoin(families.withColumnRenamed("traits", "theirs"))
+    others = pairs.join(candidates, ["id", "customer_no"], "anti")
+    assert others.where("levenshtein(traits.name, theirs.name) <= 2").isEmpty()
+    assert others.where("levenshtein(traits.street, theirs.street) <= 2").isEmpty()
+    weighed = others.select("id", "customer_no", _evidence(F.col("traits"), F.col("theirs"), F.lit(0.0)))
+    expected = bag(matcher.propose(candidates.union(weighed)))
+    assert bag(matcher.propose(candidates)) != expected
+    assert bag(matcher.propose(complete_candidates(accounts, customers, candidates, matcher))) == expected
+
+
 def test_most_hand_links_are_found_again(spark, sample_zone):
     sql = f"""
         SELECT id, CustomerNo FROM ({expected_sql("current_accounts")})
