@@ -77,6 +77,15 @@ def test_a_large_benchmark_and_an_item_in_every_other_document(spark):
     assert found == {n: [(n if n % 2 else 0, "copy")] for n in range(1000)}
 
 
+def test_the_shortest_verbatim_leaks_are_all_found(spark):
+    items = [prose(("sizes", n), (8 + n % 5, 14, 30 + n % 40)[n % 3]) for n in range(3000)]
+    parts = [slice(None), slice(11), slice(9, 22)]
+    texts = [around(n, " ".join(items[n].split()[parts[n % 3]])) for n in range(600)]
+    marked = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert kinds(marked) == {n: [(n, "excerpt" if n % 3 == 2 else "copy")] for n in range(600)}
+    assert marked.where("NOT abs(leaks[0].cosine) <= 1").isEmpty()
+
+
 def test_a_loose_match_counts_only_with_the_answer(spark):
     question, long_item = prose("question", 40), prose("long item", 400)
     loose = edited(question, range(0, 40, 3), "loose")
