@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-Every passage of every document is embedded in a latent semantic space and compared by cosine with
-the passages of the items. A close passage is only a candidate: the words around it must share a long
+Every passage of every document shapes a latent semantic space, is embedded in it and is compared by cosine
+with the passages of the items. A close passage is only a candidate: the words around it must share a long
 subsequence with the item, and a loose match must also give away the item's answer.
 
 A few copied words can drown in their passage, so runs of the items' words are also looked up exactly.
@@ -33,6 +33,7 @@ from quayside.llm.latent import (
     fit_latent_space,
     folded_words,
     inverse_frequencies,
+    pack_passages,
 )
 from quayside.operators.frames import union_by_name
 from quayside.operators.joins import salted_join
@@ -74,8 +75,6 @@ class LeakRules:
     """Its least cosine on the full TF-IDF vectors, as a share of what a copy of the item would reach there."""
     dimensions: int = 160
     """The rank of the latent space."""
-    fit_passages: int = 20_000
-    """About so many passages of the corpus shape the latent space. All are counted for IDF, and all are searched."""
 
     def shortest_runs(self, item_words: np.ndarray) -> np.ndarray:
         """The fewest words in a row that can make a leak of items of these sizes."""
@@ -233,8 +232,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules | None =
     [size] = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 64)).first()
     blocks = math.ceil((size or 1) / ITEM_BLOCK_BYTES)
 
-    idf, passages = inverse_frequencies(docs, items)
-    background = docs.where(_uniform(F.col("text")) < rules.fit_passages / max(passages, 1))
+    background = materialize(pack_passages(docs))
+    idf, _ = inverse_frequencies(background, items)
 
     def leaks_of(block: int) -> Column:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -302,8 +301,3 @@ def _share_a_run(one: Sequence[int], other: Sequence[int], length: int) -> bool:
         return zip(*(words[offset:] for offset in range(length)), strict=False)
 
     return not set(runs(one)).isdisjoint(runs(other))
-
-
-def _uniform(text: Column) -> Column:
-    """A number from 0 to below 1 that follows from the text, so that a repeated task samples the same rows."""
-    return F.shiftrightunsigned(F.xxhash64(text), 11) / 2**53

@@ -9,16 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from quayside.llm.arrays import enumerate_lists, offsets_of
 from quayside.llm.blocks import LETTERS_AND_DIGITS, TextBlock, Words, text_blocks
 from quayside.llm.matrices import sum_over_tasks
-from quayside.workspace import stage
 
 # Words are hashed to this many terms. Term 0 pads a text's last passage.
 TERMS = 2**14
@@ -26,10 +27,20 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 # So few passages are multiplied at a time that all they touch stays in the processor's cache.
 _CACHED_PASSAGES = 32
-_PASSAGES_PER_TASK = 10_000
+# Neighbouring passages overlap, so a tile of them has few distinct terms and makes a small dense matrix.
+_TILE_PASSAGES = 16
+_PASSAGES_PER_ROW = 32
+_PASSAGES_AT_ONCE = 1024
+# Every task sends a whole matrix of terms by dimensions, which is about a third of the size of so many passages.
+_PASSAGES_PER_TASK = 500_000
+# A smaller corpus still gets so many tasks, as long as each has enough to do.
+_MIN_TASKS = 4
+_MIN_PASSAGES_PER_TASK = 100_000
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 1
 
+_PACKED = StructType().add("passages", IntegerType()).add("terms", BinaryType())
+
 
 def folded_words(block: TextBlock) -> Words:
     """Runs of letters and digits, whatever their case."""
@@ -86,6 +97,23 @@ class TfIdf:
             product[some] = (self.weights[some, None] @ matrix.take(self.terms[some], axis=0))[:, 0]
         return product
 
+    def add_gram_product(self, matrix: np.ndarray, total: np.ndarray) -> None:
+        """Add A' A ``matrix`` to ``total``, where these vectors are the rows of A."""
+        width, padding = _TILE_PASSAGES * PASSAGE_WORDS, ((0, -len(self.terms) % _TILE_PASSAGES), (0, 0))
+        terms, weights = (np.pad(part, padding).reshape(-1, width) for part in (self.terms, self.weights))
+        ordered = np.sort(terms * width + np.arange(width, dtype=np.int32), axis=1)
+        terms = ordered // width
+        places, is_first = ordered - terms * width, _is_first(terms)
+        distinct, rows = terms[is_first].astype(np.intp), np.cumsum(is_first) - 1
+        tiles = np.zeros((len(distinct), _TILE_PASSAGES), np.float32)
+        weights = weights.take(places + np.arange(0, places.size, width)[:, None])
+        np.add.at(tiles.ravel(), rows * _TILE_PASSAGES + places.ravel() // PASSAGE_WORDS, weights.ravel())
+        for first, end in pairwise([*rows[::width].tolist(), len(distinct)]):
+            some, tile = distinct[first:end], tiles[first:end]
+            sums = tile @ (tile.T @ matrix.take(some, axis=0))
+            sums += total.take(some, axis=0)
+            total[some] = sums
+
     def cosines(self, rows: np.ndarray, others: TfIdf, other_rows: np.ndarray) -> np.ndarray:
         """The exact cosine of each of these ``rows``, which ascend, with its counterpart in ``others``."""
         found, dense = np.empty(len(rows), np.float32), np.zeros(_CACHED_PASSAGES * TERMS, np.float32)
@@ -113,6 +141,22 @@ class LatentSpace:
         return coordinates / np.maximum(_lengths(coordinates), np.float32(1e-9))[:, None]
 
 
+def pack_passages(texts: DataFrame) -> DataFrame:
+    """The terms of all passages of all texts, several passages to a row. A packed table is returned as it is.
+
+    The functions below take this in place of the texts. Store it, and their passes need not split words again.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                rows = _in_slices(Passages.of(folded_words(block)).terms.astype("<u2"), _PASSAGES_PER_ROW)
+                counts, terms = [len(row) for row in rows], [row.tobytes() for row in rows]
+                yield pa.record_batch({"passages": pa.array(counts, pa.int32()), "terms": pa.array(terms, pa.binary())})
+
+    return texts if texts.schema == _PACKED else texts.select("text").mapInArrow(pack, _PACKED)
+
+
 def inverse_frequencies(docs: DataFrame, focus: DataFrame | None = None) -> tuple[np.ndarray, float]:
     """The IDF of each term over all passages of all documents, and the number of those passages.
 
@@ -129,7 +173,7 @@ def inverse_frequencies(docs: DataFrame, focus: DataFrame | None = None) -> tupl
         return counts
 
     def counts_and_idf(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        counts = sum_over_tasks(texts.select("text"), count, (TERMS, 1)).ravel()
+        counts = sum_over_tasks(pack_passages(texts), count, (TERMS, 1)).ravel()
         return counts, np.log1p((counts[0] + 1) / (counts + 1))
 
     in_corpus, idf = counts_and_idf(docs)
@@ -141,25 +185,29 @@ def inverse_frequencies(docs: DataFrame, focus: DataFrame | None = None) -> tupl
 
 
 def fit_latent_space(focus: DataFrame, background: DataFrame, idf: np.ndarray, dimensions: int) -> LatentSpace:
-    """The leading right singular vectors of the passages of both tables' texts.
+    """The leading right singular vectors of all passages of both tables' texts.
 
     The ``focus`` and the ``background`` weigh the same in all, however many passages each has. The
     first gives the space the directions that will be searched for, and the second ties together the
     words that occur in the same surroundings.
     """
-    parts = [stage(_passage_rows(texts)) for texts in (focus, background)]
-    rows = [part.rows.withColumn("mass", F.lit(1 / max(part.count, 1))) for part in parts]
-    tasks = max(1, math.ceil(sum(part.count for part in parts) / _PASSAGES_PER_TASK))
-    passages = rows[0].union(rows[1]).coalesce(tasks)
+    parts = [pack_passages(texts) for texts in (focus, background)]
+    sizes = [part.agg(F.sum("passages")).first()[0] or 1 for part in parts]
 
     product = np.random.default_rng(0).standard_normal((TERMS, dimensions + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_ITERATIONS + 1):
-        product = _gram_product(passages, idf, _left_singular_vectors(product))
-    for part in parts:
-        part.discard()
+        # An iteration only needs the subspace roughly, so it travels in half precision.
+        subspace = _left_singular_vectors(product).astype(np.float16)
+        product[:] = 0
+        for part, size in zip(parts, sizes, strict=True):
+            product += _gram_product(part.coalesce(_task_count(size)), idf, subspace) / size
     return LatentSpace(idf, _left_singular_vectors(product)[:, :dimensions].copy())
 
 
+def _task_count(passages: int) -> int:
+    return math.ceil(max(passages / _PASSAGES_PER_TASK, min(passages / _MIN_PASSAGES_PER_TASK, _MIN_TASKS)))
+
+
 def _left_singular_vectors(tall: np.ndarray) -> np.ndarray:
     """Strongest first, by way of the small Gram matrix. The columns beyond the matrix's rank are zero."""
     slabs = (slab.astype(np.float64) for slab in np.array_split(tall, 16))
@@ -170,19 +218,13 @@ def _left_singular_vectors(tall: np.ndarray) -> np.ndarray:
 
 
 def _gram_product(passages: DataFrame, idf: np.ndarray, subspace: np.ndarray) -> np.ndarray:
-    """A' M A S, for the passage matrix A, the diagonal M of the rows' ``mass``, and the ``subspace`` S."""
-    # An iteration only needs the subspace roughly, so it travels in half precision.
-    sent = subspace.astype(np.float16)
+    """A' A S, for the matrix A of the packed ``passages`` and the ``subspace`` S."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        basis, product = sent.astype(np.float32), np.zeros(sent.shape[::-1], np.float32)
-        for batch in batches:
-            vectors = TfIdf.of(batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS), idf)
-            coordinates = vectors.times(basis) * batch["mass"].to_numpy()[:, None]
-            columns = vectors.terms.ravel().astype(np.intp)
-            for dimension, coordinate in enumerate(coordinates.T):
-                product[dimension] += np.bincount(columns, (vectors.weights * coordinate[:, None]).ravel(), TERMS)
-        return product.T
+        basis, product = subspace.astype(np.float32), np.zeros(subspace.shape, np.float32)
+        for terms in _passage_terms(batches):
+            TfIdf.of(terms, idf).add_gram_product(basis, product)
+        return product
 
     return sum_over_tasks(passages, multiply, subspace.shape)
 
@@ -191,19 +233,15 @@ def _lengths(rows: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", rows, rows))
 
 
-def _passage_rows(texts: DataFrame) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for terms in _passage_terms(batches):
-            offsets = np.arange(0, terms.size + 1, PASSAGE_WORDS, dtype=np.int32)
-            yield pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, terms.ravel())})
-
-    return texts.select("text").mapInArrow(cut, "terms array<int>")
+def _passage_terms(packed: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in packed:
+        terms = np.frombuffer(b"".join(batch["terms"].to_pylist()), "<u2").reshape(-1, PASSAGE_WORDS)
+        for some in _in_slices(terms, _PASSAGES_AT_ONCE):
+            yield some.astype(np.int32)
 
 
-def _passage_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for block in text_blocks(batch["text"]):
-            yield Passages.of(folded_words(block)).terms
+def _in_slices(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
 
 
 def _is_first(terms: np.ndarray) -> np.ndarray:

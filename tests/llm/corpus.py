@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.blocks import TextBlock
+from quayside.llm.latent import LatentSpace, Passages, TfIdf, folded_words
 from tests.support import frame, plan_of
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "a b c d", "É é ß 😀 \x00 日本語 x", "\n\n"]
@@ -31,6 +34,17 @@ def edited(text: str, places: Iterable[int], mark: object) -> str:
     return " ".join(parts)
 
 
+def one_word_texts(count: int, length: int) -> list[str]:
+    """Texts that each repeat a word of their own, so that no other can stand in for them."""
+    return [f"topic{n} " * length for n in range(count)]
+
+
+def shares_within(space: LatentSpace, texts: Sequence[str]) -> np.ndarray:
+    """How much of the length of each passage of ``texts`` lies in the ``space``."""
+    terms = Passages.of(folded_words(TextBlock([text.encode() for text in texts]))).terms
+    return np.linalg.norm(TfIdf.of(terms, space.idf).times(space.basis), axis=1)
+
+
 def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", zip(ids or range(len(texts)), texts, strict=True))
 

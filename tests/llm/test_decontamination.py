@@ -11,7 +11,7 @@ from quayside.llm import decontamination, queries
 from quayside.llm.blocks import TextBlock
 from quayside.llm.decontamination import LeakRules, common_subsequence, drop_contaminated, find_leaks
 from quayside.llm.latent import TERMS, Passages, TfIdf, fit_latent_space, folded_words, inverse_frequencies
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_columns_named
+from tests.llm.corpus import ODD_TEXTS, documents, edited, one_word_texts, prose, shares_within, with_columns_named
 from tests.support import bag, frame, plan_of
 
 ITEMS = [prose(("item", n), 14 + n % 50) for n in range(120)]
@@ -53,6 +53,25 @@ def test_the_randomised_factorisation_retains_what_an_exact_one_does(spark):
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(np.linalg.svdvals(matrix)[:12], rel=1e-3)
 
 
+@pytest.mark.parametrize("words", [3, 272, 1000])
+def test_the_tiled_gram_product_equals_the_dense_one(words):
+    chance = np.random.default_rng(0)
+    terms = Passages.of(folded_words(TextBlock([prose("tiles", words).encode()]))).terms
+    vectors = TfIdf.of(terms, 1 + chance.random(TERMS, np.float32))
+    matrix, total = chance.standard_normal((TERMS, 5), np.float32), np.ones((TERMS, 5), np.float32)
+    dense = np.zeros((len(terms), TERMS))
+    np.add.at(dense, (np.arange(len(terms))[:, None], terms), vectors.weights)
+    vectors.add_gram_product(matrix, total)
+    np.testing.assert_allclose(total, 1 + dense.T @ (dense @ matrix), atol=1e-4)
+
+
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, latent_spaces):
+    texts = one_word_texts(60, 16_000)
+    find_leaks(documents(spark, texts), benchmark(spark, [(0, ITEMS[0])]))
+    [space] = latent_spaces
+    assert shares_within(space, texts).min() == pytest.approx(1, abs=1e-3)
+
+
 def test_planted_items_are_found_and_clean_documents_left_alone(spark):
     chance = random.Random(0)
 
