@@ -6,17 +6,22 @@ whose name or street is within two edits of its own. A logistic regression learn
 
 Its weights then bound what any other family can score. Wherever that could be enough to win, the account is
 compared with those families too, so the proposals are those of comparing every account with every customer.
+
+Pairs that are merely spelt alike can grow with the product of the tables. They are counted or scored in the task
+that finds them, and are neither shuffled nor stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.customers.spelling import INDEXED_EDITS, alike_pairs
 from quayside.functions.binding import with_computed_once
 from quayside.functions.match_keys import email_key, number_key, phone_key
 from quayside.operators.frames import literal_rows, spread
@@ -30,9 +35,7 @@ from quayside.workspace import materialize, scoped_stages, stage
 LEGAL_FORMS = ("ab", "ag", "bv", "co", "corp", "gmbh", "inc", "kg", "llc", "ltd", "nv", "plc", "sa")
 # A block with more families than this is crowded: sharing it is nothing rare.
 SMALL_BLOCK = 4
-# Names and streets up to so many edits apart share a key. Their first characters are enough to ensure that.
-INDEXED_EDITS = 2
-_INDEXED_CHARACTERS = 16
+_PENALTY = 0.001
 _INDEXED_TRAITS = ("email", "phone", "name", "street", "city", "country")
 _COMPARED_TRAITS = (*_INDEXED_TRAITS, "full_name", "mail_domain")
 _SPELT_TRAITS = ("name", "street")
@@ -46,19 +49,24 @@ class Matcher:
     regression: LinearModel
 
     @classmethod
-    def fit(cls, candidates: DataFrame, links: DataFrame) -> Matcher:
+    def fit(cls, candidates: DataFrame, links: DataFrame | None = None) -> Matcher:
         """Learn from the accounts in ``links``: the linked customer is right, other candidates wrong.
 
+        Without ``links``, the candidates carry their account's ``linked_no``, which spares joining them.
         Two prior examples, in which all and nothing agrees, keep the model usable with few links.
         """
         is_right = (F.col("customer_no") == F.col("linked_no")).alias("is_right")
         priors = literal_rows(
-            links.sparkSession,
+            candidates.sparkSession,
             [{"evidence": [sign] * _EVIDENCE_COUNT, "is_right": sign > 0} for sign in (1.0, -1.0)],
             "evidence array<double>, is_right boolean",
         )
-        examples = stage(candidates.join(links, "id").select("evidence", is_right).union(priors))
-        learner = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
+        linked = candidates if links is None else candidates.join(links, "id")
+        examples = stage(linked.select("evidence", is_right).union(priors).groupBy("evidence", "is_right").count())
+        # Spark scales the penalty by variances that take weights for reliabilities. Ours are counts, so undo that.
+        total, squares = examples.rows.agg(F.sum("count"), F.sum(F.pow("count", 2))).first()
+        penalty = _PENALTY * (total - squares / total) / (total - 1)
+        learner = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4, weightCol="count")
         regression = LinearModel.fit(learner, examples.rows, "evidence", F.col("is_right"))
         examples.discard()
         return cls(regression)
@@ -77,36 +85,53 @@ def hand_links(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 @scoped_stages
-def find_candidates(accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The customers that share something rare with each account or are spelt like it. No id or number is evidence."""
-    asking, families = _describe(accounts, customers)
-    known = spread(families, "customer_id")
-    rare = salted_join(_index_keys(asking, "id"), _small_blocks(known), ["key"])
-    alike = tiled_join(_spelling_keys(asking, "id"), _spelling_keys(known, "customer_id"), ["key"])
-    pairs = materialize(
-        rare.unionByName(alike, allowMissingColumns=True)
-        .groupBy("id", "customer_id")
-        .agg(F.zeroifnull(F.sum(1 / F.col("size"))).alias("rarity"))
-    )
+def find_candidates(accounts: DataFrame, customers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The customers that share something rare with each account or are spelt like it. No id or number is evidence.
+
+    The pairs have their account's ``carry`` columns. They are found anew whenever they are read,
+    and can far outnumber the input, so filter or aggregate them before any join or write.
+    """
+    asking, families = _describe(accounts, customers, carry)
+    # Spark does not reckon with the dozens of keys per row, and would broadcast a side that is far too large.
+    blocks = _small_blocks(spread(families, "customer_id")).hint("merge")
+    shared = salted_join(_index_keys(asking, "id"), blocks, ["key"])
+    pairs = materialize(shared.groupBy("id", "customer_id").agg(F.sum(1 / F.col("size")).alias("rarity")))
+    asking, families = (rows.withColumn("traits", F.col("traits").dropFields("words")) for rows in (asking, families))
     compared = salted_join(pairs, families.withColumnRenamed("traits", "theirs"), ["customer_id"]).join(asking, "id")
-    evidence = _evidence(F.col("traits"), F.col("theirs"), F.col("rarity"))
-    return materialize(compared.select("id", "customer_no", evidence))
+    rare = compared.select("id", "customer_no", _evidence(F.col("traits"), F.col("theirs"), F.col("rarity")), *carry)
+
+    partners = pairs.groupBy("id").agg(F.sort_array(F.collect_list("customer_id")).alias("partners"))
+    account, family = F.col("left"), F.col("right")
+    evidence = _evidence(account["traits"], family["traits"], F.lit(0.0))
+    alike = (
+        alike_pairs(materialize(asking.dropna(subset="id").join(partners, "id", "left")), families, _SPELT_TRAITS)
+        .where(~F.array_contains(F.coalesce(account["partners"], F.array()), family["customer_id"]))
+        .select(account["id"], family["customer_no"], evidence, *(account[name] for name in carry))
+    )
+    return rare.union(alike)
 
 
 @scoped_stages
 def complete_candidates(
     accounts: DataFrame, customers: DataFrame, candidates: DataFrame, matcher: Matcher, min_probability: float = 0.5
 ) -> DataFrame:
-    """These accounts' rows from ``find_candidates``, and every other customer that ``matcher`` might prefer.
+    """These accounts' best rows from ``find_candidates``, and every other customer that ``matcher`` might prefer.
 
+    Of the candidates that are merely spelt alike, only an account's likeliest can be proposed, and only that is kept.
     Families have one ``shape`` if they have values for the same traits. An account is compared with all
     families of a shape, unless even the best evidence that they could offer is unlikely or loses to a candidate.
     """
     asking, families = _describe(accounts, customers)
     score = matcher.regression.score()
-    found = candidates.join(asking, "id", "semi")
+    is_likely = 1 / (1 + F.exp(-score)) >= min_probability
+    is_rare = F.col("evidence")[_EVIDENCE_COUNT - 1] > -1
+    contenders = candidates.where(is_rare | is_likely).select(
+        "id", "customer_no", "evidence", F.when(is_rare, F.col("customer_no")).alias("rare_no"), (-score).alias("doubt")
+    )
+    best = earliest_per_key(contenders, ["id", "rare_no"], ["doubt", "customer_no"]).drop("rare_no", "doubt")
+    found = materialize(best).join(asking, "id", "semi")
     leaders = found.groupBy("id").agg(F.max(score).alias("lead"))
-    can_win = (1 / (1 + F.exp(-score)) >= min_probability) & (F.col("lead").isNull() | (score >= F.col("lead")))
+    can_win = is_likely & (F.col("lead").isNull() | (score >= F.col("lead")))
 
     shape = F.struct(*(F.col("traits")[trait].isNotNull().alias(trait) for trait in _COMPARED_TRAITS))
     shaped = families.select("customer_no", F.col("traits").alias("theirs"), shape.alias("shape"))
@@ -124,7 +149,7 @@ def complete_candidates(
     return materialize(found.union(rivals.join(found, ["id", "customer_no"], "anti")))
 
 
-def _describe(accounts: DataFrame, customers: DataFrame) -> list[DataFrame]:
+def _describe(accounts: DataFrame, customers: DataFrame, carry: Sequence[str] = ()) -> list[DataFrame]:
     """The accounts and the families, each with its ``traits``."""
     address = F.col("billing_address")
     of_account = _traits("name", "billing__email__c", "phone", address["street"], address["city"], address["country"])
@@ -132,16 +157,18 @@ def _describe(accounts: DataFrame, customers: DataFrame) -> list[DataFrame]:
     described = spread(customers, "customer_id").select("customer_id", "customer_no", of_customer)
     return side_by_side(
         accounts.sparkSession,
-        lambda: materialize(spread(accounts, "id").select("id", of_account)),
+        lambda: materialize(spread(accounts, "id").select("id", of_account, *carry)),
         lambda: materialize(earliest_per_key(described, ["traits"], ["customer_no"])),
     )
 
 
 def _small_blocks(families: DataFrame) -> DataFrame:
     """Each ``key`` that is not crowded, with the ``size`` of its block and all its families."""
-    members = _index_keys(families, "customer_id")
-    sizes = materialize(members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") <= SMALL_BLOCK))
-    return salted_join(members, sizes, ["key"])
+    block = Window.partitionBy("key")
+    members = _index_keys(families, "customer_id").withColumn("rank", F.row_number().over(block.orderBy("customer_id")))
+    # One family too many shows that a block is crowded, so no task sends more of it than that.
+    sized = members.where(F.col("rank") <= SMALL_BLOCK + 1).withColumn("size", F.count("*").over(block))
+    return sized.where(F.col("size") <= SMALL_BLOCK).drop("rank")
 
 
 def _crowded_traits(asking: DataFrame, families: DataFrame) -> DataFrame:
@@ -192,19 +219,6 @@ def _index_keys(rows: DataFrame, owner: str) -> DataFrame:
     return texts.select(owner, F.xxhash64("text").alias("key"))
 
 
-def _spelling_keys(rows: DataFrame, owner: str) -> DataFrame:
-    """A ``key`` per way of deleting up to ``INDEXED_EDITS`` characters from the start of a row's name or street."""
-
-    def keys(trait: str) -> Column:
-        variants = f"array(left(traits.{trait}, {_INDEXED_CHARACTERS}))"
-        for _ in range(INDEXED_EDITS):
-            shortened = "transform(sequence(0, length(text)), n -> concat(left(text, n), substr(text, n + 2)))"
-            variants = f"array_distinct(flatten(transform({variants}, text -> {shortened})))"
-        return F.expr(f"coalesce(transform({variants}, text -> xxhash64('{trait}', text)), array())")
-
-    return materialize(rows.select(owner, F.explode(F.concat(*map(keys, _SPELT_TRAITS))).alias("key")))
-
-
 def _evidence(ours: Column, theirs: Column, rarity: Column) -> Column:
     """Numbers from 1 (speaks for a match) to -1 (against it); 0 where either side has no value."""
 

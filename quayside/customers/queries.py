@@ -75,8 +75,8 @@ def account_customer_matcher(spark: SparkSession, zone_dir: str, train_before: s
     customers = zone.renamed("erp_customers")
     is_past = (F.col("system_modstamp") < train_before).eqNullSafe(True)
 
-    candidates = find_candidates(accounts.drop("customer__no__c"), customers)
-    matcher = Matcher.fit(candidates, hand_links(accounts.where(is_past), customers))
+    linked = accounts.drop("customer__no__c").join(hand_links(accounts.where(is_past), customers), "id")
+    matcher = Matcher.fit(find_candidates(linked, customers, carry=["linked_no"]))
     asked = accounts.where(~is_past).drop("customer__no__c")
-    proposals = matcher.propose(complete_candidates(asked, customers, candidates, matcher))
+    proposals = matcher.propose(complete_candidates(asked, customers, find_candidates(asked, customers), matcher))
     return materialize(asked.select("id").join(proposals, "id", "left"))

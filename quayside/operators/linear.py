@@ -25,8 +25,9 @@ class LinearModel:
     def fit(
         cls, learner: LinearRegression | LogisticRegression, rows: DataFrame, terms: str, label: Column
     ) -> LinearModel:
-        examples = rows.select(array_to_vector(column(terms)).alias("features"), label.cast("double").alias("label"))
-        fitted = learner.fit(examples)
+        weight = [column(learner.getWeightCol())] if learner.isSet("weightCol") else []
+        features = array_to_vector(column(terms)).alias("features")
+        fitted = learner.fit(rows.select(features, label.cast("double").alias("label"), *weight))
         return cls(terms, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def score(self) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 from statistics import fmean, median
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from quayside.catalog.queries import column_tag_classifier
@@ -16,6 +17,7 @@ from quayside.expected_sql import expected_sql
 from quayside.lineage.durations import DurationModel
 from quayside.lineage.queries import run_duration_model
 from quayside.operators.linear import LinearModel
+from quayside.workspace import Stage
 from tests.support import bag, frame, run_sql
 
 CRAWLED = "source_name string, source_type string, sample_values array<string>, steward_tag string"
@@ -190,6 +192,37 @@ def test_proposals_equal_those_of_comparing_all_pairs(spark, city_weight):
     assert bag(matcher.propose(complete_candidates(accounts, customers, candidates, matcher))) == expected
 
 
+def test_a_crowd_of_like_names_is_matched_without_storing_its_pairs(spark, monkeypatch):
+    stored, store = [], Stage.__init__
+
+    def store_and_count(stage, *arguments):
+        store(stage, *arguments)
+        stored.append(stage.count)
+
+    monkeypatch.setattr(Stage, "__init__", store_and_count)
+    firms = [(n, f"Mill {n % 100:02}", f"ap@{n}.example") for n in range(300)]
+    customers = frame(spark, CUSTOMERS, [(n, f"C{n}", name, email, None, None, None, None) for n, name, email in firms])
+    accounts = frame(spark, ACCOUNTS, [(str(n), name, email, None, None, f"C{n}") for n, name, email in firms])
+    candidates = find_candidates(accounts, customers)
+    matcher = Matcher.fit(candidates, hand_links(accounts, customers))
+    proposals = matcher.propose(complete_candidates(accounts, customers, candidates, matcher))
+    assert dict(proposals.collect()) == {str(n): f"C{n}" for n in range(300)}
+    assert candidates.count() == 300**2
+    assert max(stored) <= 10 * 300
+
+
+def test_counted_examples_teach_what_single_ones_do(spark):
+    chance = random.Random(5)
+    patterns = [[chance.uniform(-1, 1) for _ in range(11)] for _ in range(40)]
+    drawn = chance.choices(patterns, [1 / (n + 1) for n in range(40)], k=2000)
+    rows = [(evidence, "C1", "C1" if chance.random() < (evidence[0] + 1) / 2 else "C2") for evidence in drawn]
+    ddl = "evidence array<double>, customer_no string, linked_no string"
+    singles = frame(spark, ddl, [*rows, ([1.0] * 11, "C1", "C1"), ([-1.0] * 11, "C1", "C2")])
+    learner = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
+    expected = LinearModel.fit(learner, singles, "evidence", F.expr("customer_no = linked_no"))
+    assert Matcher.fit(frame(spark, ddl, rows)).regression.weights == pytest.approx(expected.weights, abs=5e-3)
+
+
 def test_most_hand_links_are_found_again(spark, sample_zone):
     sql = f"""
         SELECT id, CustomerNo FROM ({expected_sql("current_accounts")})
