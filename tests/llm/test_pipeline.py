@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from quayside.llm.queries import read_table
 from quayside.workspace import materialize
-from tests.llm.corpus import ODD_TEXTS, with_columns_named
+from tests.llm.corpus import ODD_TEXTS, documents, one_word_texts, prose, shares_within, with_columns_named
 from tests.support import bag, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -53,6 +53,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus):
     assert clean_ids.join(results["quality_classifier"], "doc_id", "semi").count() >= 0.95 * clean_ids.count()
 
 
+def test_decontamination_learns_from_every_document(spark, tmp_path, latent_spaces):
+    item, texts = prose("item", 40), one_word_texts(60, 16_000)
+    frame(spark, "item_id bigint, text string", [(0, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.decontaminate(spark, documents(spark, [*texts, item]), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(60))
+    [space] = latent_spaces
+    assert shares_within(space, texts).min() == pytest.approx(1, abs=1e-3)
+
+
 def test_no_documents_pass_all_stages(spark, corpus):
     assert through_stages(spark, frame(spark, DOCUMENTS, []), corpus)["source_mixing"].collect() == []
 
