@@ -41,7 +41,7 @@ from quayside.workspace import materialize, scoped_stages
 
 # Items are sent to the executors in blocks of about this much text, and the corpus is read once per block.
 ITEM_BLOCK_BYTES = 2**22
-_COSINES_AT_ONCE = 2**19
+_COSINES_AT_ONCE = 2**20
 _CLOSING_WORDS = 4
 _SIEVE_BITS = 20
 
@@ -92,36 +92,51 @@ class Leak(NamedTuple):
 
 
 @dataclass(frozen=True)
-class RunIndex:
-    """The sorted ``hashes`` of some items' runs of ``length`` words, each with its ``item`` and first ``start`` there.
+class RunSieve:
+    """Marks the leading bits of the hash of every run of ``length`` words in some items.
 
-    The ``sieve`` marks the leading bits of those hashes, which spares most words of a text the binary search.
+    Each longer run begins with such a run, so one pass over a text spares most of its words all further lookups.
     """
 
+    length: int
+    is_marked: np.ndarray
+
+    @classmethod
+    def build(cls, words: Words, length: int) -> RunSieve:
+        is_marked = np.zeros(2**_SIEVE_BITS, bool)
+        is_marked[_leading_bits(_run_hashes(words, length))] = True
+        return cls(length, is_marked)
+
+    def places(self, words: Words) -> np.ndarray:
+        """The places among all ``words`` at which a run of an item may begin."""
+        return np.flatnonzero(self.is_marked.take(_leading_bits(_run_hashes(words, self.length))))
+
+
+@dataclass(frozen=True)
+class RunIndex:
+    """The sorted ``hashes`` of some items' runs of ``length`` words, each with its ``item`` and first ``start``."""
+
     length: int
     hashes: np.ndarray
     item: np.ndarray
     start: np.ndarray
-    sieve: np.ndarray
 
     @classmethod
     def build(cls, words: Words, is_chosen: np.ndarray, length: int) -> RunIndex:
         item, start = enumerate_lists(np.maximum(words.counts - length + 1, 0) * is_chosen)
-        hashes = _run_hashes(words, length)[words.offsets[item] + start]
+        hashes = _run_hashes(words, length, words.offsets[item] + start)
         order = np.argsort(hashes, kind="stable")
         order = order[starts_run(hashes[order]) | starts_run(item[order])]
-        sieve = np.zeros(2**_SIEVE_BITS, bool)
-        sieve[_leading_bits(hashes)] = True
-        return cls(length, hashes[order], item[order], start[order], sieve)
-
-    def find(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Every run that a text shares with an item: the text's row and first word, and the item's."""
-        hashes = _run_hashes(words, self.length)
-        places = np.flatnonzero(self.sieve.take(_leading_bits(hashes)))
+        return cls(length, hashes[order], item[order], start[order])
+
+    def find(self, words: Words, places: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Every run from one of the ``places`` that an item has too: the text's row and first word, and the item's."""
         rows = words.offsets.searchsorted(places, "right") - 1
-        first, end = (self.hashes.searchsorted(hashes[places], side) for side in ("left", "right"))
         is_in_one_text = places + self.length <= words.offsets[rows + 1]
-        for n in np.flatnonzero(is_in_one_text & (first < end)):
+        places, rows = places[is_in_one_text], rows[is_in_one_text]
+        hashes = _run_hashes(words, self.length, places)
+        first, end = (self.hashes.searchsorted(hashes, side) for side in ("left", "right"))
+        for n in np.flatnonzero(first < end):
             row, word = int(rows[n]), int(places[n] - words.offsets[rows[n]])
             for run in range(first[n], end[n]):
                 yield row, word, int(self.item[run]), int(self.start[run])
@@ -138,6 +153,7 @@ class ItemIndex:
     space: LatentSpace
     vectors: TfIdf
     probes: np.ndarray
+    sieve: RunSieve
     runs: list[RunIndex]
     rules: LeakRules
 
@@ -149,7 +165,8 @@ class ItemIndex:
         probes = space.embed(vectors).T.copy()
         lengths = rules.shortest_runs(words.counts)
         runs = [RunIndex.build(words, lengths == length, length) for length in np.unique(lengths).tolist()]
-        return cls(items["item_id"].to_pylist(), words, answers, passages, space, vectors, probes, runs, rules)
+        sieve = RunSieve.build(words, runs[0].length if runs else 1)
+        return cls(items["item_id"].to_pylist(), words, answers, passages, space, vectors, probes, sieve, runs, rules)
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Each of the ``passages`` with every item passage that it is close to, and their latent cosine."""
@@ -184,7 +201,8 @@ class ItemIndex:
                 found[row][item] = leak._replace(cosine=min(cosine, 1.0))
 
         last_tried: dict[int, tuple[int, int]] = {}
-        for row, word, item, item_word in chain.from_iterable(runs.find(words) for runs in self.runs):
+        places = self.sieve.places(words)
+        for row, word, item, item_word in chain.from_iterable(runs.find(words, places) for runs in self.runs):
             start = word - item_word
             if last_tried.get(item) != (row, start) and (leak := fuller_leak(row, item, start)):
                 vectors = TfIdf.of(passages.terms[[_passage_at(passages, row, word)]], self.space.idf)
@@ -277,12 +295,13 @@ def _with_leaks_of_all(docs: DataFrame, searches: Iterable[Column], name: str) -
     return marked.select(F.col("row").withField(name, F.coalesce("leaks", F.array())).alias("row")).select("row.*")
 
 
-def _run_hashes(words: Words, length: int) -> np.ndarray:
-    """A hash of the ``length`` words from each word on, wherever its text ends."""
-    hashes = np.zeros(max(len(words.hashes) - length + 1, 0), np.uint64)
-    for offset in range(length):
+def _run_hashes(words: Words, length: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A hash of the ``length`` words from each of the ``places`` on, or from each word, wherever its text ends."""
+    runs = max(len(words.hashes) - length + 1, 0)
+    hashes = words.hashes[:runs][places].copy()
+    for offset in range(1, length):
         hashes *= GOLDEN
-        hashes += words.hashes[offset : offset + len(hashes)]
+        hashes += words.hashes[offset : offset + runs][places]
     return hashes
 
 

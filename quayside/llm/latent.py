@@ -9,28 +9,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from quayside.llm.arrays import enumerate_lists, offsets_of
+from quayside.llm.arrays import enumerate_lists, offsets_of, starts_run
 from quayside.llm.blocks import LETTERS_AND_DIGITS, TextBlock, Words, text_blocks
-from quayside.llm.matrices import sum_over_tasks
+from quayside.llm.matrices import add_sparse_product, sum_over_tasks
 
 # Words are hashed to this many terms. Term 0 pads a text's last passage.
 TERMS = 2**14
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 # So few passages are multiplied at a time that all they touch stays in the processor's cache.
-_CACHED_PASSAGES = 32
-# Neighbouring passages overlap, so a tile of them has few distinct terms and makes a small dense matrix.
-_TILE_PASSAGES = 16
+_CACHED_PASSAGES = 16
 _PASSAGES_PER_ROW = 32
-_PASSAGES_AT_ONCE = 1024
+# A product's row is updated once for so many passages, however many of them have its term.
+_PASSAGES_AT_ONCE = 2**14
 # Every task sends a whole matrix of terms by dimensions, which is about a third of the size of so many passages.
 _PASSAGES_PER_TASK = 500_000
 # A smaller corpus still gets so many tasks, as long as each has enough to do.
@@ -50,7 +50,7 @@ def folded_words(block: TextBlock) -> Words:
 
 @dataclass(frozen=True)
 class Passages:
-    """Half-overlapping windows of words: their sorted ``terms``, their text's ``row``, and their first word in it."""
+    """Half-overlapping windows of words: their ``terms`` in order, their text's ``row``, and their first word in it."""
 
     terms: np.ndarray
     row: np.ndarray
@@ -65,16 +65,55 @@ class Passages:
         places = np.arange(len(words.hashes)) + np.repeat(first_cell[:-1] * STRIDE - words.offsets[:-1], counts)
         cells[places] = np.maximum(words.hashes & np.uint64(TERMS - 1), 1)
         row, number = enumerate_lists(passages)
-        cells, cell = cells.reshape(-1, STRIDE), first_cell[row] + number
-        return cls(np.sort(np.hstack([cells[cell], cells[cell + 1]]), axis=1), row, number * STRIDE)
+        halves = cells.reshape(-1, STRIDE).take((first_cell[row] + number)[:, None] + [0, 1], axis=0)
+        return cls(halves.reshape(-1, PASSAGE_WORDS), row, number * STRIDE)
+
+
+@dataclass(frozen=True)
+class _Chain:
+    """The ``halves`` of passages end to end, with a half that two neighbours share only once.
+
+    Any two halves in a row are a window, and ``passages`` has the window of each passage.
+    """
+
+    halves: np.ndarray
+    passages: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray) -> _Chain:
+        passages = np.arange(len(terms))
+        passages[1:] += np.cumsum(~_same_in_next(terms).all(axis=1))
+        windows = (passages.max(initial=0) // _CACHED_PASSAGES + 1) * _CACHED_PASSAGES
+        halves = np.zeros((windows + 1, STRIDE), terms.dtype)
+        halves[passages], halves[passages + 1] = np.hsplit(terms, 2)
+        return cls(halves.astype(np.intp), passages)
+
+    def spread(self, weights: np.ndarray) -> np.ndarray:
+        """The passages' ``weights`` by window, with zeros for a window that is no passage."""
+        by_window = np.zeros((len(self.halves) - 1, PASSAGE_WORDS), np.float32)
+        by_window[self.passages] = weights
+        return by_window
+
+    def times(self, weights: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        """Each window's weighted sum of its terms' rows of ``matrix``, which are fetched once for both windows."""
+        weights, width = self.spread(weights), matrix.shape[1]
+        out = np.empty((len(weights), width), np.float32) if out is None else out
+        fetched = np.empty((_CACHED_PASSAGES + 1, STRIDE, width), matrix.dtype)
+        windows = sliding_window_view(fetched.reshape(-1, width), PASSAGE_WORDS, axis=0)[::STRIDE].swapaxes(1, 2)
+        for first in range(0, len(weights), _CACHED_PASSAGES):
+            end = first + _CACHED_PASSAGES
+            # In the default mode, numpy would fill a buffer of its own first.
+            matrix.take(self.halves[first : end + 1], axis=0, out=fetched, mode="clip")
+            np.matmul(weights[first:end, None], windows, out=out[first:end, None])
+        return out
 
 
 @dataclass(frozen=True)
 class TfIdf:
-    """Passages as sparse unit vectors, with a row of ``terms`` and ``weights`` each, and their former ``lengths``."""
+    """Passages as sparse unit vectors: a row of ``terms`` each, whose ``raw_weights`` are divided by ``lengths``."""
 
     terms: np.ndarray
-    weights: np.ndarray
+    raw_weights: np.ndarray
     lengths: np.ndarray
 
     @classmethod
@@ -83,48 +122,60 @@ class TfIdf:
 
         With the plain IDF, the commonest words would fill the latent space and all passages would look alike.
         """
-        firsts = np.flatnonzero(_is_first(terms))
-        counts = np.diff(firsts, append=terms.size).astype(np.float32)
-        weights = np.zeros(terms.shape, np.float32)
-        weights.ravel()[firsts] = idf[terms.ravel()[firsts]] ** 2 * np.sqrt(counts)
-        lengths = _lengths(weights)
-        return cls(terms, weights / lengths[:, None], lengths)
+        weights = np.square(idf, dtype=np.float32).take(terms)
+        firsts, counts, later = _repeats(terms)
+        weights.ravel()[firsts] *= np.sqrt(counts, dtype=np.float32)
+        weights.ravel()[later] = 0
+        return cls(terms, weights, _lengths(weights))
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        return self.raw_weights / self.lengths[:, None]
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        product = np.empty((len(self.terms), matrix.shape[1]), np.float32)
-        for first in range(0, len(self.terms), _CACHED_PASSAGES):
-            some = slice(first, first + _CACHED_PASSAGES)
-            product[some] = (self.weights[some, None] @ matrix.take(self.terms[some], axis=0))[:, 0]
-        return product
+        chain = _Chain.of(self.terms)
+        return chain.times(self.weights, matrix).take(chain.passages, axis=0)
 
     def add_gram_product(self, matrix: np.ndarray, total: np.ndarray) -> None:
-        """Add A' A ``matrix`` to ``total``, where these vectors are the rows of A."""
-        width, padding = _TILE_PASSAGES * PASSAGE_WORDS, ((0, -len(self.terms) % _TILE_PASSAGES), (0, 0))
-        terms, weights = (np.pad(part, padding).reshape(-1, width) for part in (self.terms, self.weights))
-        ordered = np.sort(terms * width + np.arange(width, dtype=np.int32), axis=1)
-        terms = ordered // width
-        places, is_first = ordered - terms * width, _is_first(terms)
-        distinct, rows = terms[is_first].astype(np.intp), np.cumsum(is_first) - 1
-        tiles = np.zeros((len(distinct), _TILE_PASSAGES), np.float32)
-        weights = weights.take(places + np.arange(0, places.size, width)[:, None])
-        np.add.at(tiles.ravel(), rows * _TILE_PASSAGES + places.ravel() // PASSAGE_WORDS, weights.ravel())
-        for first, end in pairwise([*rows[::width].tolist(), len(distinct)]):
-            some, tile = distinct[first:end], tiles[first:end]
-            sums = tile @ (tile.T @ matrix.take(some, axis=0))
-            sums += total.take(some, axis=0)
-            total[some] = sums
+        """Add A' A ``matrix`` to ``total``, where these vectors are the rows of A.
+
+        Most words have the same raw weight in both their passages, and get the sum of the two in one step.
+        """
+        chain = _Chain.of(self.terms)
+        weights = chain.spread(self.raw_weights)
+        count = len(weights)
+        alone_and_paired = _pooled_matrix(2 * count - 1, matrix.shape[1])
+        alone = chain.times(self.weights / self.lengths[:, None], matrix, alone_and_paired[:count])
+        np.add(alone[:-1], alone[1:], out=alone_and_paired[count:])
+
+        is_paired, is_needed = np.zeros(weights.shape, bool), weights != 0
+        is_paired[:-1, STRIDE:] = _same_in_next(weights)
+        is_needed[1:, :STRIDE] &= ~is_paired[:-1, STRIDE:]
+        places = np.flatnonzero(is_needed)
+        window = places // PASSAGE_WORDS
+        terms, columns = chain.halves.take(places - window * STRIDE), window + count * is_paired.take(places)
+        add_sparse_product(terms, columns, weights.take(places), alone_and_paired, total)
 
     def cosines(self, rows: np.ndarray, others: TfIdf, other_rows: np.ndarray) -> np.ndarray:
-        """The exact cosine of each of these ``rows``, which ascend, with its counterpart in ``others``."""
-        found, dense = np.empty(len(rows), np.float32), np.zeros(_CACHED_PASSAGES * TERMS, np.float32)
+        """The exact cosine of each of these ``rows`` with its counterpart in ``others``.
+
+        The side with fewer vectors is the one that is made dense.
+        """
+        if len(others.terms) < len(self.terms):
+            return others.cosines(other_rows, self, rows)
+        order = np.argsort(rows)
+        rows, other_rows = rows[order], other_rows[order]
+        found, dense = np.empty(len(rows), np.float32), np.zeros(_CACHED_PASSAGES * TERMS + 1, np.float32)
+        offsets = np.arange(len(self.terms))[:, None] % _CACHED_PASSAGES * TERMS
+        # A repeated term's later places would overwrite its weight, so they go to a spare cell at the end.
+        cells = np.where(self.raw_weights != 0, self.terms + offsets, -1)
         for first in range(0, len(self.terms), _CACHED_PASSAGES):
             some = slice(first, first + _CACHED_PASSAGES)
             pairs = slice(*rows.searchsorted([some.start, some.stop]))
-            cells = (self.terms[some] + TERMS * np.arange(len(self.terms[some]))[:, None]).ravel()
-            np.add.at(dense, cells, self.weights[some].ravel())
-            shared = dense.take(others.terms[other_rows[pairs]] + TERMS * (rows[pairs, None] - first))
-            found[pairs] = np.einsum("ij,ij->i", shared, others.weights[other_rows[pairs]])
-            dense[cells] = 0
+            dense.put(cells[some], self.weights[some])
+            shared = dense.take(others.terms.take(other_rows[pairs], axis=0) + offsets[rows[pairs]])
+            found[order[pairs]] = np.einsum("ij,ij->i", shared, others.weights.take(other_rows[pairs], axis=0))
+            dense.put(cells[some], 0)
         return found
 
 
@@ -168,7 +219,8 @@ def inverse_frequencies(docs: DataFrame, focus: DataFrame | None = None) -> tupl
         """The passages with each term, and in the place of the padding, all passages."""
         counts = np.zeros(TERMS, np.int64)
         for terms in _passage_terms(batches):
-            counts[1:] += np.bincount(terms[_is_first(terms)], minlength=TERMS)[1:]
+            ordered = np.sort(terms, axis=1)
+            counts[1:] += np.bincount((ordered * _is_first(ordered)).ravel(), minlength=TERMS)[1:]
             counts[0] += len(terms)
         return counts
 
@@ -229,6 +281,11 @@ def _gram_product(passages: DataFrame, idf: np.ndarray, subspace: np.ndarray) ->
     return sum_over_tasks(passages, multiply, subspace.shape)
 
 
+def _pooled_matrix(height: int, width: int) -> np.ndarray:
+    """An unfilled matrix from Arrow's pool, which reuses its pages where numpy would ask the system for new ones."""
+    return np.frombuffer(pa.allocate_buffer(4 * height * width), np.float32).reshape(height, width)
+
+
 def _lengths(rows: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", rows, rows))
 
@@ -245,6 +302,24 @@ def _in_slices(rows: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _is_first(terms: np.ndarray) -> np.ndarray:
-    is_first = np.ones(terms.shape, bool)
-    is_first[:, 1:] = terms[:, 1:] != terms[:, :-1]
+    is_first = starts_run(terms.ravel()).reshape(terms.shape)
+    is_first[:, 0] = True
     return is_first
+
+
+def _repeats(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the terms that a row has more than once: their first places in the flat array, counts, and later places."""
+    keys = terms * PASSAGE_WORDS + np.arange(PASSAGE_WORDS, dtype=np.int32)
+    keys.sort(axis=1)
+    later = np.flatnonzero(~_is_first(keys // PASSAGE_WORDS))
+    seconds = np.flatnonzero(np.diff(later, prepend=-1) > 1)
+
+    def unsorted(places: np.ndarray) -> np.ndarray:
+        return places // PASSAGE_WORDS * PASSAGE_WORDS + keys.take(places) % PASSAGE_WORDS
+
+    return unsorted(later[seconds] - 1), np.diff(seconds, append=len(later)) + 1, unsorted(later)
+
+
+def _same_in_next(rows: np.ndarray) -> np.ndarray:
+    """Where the second half of each passage but the last equals the first half of the next."""
+    return rows[:-1, STRIDE:] == rows[1:, :STRIDE]

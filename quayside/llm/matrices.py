@@ -1,14 +1,48 @@
-"""Adding up matrices of a fixed shape that many tasks compute."""
+"""Adding up matrices of a fixed shape: sparse products within a task, and the results of many tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quayside.llm.arrays import offsets_of, starts_run
+
 _SLAB_ROWS = 32
+# So many rows of a dense matrix stay in the processor's cache between being fetched and multiplied.
+_CACHED_ROWS = 512
+
+
+def add_sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, total: np.ndarray
+) -> None:
+    """Add A ``dense`` to ``total``, where A has the ``values`` in these ``rows`` and ``columns``.
+
+    Rows with equally many entries are multiplied together, and each row of ``total`` is updated once.
+    """
+    sizes = np.bincount(rows)
+    by_size = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
+    # Numpy sorts numbers of up to 16 bits in linear time.
+    rank = np.zeros(len(sizes), np.min_scalar_type(len(by_size)))
+    rank[by_size] = np.arange(len(by_size))
+    order = np.argsort(rank.take(rows), kind="stable")
+    columns, values, sizes = columns.take(order), values.take(order), sizes[by_size]
+    offsets = offsets_of(sizes).tolist()
+    for low, high in pairwise([*np.flatnonzero(starts_run(sizes)).tolist(), len(sizes)]):
+        size = int(sizes[low])
+        # For a single entry, matmul does not use BLAS.
+        multiply = np.matmul if size > 1 else np.multiply
+        for first, end in pairwise([*range(low, high, max(_CACHED_ROWS // size, 1)), high]):
+            entries = slice(offsets[first], offsets[end])
+            factors, picked = values[entries].reshape(-1, 1, size), columns[entries].reshape(-1, size)
+            sums = total.take(by_size[first:end, None], axis=0)
+            for done in range(0, size, _CACHED_ROWS):
+                some = slice(done, done + _CACHED_ROWS)
+                sums += multiply(factors[:, :, some], dense.take(picked[:, some], axis=0))
+            total[by_size[first:end]] = sums[:, 0]
 
 
 def sum_over_tasks(

@@ -3,19 +3,22 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm import decontamination, queries
 from quayside.llm.blocks import TextBlock
-from quayside.llm.decontamination import LeakRules, common_subsequence, drop_contaminated, find_leaks
-from quayside.llm.latent import TERMS, Passages, TfIdf, fit_latent_space, folded_words, inverse_frequencies
+from quayside.llm.decontamination import ItemIndex, LeakRules, common_subsequence, drop_contaminated, find_leaks
+from quayside.llm.latent import TERMS, LatentSpace, Passages, TfIdf, fit_latent_space, folded_words, inverse_frequencies
 from tests.llm.corpus import ODD_TEXTS, documents, edited, one_word_texts, prose, shares_within, with_columns_named
 from tests.support import bag, frame, plan_of
 
 ITEMS = [prose(("item", n), 14 + n % 50) for n in range(120)]
 SMALL = LeakRules(dimensions=64)
+IDF = np.linspace(0, 9, TERMS, dtype=np.float32)
+REPETITIVE_TEXTS = st.lists(st.builds(str.__mul__, st.text("abc ", max_size=80), st.integers(1, 20)), max_size=4)
 
 
 def benchmark(spark, items):
@@ -30,6 +33,25 @@ def kinds(marked):
     return {row.doc_id: [(leak.item_id, leak.kind) for leak in row.leaks] for row in marked.collect() if row.leaks}
 
 
+def terms_of(texts):
+    return Passages.of(folded_words(TextBlock([text.encode() for text in texts]))).terms
+
+
+def plain_vectors(terms, idf):
+    counts = np.zeros((len(terms), TERMS))
+    np.add.at(counts, (np.arange(len(terms))[:, None], terms), 1)
+    weights = np.sqrt(counts) * idf**2
+    return weights / np.linalg.norm(weights, axis=1, keepdims=True)
+
+
+class WatchedMatrix(np.ndarray):
+    rows_fetched = 0
+
+    def take(self, rows, **options):
+        self.rows_fetched += rows.size
+        return np.asarray(self).take(rows, **options)
+
+
 @given(st.lists(st.integers(0, 4), max_size=70), st.lists(st.integers(0, 4), max_size=70))
 def test_the_common_subsequence_equals_the_plain_table(one, other):
     row = [0] * (len(other) + 1)
@@ -65,6 +87,53 @@ def test_the_tiled_gram_product_equals_the_dense_one(words):
     np.testing.assert_allclose(total, 1 + dense.T @ (dense @ matrix), atol=1e-4)
 
 
+@settings(deadline=None, max_examples=50)
+@given(REPETITIVE_TEXTS, REPETITIVE_TEXTS)
+def test_products_and_cosines_equal_those_of_plainly_counted_terms(texts, other_texts):
+    ones, others = TfIdf.of(terms_of(texts), IDF), TfIdf.of(terms_of(other_texts), IDF)
+    dense, other_dense = plain_vectors(ones.terms, IDF), plain_vectors(others.terms, IDF)
+    matrix, total = np.random.default_rng(0).standard_normal((TERMS, 3), np.float32), np.zeros((TERMS, 3), np.float32)
+    ones.add_gram_product(matrix, total)
+    rows, other_rows = np.indices((len(dense), len(other_dense))).reshape(2, -1)
+    np.testing.assert_allclose(ones.times(matrix), dense @ matrix, atol=1e-5)
+    np.testing.assert_allclose(total, dense.T @ (dense @ matrix), atol=1e-4)
+    np.testing.assert_allclose(ones.cosines(rows, others, other_rows), (dense @ other_dense.T).ravel(), atol=1e-5)
+
+
+def test_a_term_in_thousands_of_passages_gets_the_product_of_them_all():
+    terms, total = terms_of(one_word_texts(1, 40_000)), np.zeros((TERMS, 2), np.float32)
+    TfIdf.of(terms, IDF).add_gram_product(np.ones((TERMS, 2), np.float32), total)
+    assert total[terms[0, 0]] == pytest.approx([len(terms)] * 2, rel=1e-5)
+
+
+def test_embedding_fetches_a_word_once_for_both_its_passages():
+    basis = np.ones((TERMS, 4), np.float32).view(WatchedMatrix)
+    LatentSpace(IDF, basis).embed(TfIdf.of(terms_of([prose("long", 20_000)]), IDF))
+    assert 0 < basis.rows_fetched <= 1.1 * 20_000
+
+
+def test_the_gram_product_updates_a_term_once_for_many_passages():
+    terms, total = terms_of([prose("long", 20_000)]), np.zeros((TERMS, 4), np.float32).view(WatchedMatrix)
+    TfIdf.of(terms, IDF).add_gram_product(np.ones((TERMS, 4), np.float32), total)
+    assert total.rows_fetched == len(np.unique(terms))
+
+
+def test_a_text_is_hashed_once_for_runs_of_all_lengths(monkeypatch):
+    texts = [prose(("short", n), 16 + 2 * n) for n in range(6)]
+    items = pa.table({"item_id": range(6), "text": texts, "answer": [""] * 6})
+    index = ItemIndex.build(items, LatentSpace(IDF, np.zeros((TERMS, 4), np.float32)), LeakRules())
+    hashed, run_hashes = [], decontamination._run_hashes
+
+    def hash_and_record(*arguments):
+        hashed.append(run_hashes(*arguments))
+        return hashed[-1]
+
+    monkeypatch.setattr(decontamination, "_run_hashes", hash_and_record)
+    [leaks] = index.leaks(TextBlock([" ".join([prose("long", 20_000), *texts]).encode()]))
+    assert [leak.item_id for leak in leaks] == list(range(6))
+    assert sum(map(len, hashed)) <= 1.1 * 20_000
+
+
 def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, latent_spaces):
     texts = one_word_texts(60, 16_000)
     find_leaks(documents(spark, texts), benchmark(spark, [(0, ITEMS[0])]))
