cdc_merge_into_snapshot: prepare a merge from one look at the batch

Symptom: Every merge into a replica scanned the whole change log four times.
Evidence: Listing shards, sizing the Bloom filter, filling it and folding each read all 1,207,211 change rows, 12 full scans for three merges.
Fix: One narrow pass stores the batch's distinct keys and notes its size and sequence range; shards and filter come from those keys, and the range lets the read of whole rows skip other files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 646 s, shuffle 0.65 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2054 -> 1887 s, shuffle 3.87 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 19.11 -> 12.58 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 653 -> 661 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -82,7 +82,7 @@ class Replica:
             is_delete().alias("is_deleted"),
             *(F.when(~is_delete(), F.col(name)).alias(name) for name in feed.values),
         )
-        self.table.upsert(changes, version=["last_change_seq"])
+        self.table.upsert(changes, version=["last_change_seq"], sequence="last_change_seq")
 
     def live_rows(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).where(~F.col("is_deleted")).drop("is_deleted")

@@ -14,13 +14,14 @@ MAX_FILTER_WORDS = 2**21
 _KEYS_PER_WORD = 4
 
 
-def may_be_among(keys: DataFrame, on: Sequence[str]) -> Column:
+def may_be_among(keys: DataFrame, on: Sequence[str], capacity: int | None = None) -> Column:
     """A Bloom filter: true for every row whose columns ``on`` occur in ``keys``, and for few others.
 
-    The columns have the same types on both sides, and ``keys`` is read twice. Past some tens of millions
-    of keys the filter lets ever more rows through.
+    The columns have the same types on both sides. ``keys`` is read twice, or once if ``capacity`` says how
+    many to make room for. Past some tens of millions of keys the filter lets ever more rows through.
     """
-    words = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    capacity = keys.count() if capacity is None else capacity
+    words = min(capacity // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     code = f"xxhash64({', '.join(map(quoted, on))})"
     word = F.expr(f"pmod({code}, {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (46, 52, 58)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column, quoted
@@ -19,6 +19,7 @@ from quayside.operators.latest import latest_per_key
 from quayside.sinks.rewrite import finish_rewrite, replace_rows, rewrite_table, whole_partitions
 from quayside.sinks.schemas import fit_to
 from quayside.sinks.tables import create_table, read_table, table_exists, write_table
+from quayside.workspace import scoped_stages, stage
 
 SHARD = "key_shard"
 
@@ -67,22 +68,26 @@ class KeyedTable:
             batch = batch.join(self.shards_of(batch if keys_from is None else keys_from), list(self.keys), "anti")
         write_table(self._sharded(batch), self.name, "append", partition_cols=[SHARD])
 
-    def upsert(self, batch: DataFrame, version: Sequence[str]) -> None:
+    def upsert(self, batch: DataFrame, version: Sequence[str], sequence: str | None = None) -> None:
         """Keep each key's greatest row by the ``version`` columns, whichever batch it came in.
 
-        On a tie the stored row stays, so merging a batch again changes nothing.
+        On a tie the stored row stays, so merging a batch again changes nothing. See ``merge`` for ``sequence``.
         """
 
         def newest(rows: DataFrame) -> DataFrame:
             return latest_per_key(rows, self.keys, [*version, "is_stored"])
 
-        self.merge(batch, newest)
+        self.merge(batch, newest, sequence)
 
-    def merge(self, batch: DataFrame, fold: Fold) -> None:
+    @scoped_stages
+    def merge(self, batch: DataFrame, fold: Fold, sequence: str | None = None) -> None:
         """Fold ``batch`` into the table. ``fold`` gets both kinds of rows, flagged by ``is_stored``.
 
         The batch gets the stored types first, and is refused if that would change a value. It is
         read several times, so materialize it first if it is costly to compute.
+
+        For a batch that comes straight from a log, name the log's ``sequence`` column instead. One look
+        at it and the keys then serves to find the shards and to size and fill the Bloom filter.
         """
         spark = batch.sparkSession
 
@@ -97,7 +102,10 @@ class KeyedTable:
 
         finish_rewrite(spark, self.name)
         arriving = fit_to(batch, self.read(spark).schema, self.name)
-        stored, is_affected = self.shards_of(arriving), may_be_among(arriving, self.keys)
+        keys, batch_size = arriving, None
+        if sequence:
+            arriving, keys, batch_size = _look_ahead(arriving, self.keys, sequence)
+        stored, is_affected = self.shards_of(keys), may_be_among(keys, self.keys, batch_size)
         affected = stored.where(is_affected).withColumn("is_stored", F.lit(True))
         merged = folded(affected.union(arriving.withColumn("is_stored", F.lit(False))))
         copied = stored.where(~is_affected).withColumn(SHARD, self.shard)
@@ -110,3 +118,20 @@ class KeyedTable:
     def _sharded(self, rows: DataFrame) -> DataFrame:
         """Gathered by shard, or every task would write a file to each."""
         return rows.withColumn(SHARD, self.shard).hint("rebalance", SHARD)
+
+
+def _look_ahead(batch: DataFrame, keys: Sequence[str], sequence: str) -> tuple[DataFrame, DataFrame, int]:
+    """The same rows, their distinct keys in working storage, and the number of rows.
+
+    The rows get a filter on their own range of ``sequence``. It drops none of them, but lets the
+    next read skip the parts of the log that lie outside it.
+    """
+    tally, text = Observation(), column(sequence).cast("string")
+    narrow = batch.select(*map(column, keys), text.alias("_sequence"))
+    figures = F.count("*").alias("rows"), F.min("_sequence").alias("first"), F.max("_sequence").alias("last")
+    distinct = stage(narrow.observe(tally, *figures).drop("_sequence").distinct())
+    if not distinct.count:
+        # Spark may drop an empty input from the plan, and its tally with it.
+        return batch.limit(0), distinct.rows, 0
+    seen = tally.get
+    return batch.where(text.isNull() | text.between(seen["first"], seen["last"])), distinct.rows, seen["rows"]
