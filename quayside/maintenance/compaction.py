@@ -10,46 +10,87 @@ from pyspark.sql import functions as F
 from quayside.functions.names import column
 from quayside.operators.joins import salted_join
 from quayside.operators.latest import earliest_per_key
+from quayside.operators.ordered import repartition_by_sample
 from quayside.operators.standardize import INGESTION_TIMESTAMP
 from quayside.sinks.rewrite import finish_rewrite, rewrite_table, table_layout, whole_partitions
 from quayside.sinks.tables import read_table
-from quayside.workspace import scoped_stages, stage
+from quayside.workspace import Stage, materialize, scoped_stages, stage
 
 # An identity with more rows than this is reduced in every task before its rows move.
 MANY_COPIES = 10_000
+ROWS_PER_SAMPLE = 100
 
 
 @scoped_stages
-def compact_table(spark: SparkSession, table: str, identity: Sequence[str], touched_by: Column | None = None) -> None:
+def compact_table(
+    spark: SparkSession, table: str, identity: Sequence[str], touched_by: Column | None = None
+) -> DataFrame:
     """Of rows with the same ``identity`` keep the one landed first, and merge the small files.
 
     With ``touched_by``, such as a recent ingestion time, only the partitions that hold such a row
     are compacted. The table keeps its name and partitions, and a stop at any point loses no row.
+    The result lists the compacted partitions with their ``rows_before``.
     """
     finish_rewrite(spark, table)
     rows, scope = read_table(spark, table), "static"
     if touched_by is not None:
         rows, scope = whole_partitions(rows.where(touched_by), table), "dynamic"
-    rewrite_table(first_landings(rows, identity, table_layout(spark, table).partition_cols), table, scope)
+    partition_cols = table_layout(spark, table).partition_cols
+    census = _census(rows, identity, partition_cols)
+    rewrite_table(first_landings(rows, identity, partition_cols, census), table, scope)
+    partitions = census.rows.where("_identity IS NULL").groupBy(*map(column, partition_cols))
+    return materialize(partitions.agg(F.zeroifnull(F.sum("_count")).alias("rows_before")))
 
 
-def first_landings(rows: DataFrame, identity: Sequence[str], partition_cols: Sequence[str]) -> DataFrame:
+def first_landings(
+    rows: DataFrame, identity: Sequence[str], partition_cols: Sequence[str], census: Stage | None = None
+) -> DataFrame:
     """The earliest row of each identity, laid out for few and large files.
 
     Whole rows move once, in ranges of partition and identity. That brings copies together, gathers
     small partitions and splits large ones. It would miss copies in different partitions and overload
-    a task with very many, so a look at the narrow columns first finds those rare identities.
+    a task with very many, so a ``census`` of the narrow columns first finds those rare identities.
+    Its sample also sets the ranges, which decides the balance and never a result.
     """
-    key = F.xxhash64(*map(column, identity))
-    place = F.xxhash64(F.lit(0), *(part for name in partition_cols for part in (column(name), column(name).isNull())))
-    unusual = stage(
-        rows.groupBy(key.alias("_identity"))
-        .agg(((F.count("*") > MANY_COPIES) | (F.min(place) != F.max(place))).alias("is_unusual"))
-        .where("is_unusual")
-    )
-    if unusual.count:
-        keyed = rows.withColumn("_identity", key)
-        rare, usual = (salted_join(keyed, unusual.rows, ["_identity"], how) for how in ("semi", "anti"))
+    census = census or _census(rows, identity, partition_cols)
+    if census.matches["unusual"]:
+        # Stored apart from the sample, so that the optimizer sees how few they are.
+        unusual = materialize(census.rows.select("_identity").dropna())
+        keyed = rows.withColumn("_identity", _key(identity))
+        rare, usual = (salted_join(keyed, unusual, ["_identity"], how) for how in ("semi", "anti"))
         rows = usual.unionByName(earliest_per_key(rare, identity, [INGESTION_TIMESTAMP])).drop("_identity")
-    layout = list(dict.fromkeys([*partition_cols, *identity]))
-    return earliest_per_key(rows.repartitionByRange(*map(column, layout)), layout, [INGESTION_TIMESTAMP])
+
+    sampled = census.rows.where(f"_sampled IS NOT NULL AND _count <= {MANY_COPIES}")
+    sample = sampled.select(F.inline(F.array_repeat("_sampled", F.col("_count").cast("int"))))
+    layout = _layout(identity, partition_cols)
+    in_ranges = repartition_by_sample(rows, layout, sample)
+    return earliest_per_key(in_ranges, [*layout, "_chunk"], [INGESTION_TIMESTAMP]).drop("_chunk")
+
+
+def _census(rows: DataFrame, identity: Sequence[str], partition_cols: Sequence[str]) -> Stage:
+    """In one pass, the ``_count`` of rows of each unusual ``_identity`` and, where that is null, of each partition.
+
+    A partition's sampled rows are counted apart from its others, under their layout columns in ``_sampled``.
+    """
+    key, partition = _key(identity), list(map(column, partition_cols))
+    place = F.xxhash64(F.lit(0), *(part for value in partition for part in (value, value.isNull())))
+    is_sampled = F.xxhash64(key, INGESTION_TIMESTAMP) % ROWS_PER_SAMPLE == 0
+    sampled = F.when(is_sampled, F.struct(*map(column, _layout(identity, partition_cols))))
+    home, blank = F.struct(*partition, sampled.alias("_sampled")), F.lit(None)
+    # Every row counts once for its identity and once for its partition. Grouping sets would make wider keys.
+    counts = (
+        rows.select(place.alias("_place"), F.stack(F.lit(2), key, blank, blank, home).alias("_identity", "_home"))
+        .groupBy("_identity", "_home")
+        .agg(F.count("*").alias("_count"), (F.min("_place") != F.max("_place")).alias("_is_scattered"))
+        .where(f"_identity IS NULL OR _count > {MANY_COPIES} OR _is_scattered")
+        .select("_identity", "_home.*", "_count")
+    )
+    return stage(counts, unusual="_identity IS NOT NULL")
+
+
+def _key(identity: Sequence[str]) -> Column:
+    return F.xxhash64(*map(column, identity))
+
+
+def _layout(identity: Sequence[str], partition_cols: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*partition_cols, *identity]))

@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from quayside.functions.binding import with_computed_once
 from quayside.functions.names import column, quoted
 from quayside.session import shuffle_partitions
+from quayside.workspace import materialize
 
 MIN_CHUNK_ROWS = 1_000
 # Bounds the two tables that are broadcast: the cuts, and one summary per chunk.
 MAX_CUTS = 20_000
 _CHUNKS_PER_TASK = 12
 _SAMPLES_PER_CHUNK = 20
+_MIN_SAMPLES_PER_RANGE = 300
+# So many keep the ranges within a few percent of each other. One task sorts them all, hence the total limit.
+_SAMPLES_PER_RANGE = 2_000
+_MAX_RANGE_SAMPLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -154,6 +159,27 @@ def scan_groups(
     )
 
 
+def repartition_by_sample(rows: DataFrame, order: Sequence[str], sample: DataFrame) -> DataFrame:
+    """Like ``repartitionByRange``, which reads all rows to draw a sample, for a caller that has one already.
+
+    The column ``_chunk`` numbers the ranges. A window or aggregation whose keys include it needs no
+    further shuffle. A small sample gives few ranges, and a large one a range per shuffle partition.
+    """
+    spark, position, size = rows.sparkSession, _struct(order), max(sample.count(), 1)
+    ranges = min(shuffle_partitions(spark), size // _MIN_SAMPLES_PER_RANGE + 1)
+    cuts = (
+        sample.sample(min(size, ranges * _SAMPLES_PER_RANGE, _MAX_RANGE_SAMPLES) / size, seed=0)
+        .select(position.alias("_position"))
+        .withColumn("_range", F.ntile(ranges).over(Window.orderBy("_position")))
+        .where("_range > 1")
+        .groupBy("_range")
+        .agg(F.min("_position").alias("_first"))
+        .agg(F.lit(0).alias("_group"), F.sort_array(F.collect_list("_first")).alias("_cuts"))
+    )
+    fixed = _Cuts(materialize(cuts), most_in_a_group=ranges - 1, copies_fill_a_chunk=False)
+    return _with_chunk(rows, F.lit(0), position, fixed, "inner").repartitionById(ranges, "_chunk")
+
+
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Choose cuts about a chunk apart; None if every group fits into one chunk.
 

@@ -18,7 +18,7 @@ from quayside.marts.star import Dimension, Facts
 from quayside.quality.control_totals import control_totals
 from quayside.sinks import rewrite
 from quayside.sinks.tables import read_table
-from tests.support import Stopped, arrow_table, bag, frame, plan_of
+from tests.support import Stopped, arrow_table, bag, counting_reads, frame, largest_task_share, plan_of
 
 
 def test_compaction_keeps_the_first_landing_of_each_row_in_fewer_files(spark, out):
@@ -67,6 +67,37 @@ def test_compaction_finds_copies_across_partitions_and_very_many(spark, monkeypa
     assert bag(kept) == bag([(1, "b", 1), (None, "a", 1), (3, "a", 5), (2, "a", 0)])
 
 
+def test_compaction_reads_its_rows_once_to_count_and_once_to_move_them(spark):
+    landed = frame(spark, "seq int, month string, ingestion_timestamp int", [(n % 10, "a", n) for n in range(20)])
+    rows, reads = counting_reads(landed)
+    assert bag(first_landings(rows, ["seq"], ["month"])) == bag((n, "a", n) for n in range(10))
+    assert reads.value == 2 * 20
+
+
+def test_compaction_gives_each_task_an_even_range_despite_a_hot_identity(spark, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_SAMPLE", 5)
+    rows = spark.range(50_000).selectExpr("IF(id < 20000, id div 2, 0) AS seq", "id % 2 AS ingestion_timestamp")
+    kept = first_landings(rows.withColumn("month", F.expr("least(seq div 100, 20)")), ["seq"], ["month"])
+    assert bag(kept.select("seq", "ingestion_timestamp")) == bag((n, 0) for n in range(10_000))
+    assert largest_task_share(kept) < 1.25 / 8
+    tasks = [task for _, task in sorted(kept.select("seq", F.spark_partition_id()).collect())]
+    assert tasks == sorted(tasks)
+
+
+@pytest.mark.parametrize(
+    ("rows", "counts", "kept"),
+    [
+        ([], [], []),
+        ([(1, "a"), (1, "a"), (1, "b"), (None, None), (None, "")], [("a", 2), ("b", 1), (None, 2)], [1, None]),
+    ],
+)
+def test_compaction_tells_how_many_rows_each_partition_had(spark, out, rows, counts, kept):
+    table = Table(out.table("changes"), partition_cols=["month"])
+    land(frame(spark, "seq int, month string", rows), "csv", table, "append")
+    assert bag(compact_table(spark, table.name, ["seq"])) == bag(counts)
+    assert bag(table.read(spark).select("seq")) == bag(zip(kept))
+
+
 @pytest.mark.parametrize("partition_cols", [[], ["month"]])
 def test_a_rollback_removes_one_load_even_after_a_stop(spark, out, monkeypatch, partition_cols):
     def stop(*_arguments):
