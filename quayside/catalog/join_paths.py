@@ -7,7 +7,9 @@ few sets are expanded into pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column
@@ -23,21 +25,28 @@ def key_cells(dataset: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(dataset).alias("dataset"), F.explode(cells).alias("column_name", "value"))
 
 
-def discover_join_paths(cells: DataFrame, min_percent: int = 80) -> DataFrame:
+def discover_join_paths(
+    cells: DataFrame, min_percent: int = 80, known_columns: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """The ordered pairs of columns in which ``min_percent`` of the first one's distinct values occur in the second.
 
     Values are compared as exact text; null and the empty string are none. All counts are exact, and
     ``to_is_unique`` tells whether a join along the pair keeps the first side's row count.
+
+    ``known_columns`` lists the columns of the datasets that have a schema. Their values are shuffled
+    with a number in place of two names. Other columns are found all the same.
     """
-    holder = F.struct("dataset", "column_name", "is_repeated")
+    known_columns = known_columns or {}
+    holder = F.struct("label", "is_repeated")
     patterns = materialize(
         cells.where("value <> ''")
-        .groupBy("value", "dataset", "column_name")
+        .groupBy(_label(known_columns).alias("label"), "value")
         .agg((F.count("*") > 1).alias("is_repeated"))
         .groupBy("value")
         .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
         .groupBy("holders")
         .agg(F.count("*").alias("n"))
+        .withColumn("holders", F.transform("holders", lambda each: _named(each, known_columns)))
     )
     columns = (
         patterns.select("n", F.inline("holders"))
@@ -56,3 +65,32 @@ def discover_join_paths(cells: DataFrame, min_percent: int = 80) -> DataFrame:
         .join(columns.toDF(*target, "to_values", "to_is_unique"), target)
         .select(*source, *target, "from_values", "to_values", "shared_values", "to_is_unique")
     )
+
+
+def _label(known_columns: Mapping[str, Sequence[str]]) -> Column:
+    """One short text for a cell's column: its number among the known ones, counted from 1, or else its full name."""
+    dataset, column_name = F.col("dataset"), F.col("column_name")
+    numbers, passed = [], 0
+    for known, names in known_columns.items():
+        position = F.nullifzero(F.array_position(F.lit(list(names)).cast("array<string>"), column_name))
+        numbers.append(F.when(dataset == known, position + passed).cast("string"))
+        passed += len(names)
+    return F.coalesce(*numbers, _full_name(dataset, column_name))
+
+
+def _full_name(dataset: Column, column_name: Column) -> Column:
+    """Names may hold any character, so the first one's length tells where it ends."""
+    return F.concat(F.length(dataset).cast("string"), F.lit(":"), dataset, column_name)
+
+
+def _named(holder: Column, known_columns: Mapping[str, Sequence[str]]) -> Column:
+    """Give a holder back the two names that its label stands for."""
+    known = [_full_name(F.lit(dataset), F.lit(name)) for dataset, names in known_columns.items() for name in names]
+    by_number = F.element_at(F.array(*known).cast("array<string>"), holder["label"].try_cast("int"))
+    parts = F.split(F.coalesce(by_number, holder["label"]), ":", 2)
+    length, both_names = parts[0].cast("int"), parts[1]
+    return F.struct(
+        F.left(both_names, length).alias("dataset"),
+        F.substr(both_names, length + 1).alias("column_name"),
+        holder["is_repeated"].alias("is_repeated"),
+    )

@@ -34,7 +34,8 @@ def catalog_join_discovery(spark: SparkSession, zone_dir: str, out: Workspace |
     """Find the columns whose values refer to other columns, and record these join paths in the catalogue."""
     zone, out = LandingZone(spark, zone_dir), out or Workspace(spark)
     cells = union_by_name([*(key_cells(name, zone.raw(name)) for name in TYPED_TABLES), text_cells(zone.crm_pages())])
-    return publish_table(discover_join_paths(cells), out.table("join_paths"))
+    paths = discover_join_paths(cells, known_columns={name: zone.raw(name).columns for name in TYPED_TABLES})
+    return publish_table(paths, out.table("join_paths"))
 
 
 def column_name_mapping(spark: SparkSession, zone_dir: str) -> DataFrame:

@@ -64,6 +64,17 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute ``rows``, and add up the sizes of the shuffles along the plan's first inputs, before compression."""
+    rows.collect()
+    node, total = rows._jdf.queryExecution().executedPlan().executedPlan(), 0
+    while (is_stage := node.nodeName().endswith("QueryStage")) or node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        node = node.plan() if is_stage else node.children().head()
+    return total
+
+
 def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a count that goes up whenever one of them is read."""
     reads = rows.sparkSession.sparkContext.accumulator(0)

@@ -2,11 +2,12 @@
 
 import pytest
 
+from quayside.catalog import join_paths
 from quayside.catalog.crawls import name_collisions, name_mapping, schema_drift
 from quayside.catalog.join_paths import discover_join_paths, key_cells
 from quayside.lineage.health import overlapping_runs, volume_anomalies
 from quayside.quality.orphans import ForeignKey, find_orphans
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, bag, frame, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +66,32 @@ def test_a_column_refers_to_another_that_has_four_fifths_of_its_values(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "known_columns", [None, {"b": ["x"]}, {"none": [], "a": ["unused", "x", "x"], "b": ["x", "1"]}]
+)
+def test_join_paths_are_the_same_whichever_columns_are_known(spark, known_columns):
+    ddl = "dataset string, column_name string, value string"
+    rows = [("a", "x", "1"), ("a", "x", "1"), ("a", "x", None), ("b", "x", "1"), ("b", "x", ""), ("b", "1", "")]
+    oddly_named = [("1:ä", ":", "2"), ("b", "1", "2"), (None, "x", "2"), ("a", None, "2")]
+    pairs = [("a", "x", "b", "x", True), ("b", "x", "a", "x", False), ("1:ä", ":", "b", "1", True)]
+    expected = [(*pair[:4], 1, 1, 1, pair[4]) for pair in (*pairs, ("b", "1", "1:ä", ":", True))]
+    assert bag(discover_join_paths(frame(spark, ddl, rows + oddly_named), known_columns=known_columns)) == bag(expected)
+    assert discover_join_paths(frame(spark, ddl, []), known_columns=known_columns).isEmpty()
+
+
+def test_the_names_of_known_columns_are_not_shuffled_with_each_value(spark, monkeypatch):
+    sizes = []
+
+    def measure(rows):
+        sizes.append(shuffled_bytes(rows))
+        return rows
+
+    monkeypatch.setattr(join_paths, "materialize", measure)
+    for name in ("a", "a" * 100):
+        discover_join_paths(key_cells(name, spark.range(100).toDF(name)), known_columns={name: [name]})
+    assert sizes[0] == sizes[1] > 0
+
+
 def test_orphans_are_counted_by_value(spark):
     values, keys = frame(spark, "no string", zip(["a", "A", "A", "", None])), frame(spark, "no string", zip("aab"))
     assert_rows(
